@@ -1,0 +1,41 @@
+"""Sizing of shuffles and broadcasts from counted rows."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_TASKS = 2**18
+MAX_BROADCAST_ROWS = 500_000
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for the rows, in full waves over the cluster's cores."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(rows / rows_per_task / cores))
+    return min(waves * cores, MAX_TASKS)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Tasks for a shuffle of unknown size: one per core, or the session's own setting if that is more."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a table of narrow rows if `most_rows`, an upper bound on their number, allows it.
+
+    A larger table is joined by shuffle, where adaptive execution splits skewed partitions.
+    """
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
+
+
+def counted_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of some rows, marked for broadcast if a count shows that they are few enough."""
+    keys = rows.select(*key).distinct()
+    return broadcast_if_small(keys, keys.count())
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of `keys` are among those keys."""
+    return rows.join(keys, keys.columns, "semi")
