@@ -1,8 +1,6 @@
 """Fit models on each ticker's training rows, predict other rows, and score the predictions."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -15,9 +13,10 @@ from closecast.functions.metrics import mae, rmse, sqrt_rmse
 from closecast.models.arrays import to_matrix
 from closecast.models.forest import ForestModel
 from closecast.models.linear import LinearModel
+from closecast.operators.indicators import for_each_rsi_variant
 from closecast.operators.samples import Samples, build_samples
 from closecast.operators.series import Series
-from closecast.settings import BATCH, LABEL, RSI_VARIANTS, Settings
+from closecast.settings import BATCH, FOREST, LABEL, LINEAR, Settings
 
 METRICS = {"mae": mae, "rmse": rmse, "sqrt_rmse": sqrt_rmse}
 SCORE_COLUMNS = [f"{model}_{metric}" for model in ("lr", "rf") for metric in METRICS]
@@ -43,6 +42,13 @@ def both_models(settings: Settings) -> list[Model]:
     return [LinearModel(), ForestModel.of(settings)]
 
 
+def named_model(name: str, settings: Settings) -> Model:
+    """The model that analysts know by that name."""
+    if name not in (LINEAR, FOREST):
+        raise ValueError(f"model must be {LINEAR!r} or {FOREST!r}, not {name!r}")
+    return LinearModel() if name == LINEAR else ForestModel.of(settings)
+
+
 def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = None) -> Series:
     """The wanted rows, by default the test rows, with each model's predictions.
 
@@ -96,13 +102,11 @@ def scorecard(samples: Samples, models: Sequence[Model] | None = None) -> DataFr
     return predict(samples, models).rows.groupBy("name", F.col("usable_rows").alias("rows_used")).agg(*scores)
 
 
-def scorecards_by_variant(series: Series, settings: Settings = BATCH) -> DataFrame:
+def scorecards_by_variant(
+    series: Series, settings: Settings = BATCH, models: Sequence[Model] | None = None
+) -> DataFrame:
     """The scorecard under each RSI variant, stacked and labelled in `engine`."""
-    scorecards = [
-        scorecard(build_samples(series, replace(settings, rsi_variant=variant))).withColumn("engine", F.lit(variant))
-        for variant in RSI_VARIANTS
-    ]
-    return reduce(DataFrame.unionByName, scorecards)
+    return for_each_rsi_variant(lambda variant: scorecard(build_samples(series, variant), models), settings)
 
 
 def summarize_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

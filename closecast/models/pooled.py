@@ -9,6 +9,7 @@ from closecast.functions.metrics import mae, mae_and_rmse
 from closecast.models.backtest import error_of, linear_test_rows
 from closecast.models.linear import linear_prediction, partial_moments, solve_moments
 from closecast.operators.samples import Samples
+from closecast.operators.series import overall, running_sum
 from closecast.settings import LABEL, Settings
 from closecast.sources.workspace import stage
 
@@ -16,6 +17,9 @@ from closecast.sources.workspace import stage
 # row as a gain of this size, so that it doesn't drag the forecasts of its whole leaf with it.
 MAX_LEARNED_CHANGE = 1.0
 
+# A ticker whose close moves by this share on an average day has half the weight of one that stands still.
+ORDINARY_CHANGE = 0.02
+
 
 def compare_with_pooled_linear(samples: Samples) -> DataFrame:
     """Per ticker, the test errors of its own linear model and of one fitted on everyone's training rows."""
@@ -40,20 +44,27 @@ def predict_with_pooled_forest(
     """Training and test rows with a positive close, and the `prediction` of one forest across all tickers.
 
     The forest learns the relative change to the next close from features that are relative to the close, so
-    that tickers of any price level look alike.
+    that tickers of any price level look alike. Wildly moving tickers weigh less, or their noise would swamp
+    the leaves that they share with calm ones.
     """
-    usable = (F.col("is_train") | F.col("is_test")) & (F.col("close") > 0)
-    relative = _relative_features(samples.settings)
-    columns = ["name", *samples.series.order, "is_train", "close", LABEL]
-    rows = stage(samples.series.rows.where(usable).withColumns(relative).select(*columns, *relative), "pooled")
+    is_train, relative = F.col("is_train"), _relative_features(samples.settings)
+    series = (
+        samples.series.where((is_train | F.col("is_test")) & (F.col("close") > 0))
+        .with_columns(label=_change_from_close(LABEL), **relative)
+        .accumulate(movement=overall(running_sum(F.when(is_train, F.abs("label")).otherwise(0.0))))
+        .with_columns(weight=1 / (1 + (F.col("movement") / F.col("train_rows") / ORDINARY_CHANGE) ** 2))
+    )
+    columns = ["name", *series.order, "is_train", "close", LABEL]
+    rows = stage(series.rows.select(*columns, *relative, "label", "weight"), "pooled")
     vectors = VectorAssembler(inputCols=list(relative), outputCol="features").transform(rows)
-    training = vectors.where("is_train").withColumn("label", _change_from_close(LABEL))
+    training = vectors.where(is_train)
     if training.isEmpty():
         return rows.select(*columns, F.col("close").alias("prediction"))
     forest = RandomForestRegressor(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
+        weightCol="weight",
         seed=samples.settings.seed,
     ).fit(training)
     return forest.transform(vectors).select(*columns, (F.col("close") * (1 + F.col("prediction"))).alias("prediction"))

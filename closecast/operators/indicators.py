@@ -1,7 +1,8 @@
 """Moving averages and relative strength over series of closes."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from closecast.functions.dates import week_start
 from closecast.functions.indicators import change, gain, loss, rolling_mean, rolling_sum, strength_index
 from closecast.operators.bars import latest_bars, resample
 from closecast.operators.series import Series, running_count
-from closecast.settings import BATCH, LABEL, STRICT, ZERO_FILL, Settings
+from closecast.settings import BATCH, LABEL, RSI_VARIANTS, STRICT, ZERO_FILL, Settings
 
 
 def with_indicators(series: Series, settings: Settings = BATCH) -> Series:
@@ -74,6 +75,12 @@ def weekly_bars_with_indicators(series: Series, settings: Settings = BATCH) -> D
     return series.per_part(compute)
 
 
+def for_each_rsi_variant(compute: Callable[[Settings], DataFrame], settings: Settings = BATCH) -> DataFrame:
+    """Compute a table under each RSI variant, and stack the results with the variant's name in `engine`."""
+    tables = [compute(replace(settings, rsi_variant=name)).withColumn("engine", F.lit(name)) for name in RSI_VARIANTS]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def add_indicator_columns(rows: DataFrame, window: WindowSpec, settings: Settings) -> DataFrame:
     """The step of `with_indicators`, for `Series.rolling` calls that compute more over the same window."""
     rows = rows.withColumn(settings.sma_column, rolling_mean(F.col("close"), window, settings.sma_window))

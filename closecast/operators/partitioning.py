@@ -38,4 +38,9 @@ def counted_keys(rows: DataFrame, *key: str) -> DataFrame:
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` are among those keys."""
-    return rows.join(keys, keys.columns, "semi")
+    return rows.join(keys, keys.columns, "semi").select(*rows.columns)
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `restrict_to` leaves out."""
+    return rows.join(keys, keys.columns, "anti").select(*rows.columns)

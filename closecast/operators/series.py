@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.operators.ordering import number_in_order
-from closecast.operators.partitioning import MAX_TASKS, broadcast_if_small, task_count
+from closecast.operators.partitioning import MAX_TASKS, broadcast_if_small, restrict_to, task_count, without
 from closecast.sources.workspace import stage
 
 BLOCK_ROWS_SETTING = "spark.closecast.series.blockRows"
@@ -141,7 +141,7 @@ class Series:
             keys = stage(lengths.where(long_length.isNotNull()).select(*key), "long-keys")
             keys = broadcast_if_small(keys, long_count)
             long_keys = LongKeys(keys, long_count, long_rows, max(limit, math.ceil(long_rows / MAX_TASKS)))
-            whole, split = rows.join(keys, list(key), "anti"), rows.join(keys, list(key), "semi")
+            whole, split = without(rows, keys), restrict_to(rows, keys)
         whole = whole.repartition(task_count(spark, all_rows - long_rows, rows_per_task), *key)
         series = cls(whole, tuple(order), tuple(key), split, long_keys)
         return series.map_rows(lambda part: part.distinct()) if drop_copies else series

@@ -5,7 +5,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closecast.functions.dates import month_label
@@ -133,6 +133,11 @@ def compare_codecs(ticks: DataFrame, folder: str) -> DataFrame:
     return small_table(ticks.sparkSession, rows, CODEC_REPORT_SCHEMA)
 
 
+def panel_order() -> list[Column]:
+    """Ticker, date and load order, with missing keys last."""
+    return [F.asc_nulls_last("name"), F.asc_nulls_last("date"), F.asc("row_id")]
+
+
 def write_by_month(prices: DataFrame, path: str) -> None:
     """Write one Snappy Parquet folder per month. Only the months among these rows are replaced."""
     months = prices.withColumn("bar_month", month_label(F.col("date"))).hint("rebalance", "bar_month")

@@ -15,6 +15,7 @@ from closecast.plans import (
     linear,
     quality,
     scorecards,
+    steps,
     storage,
     streams,
     training,
@@ -35,6 +36,7 @@ MODULES = (
     intraday,
     updates,
     streams,
+    steps,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

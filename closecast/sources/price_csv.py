@@ -8,6 +8,8 @@ from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks
 from closecast.functions.dates import parse_date, parse_date_or_fail
 from closecast.settings import PRICES
 from closecast.sources.deliveries import REQUIRED_COLUMNS
+from closecast.sources.files import save_parquet
+from closecast.sources.tables import table_path
 from closecast.sources.workspace import require
 
 
@@ -57,3 +59,11 @@ def read_price_csv(
         parse_volume(trim_blanks(F.col("volume"))).alias("volume"),
         non_empty(F.col("name")).alias("name"),
     )
+
+
+def import_price_csv(
+    spark: SparkSession, csv_path: str, data_dir: str, date_format: str | None = None, strict_dates: bool = True
+) -> DataFrame:
+    """Convert a CSV panel to the `daily_prices` table of a data folder, replacing an earlier one."""
+    prices = read_price_csv(spark, csv_path, date_format, strict_dates)
+    return save_parquet(prices, table_path(data_dir, "daily_prices"))
