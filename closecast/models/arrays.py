@@ -16,6 +16,11 @@ def to_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nda
     return matrix
 
 
+def to_flags(rows: pa.RecordBatch, column: str) -> np.ndarray:
+    """A boolean column without nulls."""
+    return rows[column].to_numpy(zero_copy_only=False)
+
+
 def unpack(rows: pa.ListScalar) -> pa.RecordBatch:
     """The rows held in one value of type `array<struct>`."""
     return pa.RecordBatch.from_struct_array(rows.values)

@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closecast.functions.metrics import mae, rmse, sqrt_rmse
-from closecast.models.arrays import to_matrix
+from closecast.models.arrays import to_flags, to_matrix
 from closecast.models.forest import ForestModel
 from closecast.models.linear import LinearModel
+from closecast.operators.batches import with_arrays, with_doubles
 from closecast.operators.indicators import for_each_rsi_variant
 from closecast.operators.samples import Samples, build_samples
 from closecast.operators.series import Series
@@ -58,20 +58,16 @@ def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = N
     wanted = F.col("is_test") if wanted is None else wanted
     outputs = [column for model in models for column in model.columns]
 
-    def predict_series(rows: pa.Table) -> pa.Table:
-        matrix, is_wanted = to_matrix(rows, columns), rows["_is_wanted"].to_numpy()
-        in_order = np.argsort(rows["usable_no"].to_numpy())
-        training = matrix[in_order[rows["is_train"].to_numpy()[in_order]]]
-        result = rows.drop_columns("_is_wanted").filter(is_wanted)
-        predictions = [
-            prediction
-            for model in models
-            for prediction in model.predict_series(training[:, :-1], training[:, -1], matrix[is_wanted, :-1])
-        ]
-        return pa.table([*result.columns, *predictions], [*result.column_names, *outputs])
-
-    schema = StructType([*series.whole.schema, *(StructField(name, DoubleType()) for name in outputs)])
-    whole = series.whole.withColumn("_is_wanted", wanted).groupBy("name").applyInArrow(predict_series, schema)
+    def predict_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
+        matrix, is_train, is_wanted = to_matrix(rows, columns), to_flags(rows, "is_train"), to_flags(rows, "_wanted")
+        predictions = []
+        for ticker in tickers:
+            training, queries = matrix[ticker][is_train[ticker]], matrix[ticker][is_wanted[ticker], :-1]
+            by_model = [model.predict_series(training[:, :-1], training[:, -1], queries) for model in models]
+            predictions.append(np.vstack(by_model))
+        return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
+
+    whole = series.with_columns(_wanted=wanted).map_whole(predict_whole, with_doubles(series.whole.schema, outputs))
     if series.split is None:
         return series.with_parts(whole, None)
     long_rows = series.long_rows.where(wanted)

@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.trees import Descent, bootstraps, grow
+from closecast.operators.batches import with_arrays, with_doubles
 from closecast.operators.partitioning import task_count
 from closecast.operators.samples import Samples
 from closecast.operators.series import block_rows, running_count
@@ -70,10 +70,9 @@ class ForestModel:
                 for cell, training, rows in zip(batch["cell"], batch["training"], map(unpack, batch["rows"])):
                     known = training_matrices(unpack(training), features)
                     predictions = self.predict_series(*known, to_matrix(rows, features), cell.as_py())
-                    yield pa.record_batch([*rows.columns, *predictions], [*rows.column_names, *self.columns])
+                    yield with_arrays(rows, self.columns, predictions)
 
-        schema = StructType([*wanted.schema, *(StructField(name, DoubleType()) for name in self.columns)])
-        return work.select("cell", "training", "rows").mapInArrow(predict, schema)
+        return work.select("cell", "training", "rows").mapInArrow(predict, with_doubles(wanted.schema, self.columns))
 
 
 def mean_vote(votes: np.ndarray) -> np.ndarray:

@@ -11,13 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.forest import FOREST_ROWS_PER_TASK, assign_cells, pack_slices, trunk_order
 from closecast.models.trees import LEAF, Descent, Level, bootstraps, grow
 from closecast.operators.asof import asof_series
+from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
 from closecast.operators.partitioning import task_count
 from closecast.operators.samples import Samples, feature_array
 from closecast.operators.series import running_count
@@ -40,7 +39,7 @@ def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
     """Grow every ticker's forest as `FOREST_SCHEMA` rows. Without nodes, only the trees' statistics are kept."""
     settings, features, series = samples.settings, samples.features, samples.series
     trunk = [features.index(feature) for feature in trunk_order(features)]
-    arrow_schema = to_arrow_schema(StructType.fromDDL(FOREST_SCHEMA))
+    schema = arrow_schema(FOREST_SCHEMA)
 
     def grow_cell(rows: pa.Table) -> pa.Table:
         matrix, labels = training_matrices(rows, features)
@@ -52,7 +51,7 @@ def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
             nodes = [{"feature": level.feature, "value": level.value} for level in levels]
             trees = _describe_trees(levels, bootstrap.first_tree + 1, len(features))
             groves.append(cell | {"trees": trees, "levels": nodes if with_nodes else None})
-        return pa.Table.from_pylist(groves, arrow_schema)
+        return pa.Table.from_pylist(groves, schema)
 
     def grow_cells(training: DataFrame) -> DataFrame:
         needed = training.select("name", "cell", "cells", "usable_no", *features, LABEL)
@@ -123,9 +122,9 @@ def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str],
                     descent.step(feature.values.to_numpy(), value.values.to_numpy())
                 votes = descent.votes
                 tally = [np.full(len(wanted), float(len(votes))), votes.sum(0), votes.min(0), votes.max(0)]
-                yield pa.record_batch([*wanted.columns, *tally], [*columns, *tallies])
+                yield with_arrays(wanted, tallies, tally)
 
-    schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in tallies)])
+    schema = with_doubles(rows.schema, tallies)
     votes = forests.join(slices, ["name", "cell"]).select("levels", "rows").mapInArrow(vote, schema)
     low, high = F.min("tree_min"), F.max("tree_max")
     mean = F.least(F.greatest(F.sum("_vote_sum") / F.sum("_votes"), low), high)

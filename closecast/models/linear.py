@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from closecast.models.arrays import to_matrix
 from closecast.models.least_squares import LinearFit, Moments
+from closecast.operators.batches import arrow_schema
 from closecast.operators.partitioning import broadcast_if_small
 from closecast.operators.samples import Samples
 from closecast.operators.series import Series
@@ -40,12 +40,17 @@ def fit_linear(samples: Samples, solver: Solver = ordinary_fit, stretch: Column
     columns = [*samples.features, LABEL]
     stretch = F.when(F.col("is_train"), 0) if stretch is None else stretch
     series = samples.series.with_columns(stretch=stretch).where(F.col("stretch").isNotNull())
+    schema = arrow_schema(MODEL_SCHEMA)
 
-    def summarize(rows: pa.Table) -> list[Moments]:
-        matrix, stretches = to_matrix(rows, columns), rows["stretch"].to_numpy()
-        return [Moments.of(matrix[stretches == number]) for number in np.unique(stretches)]
+    def fit_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
+        matrix, stretches, models = to_matrix(rows, columns), rows["stretch"].to_numpy(), []
+        for ticker in tickers:
+            own_rows, own_stretches = matrix[ticker], stretches[ticker]
+            moments = [Moments.of(own_rows[own_stretches == number]) for number in np.unique(own_stretches)]
+            models += _model_rows(rows["name"][ticker.start].as_py(), solver(moments))
+        return pa.RecordBatch.from_pylist(models, schema)
 
-    models = _solve_per_ticker(series.whole.select("name", "stretch", *columns), summarize, solver)
+    models = series.map_whole(fit_whole, MODEL_SCHEMA, ["name", "stretch", *columns])
     if series.split is None:
         return models
     return models.unionByName(solve_moments(partial_moments(series.split, ["name", "stretch"], columns), solver))
@@ -56,7 +61,7 @@ def partial_moments(
 ) -> DataFrame:
     """Reduce rows where they lie, without a shuffle, to one `moments` value per task and group."""
     schema = StructType(list(rows.select(*by).schema)).add("moments", ArrayType(DoubleType()))
-    arrow_schema = to_arrow_schema(schema)
+    batch_schema = arrow_schema(schema)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, Moments] = {}
@@ -69,25 +74,21 @@ def partial_moments(
                 moments = Moments.of(matrix[members], weights[members])
                 groups[key] = Moments.merge([groups[key], moments]) if key in groups else moments
         found = [dict(zip(by, key), moments=moments.to_array()) for key, moments in groups.items()]
-        yield pa.RecordBatch.from_pylist(found, arrow_schema)
+        yield pa.RecordBatch.from_pylist(found, batch_schema)
 
     return rows.select(*by, *columns, *([weight] if weight else [])).mapInArrow(summarize, schema)
 
 
-def read_moments(partials: pa.Table) -> list[Moments]:
-    """The `moments` column, in an order that doesn't depend on how the shuffle delivered it."""
-    arrays = sorted(partials["moments"].to_numpy(), key=np.ndarray.tobytes)
-    return [Moments.from_array(values) for values in arrays]
-
-
 def solve_moments(partials: DataFrame, solver: Solver = ordinary_fit) -> DataFrame:
     """Merge rows of `name`, `stretch` and `moments` into each ticker's models."""
+    schema = arrow_schema(MODEL_SCHEMA)
 
-    def merge(rows: pa.Table) -> list[Moments]:
+    def solve(rows: pa.Table) -> pa.Table:
         stretches = rows["stretch"].to_numpy()
-        return [Moments.merge(read_moments(rows.filter(stretches == number))) for number in np.unique(stretches)]
+        moments = [_merged(rows.filter(stretches == number)) for number in np.unique(stretches)]
+        return pa.Table.from_pylist(_model_rows(rows["name"][0].as_py(), solver(moments)), schema)
 
-    return _solve_per_ticker(partials, merge, solver)
+    return partials.groupBy("name").applyInArrow(solve, MODEL_SCHEMA)
 
 
 def linear_prediction(
@@ -121,14 +122,10 @@ class LinearModel:
         return wanted.join(models, "name").select(*wanted.columns, prediction)
 
 
-def _solve_per_ticker(
-    rows: DataFrame, summarize: Callable[[pa.Table], list[Moments]], solver: Solver
-) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
+def _merged(partials: pa.Table) -> Moments:
+    """Merge in an order that doesn't depend on how the shuffle delivered the rows."""
+    return Moments.merge(map(Moments.from_array, sorted(partials["moments"].to_numpy(), key=np.ndarray.tobytes)))
 
-    def solve(group: pa.Table) -> pa.Table:
-        name, fits = group["name"][0].as_py(), solver(summarize(group))
-        models = [dict(vars(fit), name=name, variant=number) for number, fit in enumerate(fits, 1)]
-        return pa.Table.from_pylist(models, arrow_schema)
 
-    return rows.groupBy("name").applyInArrow(solve, MODEL_SCHEMA)
+def _model_rows(name: str, fits: Sequence[LinearFit]) -> list[dict]:
+    return [dict(vars(fit), name=name, variant=number) for number, fit in enumerate(fits, 1)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.metrics import mae
-from closecast.models.arrays import training_matrices
+from closecast.models.arrays import to_matrix
 from closecast.models.backtest import error_of
 from closecast.models.least_squares import Moments
 from closecast.models.linear import linear_prediction, partial_moments, score_linear, solve_moments
@@ -39,12 +39,14 @@ def fit_least_absolute(samples: Samples) -> DataFrame:
     """`name`, `intercept` and `slopes` of each ticker's model on its training rows."""
     features, series = samples.features, samples.series.where(F.col("is_train"))
 
-    def fit(rows: pa.Table) -> pa.Table:
-        intercept, slopes = _fit_series(*training_matrices(rows, features))
-        return pa.table({"name": rows["name"][:1], "intercept": [intercept], "slopes": [slopes]})
+    def fit_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
+        matrix, labels = to_matrix(rows, features), rows[LABEL].to_numpy()
+        intercepts, slopes = zip(*(_fit_series(matrix[ticker], labels[ticker]) for ticker in tickers))
+        names = rows["name"].take([ticker.start for ticker in tickers])
+        return pa.record_batch({"name": names, "intercept": intercepts, "slopes": slopes})
 
-    whole = series.whole.select("name", "usable_no", *features, LABEL)
-    models = whole.groupBy("name").applyInArrow(fit, "name string, intercept double, slopes array<double>")
+    schema = "name string, intercept double, slopes array<double>"
+    models = series.map_whole(fit_whole, schema, ["name", *features, LABEL])
     if series.split is None:
         return models
     return models.unionByName(_fit_split(series.long_rows, features, series.long_keys.count))

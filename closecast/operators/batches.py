@@ -1,0 +1,41 @@
+"""Groups of rows inside the Arrow batches that a Python task receives."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+
+def complete_groups(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Recut batches that are sorted by a non-null key so that no group is divided, and locate the groups."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in key]
+        starts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist()]
+        unfinished = rows[starts[-1] :]
+        if len(starts) > 1:
+            yield rows[: starts[-1]], [slice(*bounds) for bounds in pairwise(starts)]
+    if unfinished is not None:
+        yield unfinished, [slice(0, len(unfinished))]
+
+
+def with_arrays(rows: pa.RecordBatch, names: Iterable[str], arrays: Iterable) -> pa.RecordBatch:
+    """The rows with further columns."""
+    return pa.record_batch([*rows.columns, *arrays], [*rows.column_names, *names])
+
+
+def with_doubles(schema: StructType, names: Iterable[str]) -> StructType:
+    """The schema with further columns of doubles."""
+    return StructType([*schema, *(StructField(name, DoubleType()) for name in names)])
+
+
+def arrow_schema(schema: StructType | str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -13,9 +13,9 @@ import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
 from closecast.operators.series import BLOCK, Series
 
 Record = Mapping[str, object]
@@ -51,42 +51,46 @@ def transform_series(
 
     Nulls reach the function as NaN, and NaN comes back as null. `carry` is needed only if a series is split.
     """
-    key, order = list(series.key), [(column, "ascending") for column in series.order]
-
-    def apply(rows: pa.Table, stand_ins: pa.Table | None) -> pa.Table:
-        rows = rows.sort_by(order)
-        for output, source in columns.items():
-            before = [] if stand_ins is None else stand_ins[output][0].as_py()
-            values = np.concatenate([before, rows[source].to_numpy()])
-            result = np.asarray(function(pd.Series(values)), float)
-            if result.shape != values.shape:
-                raise ValueError(f"The series function turned {len(values)} values into {result.size}")
-            rows = rows.append_column(output, pa.array(result[len(before) :], from_pandas=True))
-        return rows
-
-    def summarize(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
-        summaries = {out: [carry.summarize(rows[src].to_pandas().astype(float))] for out, src in columns.items()}
-        return _with_lists(rows.select([*key, BLOCK])[:1], summaries)
-
-    def connect(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by(BLOCK)
-        stand_ins = {out: list(accumulate(blocks[out].to_pylist()[:-1], carry.extend, initial=[])) for out in columns}
-        return _with_lists(blocks.select([*key, BLOCK]), stand_ins)
-
-    def with_outputs(rows: DataFrame, data_type=DoubleType()) -> StructType:
-        return StructType([*rows.schema, *(StructField(output, data_type) for output in columns)])
-
-    whole = series.whole.groupBy(*key).applyInArrow(lambda rows: apply(rows, None), with_outputs(series.whole))
+    key, order, block_key = list(series.key), series.order, [*series.key, BLOCK]
+
+    def apply(values: np.ndarray) -> np.ndarray:
+        result = np.asarray(function(pd.Series(values, copy=True)), float)
+        if result.shape != values.shape:
+            raise ValueError(f"The series function turned {len(values)} values into {result.size}")
+        return result
+
+    def transform_whole(rows: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
+        inputs = [_values(rows, source) for source in columns.values()]
+        results = [np.concatenate([apply(values[own]) for own in slices]) for values in inputs]
+        return with_arrays(rows, columns, (pa.array(result, from_pandas=True) for result in results))
+
+    def summarize_block(block: pa.Table) -> pa.Table:
+        rows = _in_order(block, order)
+        summaries = {out: [carry.summarize(pd.Series(_values(rows, source)))] for out, source in columns.items()}
+        return _with_lists(rows.select(block_key)[:1], summaries)
+
+    def connect_blocks(summaries: pa.Table) -> pa.Table:
+        blocks = _in_order(summaries, [BLOCK])
+        before = {out: list(accumulate(blocks[out].to_pylist()[:-1], carry.extend, initial=[])) for out in columns}
+        return _with_lists(blocks.select(block_key), before)
+
+    def transform_block(block: pa.Table, stand_ins: pa.Table) -> pa.Table:
+        rows = _in_order(block, order)
+        inputs = [np.append(stand_ins[out][0].as_py(), _values(rows, source)) for out, source in columns.items()]
+        results = [pa.array(apply(values)[-len(rows) :], from_pandas=True) for values in inputs]
+        return pa.table(with_arrays(rows, columns, results))
+
+    whole = series.map_whole(transform_whole, with_doubles(series.whole.schema, columns))
     if series.split is None:
         return series.with_parts(whole, None)
     if carry is None:
         raise ValueError("A series is too long for one task; pass a Carry so that it can be split")
-    blocks = series.blocks()
-    per_block, lists = blocks.groupBy(*key, BLOCK), with_outputs(blocks.select(*key, BLOCK), ArrayType(DoubleType()))
-    stand_ins = per_block.applyInArrow(summarize, lists).groupBy(*key).applyInArrow(connect, lists)
-    split = per_block.cogroup(stand_ins.groupBy(*key, BLOCK)).applyInArrow(apply, with_outputs(blocks))
-    return series.with_parts(whole, split)
+    rows = series.blocks()
+    blocks = rows.groupBy(*block_key)
+    lists = StructType([*rows.select(*block_key).schema, *(StructField(c, ArrayType(DoubleType())) for c in columns)])
+    stand_ins = blocks.applyInArrow(summarize_block, lists).groupBy(*key).applyInArrow(connect_blocks, lists)
+    paired = blocks.cogroup(stand_ins.groupBy(*block_key))
+    return series.with_parts(whole, paired.applyInArrow(transform_block, with_doubles(rows.schema, columns)))
 
 
 def reduce_series(
@@ -100,30 +104,41 @@ def reduce_series(
     `summarize` turns consecutive rows into a record. `finish` gets a series' records in order, only one
     unless the series is split, and returns the result or None.
     """
-    key, order = list(series.key), [(column, "ascending") for column in series.order]
-    fields = StructType.fromDDL(schema)
-    record_schema = to_arrow_schema(fields)
+    key, order, block_key = list(series.key), series.order, [*series.key, BLOCK]
+    fields, record_schema = StructType.fromDDL(schema), arrow_schema(schema)
 
-    def keyed(rows: pa.Table, by: list[str], record: Record | None) -> pa.Table:
-        records = pa.Table.from_pylist([] if record is None else [record], record_schema)
-        return pa.table([*rows.select(by)[: len(records)].columns, *records.columns], [*by, *fields.names])
+    def keyed(keys: pa.RecordBatch, records: list[Record | None]) -> pa.RecordBatch:
+        found = pa.RecordBatch.from_pylist([record for record in records if record is not None], record_schema)
+        return with_arrays(keys.filter([record is not None for record in records]), found.column_names, found.columns)
 
-    def summary(rows: pa.Table) -> Record:
-        return summarize(rows.sort_by(order).drop_columns(key).to_pandas())
+    def reduce_whole(rows: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
+        frame, keys = rows.to_pandas(), rows.select(key).take([own.start for own in slices])
+        return keyed(keys, [finish([summarize(frame[own].reset_index(drop=True))]) for own in slices])
 
-    def merge(parts: pa.Table) -> pa.Table:
-        return keyed(parts, key, finish(parts.sort_by(BLOCK).select(fields.names).to_pylist()))
+    def reduce_block(block: pa.Table) -> pa.Table:
+        rows = _in_order(block, order)
+        return pa.table(keyed(rows.select(block_key)[:1], [summarize(rows.to_pandas())]))
+
+    def merge_blocks(records: pa.Table) -> pa.Table:
+        parts = _in_order(records, [BLOCK])
+        return pa.table(keyed(parts.select(key)[:1], [finish(parts.select(record_schema.names).to_pylist())]))
 
     result_schema = StructType([*series.whole.select(*key).schema, *fields])
-    whole = series.whole.groupBy(*key).applyInArrow(lambda rows: keyed(rows, key, finish([summary(rows)])), result_schema)
+    whole = series.map_whole(reduce_whole, result_schema)
     if series.split is None:
         return whole
-    blocks, block_key = series.blocks(), [*key, BLOCK]
-    part_schema = StructType([*blocks.select(*block_key).schema, *fields])
-    parts = blocks.groupBy(*block_key).applyInArrow(lambda rows: keyed(rows, block_key, summary(rows)), part_schema)
-    return whole.unionByName(parts.groupBy(*key).applyInArrow(merge, result_schema))
+    rows = series.blocks()
+    parts = rows.groupBy(*block_key).applyInArrow(reduce_block, StructType([*rows.select(*block_key).schema, *fields]))
+    return whole.unionByName(parts.groupBy(*key).applyInArrow(merge_blocks, result_schema))
+
+
+def _in_order(rows: pa.Table, order: Sequence[str]) -> pa.RecordBatch:
+    return pa.concat_batches(rows.sort_by([(column, "ascending") for column in order]).to_batches())
+
+
+def _values(rows: pa.RecordBatch, column: str) -> np.ndarray:
+    return rows[column].to_numpy(zero_copy_only=False).astype(float)
 
 
-def _with_lists(keys: pa.Table, lists: Mapping[str, list]) -> pa.Table:
-    arrays = [pa.array(values, pa.list_(pa.float64())) for values in lists.values()]
-    return pa.table([*keys.columns, *arrays], [*keys.column_names, *lists])
+def _with_lists(keys: pa.RecordBatch, lists: Mapping[str, list]) -> pa.Table:
+    return pa.table(with_arrays(keys, lists, (pa.array(values, pa.list_(pa.float64())) for values in lists.values())))

@@ -16,13 +16,17 @@ Without a long series there is no second part, and the plan is the plain window
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from closecast.operators.batches import complete_groups
 from closecast.operators.ordering import number_in_order
 from closecast.operators.partitioning import MAX_TASKS, broadcast_if_small, restrict_to, task_count, without
 from closecast.sources.workspace import stage
@@ -113,6 +117,7 @@ class Series:
     split: DataFrame | None = None
     long_keys: LongKeys | None = None
     has_gaps: bool = False
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -126,8 +131,8 @@ class Series:
     ) -> Series:
         """Arrange rows as series. Runs one aggregation over the key columns to find the long ones.
 
-        With `drop_copies`, identical rows count once. `rows_per_task` suits the shuffle to the work that
-        follows it.
+        With `drop_copies`, identical rows, the only ones that may tie in the order, count once.
+        `rows_per_task` suits the shuffle to the work that follows it.
         """
         spark, limit = rows.sparkSession, block_rows(rows.sparkSession)
         lengths = rows.groupBy(*key).count()
@@ -142,9 +147,9 @@ class Series:
             keys = broadcast_if_small(keys, long_count)
             long_keys = LongKeys(keys, long_count, long_rows, max(limit, math.ceil(long_rows / MAX_TASKS)))
             whole, split = without(rows, keys), restrict_to(rows, keys)
-        whole = whole.repartition(task_count(spark, all_rows - long_rows, rows_per_task), *key)
-        series = cls(whole, tuple(order), tuple(key), split, long_keys)
-        return series.map_rows(lambda part: part.distinct()) if drop_copies else series
+        tasks = task_count(spark, all_rows - long_rows, rows_per_task)
+        series = cls(whole.repartition(tasks, *key), tuple(order), tuple(key), split, long_keys, tasks=tasks)
+        return series._without_copies() if drop_copies else series
 
     @classmethod
     def by_day(cls, rows: DataFrame, day: str = "date") -> Series:
@@ -224,6 +229,25 @@ class Series:
         whole = self.whole.withColumns({name: _over(c, self._window()) for name, c in columns.items()})
         return replace(self, whole=whole, split=None if self.split is None else self._carried(columns))
 
+    def map_whole(
+        self,
+        function: Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch],
+        schema: StructType | str,
+        columns: Sequence[str] = ("*",),
+    ) -> DataFrame:
+        """Run Python over the whole series. It gets a batch of them in order, and the slice that each takes up.
+
+        `applyInArrow` would open an Arrow stream per series, which for a few hundred rows costs more than the
+        work itself. Spark drops the shuffle and the sort asked for here if a window has already done them.
+        """
+        key = self.key
+
+        def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (function(rows, slices) for rows, slices in complete_groups(batches, key))
+
+        clustered = self.whole.repartition(self.tasks, *key) if self.tasks else self.whole.repartition(*key)
+        return clustered.sortWithinPartitions(*key, *self.order).select(*columns).mapInArrow(over_batches, schema)
+
     def blocks(self) -> DataFrame:
         """The long series' rows with their `POSITION` in the order and the `BLOCK` that holds it."""
         if POSITION in self.split.columns:
@@ -232,6 +256,13 @@ class Series:
         numbered = number_in_order(self.split, [*self.key, *self.order], POSITION, files)
         return numbered.withColumn(BLOCK, self._block_at(F.col(POSITION)))
 
+    def _without_copies(self) -> Series:
+        """In a whole series, copies are neighbours once sorted. A long one may consist of little else, so its
+        copies are merged before any shuffle."""
+        previous = [F.lag(column).over(self._window()).eqNullSafe(F.col(column)) for column in self.order]
+        whole = self.whole.withColumn("_is_copy", reduce(and_, previous)).where("NOT _is_copy").drop("_is_copy")
+        return self.with_parts(whole, None if self.split is None else self.split.distinct())
+
     def _carried(self, columns: dict[str, Cumulative]) -> DataFrame:
         """Accumulate inside each block, then across one summary row per block, and combine the two."""
         block_key = [*self.key, BLOCK]

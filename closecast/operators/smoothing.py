@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -25,8 +26,9 @@ class ExponentialMean:
     def of_span(cls, span: int) -> "ExponentialMean":
         return cls(2 / (span + 1))
 
-    def __call__(self, values: pd.Series) -> pd.Series:
-        return values.dropna().ewm(alpha=self.weight, adjust=False).mean().reindex(values.index)
+    def __call__(self, values: pd.Series) -> np.ndarray:
+        means = values.ewm(alpha=self.weight, adjust=False, ignore_na=True).mean()
+        return np.where(np.isnan(values.to_numpy()), np.nan, means.to_numpy())
 
     @property
     def carry(self) -> Carry:
@@ -35,7 +37,7 @@ class ExponentialMean:
 
     def _summarize(self, values: pd.Series) -> Sequence[float]:
         present = values.dropna()
-        return [len(present), present.iloc[0], self(present).iloc[-1]] if len(present) else []
+        return [len(present), present.iloc[0], self(present)[-1]] if len(present) else []
 
     def _extend(self, earlier: Sequence[float], summary: Sequence[float]) -> Sequence[float]:
         """The mean is linear in its start, so a block's end is corrected for the start it should have had."""
