@@ -11,6 +11,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, limited to a range. Unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def non_empty(text: Column) -> Column:
     """The text, or null if it has no characters."""
     return F.nullif(text, F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.models.arrays import to_matrix, training_matrices, unpack
-from closecast.models.trees import Descent, bootstraps, grow
+from closecast.models.trees import Descent, Grower, bootstraps
 from closecast.operators.batches import with_arrays, with_doubles
 from closecast.operators.partitioning import task_count
 from closecast.operators.samples import Samples
@@ -47,10 +47,10 @@ class ForestModel:
     def predict_series(
         self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, cell: int = 0
     ) -> list[np.ndarray]:
-        groves = []
+        grower, groves = Grower(features, labels, self.min_split_rows), []
         for bootstrap in bootstraps(*features.shape, max(self.sizes), [self.seed, cell]):
             descent = Descent(wanted, len(bootstrap.counts))
-            for level in grow(features, labels, bootstrap, self.min_split_rows, descent.reaches):
+            for level in grower.grow(bootstrap, descent.reaches):
                 descent.step(level.feature, level.value)
             groves.append(descent.votes)
         votes = np.vstack(groves)

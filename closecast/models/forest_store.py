@@ -1,8 +1,9 @@
 """Forests as a table: growing them in full, describing them and scoring from them.
 
 A row holds one grove, that is, consecutive trees of one cell, and is of bounded size. `levels` lists its nodes
-level by level: a `feature` index with its threshold as `value`, or -1 with the leaf's prediction. A row goes
-left if its feature is at most the threshold. It belongs to the last cell whose `cell_floor` isn't above it.
+level by level, packed as one signed byte in `feature` and one little-endian double in `value` each: a feature's
+index and its threshold, or -1 and a leaf's prediction. A bar goes left if its feature is at most the threshold.
+It belongs to the last cell whose `cell_floor` isn't above its features.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.forest import FOREST_ROWS_PER_TASK, assign_cells, pack_slices, trunk_order
-from closecast.models.trees import LEAF, Descent, Level, bootstraps, grow
+from closecast.models.trees import LEAF, Descent, Grower, Level, bootstraps
 from closecast.operators.asof import asof_series
 from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
 from closecast.operators.partitioning import task_count
@@ -28,11 +29,13 @@ FOREST_SCHEMA = """
         tree_no: int, distinct_rows: bigint, leaf_count: bigint, depth: int,
         mean_label: double, error_reductions: array<double>
     >>,
-    levels array<struct<feature: array<tinyint>, value: array<double>>>
+    levels array<struct<feature: binary, value: binary>>
 """
 
 # Readers decode a whole row group of these wide rows at once.
-ROW_GROUP_BYTES = 8 * 2**20
+ROW_GROUP_BYTES = 4 * 2**20
+
+_VALUE_TYPE = "<f8"
 
 
 def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
@@ -45,10 +48,10 @@ def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
         matrix, labels = training_matrices(rows, features)
         cell = {column: rows[column][0].as_py() for column in ("name", "cell", "cells")}
         cell |= {"cell_floor": min(matrix[:, trunk].tolist()), "train_rows": len(labels)}
-        groves = []
+        grower, groves = Grower(matrix, labels), []
         for bootstrap in bootstraps(*matrix.shape, settings.trees, [settings.seed, cell["cell"]]):
-            levels = list(grow(matrix, labels, bootstrap))
-            nodes = [{"feature": level.feature, "value": level.value} for level in levels]
+            levels = list(grower.grow(bootstrap))
+            nodes = [(level.feature.tobytes(), level.value.astype(_VALUE_TYPE).tobytes()) for level in levels]
             trees = _describe_trees(levels, bootstrap.first_tree + 1, len(features))
             groves.append(cell | {"trees": trees, "levels": nodes if with_nodes else None})
         return pa.Table.from_pylist(groves, schema)
@@ -116,11 +119,8 @@ def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str],
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for levels, wanted in zip(map(unpack, batch["levels"]), map(unpack, batch["rows"])):
-                descent = Descent(to_matrix(wanted, features), trees=len(levels["feature"][0]))
-                for feature, value in zip(levels["feature"], levels["value"]):
-                    descent.step(feature.values.to_numpy(), value.values.to_numpy())
-                votes = descent.votes
+            for levels, wanted in zip(batch["levels"], map(unpack, batch["rows"])):
+                votes = _votes_of(levels.as_py(), to_matrix(wanted, features))
                 tally = [np.full(len(wanted), float(len(votes))), votes.sum(0), votes.min(0), votes.max(0)]
                 yield with_arrays(wanted, tallies, tally)
 
@@ -131,6 +131,13 @@ def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str],
     return votes.groupBy(*columns).agg(mean.alias("pred_rf"), low.alias("tree_min"), high.alias("tree_max"))
 
 
+def _votes_of(levels: list[dict[str, bytes]], rows: np.ndarray) -> np.ndarray:
+    descent = Descent(rows, trees=len(levels[0]["feature"]))
+    for level in levels:
+        descent.step(np.frombuffer(level["feature"], np.int8), np.frombuffer(level["value"], _VALUE_TYPE))
+    return descent.votes
+
+
 def _subtrees(forests: DataFrame) -> DataFrame:
     return forests.select("name", "cells", "train_rows", F.inline("trees"))
 

@@ -5,6 +5,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.functions.cleaning import clamp
 from closecast.functions.metrics import mae, mae_and_rmse
 from closecast.models.backtest import error_of, linear_test_rows
 from closecast.models.linear import linear_prediction, partial_moments, solve_moments
@@ -71,8 +72,7 @@ def predict_with_pooled_forest(
 
 
 def _change_from_close(price: str) -> Column:
-    change = F.try_divide(price, "close") - 1
-    return F.least(F.greatest(change, F.lit(-MAX_LEARNED_CHANGE)), F.lit(MAX_LEARNED_CHANGE))
+    return clamp(F.try_divide(price, "close") - 1, -MAX_LEARNED_CHANGE, MAX_LEARNED_CHANGE)
 
 
 def _relative_features(settings: Settings) -> dict[str, Column]:

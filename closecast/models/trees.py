@@ -18,6 +18,8 @@ LEAF = -1
 # A grove of this many draws keeps its working arrays in a core's cache.
 DRAWS_PER_GROVE = 40_000
 
+_FIXED_POINT = 2**30
+
 
 class Level(NamedTuple):
     """One level of a grove, with an entry per node. `value` is a split's threshold or a leaf's prediction."""
@@ -73,69 +75,89 @@ class Descent:
         self._node = _children(is_split, node, goes_right)
 
 
-def grow(
-    features: np.ndarray,
-    labels: np.ndarray,
-    bootstrap: Bootstrap,
-    min_split_rows: int = 2,
-    needed: Callable[[int], np.ndarray] | None = None,
-) -> Iterator[Level]:
-    """Grow a grove until labels or features are all equal in each leaf, and yield its levels.
+class Grower:
+    """Grows groves on one set of training rows, which it sorts once."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, min_split_rows: int = 2) -> None:
+        self._features, self._labels, self._min_split_rows = features, labels, min_split_rows
+        self._order = np.argsort(features.T, axis=1, kind="stable")
+        ranks = [column[by].searchsorted(column).astype(np.int32) for column, by in zip(features.T, self._order)]
+        self._ranks_with_ties = {index: rank for index, rank in enumerate(ranks) if np.bincount(rank).max() > 1}
+
+    def grow(self, bootstrap: Bootstrap, needed: Callable[[int], np.ndarray] | None = None) -> Iterator[Level]:
+        """Split until labels or features are all equal in each leaf, and yield the grove's levels.
+
+        `needed` may say, level by level, which nodes are worth splitting. No split depends on another branch,
+        so those come out exactly as in the full trees.
+        """
+        trees, rows = bootstrap.counts.shape
+        counts, labels = bootstrap.counts.ravel(), np.tile(self._labels, trees)
+        tied = {feature: np.tile(ranks, trees) for feature, ranks in self._ranks_with_ties.items()}
+        summands = np.empty(len(counts), np.int64)
+
+        # Per feature, the draws of the open nodes: node after node, and within a node by that feature's value.
+        ordered = (self._order[:, None, :] + rows * np.arange(trees)[:, None]).ravel()
+        ordered = ordered.compress(_pick(counts > 0, ordered)).reshape(len(self._order), -1)
+        draws, node, tree = ordered[0], ordered[0] // rows, np.arange(trees)
+
+        while len(tree):
+            count = _pick(counts, draws)
+            level, weights, residuals = _leaves(tree, node, count.astype(float), _pick(labels, draws))
+            spread = np.bincount(node, np.abs(residuals))
+            is_open = (spread > 0) & (level.distinct_rows >= self._min_split_rows)
+            if needed:
+                is_open &= needed(len(tree))
+            opened = np.flatnonzero(is_open)
+            if not len(opened):
+                yield level
+                return
+
+            # Residuals in fixed point above the counts: one exact running sum serves both.
+            residuals /= _pick(np.where(is_open, spread, np.inf), node)
+            summands[draws] = ((residuals * _FIXED_POINT).astype(np.int64) << 32) + count
+            ordered = _regroup(ordered, draws, node, is_open, len(counts))
+            sizes = level.distinct_rows[opened]
+            node = np.repeat(np.arange(len(opened)), sizes)
+            scores = _cut_scores(ordered, node, sizes, weights[opened], summands, tied)
+            best, feature, cut = _best_cuts(scores, ordered, node, bootstrap.lots)
+            place = np.arange(len(node))
+            draws, goes_right = _pick(ordered, _pick(feature * len(node), node) + place), place > _pick(cut, node)
+
+            splits = best > 0
+            if not splits.all():
+                draws, goes_right, node = (array[splits[node]] for array in (draws, goes_right, node))
+                opened, best, feature, cut = (array[splits] for array in (opened, best, feature, cut))
+            below, above = (self._features[ordered[feature, at] % rows, feature] for at in (cut, cut + 1))
+            midpoint = below / 2 + above / 2
+            level.feature[opened], level.value[opened] = feature, np.where(midpoint < above, midpoint, below)
+            level.error_reduction[opened] = best * weights[opened] * (spread[opened] / _FIXED_POINT) ** 2
+            yield level
+            node, tree = _children(splits, node, goes_right), np.tile(tree[opened], 2)
+
+
+def _leaves(
+    tree: np.ndarray, node: np.ndarray, weight: np.ndarray, label: np.ndarray
+) -> tuple[Level, np.ndarray, np.ndarray]:
+    """A level with every node as a leaf, the nodes' weights, and each draw's weighted residual.
 
-    `needed` may name, level by level, the nodes that are worth splitting. No split depends on another
-    branch, so the needed nodes come out exactly as in the full trees.
+    Means are measured from one of the node's own labels, so equal labels leave no residual at all.
     """
-    trees, rows = bootstrap.counts.shape
-    counts, draw_labels = bootstrap.counts.ravel(), np.tile(labels, trees)
-    order = np.argsort(features.T, axis=1, kind="stable")
-    ranks = np.array([column[by].searchsorted(column) for column, by in zip(features.T, order)], np.int32)
-    tied = {index: np.tile(rank, trees) for index, rank in enumerate(ranks) if np.bincount(rank).max() > 1}
-
-    # Per feature, the draws of the open nodes: node after node, and within a node by that feature's value.
-    ordered = (order[:, None, :] + rows * np.arange(trees)[:, None]).ravel()
-    ordered = ordered.compress((counts > 0).take(ordered)).reshape(len(order), -1)
-    draws, node, tree = ordered[0], ordered[0] // rows, np.arange(trees)
-    summands, half = np.empty(len(counts), np.int64), np.empty(len(counts), np.int8)
-
-    while width := len(tree):
-        count, label = counts[draws], draw_labels[draws]
-        weight = count.astype(float)
-        sizes, weights, mean = np.bincount(node), np.bincount(node, weight), np.empty(width)
-        mean[node] = label
-        mean += np.bincount(node, weight * (label - mean[node])) / weights
-        residual = weight * (label - mean[node])
-        spread = np.bincount(node, np.abs(residual))
-        level = Level(np.full(width, LEAF, np.int8), mean.copy(), tree, sizes, mean, np.zeros(width))
-        is_open = (spread > 0) & (sizes >= min_split_rows) & (needed(width) if needed else True)
-        opened = np.flatnonzero(is_open)
-        if not len(opened):
-            yield level
-            return
-
-        # Residuals in 30-bit fixed point above the counts: one exact running sum serves both.
-        unit = np.where(is_open, spread, np.inf)
-        summands[draws] = ((residual / unit[node] * 2**30).astype(np.int64) << 32) + count
-        half[draws] = (is_open * np.repeat(np.int8([1, 2]), [width // 2, width - width // 2]))[node]
-        halves = half.take(ordered).ravel()
-        ordered = np.hstack([ordered.compress(halves == side).reshape(len(order), -1) for side in (1, 2)])
-
-        node = np.repeat(np.arange(len(opened)), sizes[opened])
-        scores = _cut_scores(ordered, node, sizes[opened], weights[opened], summands, tied)
-        best, feature, cut = _best_cuts(scores, ordered, node, bootstrap.lots)
-        place = np.arange(len(node))
-        draws, goes_right = ordered.take((feature * len(node))[node] + place), place > cut[node]
-
-        splits = best > 0
-        if not splits.all():
-            half[draws] = 0
-            draws, goes_right, node = (array[splits[node]] for array in (draws, goes_right, node))
-            opened, best, feature, cut = (array[splits] for array in (opened, best, feature, cut))
-        below, above = (features[ordered[feature, at] % rows, feature] for at in (cut, cut + 1))
-        midpoint = below / 2 + above / 2
-        level.feature[opened], level.value[opened] = feature, np.where(midpoint < above, midpoint, below)
-        level.error_reduction[opened] = best * weights[opened] * (spread[opened] / 2**30) ** 2
-        yield level
-        node, tree = _children(splits, node, goes_right), np.tile(tree[opened], 2)
+    weights, mean = np.bincount(node, weight), np.empty(len(tree))
+    mean[node] = label
+    mean += np.bincount(node, weight * (label - _pick(mean, node))) / weights
+    level = Level(np.full(len(tree), LEAF, np.int8), mean.copy(), tree, np.bincount(node), mean, np.zeros(len(tree)))
+    return level, weights, weight * (label - _pick(mean, node))
+
+
+def _regroup(
+    ordered: np.ndarray, draws: np.ndarray, node: np.ndarray, is_open: np.ndarray, draw_count: int
+) -> np.ndarray:
+    """Carry the parents' orders over to the open nodes. Filtering keeps the order, so nothing is sorted again."""
+    half_of_node = is_open * np.repeat(np.int8([1, 2]), [len(is_open) // 2, (len(is_open) + 1) // 2])
+    half_of_draw = np.zeros(draw_count, np.int8)
+    half_of_draw[draws] = _pick(half_of_node, node)
+    halves = _pick(half_of_draw, ordered)
+    return np.hstack([_pick(ordered, np.flatnonzero(halves == half)).reshape(len(ordered), -1) for half in (1, 2)])
 
 
 def _cut_scores(
@@ -146,22 +168,25 @@ def _cut_scores(
     summands: np.ndarray,
     tied: dict[int, np.ndarray],
 ) -> np.ndarray:
-    """For a cut after each draw, a positive score in proportion to its error reduction; 0 if it can't be made."""
+    """For a cut after each draw, a positive score in proportion to its error reduction.
+
+    The score is 0 after a node's last draw and between equal values.
+    """
     last = sizes.cumsum() - 1
-    sums = summands.take(ordered)
+    sums = _pick(summands, ordered)
     sums.cumsum(axis=1, out=sums)
-    sums -= np.append(0, sums[0, last[:-1]])[node]
+    sums -= _pick(np.append(0, sums[0, last[:-1]]), node)
     left = sums.astype(np.int32).astype(np.float32)
     sums >>= 32
     scores = sums.astype(np.int32).astype(np.float32)
-    total = weights.astype(np.float32)[node]
+    total = _pick(weights.astype(np.float32), node)
     total[last] = np.inf
     left *= total - left
     scores *= scores
     scores += 1
     scores /= left
     for feature, ranks in tied.items():
-        rank = ranks.take(ordered[feature])
+        rank = _pick(ranks, ordered[feature])
         scores[feature, :-1] *= rank[1:] != rank[:-1]
     return scores
 
@@ -172,15 +197,20 @@ def _best_cuts(
     """Each node's best score, and the feature and place of the best cut that has the highest lot."""
     best = np.zeros(node[-1] + 1, np.float32)
     np.maximum.at(best, node, scores.max(axis=0))
-    candidate = np.flatnonzero(scores == best[node])
+    candidate = np.flatnonzero(scores == _pick(best, node))
     feature = candidate // len(node)
-    lot = lots[ordered.take(candidate) * len(scores) + feature].astype(np.int64)
+    lot = _pick(lots, _pick(ordered, candidate) * len(scores) + feature).astype(np.int64)
     winner = np.zeros(len(best), np.int64)
-    np.maximum.at(winner, node[candidate - feature * len(node)], lot << 32 | candidate)
+    np.maximum.at(winner, _pick(node, candidate - feature * len(node)), lot << 32 | candidate)
     return best, *np.divmod(winner & (2**32 - 1), len(node))
 
 
 def _children(is_split: np.ndarray, node: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
     """The places in the next level of the given nodes' children."""
     splits_so_far = is_split.cumsum()
-    return (splits_so_far - 1)[node] + splits_so_far[-1] * goes_right
+    return _pick(splits_so_far - 1, node) + splits_so_far[-1] * goes_right
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values.flat[places]` for places known to be valid, in the fastest way that NumPy has."""
+    return values.take(places, mode="wrap")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.functions.cleaning import finite
@@ -41,6 +41,15 @@ def tick_series(
     return Series.of(bars, TICK_ORDER, drop_copies=True, rows_per_task=rows_per_task)
 
 
+def last_of_each_day(series: Series) -> Series:
+    """Each date's last row. Unlike `latest_bars`, this keeps a ticker's rows together and in order."""
+
+    def mark(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("_ends_day", ~F.lead("date").over(window).eqNullSafe(F.col("date")))
+
+    return series.rolling(mark, before=0, after=1).where(F.col("_ends_day")).drop("_ends_day")
+
+
 def latest_bars(
     bars: DataFrame, recency: Sequence[str] = ("row_id",), keep: Sequence[str] = BAR_VALUES
 ) -> DataFrame:

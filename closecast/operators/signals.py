@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from closecast.functions.dates import midnight
 from closecast.functions.indicators import comparable, rsi_zone
 from closecast.operators.asof import asof_series
-from closecast.operators.bars import clean_bars
+from closecast.operators.bars import clean_bars, last_of_each_day
 from closecast.operators.grouped import Record, reduce_series
 from closecast.operators.indicators import add_indicator_columns, with_indicators
 from closecast.operators.series import Series, previous_value, running_max
@@ -44,12 +44,7 @@ def zone_entries(series: Series, settings: Settings = BATCH) -> DataFrame:
 
 def end_of_day_indicators(series: Series, settings: Settings = BATCH) -> DataFrame:
     """The indicators over all rows, kept for each ticker's last row of each date."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        ends_day = ~F.lead("date").over(window).eqNullSafe(F.col("date"))
-        return add_indicator_columns(rows.withColumn("ends_day", ends_day), window, settings)
-
-    return series.rolling(compute, settings.lookback, after=1).rows.where("ends_day").drop("ends_day")
+    return last_of_each_day(with_indicators(series, settings)).rows
 
 
 def breadth(series: Series, settings: Settings = BATCH) -> DataFrame:

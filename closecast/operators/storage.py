@@ -157,5 +157,5 @@ def measure_months(stored: DataFrame, path: str) -> DataFrame:
 
 
 def _format_row(scale: int, csv: Cost, parquet: Cost) -> tuple:
-    sizes, reads, writes = (csv.size_mib, parquet.size_mib), (csv.read_s, parquet.read_s), (csv.write_s, parquet.write_s)
-    return (f"{scale}x", csv.row_count, *sizes, *reads, *writes)
+    seconds = (csv.read_s, parquet.read_s, csv.write_s, parquet.write_s)
+    return (f"{scale}x", csv.row_count, csv.size_mib, parquet.size_mib, *seconds)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.operators.bars import clean_bars, latest_bars
+from closecast.operators.bars import clean_bars, daily_series, last_of_each_day, latest_bars
 from closecast.operators.partitioning import counted_keys, restrict_to
 from closecast.operators.series import Series, running_count
 from closecast.settings import BAR_VALUES
@@ -44,14 +44,15 @@ class BarStore:
 
     def load(self, prices: DataFrame) -> None:
         """Start from the last loaded bar of each day. A store that has been started stays as it is."""
-        origin = {"kind": F.lit(STORED), "was_stored": F.lit(True), "version": F.lit(0)}
-        self._table.overwrite(0, latest_bars(prices).withColumns(origin))
+        if not self._table.has(0):
+            origin = {"kind": F.lit(STORED), "was_stored": F.lit(True), "version": F.lit(0)}
+            self._table.overwrite(0, last_of_each_day(daily_series(prices)).rows.withColumns(origin))
 
     def apply(self, updates: DataFrame, version: int | None = None) -> None:
         """Apply a feed in one atomic step, by default as the next version."""
         version = self.version + 1 if version is None else version
         changes = valid_changes(updates)
-        known = restrict_to(self._table.read(), counted_keys(changes, "name", "date"))
+        known = self._table.read_matching(changes, "name", "date")
         known = known.select("name", "date", "was_stored", F.struct(*CHANGE_ORDER).alias("applied"))
         newest = latest_bars(changes, CHANGE_ORDER, [*BAR_VALUES, "kind", *CHANGE_ORDER])
         is_news = F.col("applied.sent_at").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
@@ -97,5 +98,6 @@ def revision_history(prices: DataFrame, updates: DataFrame) -> DataFrame:
         Series.of(versions, CHANGE_ORDER, key=("name", "date"), drop_copies=True)
         .rolling(add_end, before=0, after=1)
         .accumulate(version_no=running_count())
-        .rows.select("name", "date", "version_no", "kind", F.col("sent_at").alias("valid_from"), "valid_to", *BAR_VALUES)
+        .with_columns(valid_from=F.col("sent_at"))
+        .rows.select("name", "date", "version_no", "kind", "valid_from", "valid_to", *BAR_VALUES)
     )

@@ -28,7 +28,8 @@ SELECT * FROM ({LINE_DATES}) WHERE file_id IN (SELECT file_id FROM ({FILE_VERDIC
 MOVING_AVERAGE = f"WITH {DAILY_INDICATORS} SELECT {_ROW}, sma20 FROM indicators"
 STRICT_RSI = f"WITH {DAILY_INDICATORS} SELECT {_ROW}, rsi14 FROM indicators"
 ZERO_FILL_RSI = f"WITH {DAILY_INDICATORS} SELECT {_ROW}, rsi_zero_fill AS rsi14 FROM indicators"
-RSI_BY_VARIANT = f"SELECT *, 'strict' AS engine FROM ({STRICT_RSI}) UNION ALL SELECT *, 'zero_fill' FROM ({ZERO_FILL_RSI})"
+RSI_BY_VARIANT = f"""
+SELECT *, 'strict' AS engine FROM ({STRICT_RSI}) UNION ALL SELECT *, 'zero_fill' FROM ({ZERO_FILL_RSI})"""
 CHANGES = f"SELECT {_ROW}, delta FROM ({GAINS_AND_LOSSES})"
 MOVES = f"SELECT {_ROW}, gain, loss FROM ({GAINS_AND_LOSSES})"
 FILLED_MOVES = f"SELECT {_ROW}, gain_filled, loss_filled FROM ({GAINS_AND_LOSSES})"

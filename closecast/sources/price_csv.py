@@ -1,5 +1,7 @@
 """Price panels in CSV files that share one header, read by Spark's own splittable CSV source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +15,27 @@ from closecast.sources.tables import table_path
 from closecast.sources.workspace import require
 
 
-def scan_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """Any CSV file or folder with a header. Inferring the types costs one more pass over the data."""
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, inferSchema=infer_types)
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file or folder with a header, with inferred types. That costs one more pass over the data."""
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, inferSchema=True)
     return reader.csv(require(spark, path))
 
 
-def normalize_headers(table: DataFrame) -> DataFrame:
-    """Trim the column names and let `Name` stand in for an absent `name`.
+def normalize_headers(headers: Sequence[str]) -> list[str]:
+    """Trim the headers and let `Name` stand in for an absent `name`.
 
-    Spark ignores case in column names, so of those that would clash, all but the first in lower case, or
-    else the first, get their position as a suffix.
+    Spark ignores case in column names. Of headers that would clash, the first in lower case, or else the first,
+    stays as it is, and the others get their position as a suffix.
     """
-    names = [name.strip() for name in table.columns]
+    names = [header.strip() for header in headers]
     if "name" not in names and "Name" in names:
         names[names.index("Name")] = "name"
     folded = [name.lower() for name in names]
 
-    def keeps_name(index: int) -> bool:
+    def stays(index: int) -> bool:
         return index == (names if folded[index] in names else folded).index(folded[index])
 
-    return table.toDF(*(name if keeps_name(index) else f"{name}_{index}" for index, name in enumerate(names)))
+    return [name if stays(index) else f"{name}_{index}" for index, name in enumerate(names)]
 
 
 def read_price_csv(
@@ -44,13 +46,14 @@ def read_price_csv(
     Unreadable numbers become null. An unreadable date is an error, or null without `strict_dates`. `row_id`
     rises with the line within a file.
     """
-    text = scan_csv(spark, path, infer_types=False)
-    # The reader numbers headers that differ only in case, so take them from the first line itself.
-    header = spark.read.options(escape='"').csv(path).first() or ()
-    text = normalize_headers(text.toDF(*(name or "" for name in header)))
-    missing = [column for column in REQUIRED_COLUMNS if column not in text.columns]
+    headers = [header or "" for header in spark.read.csv(require(spark, path), escape='"').first() or ()]
+    names = normalize_headers(headers)
+    missing = [column for column in REQUIRED_COLUMNS if column not in names]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    # Spark checks that all files have the same header, but can't if two headers differ only in case.
+    headers_clash = len({header.lower() for header in headers}) < len(headers)
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=headers_clash).toDF(*names)
     parse = parse_date_or_fail if strict_dates else parse_date
     return text.select(
         F.monotonically_increasing_id().alias("row_id"),

@@ -53,10 +53,10 @@ class Progress:
         """
         dealt = f"{self.folder}/{table}_input"
         self.run(f"{table}-deal", partial(_deal, bars, dealt))
-        paths = []
-        for lot in (name for name in list_names(self.spark, dealt) if name.startswith("lot=")):
-            paths.append(f"{self.folder}/{table}/{lot}")
-            self.run(f"{table}-{lot}", partial(write, read_parquet(self.spark, f"{dealt}/{lot}", bars.schema), paths[-1]))
+        lots = [name for name in list_names(self.spark, dealt) if name.startswith("lot=")]
+        paths = [f"{self.folder}/{table}/{lot}" for lot in lots]
+        for lot, path in zip(lots, paths):
+            self.run(f"{table}-{lot}", partial(write, read_parquet(self.spark, f"{dealt}/{lot}", bars.schema), path))
         return paths
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closecast.operators.partitioning import counted_keys, restrict_to, without
 from closecast.sources.files import empty_table, read_parquet, write_parquet
 from closecast.sources.workspace import is_complete, list_names
 
@@ -54,8 +55,12 @@ class VersionedTable:
         current = changes
         if len(folders) > 1:
             newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            current = changes.join(newest, newest.columns, "semi")
-        return self._apply(rows, changes.select(*self.key), current)
+            current = restrict_to(changes, newest)
+        return without(rows, changes.select(*self.key)).union(current.where("NOT _removed").select(*rows.columns))
+
+    def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The table's rows that agree with one of the given rows in these columns."""
+        return self.read() if self.version is None else restrict_to(self.read(), counted_keys(rows, *columns))
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Commit a version that consists of exactly these rows."""
@@ -85,10 +90,6 @@ class VersionedTable:
         if len(self._live_folders()) > MAX_CHANGE_SETS:
             write_parquet(self.read().hint("rebalance"), self._folder(version, _SNAPSHOT))
 
-    def _apply(self, rows: DataFrame, changed_keys: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changed_keys, list(self.key), "anti").select(*rows.columns)
-        return kept.union(changes.where(~F.col("_removed")).select(*rows.columns))
-
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 

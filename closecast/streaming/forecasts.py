@@ -2,11 +2,9 @@
 
 from abc import abstractmethod
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closecast.functions.metrics import mae_and_rmse
@@ -14,8 +12,9 @@ from closecast.models.backtest import error_of
 from closecast.models.least_squares import Moments
 from closecast.models.linear import MODEL_SCHEMA, fit_linear, linear_prediction, partial_moments
 from closecast.operators.bars import clean_bars, daily_series
+from closecast.operators.batches import arrow_schema
 from closecast.operators.indicators import with_indicators_and_label
-from closecast.operators.partitioning import counted_keys, restrict_to
+from closecast.operators.partitioning import shuffle_width
 from closecast.operators.samples import all_present, build_samples
 from closecast.operators.series import Series
 from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
@@ -44,7 +43,6 @@ class LiveScores(CurrentBars):
             ends = clean_bars(prices).groupBy("name").agg(F.max("date").alias("stored_until"))
             write_parquet(models.join(ends, "name"), self.models_path)
         self.store.load(prices)
-        self.store.refresh(self.summaries, self._score)
         return self
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -54,6 +52,12 @@ class LiveScores(CurrentBars):
     def result(self) -> DataFrame:
         return self.summaries.read()
 
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        super().catch_up(feed)
+        # Before the feed's first file there is no micro-batch to score the stored bars in.
+        self.store.refresh(self.summaries, self._score)
+        return self.result()
+
     @abstractmethod
     def summarize(self, scored: DataFrame) -> DataFrame:
         """Reduce the complete bars, with `pred_lr` and the model's `stored_until`, to rows of `schema`."""
@@ -127,7 +131,7 @@ class OnlineRefit(Consumer):
 
     def _models_for(self, pages: DataFrame) -> DataFrame:
         """The model of each given ticker and hour, if enough usable rows precede that hour."""
-        min_rows, arrow_schema = self.settings.min_rows, to_arrow_schema(StructType.fromDDL(self._MODEL_SCHEMA))
+        min_rows, schema = self.settings.min_rows, arrow_schema(self._MODEL_SCHEMA)
 
         def fit_hours(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("hour", "ascending"), ("is_wanted", "descending")])
@@ -136,12 +140,13 @@ class OnlineRefit(Consumer):
             for hour, summary in zip(hours, summaries):
                 if summary is not None:
                     earlier.append(Moments.from_array(summary))
-                elif np.sum([part.weight for part in earlier]) >= min_rows:
+                elif sum(part.weight for part in earlier) >= min_rows:
                     earlier = [Moments.merge(earlier)]
                     fit = earlier[0].least_squares()
                     models.append(dict(vars(fit), name=name, hour=hour, train_rows=fit.fitted_rows))
-            return pa.Table.from_pylist(models, arrow_schema)
+            return pa.Table.from_pylist(models, schema)
 
-        known = restrict_to(self.moments.read(), counted_keys(pages, "name"))
+        known = self.moments.read_matching(pages, "name")
         rows = known.unionByName(pages, allowMissingColumns=True).withColumn("is_wanted", F.col("moments").isNull())
-        return rows.groupBy("name").applyInArrow(fit_hours, self._MODEL_SCHEMA)
+        per_ticker = rows.repartition(shuffle_width(self.spark), "name").groupBy("name")
+        return per_ticker.applyInArrow(fit_hours, self._MODEL_SCHEMA)

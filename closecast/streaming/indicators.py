@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from closecast.operators.bars import TICK_ORDER, clean_bars
 from closecast.operators.indicators import with_indicators
-from closecast.operators.partitioning import counted_keys, restrict_to
 from closecast.operators.series import Series
 from closecast.operators.signals import zone_entries
 from closecast.settings import BATCH, Settings
@@ -29,7 +28,7 @@ class LatestIndicators(Consumer):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         bar = ["bar_id", "ts", "close"]
         arrived = clean_bars(batch, "ts").select("name", *bar)
-        kept = restrict_to(self.latest.read(), counted_keys(arrived, "name")).select("name", F.inline("recent"))
+        kept = self.latest.read_matching(arrived, "name").select("name", F.inline("recent"))
         # Spark applies this limit in every task before the shuffle, so a busy ticker never piles up in one.
         age = F.row_number().over(Window.partitionBy("name").orderBy(*map(F.desc, TICK_ORDER))) - 1
         recent = arrived.union(kept).distinct().withColumn("age", age).where(F.col("age") <= self.settings.lookback)

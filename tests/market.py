@@ -126,7 +126,8 @@ def bar_updates(rng: np.random.Generator) -> list[dict]:
     targets = [("ZUVO", WEEKDAYS[519])] * 330 + [("ZUVO", day) for day in WEEKDAYS[510:530] * 2]
     targets += [(name, day) for name in ("NA", "", "DAMAGED") for day in WEEKDAYS[95:155]]
     targets += [(None, WEEKDAYS[0]), ("NA", None)]
-    kinds = rng.choice(np.array(["upsert", "delete", "heartbeat", "UPSERT", None]), len(targets), p=[0.8, 0.11, 0.03, 0.03, 0.03])
+    shares = {"upsert": 0.8, "delete": 0.11, "heartbeat": 0.03, "UPSERT": 0.03, None: 0.03}
+    kinds = rng.choice(np.array(list(shares)), len(targets), p=list(shares.values()))
     changes = [(name, day, kind) for (name, day), kind in zip(targets, kinds)]
     changes += [("NEW", day, "upsert") for day in WEEKDAYS[:75]] + [("N69", WEEKDAYS[69], "upsert")]
     changes += [("N70", WEEKDAYS[5], "delete"), ("N1", WEEKDAYS[0], "delete"), ("UP", WEEKDAYS[400], "delete")]
@@ -153,11 +154,11 @@ def price_files(prices: list[dict]) -> list[dict]:
     header = ",".join(usual)
     rows = [row for row in prices if row["name"] in ("ZUVO", "NA", 'a, "b"', "THIN", "DAMAGED", "N70", "ZUVO ")]
     cells = ["", "NA", "N/A", "NaN", "null", "inf", "-inf", "-", "#ERR", " 1.5\t", "+2", "1e3", "1.", ".5", "1e999"]
-    cells += ["1200.0", "1200.5", '"1,200"', "9223372036854775807", "9223372036854775808", "1d", "0x10", "-0.0", "12e-1"]
+    cells += ["1200.0", "1200.5", '"1,200"', str(2**63 - 1), str(2**63), "1d", "0x10", "-0.0", "12e-1"]
     dates = ["2023-02-30", " 2024-02-29 ", "2023-1-5", "20230105", "01/05/2023", "", "0000-01-01", "1500-03-01"]
     bodies = [
         csv_body(usual, rows * 2),
-        "﻿" + csv_body([" name ", "close ", "date", *VALUES[:3], "volume"], rows[:90], lineterminator="\r\n"),
+        "\ufeff" + csv_body([" name ", "close ", "date", *VALUES[:3], "volume"], rows[:90], lineterminator="\r\n"),
         csv_body(["", *usual, "note"], [row | {"note": 'so, "so"' * 900} for row in rows[:3]], quoting=csv.QUOTE_ALL),
         csv_body(usual, [row | {"close": 1.25} for row in rows[100:104]]).rstrip(),
         "Name,date,open,high,low,close,volume,name,close\n" + '"Some, Ltd",2022-01-03,1,2,3,4,5,ONLY,9\n',
@@ -170,7 +171,7 @@ def price_files(prices: list[dict]) -> list[dict]:
         "Date,open,high,low,close,volume,NAME\n2022-01-03,1,1,1,1,1,F\n",
         header,
         "export failed",
-        "﻿",
+        "\ufeff",
         "",
         None,
     ]
