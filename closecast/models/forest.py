@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.trees import Descent, Grower, bootstraps
 from closecast.operators.batches import with_arrays, with_doubles
-from closecast.operators.partitioning import task_count
 from closecast.operators.samples import Samples
 from closecast.operators.series import block_rows, running_count
 from closecast.settings import LABEL, Settings
@@ -62,7 +61,7 @@ class ForestModel:
         # A trend can send every test row to the same cell, so wanted rows travel in bounded slices.
         slices = pack_slices(placed.where("_is_wanted"), wanted.columns, F.col("_row_no"))
         cells = pack_cells(placed.where(~F.col("_is_wanted")), features)
-        tasks = task_count(wanted.sparkSession, series.long_keys.rows, FOREST_ROWS_PER_TASK)
+        tasks = series.long_keys.tasks(CELL_ROWS)
         work = slices.join(cells, ["name", "cell"]).repartition(tasks, "name", "cell", "slice")
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.models.arrays import to_matrix, training_matrices, unpack
-from closecast.models.forest import FOREST_ROWS_PER_TASK, assign_cells, pack_slices, trunk_order
+from closecast.models.forest import CELL_ROWS, assign_cells, pack_slices, trunk_order
 from closecast.models.trees import LEAF, Descent, Grower, Level, bootstraps
 from closecast.operators.asof import asof_series
 from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
-from closecast.operators.partitioning import task_count
 from closecast.operators.samples import Samples, feature_array
 from closecast.operators.series import running_count
 from closecast.settings import LABEL
@@ -64,7 +63,7 @@ def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
     forests = grow_cells(series.whole.where("is_train").withColumns(one_cell))
     if series.split is None:
         return forests
-    tasks = task_count(forests.sparkSession, series.long_keys.rows, FOREST_ROWS_PER_TASK)
+    tasks = series.long_keys.tasks(CELL_ROWS)
     return forests.unionByName(grow_cells(assign_cells(samples).repartition(tasks, "name", "cell")))
 
 

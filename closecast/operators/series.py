@@ -34,6 +34,8 @@ from closecast.sources.workspace import stage
 BLOCK_ROWS_SETTING = "spark.closecast.series.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 WINDOW_ROWS_PER_TASK = 1_000_000
+MIN_BLOCK_ROWS = 2_000
+BLOCKS_PER_CORE = 8
 
 POSITION = "_position"
 BLOCK = "_block"
@@ -106,6 +108,10 @@ class LongKeys:
         """An upper bound on the (key, block) pairs."""
         return math.ceil(self.rows / self.block_rows) + self.count
 
+    def tasks(self, rows_per_task: int = WINDOW_ROWS_PER_TASK) -> int:
+        """How many tasks to spread the long series' rows over."""
+        return task_count(self.keys.sparkSession, self.rows, rows_per_task)
+
 
 @dataclass(frozen=True)
 class Series:
@@ -145,7 +151,7 @@ class Series:
         if long_count:
             keys = stage(lengths.where(long_length.isNotNull()).select(*key), "long-keys")
             keys = broadcast_if_small(keys, long_count)
-            long_keys = LongKeys(keys, long_count, long_rows, max(limit, math.ceil(long_rows / MAX_TASKS)))
+            long_keys = LongKeys(keys, long_count, long_rows, _block_size(spark, long_rows))
             whole, split = without(rows, keys), restrict_to(rows, keys)
         tasks = task_count(spark, all_rows - long_rows, rows_per_task)
         series = cls(whole.repartition(tasks, *key), tuple(order), tuple(key), split, long_keys, tasks=tasks)
@@ -218,9 +224,9 @@ class Series:
         if self.split is None:
             return replace(self, whole=whole)
         position = F.col(POSITION)
-        blocks = (self.reordered(*self.order) if self.has_gaps else self).blocks()
+        rows = (self.reordered(*self.order) if self.has_gaps else self)._numbered()
         needed_in = F.sequence(self._block_at(position - after), self._block_at(position + before))
-        padded = compute(blocks.withColumn(BLOCK, F.explode(needed_in)), self._window(BLOCK))
+        padded = compute(self._by_block(rows.withColumn(BLOCK, F.explode(needed_in))), self._window(BLOCK))
         split = padded.where(F.col(BLOCK) == self._block_at(position))
         return replace(self, whole=whole, split=split, has_gaps=False)
 
@@ -250,12 +256,18 @@ class Series:
 
     def blocks(self) -> DataFrame:
         """The long series' rows with their `POSITION` in the order and the `BLOCK` that holds it."""
+        return self._by_block(self._numbered())
+
+    def _numbered(self) -> DataFrame:
         if POSITION in self.split.columns:
             return self.split
-        files = task_count(self.split.sparkSession, self.long_keys.rows, WINDOW_ROWS_PER_TASK)
-        numbered = number_in_order(self.split, [*self.key, *self.order], POSITION, files)
+        numbered = number_in_order(self.split, [*self.key, *self.order], POSITION, self.long_keys.tasks())
         return numbered.withColumn(BLOCK, self._block_at(F.col(POSITION)))
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, adaptive execution would merge well-compressed blocks back into one task."""
+        return rows.repartition(self.long_keys.tasks(), *self.key, BLOCK)
+
     def _without_copies(self) -> Series:
         """In a whole series, copies are neighbours once sorted. A long one may consist of little else, so its
         copies are merged before any shuffle."""
@@ -292,6 +304,12 @@ class Series:
         return F.floor((position - 1) / self.long_keys.block_rows)
 
 
+def _block_size(spark: SparkSession, long_rows: int) -> int:
+    """Blocks shrink until every core has several, and grow only if there would be too many to keep track of."""
+    for_all_cores = math.ceil(long_rows / spark.sparkContext.defaultParallelism / BLOCKS_PER_CORE)
+    return max(min(block_rows(spark), max(for_all_cores, MIN_BLOCK_ROWS)), math.ceil(long_rows / MAX_TASKS))
+
+
 def _over(cumulative: Cumulative, window: WindowSpec) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, cumulative.end)
     return cumulative.aggregate(cumulative.value).over(frame)

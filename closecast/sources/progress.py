@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 LOT_ROWS_SETTING = "spark.closecast.resume.lotRows"
 DEFAULT_LOT_ROWS_PER_CORE = 100_000
 MAX_LOTS = 256
+MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -70,4 +71,6 @@ def _deal(bars: DataFrame, path: str) -> None:
     default_rows = DEFAULT_LOT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     lots = min(math.ceil(bars.count() / int(spark.conf.get(LOT_ROWS_SETTING, str(default_rows)))), MAX_LOTS)
     dealt = bars.withColumn("lot", F.pmod(F.xxhash64("name"), F.lit(max(lots, 1))))
-    dealt.hint("rebalance", "lot").write.partitionBy("lot").parquet(path, mode="overwrite")
+    if lots > MAX_FILES_PER_TASK:
+        dealt = dealt.hint("rebalance", "lot")
+    dealt.write.partitionBy("lot").parquet(path, mode="overwrite")

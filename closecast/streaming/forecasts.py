@@ -14,7 +14,7 @@ from closecast.models.linear import MODEL_SCHEMA, fit_linear, linear_prediction,
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.batches import arrow_schema
 from closecast.operators.indicators import with_indicators_and_label
-from closecast.operators.partitioning import shuffle_width
+from closecast.operators.partitioning import broadcast_if_small, shuffle_width
 from closecast.operators.samples import all_present, build_samples
 from closecast.operators.series import Series
 from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
@@ -120,7 +120,7 @@ class OnlineRefit(Consumer):
         self.moments.merge(batch_no, partial_moments(usable, PAGE, [*features, LABEL]), revised)
 
         arrived = rows.where(F.col("batch_no") == batch_no)
-        models = self._models_for(arrived.select(*PAGE).distinct())
+        models = broadcast_if_small(self._models_for(arrived.select(*PAGE).distinct()), revised.count())
         logged = {"trained_until": F.col("hour"), "forecast_next_close": linear_prediction(features)}
         log = arrived.join(models, PAGE).withColumns(logged).to(StructType.fromDDL(self._LOG_SCHEMA))
         write_parquet(log, f"{self.folder}/log/batch_no={batch_no}")
