@@ -269,10 +269,11 @@ class Series:
         return rows.repartition(self.long_keys.tasks(), *self.key, BLOCK)
 
     def _without_copies(self) -> Series:
-        """In a whole series, copies are neighbours once sorted. A long one may consist of little else, so its
-        copies are merged before any shuffle."""
-        previous = [F.lag(column).over(self._window()).eqNullSafe(F.col(column)) for column in self.order]
-        whole = self.whole.withColumn("_is_copy", reduce(and_, previous)).where("NOT _is_copy").drop("_is_copy")
+        """Copies are neighbours in a sorted series. In a long one they are merged before any shuffle."""
+        window = self._window()
+        same_place = [F.lag(column).over(window).eqNullSafe(F.col(column)) for column in self.order]
+        marked = self.whole.withColumn("_is_copy", reduce(and_, same_place, F.row_number().over(window) > 1))
+        whole = marked.where("NOT _is_copy").drop("_is_copy")
         return self.with_parts(whole, None if self.split is None else self.split.distinct())
 
     def _carried(self, columns: dict[str, Cumulative]) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from closecast.operators.series import BLOCK_ROWS_SETTING
 from tests import market
-from tests.support import session_settings
+from tests.support import Dataset, session_settings
 
 SMALL_BLOCK_ROWS = 150
 
@@ -51,9 +52,15 @@ def small_blocks(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    """The sample tables as they come, then the made-up market with its long series split."""
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def dataset(request, spark):
+    """The sample tables as they come, then the made-up market with its long series split.
+
+    The jobs in the test module's `JOBS_UNDER_TEST` start at once, because jobs this small mostly wait.
+    """
+    session = spark.newSession()
     if request.param == "awkward":
-        request.getfixturevalue("small_blocks")
-    return request.getfixturevalue(f"{request.param}_dir")
+        session.conf.set(BLOCK_ROWS_SETTING, SMALL_BLOCK_ROWS)
+    with closing(Dataset(session, request.getfixturevalue(f"{request.param}_dir"))) as results:
+        results.start(request.module.JOBS_UNDER_TEST)
+        yield results

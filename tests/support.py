@@ -1,7 +1,8 @@
 """Helpers for comparing tables."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.sources.tables import SCHEMAS
 
 
+class Dataset:
+    """A data folder and the results of jobs on it. Each job runs once, and several can run side by side."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder, self.spark = folder, spark
+        self._pool, self._results = ThreadPoolExecutor(max_workers=4), {}
+
+    def start(self, jobs: Iterable[Callable]) -> None:
+        for job in jobs:
+            if job not in self._results:
+                self._results[job] = self._pool.submit(self._run, job)
+
+    def result(self, job: Callable) -> pa.Table:
+        self.start([job])
+        return self._results[job].result()
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, job: Callable) -> pa.Table:
+        return job(self.spark, self.folder).toArrow()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -50,8 +74,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert got == wanted or _close(list(got.values()), list(wanted.values()), tolerance), f"{got} != {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = actual.toArrow(), run_sql(data_dir, statement)
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = run_sql(data_dir, statement)
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(actual, expected)
 

@@ -13,6 +13,25 @@ from tests.support import assert_quantiles, assert_same_rows, records, run_sql
 
 TOLERANCE = 1e-7
 
+JOBS_UNDER_TEST = [
+    linear.linear_fit,
+    linear.linear_predict,
+    linear.naive_baseline_skill,
+    linear.error_by_sector_month,
+    linear.worst_predictions,
+    linear.approx_error_quantiles,
+    linear.walk_forward_backtest,
+    linear.ridge_selection,
+    linear.forward_feature_selection,
+    linear.robust_linear_fit,
+    linear.pooled_linear_model,
+    linear.forecast_intervals,
+    linear.recursive_forecast,
+    intraday.tick_linear_scorecard,
+    updates.refresh_scorecard,
+    scorecards.reload_saved_reports,
+]
+
 
 def fitted(data_dir: str, min_rows: int = 50, table: str = "daily_prices") -> list[tuple[plain.Ticker, plain.Line]]:
     return [(ticker, plain.least_squares(ticker.train)) for ticker in plain.eligible(data_dir, min_rows, table)]
@@ -30,14 +49,14 @@ def miss(row: dict) -> float:
     return abs(row["pred_lr"] - row["actual_next_close"])
 
 
-def test_coefficients(spark, data_dir):
+def test_coefficients(dataset):
     expected = [
         dict(name=ticker.name, train_rows=len(ticker.train), intercept=line.intercept)
         | {f"slope_{feature}": slope for feature, slope in zip(plain.FEATURES, line.slopes.tolist())}
         | dict(train_rmse=line.rmse(ticker.train))
-        for ticker, line in fitted(data_dir)
+        for ticker, line in fitted(dataset.folder)
     ]
-    assert_same_rows(linear.linear_fit(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.linear_fit), expected, TOLERANCE)
 
 
 def test_collinear_features_share_their_slope_and_constant_ones_have_none(spark, awkward_dir):
@@ -47,76 +66,76 @@ def test_collinear_features_share_their_slope_and_constant_ones_have_none(spark,
     assert models["UP"]["slope_volume"] == models["UP"]["slope_rsi14"] == models["PENNY"]["slope_volume"] == 0
 
 
-def test_predictions_from_stored_coefficients(spark, data_dir):
-    assert_same_rows(linear.linear_predict(spark, data_dir), predicted(data_dir), TOLERANCE)
+def test_predictions_from_stored_coefficients(dataset):
+    assert_same_rows(dataset.result(linear.linear_predict), predicted(dataset.folder), TOLERANCE)
 
 
-def test_skill_over_the_last_close(spark, data_dir):
+def test_skill_over_the_last_close(dataset):
     expected = []
-    for ticker, line in fitted(data_dir):
+    for ticker, line in fitted(dataset.folder):
         test, closes = ticker.test, [row["close"] for row in ticker.test]
         row = dict(name=ticker.name, test_rows=len(test), lr_mae=line.mae(test), lr_rmse=line.rmse(test))
         row |= dict(naive_mae=plain.mae(closes, test), naive_rmse=plain.rmse(closes, test))
         expected.append(row | dict(mae_ratio=row["lr_mae"] / row["naive_mae"] if row["naive_mae"] else None))
-    assert_same_rows(linear.naive_baseline_skill(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.naive_baseline_skill), expected, TOLERANCE)
 
 
-def test_errors_by_sector_and_month(spark, data_dir):
-    sectors = {listing["name"]: listing["sector"] for listing in plain.read(data_dir, "listings")}
+def test_errors_by_sector_and_month(dataset):
+    sectors = {listing["name"]: listing["sector"] for listing in plain.read(dataset.folder, "listings")}
     groups = defaultdict(list)
-    for row in predicted(data_dir):
+    for row in predicted(dataset.folder):
         groups[sectors.get(row["name"]) or "unknown", f"{row['date']:%Y-%m}"].append(row)
     expected = [
         dict(sector=sector, bar_month=month, tickers=len({row["name"] for row in rows}), test_rows=len(rows))
         | dict(mae=np.mean([miss(row) for row in rows]), rmse=math.sqrt(np.mean([miss(row) ** 2 for row in rows])))
         for (sector, month), rows in groups.items()
     ]
-    assert_same_rows(linear.error_by_sector_month(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.error_by_sector_month), expected, TOLERANCE)
 
 
-def test_worst_predictions(spark, data_dir):
-    rows = [row for row in predicted(data_dir) if row["actual_next_close"] > 0]
+def test_worst_predictions(dataset):
+    rows = [row for row in predicted(dataset.folder) if row["actual_next_close"] > 0]
     rows = [row | dict(relative_error=miss(row) / row["actual_next_close"]) for row in rows]
     rows.sort(key=lambda row: (-row["relative_error"], row["row_id"]))
     expected = [dict(place=place) | row for place, row in enumerate(rows[:100], 1)]
-    assert_same_rows(linear.worst_predictions(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.worst_predictions), expected, TOLERANCE)
 
 
-def test_error_quantiles(spark, data_dir):
+def test_error_quantiles(dataset):
     months = defaultdict(list)
-    for row in predicted(data_dir):
+    for row in predicted(dataset.folder):
         months[f"{row['date']:%Y-%m}"].append(miss(row))
-    result = records(linear.approx_error_quantiles(spark, data_dir))
+    result = records(dataset.result(linear.approx_error_quantiles))
     assert {row["bar_month"]: row["test_rows"] for row in result} == {m: len(v) for m, v in months.items()}
     for row in result:
         assert_quantiles(row, months[row["bar_month"]])
 
 
-def test_walk_forward(spark, data_dir):
+def test_walk_forward(dataset):
     expected = []
-    for ticker in plain.eligible(data_dir):
+    for ticker in plain.eligible(dataset.folder):
         for fold in range(1, 6):
             start, end = ((fold + offset) * len(ticker.usable) // 10 for offset in (4, 5))
             line, test = plain.least_squares(ticker.usable[:start]), ticker.usable[start:end]
             sizes = dict(name=ticker.name, fold=fold, train_rows=start, test_rows=end - start)
             expected.append(sizes | dict(mae=line.mae(test), rmse=line.rmse(test)))
-    assert_same_rows(linear.walk_forward_backtest(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.walk_forward_backtest), expected, TOLERANCE)
 
 
-def test_ridge_selection(spark, data_dir):
+def test_ridge_selection(dataset):
     expected = []
-    for ticker in plain.eligible(data_dir):
+    for ticker in plain.eligible(dataset.folder):
         cut = len(ticker.train) * 4 // 5
         first, held_out = ticker.train[:cut], ticker.train[cut:]
         error, penalty = min((plain.ridge(first, p).mae(held_out), p) for p in (0.01, 0.1, 1.0, 10.0, 100.0))
         test_mae = plain.ridge(ticker.train, penalty).mae(ticker.test)
         expected.append(dict(name=ticker.name, penalty=penalty, validation_mae=error, test_mae=test_mae))
-    assert_same_rows(linear.ridge_selection(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.ridge_selection), expected, TOLERANCE)
 
 
-def test_forward_selection(spark, data_dir):
+def test_forward_selection(dataset):
     expected = []
-    for ticker in plain.eligible(data_dir):
+    for ticker in plain.eligible(dataset.folder):
         chosen = []
         for number in (1, 2, 3):
             lines = {new: plain.least_squares(ticker.train, [*chosen, new]) for new in range(7) if new not in chosen}
@@ -125,13 +144,13 @@ def test_forward_selection(spark, data_dir):
             chosen.append(best)
             scores = dict(train_rmse=errors[best], test_mae=lines[best].mae(ticker.test))
             expected.append(dict(name=ticker.name, round_no=number, feature=plain.FEATURES[best]) | scores)
-    assert_same_rows(linear.forward_feature_selection(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.forward_feature_selection), expected, TOLERANCE)
 
 
-def test_least_absolute_error_fit(spark, data_dir):
-    models = {row["name"]: row for row in records(linear.robust_linear_fit(spark, data_dir))}
-    assert set(models) == {ticker.name for ticker in plain.eligible(data_dir)}
-    for ticker in plain.eligible(data_dir):
+def test_least_absolute_error_fit(dataset):
+    models = {row["name"]: row for row in records(dataset.result(linear.robust_linear_fit))}
+    assert set(models) == {ticker.name for ticker in plain.eligible(dataset.folder)}
+    for ticker in plain.eligible(dataset.folder):
         model = models[ticker.name]
         line = plain.Line(model["intercept"], np.array(model["slopes"]))
         assert model["train_rows"] == len(ticker.train)
@@ -140,31 +159,31 @@ def test_least_absolute_error_fit(spark, data_dir):
         assert model["train_mae"] <= 1.01 * plain.least_absolute_error(ticker.train) + 1e-4
 
 
-def test_pooled_model(spark, data_dir):
-    pooled = plain.least_squares([row for ticker in plain.eligible(data_dir) for row in ticker.train])
+def test_pooled_model(dataset):
+    pooled = plain.least_squares([row for ticker in plain.eligible(dataset.folder) for row in ticker.train])
     expected = [
         dict(name=ticker.name, test_rows=len(ticker.test), own_mae=own.mae(ticker.test))
         | dict(pooled_mae=pooled.mae(ticker.test), pooled_rmse=pooled.rmse(ticker.test))
-        for ticker, own in fitted(data_dir)
+        for ticker, own in fitted(dataset.folder)
     ]
-    assert_same_rows(linear.pooled_linear_model(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.pooled_linear_model), expected, TOLERANCE)
 
 
-def test_forecast_bands(spark, data_dir):
+def test_forecast_bands(dataset):
     expected = []
-    for ticker, line in fitted(data_dir, 60):
+    for ticker, line in fitted(dataset.folder, 60):
         misses, forecast = np.sort(np.abs(line(ticker.test) - plain.labels(ticker.test))), line(ticker.complete)[-1]
         width = misses[math.ceil(9 * len(misses) / 10) - 1]
         expected.append(
             dict(name=ticker.name, as_of_date=ticker.complete[-1]["date"], test_rows=len(misses))
             | dict(forecast_lr=forecast, half_width=width, lower_bound=forecast - width, upper_bound=forecast + width)
         )
-    assert_same_rows(linear.forecast_intervals(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.forecast_intervals), expected, TOLERANCE)
 
 
-def test_forecasts_fed_back_as_bars(spark, data_dir):
+def test_forecasts_fed_back_as_bars(dataset):
     expected = []
-    for ticker, line in fitted(data_dir, 60):
+    for ticker, line in fitted(dataset.folder, 60):
         last = ticker.complete[-1]
         features, closes = last["features"], last["recent"]
         for step in range(1, 6):
@@ -172,40 +191,39 @@ def test_forecasts_fed_back_as_bars(spark, data_dir):
             expected.append(dict(name=ticker.name, step_no=step, as_of_date=last["date"], forecast_close=forecast))
             closes = [*closes, forecast]
             features = [*[forecast] * 4, last["volume"], *plain.indicators(closes)]
-    assert_same_rows(linear.recursive_forecast(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(linear.recursive_forecast), expected, TOLERANCE)
 
 
-def test_intraday_scorecard(spark, data_dir):
+def test_intraday_scorecard(dataset):
     expected = [
         dict(name=ticker.name, rows_used=len(ticker.usable), first_test_ts=ticker.test[0]["ts"])
         | dict(lr_mae=line.mae(ticker.test), lr_rmse=line.rmse(ticker.test))
-        for ticker, line in fitted(data_dir, table="tick_bars")
+        for ticker, line in fitted(dataset.folder, table="tick_bars")
     ]
-    assert_same_rows(intraday.tick_linear_scorecard(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(intraday.tick_linear_scorecard), expected, TOLERANCE)
 
 
-def test_refreshed_scorecard_equals_a_full_one(spark, data_dir):
-    feed = plain.read(data_dir, "bar_updates")
+def test_refreshed_scorecard_equals_a_full_one(dataset):
+    feed = plain.read(dataset.folder, "bar_updates")
     touched = {row["name"] for row in feed if row["kind"] in ("upsert", "delete") and row["date"]}
     expected = []
-    for ticker in plain.tickers_of(records(run_sql(data_dir, MERGED_PANEL)), ("date",)):
+    for ticker in plain.tickers_of(records(run_sql(dataset.folder, MERGED_PANEL)), ("date",)):
         if len(ticker.usable) >= 50:
             line = plain.least_squares(ticker.train)
             scores = dict(lr_mae=line.mae(ticker.test), lr_rmse=line.rmse(ticker.test))
             row = dict(name=ticker.name, rows_used=len(ticker.usable)) | scores
             expected.append(row | dict(refreshed=ticker.name in touched))
-    assert_same_rows(updates.refresh_scorecard(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(dataset.result(updates.refresh_scorecard), expected, TOLERANCE)
 
 
-def test_saved_reports_reload_and_a_missing_one_is_noticed(spark, data_dir, caplog):
-    errors = [line.mae(ticker.test) for ticker, line in fitted(data_dir)]
+def test_saved_reports_reload_and_a_missing_one_is_noticed(dataset):
+    errors = [line.mae(ticker.test) for ticker, line in fitted(dataset.folder)]
     expected = [
         dict(report="per_ticker_results", found=True, row_count=len(errors), mean_lr_mae=np.mean(errors)),
         dict(report="summary_results", found=True, row_count=1, mean_lr_mae=np.mean(errors)),
         dict(report="format_report", found=False, row_count=0, mean_lr_mae=None),
     ]
-    assert_same_rows(scorecards.reload_saved_reports(spark, data_dir), expected, TOLERANCE)
-    assert "format_report" in caplog.text
+    assert_same_rows(dataset.result(scorecards.reload_saved_reports), expected, TOLERANCE)
 
 
 def test_single_steps(spark, awkward_dir):

@@ -11,13 +11,18 @@ from closecast.plans import intraday
 from tests import brute_force as plain
 from tests.support import assert_quantiles, assert_same_rows, records
 
+JOBS_UNDER_TEST = [
+    intraday.approx_volume_quantiles,
+    intraday.approx_active_tickers,
+]
 
-def test_volume_quantiles(spark, data_dir):
+
+def test_volume_quantiles(dataset):
     volumes = defaultdict(dict)
-    for bar in plain.read(data_dir, "tick_bars"):
+    for bar in plain.read(dataset.folder, "tick_bars"):
         if bar["name"] is not None and bar["volume"] is not None and bar["volume"] >= 0:
             volumes[bar["name"]][bar["bar_id"]] = bar["volume"]
-    result = records(intraday.approx_volume_quantiles(spark, data_dir))
+    result = records(dataset.result(intraday.approx_volume_quantiles))
     assert sorted(row["name"] for row in result) == sorted(volumes)
     for row in result:
         own = list(volumes[row["name"]].values())
@@ -25,9 +30,9 @@ def test_volume_quantiles(spark, data_dir):
         assert_quantiles(row, own)
 
 
-def test_few_active_tickers_are_counted_exactly(spark, data_dir):
+def test_few_active_tickers_are_counted_exactly(dataset):
     names = defaultdict(list)
-    for bar in plain.read(data_dir, "tick_bars"):
+    for bar in plain.read(dataset.folder, "tick_bars"):
         if bar["name"] is not None and bar["ts"] is not None:
             hour = bar["ts"].replace(minute=0, second=0, microsecond=0)
             day = hour.replace(hour=0)
@@ -37,7 +42,7 @@ def test_few_active_tickers_are_counted_exactly(spark, data_dir):
         dict(grain=grain, period_start=start, row_count=len(seen), active_tickers=len(set(seen)))
         for (grain, start), seen in names.items()
     ]
-    assert_same_rows(intraday.approx_active_tickers(spark, data_dir), expected)
+    assert_same_rows(dataset.result(intraday.approx_active_tickers), expected)
 
 
 def test_many_active_tickers_are_estimated_whatever_the_repeats(spark):

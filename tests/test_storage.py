@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closecast.operators.storage import write_by_month
 from closecast.plans import ingest, quality, steps, steps_sql, storage, storage_sql
+from closecast.sources.files import load_report
 from closecast.sources.tables import read_table
 from closecast.sources.workspace import exists, scratch_folder, scratch_scope, shared_folder, stage
 from tests import market
@@ -106,6 +107,12 @@ def test_a_second_load_replaces_the_first_and_reports_what_it_left_out(spark, aw
     assert pq.read_table(output / "converted")["extras"].to_pylist() == [[{"header": "note", "value": "x, y"}]]
 
 
+def test_a_missing_report_gives_a_notice_and_an_empty_table(spark, tmp_path, caplog):
+    report = load_report(spark, f"{tmp_path}/scores", "name string, lr_mae double")
+    assert (report.columns, report.count()) == (["name", "lr_mae"], 0)
+    assert f"No report at {tmp_path}/scores" in caplog.text
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = scratch_folder(spark, "outer")
     with scratch_scope(spark):
