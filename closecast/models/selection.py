@@ -27,16 +27,24 @@ ROUNDING_TIE = 1e-13
 def walk_forward(samples: Samples, folds: int = 5) -> DataFrame:
     """Test the linear model on `folds` equal stretches of each series' second half, refitting before each."""
     usable = samples.where(F.col("is_train") | F.col("is_test"))
-    fold = F.greatest(F.ceil(F.col("usable_no") * (2 * folds) / F.col("usable_rows")) - folds, F.lit(0))
+    fold = F.greatest(F.ceil(F.col("usable_no") * (2 * folds) / F.col("usable_rows")) - folds, F.lit(0)).cast("int")
 
     def expanding_fits(stretches: list[Moments]) -> list[LinearFit]:
         return [seen.least_squares() for seen in accumulate(stretches, lambda a, b: Moments.merge([a, b]))]
 
     models = fit_linear(usable, expanding_fits, stretch=F.when(fold < folds, fold))
-    tested = _with_errors(usable.where(fold > 0), models, folds).where(F.col("variant") == fold)
-    return tested.per_part(
-        lambda part: part.groupBy("name", F.col("variant").alias("fold")).agg(
-            F.max("fitted_rows").alias("train_rows"), F.count("*").alias("test_rows"), *mae_and_rmse(F.col("error"))
+    by_fold = F.map_from_entries(F.collect_list(F.struct("variant", F.struct("fitted_rows", "intercept", "slopes"))))
+    return (
+        usable.series.where(fold > 0)
+        .join(models.groupBy("name").agg(by_fold.alias("models")))
+        .with_columns(fold=fold, model=F.col("models")[fold])
+        .with_columns(prediction=linear_prediction(samples.features, "model.intercept", "model.slopes"))
+        .per_part(
+            lambda part: part.groupBy("name", "fold").agg(
+                F.max("model.fitted_rows").alias("train_rows"),
+                F.count("*").alias("test_rows"),
+                *mae_and_rmse(error_of("prediction")),
+            )
         )
     )
 

@@ -1,12 +1,15 @@
 """Sizing of shuffles and broadcasts from counted rows."""
 
 import math
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_TASKS = 2**18
 MAX_BROADCAST_ROWS = 500_000
+MAX_LISTED_KEYS = 50
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -30,12 +33,6 @@ def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
 
 
-def counted_keys(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct keys of some rows, marked for broadcast if a count shows that they are few enough."""
-    keys = rows.select(*key).distinct()
-    return broadcast_if_small(keys, keys.count())
-
-
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` are among those keys."""
     return rows.join(keys, keys.columns, "semi").select(*rows.columns)
@@ -44,3 +41,43 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `restrict_to` leaves out."""
     return rows.join(keys, keys.columns, "anti").select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys to select rows by, in the cheapest way that their counted number allows.
+
+    A handful become a filter, with which Parquet skips row groups. More are broadcast, and very many shuffled.
+    """
+
+    keys: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "KeySet":
+        """The values that some rows have in these columns."""
+        keys = rows.select(*columns).distinct()
+        return cls(keys, keys.count())
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        if self._filter is not None:
+            rows = rows.where(self._filter)
+        return rows if self._filter_suffices else restrict_to(rows, broadcast_if_small(self.keys, self.count))
+
+    def reject(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        if self._filter_suffices:
+            return rows.where(~self._filter.eqNullSafe(True))
+        return without(rows, broadcast_if_small(self.keys, self.count))
+
+    @cached_property
+    def _filter(self) -> Column | None:
+        """A test of the first key column, if the keys are few enough to list."""
+        if self.count > MAX_LISTED_KEYS:
+            return None
+        return F.col(self.keys.columns[0]).isin([key[0] for key in self.keys.collect()])
+
+    @property
+    def _filter_suffices(self) -> bool:
+        return len(self.keys.columns) == 1 and self._filter is not None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closecast.functions.cleaning import finite, non_empty
 from closecast.functions.dates import month_label
 from closecast.functions.indicators import comparable
+from closecast.operators.bars import DAILY_ORDER
 from closecast.operators.ordering import number_in_order
 from closecast.operators.series import Series, latest_value
 from closecast.operators.trading_days import with_is_open
@@ -54,7 +55,7 @@ def monthly_profile(prices: DataFrame) -> DataFrame:
 
 def list_tickers(prices: DataFrame) -> DataFrame:
     """Every name with its rows, days and date range, numbered in code point order."""
-    days = prices.where(F.col("name").isNotNull()).groupBy("name", "date").count()
+    days = _rows_per_day(prices)
     summaries = {
         "row_count": F.sum("count"),
         "bar_days": F.count("date"),
@@ -108,7 +109,6 @@ def jumps(series: Series, min_ratio: float = JUMP_RATIO) -> DataFrame:
 
 def coverage_by_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Every name of the panel or the register, with its `status` and its days outside the listing period."""
-    days = prices.where(F.col("name").isNotNull()).select("name", "date").distinct()
     register = listings.select("name", "listed_on", "delisted_on", F.lit(True).alias("is_listed"))
     status = (
         F.when(F.count("is_listed") == 0, "unlisted")
@@ -116,7 +116,8 @@ def coverage_by_listings(prices: DataFrame, listings: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     return (
-        days.withColumn("is_priced", F.lit(True))
+        _rows_per_day(prices)
+        .withColumn("is_priced", F.lit(True))
         .join(register, "name", "full")
         .groupBy("name")
         .agg(
@@ -147,3 +148,9 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
         )
     )
     return counts.where(F.col("equal_days") + F.col("different_days") + F.col("delivered_only_days") > 0)
+
+
+def _rows_per_day(prices: DataFrame) -> DataFrame:
+    """The `count` per name and date, null dates included. A name's days stay together for the next grouping."""
+    series = Series.of(prices.where(F.col("name").isNotNull()), DAILY_ORDER)
+    return series.per_part(lambda part: part.groupBy("name", "date").count())

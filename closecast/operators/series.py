@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from closecast.operators.batches import complete_groups
 from closecast.operators.ordering import number_in_order
-from closecast.operators.partitioning import MAX_TASKS, broadcast_if_small, restrict_to, task_count, without
+from closecast.operators.partitioning import MAX_TASKS, KeySet, broadcast_if_small, task_count
 from closecast.sources.workspace import stage
 
 BLOCK_ROWS_SETTING = "spark.closecast.series.blockRows"
@@ -95,11 +95,9 @@ def overall(cumulative: Cumulative) -> Cumulative:
 
 
 @dataclass(frozen=True)
-class LongKeys:
-    """The series that are too long for one task."""
+class LongKeys(KeySet):
+    """The keys of the series that are too long for one task, with their rows in all and per block."""
 
-    keys: DataFrame
-    count: int
     rows: int
     block_rows: int
 
@@ -149,10 +147,9 @@ class Series:
 
         whole, split, long_keys = rows, None, None
         if long_count:
-            keys = stage(lengths.where(long_length.isNotNull()).select(*key), "long-keys")
-            keys = broadcast_if_small(keys, long_count)
+            keys = lengths.where(long_length.isNotNull()).select(*key)
             long_keys = LongKeys(keys, long_count, long_rows, _block_size(spark, long_rows))
-            whole, split = without(rows, keys), restrict_to(rows, keys)
+            whole, split = long_keys.reject(rows), long_keys.select(rows)
         tasks = task_count(spark, all_rows - long_rows, rows_per_task)
         series = cls(whole.repartition(tasks, *key), tuple(order), tuple(key), split, long_keys, tasks=tasks)
         return series._without_copies() if drop_copies else series
@@ -212,8 +209,7 @@ class Series:
         if self.split is None:
             return self.with_parts(self.whole.join(table, key), None)
         table = stage(table, "per-key")
-        of_long_keys = table.join(self.long_keys.keys, key, "semi")
-        of_long_keys = broadcast_if_small(of_long_keys, self.long_keys.count * rows_per_key)
+        of_long_keys = broadcast_if_small(self.long_keys.select(table), self.long_keys.count * rows_per_key)
         return self.with_parts(self.whole.join(table, key), self.long_rows.join(of_long_keys, key))
 
     def rolling(

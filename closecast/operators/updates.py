@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.operators.bars import clean_bars, daily_series, last_of_each_day, latest_bars
-from closecast.operators.partitioning import counted_keys, restrict_to
+from closecast.operators.partitioning import KeySet
 from closecast.operators.series import Series, running_count
 from closecast.settings import BAR_VALUES
 from closecast.sources.versioned import VersionedTable
@@ -79,15 +79,15 @@ class BarStore:
         if computed_at is None:
             table.overwrite(self.version, compute(Series.by_day(bars)))
         elif computed_at < self.version:
-            touched = counted_keys(self.names_changed_after(computed_at), "name")
-            recomputed = compute(Series.by_day(restrict_to(bars, touched)))
-            table.merge_difference(self.version, restrict_to(table.read(), touched), recomputed)
+            touched = KeySet.of(self.names_changed_after(computed_at), "name")
+            recomputed = compute(Series.by_day(touched.select(bars)))
+            table.merge_difference(self.version, touched.select(table.read()), recomputed)
 
 
 def revision_history(prices: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each bar that the feed names, the stored one first, with the period it was valid."""
     changes = valid_changes(updates)
-    stored = latest_bars(restrict_to(prices, counted_keys(changes, "name", "date")))
+    stored = latest_bars(KeySet.of(changes, "name", "date").select(prices))
     stored = stage(stored, "revised-bars").withColumn("kind", F.lit(STORED))
     versions = changes.unionByName(stored, allowMissingColumns=True)
 

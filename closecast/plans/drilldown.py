@@ -7,7 +7,7 @@ from closecast.models import forecasts
 from closecast.models.backtest import both_models, predict
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.indicators import with_indicators_and_label
-from closecast.operators.partitioning import broadcast_if_small, counted_keys, restrict_to
+from closecast.operators.partitioning import KeySet, broadcast_if_small
 from closecast.operators.quality import list_tickers
 from closecast.operators.trading_days import with_open_days
 from closecast.plans.inputs import actual_next_close, forest_samples, forest_samples_of
@@ -58,14 +58,13 @@ def drilldown_forecasts(spark: SparkSession, data_dir: str, settings: Settings =
     Only the requested tickers are modelled, each once however often it is asked for.
     """
     prices, requests = (read_table(spark, data_dir, table) for table in ("daily_prices", "drill_requests"))
-    names = requests.select("name").distinct()
-    name_count = names.count()
-    bars = restrict_to(clean_bars(prices), broadcast_if_small(names, name_count))
+    requested = KeySet.of(requests, "name")
+    bars = requested.select(clean_bars(prices))
     latest = forecasts.next_close_forecasts(forest_samples_of(bars, settings))
     status = F.when(F.col("as_of_date").isNull(), "too_short").otherwise("ok")
     answers = bars.select("name").distinct().join(latest, "name", "left").withColumn("status", status)
     return (
-        requests.join(broadcast_if_small(answers, name_count), "name", "left")
+        requests.join(broadcast_if_small(answers, requested.count), "name", "left")
         .fillna({"status": "unknown_ticker"})
         .select("request_id", "name", "status", "as_of_date", "forecast_lr", "forecast_rf")
     )
@@ -75,7 +74,7 @@ def drilldown_series(spark: SparkSession, data_dir: str, settings: Settings = DR
     """Give the chart data for each requested ticker and model: actual and predicted next close by test day."""
     prices, requests = (read_table(spark, data_dir, table) for table in ("daily_prices", "drill_requests"))
     valid = requests.where(F.col("model").isin(*PREDICTION_COLUMNS))
-    samples = forest_samples_of(restrict_to(prices, counted_keys(valid, "name")), settings)
+    samples = forest_samples_of(KeySet.of(valid, "name").select(prices), settings)
     predicted = forecasts.by_model(predict(samples, both_models(settings)).rows)
-    charts = restrict_to(predicted, counted_keys(valid, "name", "model"))
+    charts = KeySet.of(valid, "name", "model").select(predicted)
     return charts.select("name", "model", "row_id", "date", actual_next_close(), "prediction")

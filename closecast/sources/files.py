@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closecast.sources.workspace import is_complete
+from closecast.sources.workspace import exists, is_complete
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that may not have had its first write yet."""
+    return read_parquet(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
+
+
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write Snappy Parquet and return the table as it reads back."""
     write_parquet(rows, path)

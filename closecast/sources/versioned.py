@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.operators.partitioning import counted_keys, restrict_to, without
+from closecast.operators.partitioning import KeySet, restrict_to, without
 from closecast.sources.files import empty_table, read_parquet, write_parquet
 from closecast.sources.workspace import is_complete, list_names
 
@@ -60,7 +60,7 @@ class VersionedTable:
 
     def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The table's rows that agree with one of the given rows in these columns."""
-        return self.read() if self.version is None else restrict_to(self.read(), counted_keys(rows, *columns))
+        return self.read() if self.version is None else KeySet.of(rows, *columns).select(self.read())
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Commit a version that consists of exactly these rows."""

@@ -18,9 +18,9 @@ from closecast.operators.partitioning import broadcast_if_small, shuffle_width
 from closecast.operators.samples import all_present, build_samples
 from closecast.operators.series import Series
 from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
-from closecast.sources.files import empty_table, read_parquet, write_parquet
+from closecast.sources.files import read_parquet, read_parquet_or_empty, write_parquet
 from closecast.sources.versioned import VersionedTable
-from closecast.sources.workspace import exists, is_complete, stage
+from closecast.sources.workspace import is_complete, stage
 from closecast.streaming.archive import PAGE, TickArchive
 from closecast.streaming.consumer import Consumer
 from closecast.streaming.ingest import CurrentBars
@@ -126,8 +126,7 @@ class OnlineRefit(Consumer):
         write_parquet(log, f"{self.folder}/log/batch_no={batch_no}")
 
     def result(self) -> DataFrame:
-        schema, path = f"{self._LOG_SCHEMA}, batch_no bigint", f"{self.folder}/log"
-        return read_parquet(self.spark, path, schema) if exists(self.spark, path) else empty_table(self.spark, schema)
+        return read_parquet_or_empty(self.spark, f"{self.folder}/log", f"{self._LOG_SCHEMA}, batch_no bigint")
 
     def _models_for(self, pages: DataFrame) -> DataFrame:
         """The model of each given ticker and hour, if enough usable rows precede that hour."""

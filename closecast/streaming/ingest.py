@@ -9,10 +9,9 @@ from closecast.functions.dates import floor_minutes
 from closecast.operators.bars import TICK_ORDER, clean_bars, resample
 from closecast.operators.partitioning import shuffle_width
 from closecast.operators.updates import BarStore
-from closecast.sources.deliveries import load_log, rejected_lines, split_lines, typed_bars
-from closecast.sources.files import empty_table, read_parquet, write_parquet
+from closecast.sources.deliveries import load, load_log
+from closecast.sources.files import read_parquet_or_empty, write_parquet
 from closecast.sources.versioned import VersionedTable
-from closecast.sources.workspace import exists
 from closecast.streaming.consumer import Consumer
 
 _LOG_SCHEMA = "file_id bigint, accepted boolean, loaded_rows bigint, rejected_lines bigint"
@@ -30,14 +29,12 @@ class FileIngest(Consumer):
     """
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        lines = split_lines(batch)
-        for table, rows_of in {"panel": typed_bars, "quarantine": rejected_lines, "log": load_log}.items():
-            write_parquet(rows_of(lines), f"{self.folder}/{table}/batch_no={batch_no}")
+        part = f"batch_no={batch_no}"
+        panel, rejected = load(batch, f"{self.folder}/panel/{part}", f"{self.folder}/quarantine/{part}")
+        write_parquet(load_log(batch, panel, rejected), f"{self.folder}/log/{part}")
 
     def result(self) -> DataFrame:
-        if not exists(self.spark, f"{self.folder}/log"):
-            return empty_table(self.spark, _LOG_SCHEMA)
-        return read_parquet(self.spark, f"{self.folder}/log", _LOG_SCHEMA).drop("batch_no")
+        return read_parquet_or_empty(self.spark, f"{self.folder}/log", _LOG_SCHEMA).drop("batch_no")
 
 
 class CurrentBars(Consumer):

@@ -1,5 +1,6 @@
 """Numbers, dates and headers in CSV text. All the text, corrupted or not, is made up for these tests."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closecast.cli import main
 from closecast.functions.csv_text import parse_price, parse_volume, split_fields, unquote
+from closecast.sources import deliveries
 from closecast.sources.files import save_csv, small_table
 from closecast.sources.price_csv import read_price_csv, scan_csv
 from closecast.sources.tables import read_table
@@ -42,6 +44,19 @@ def test_fields(spark):
     assert_parses(spark, lambda line: F.transform(split_fields(line), unquote), cases)
 
 
+def test_only_huge_deliveries_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_BYTES_PARSED_IN_PLACE", 1000)
+    monkeypatch.setattr(deliveries, "LINES_PER_CHUNK", 50)
+    lengths = {file_id: 2000 if file_id == 0 else 120 for file_id in range(6)}
+    bodies = [(file_id, "\r\n".join(map(str, range(1, length + 1)))) for file_id, length in lengths.items()]
+    files = spark.createDataFrame(bodies, "file_id bigint, body string")
+    lines = deliveries.split_lines(files).select("file_id", "line_no", "raw_line", F.spark_partition_id()).collect()
+    expected = [(file_id, n, str(n)) for file_id, length in lengths.items() for n in range(1, length + 1)]
+    assert sorted(line[:3] for line in lines) == expected
+    tasks = Counter(file_id for file_id, _ in {(line[0], line[3]) for line in lines})
+    assert tasks.pop(0) > 4 and set(tasks.values()) == {1}
+
+
 def test_text_and_digits_survive_a_round_trip(spark, tmp_path):
     names = ["NA", "null", " a ", 'a"b', '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"']
     names += ["#a", "\t", "é😀", "x" * 50_000]

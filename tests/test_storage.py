@@ -35,8 +35,10 @@ def test_format_report_and_its_estimate(spark, awkward_tables, awkward_dir, tmp_
         assert all(min(estimate[column], measured[column]) > 0 for column in estimate if column.endswith("_s"))
 
 
-def test_codec_report(spark, awkward_tables, awkward_dir):
-    report, ticks = records(storage.codec_report(spark, awkward_dir)), awkward_tables["tick_bars"]
+def test_codec_report(spark, awkward_tables, awkward_dir, tmp_path):
+    report = records(storage.codec_report(spark, awkward_dir, str(tmp_path), keep_copies=True))
+    assert len(list(tmp_path.glob("codec_copies/*/_SUCCESS"))) == 6
+    ticks = awkward_tables["tick_bars"]
     counts = len(ticks), len({tick["bar_id"] for tick in ticks})
     assert {(row["row_count"], row["distinct_bars"]) for row in report} == {counts}
     sizes = {f"{row['file_format']} {row['codec']}": row["size_mib"] for row in report}
