@@ -26,6 +26,13 @@ def complete_groups(
         yield unfinished, [slice(0, len(unfinished))]
 
 
+def rows_by_key(rows: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each key in an unsorted batch, with the places of its rows."""
+    numbered = pa.table(with_arrays(rows.select(key), ["_row"], [np.arange(len(rows))]))
+    groups = numbered.group_by(key, use_threads=False).aggregate([("_row", "list")])
+    return zip(zip(*(groups[name].to_pylist() for name in key)), groups["_row_list"].to_numpy())
+
+
 def with_arrays(rows: pa.RecordBatch, names: Iterable[str], arrays: Iterable) -> pa.RecordBatch:
     """The rows with further columns."""
     return pa.record_batch([*rows.columns, *arrays], [*rows.column_names, *names])

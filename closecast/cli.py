@@ -10,12 +10,16 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.plans.catalog import JOBS
+from closecast.plans.imports import import_deliveries, import_price_csv
 from closecast.settings import Settings
 from closecast.sources.files import save_parquet
-from closecast.sources.price_csv import import_price_csv
 from closecast.sources.workspace import MissingInputError
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {"import_price_csv": import_price_csv, **JOBS}
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "import_price_csv": import_price_csv,
+    "import_deliveries": import_deliveries,
+    **JOBS,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

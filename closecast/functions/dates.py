@@ -32,9 +32,8 @@ def midnight(day: Column) -> Column:
 
 
 def floor_minutes(moment: Column, minutes: int) -> Column:
-    """The start of the period of that many minutes, counted from midnight, that holds the moment."""
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    return midnight(moment) + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    """The start of the tumbling window of that many minutes that holds a non-null moment."""
+    return F.window(moment, f"{minutes} minutes")["start"]
 
 
 def week_start(day: Column) -> Column:

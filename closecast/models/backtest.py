@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.batches import with_arrays, with_doubles
 from closecast.functions.metrics import mae, rmse, sqrt_rmse
 from closecast.models.arrays import to_flags, to_matrix
 from closecast.models.forest import ForestModel
 from closecast.models.linear import LinearModel
-from closecast.operators.batches import with_arrays, with_doubles
 from closecast.operators.indicators import for_each_rsi_variant
 from closecast.operators.samples import Samples, build_samples
 from closecast.operators.series import Series
@@ -59,10 +59,13 @@ def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = N
     outputs = [column for model in models for column in model.columns]
 
     def predict_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
-        matrix, is_train, is_wanted = to_matrix(rows, columns), to_flags(rows, "is_train"), to_flags(rows, "_wanted")
+        matrix = to_matrix(rows, columns)
+        is_train = to_flags(rows, "is_train")
+        is_wanted = to_flags(rows, "_wanted")
         predictions = []
         for ticker in tickers:
-            training, queries = matrix[ticker][is_train[ticker]], matrix[ticker][is_wanted[ticker], :-1]
+            training = matrix[ticker][is_train[ticker]]
+            queries = matrix[ticker][is_wanted[ticker], :-1]
             by_model = [model.predict_series(training[:, :-1], training[:, -1], queries) for model in models]
             predictions.append(np.vstack(by_model))
         return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
@@ -86,6 +89,14 @@ def linear_test_rows(samples: Samples) -> DataFrame:
     return predict(samples, [LinearModel()]).rows.withColumn("error", error_of("pred_lr"))
 
 
+def predict_changes_with_forest(samples: Samples) -> DataFrame:
+    """Test rows with the `prediction` of a forest that learns the change to the next close."""
+    changes = samples.with_columns(next_close=F.col(LABEL), **{LABEL: F.col(LABEL) - F.col("close")})
+    predicted = predict(changes, [ForestModel.of(samples.settings)]).rows
+    restored = {LABEL: F.col("next_close"), "prediction": F.col("close") + F.col("pred_rf")}
+    return predicted.withColumns(restored).drop("next_close", "pred_rf")
+
+
 def scorecard(samples: Samples, models: Sequence[Model] | None = None) -> DataFrame:
     """One row per ticker: `rows_used`, and for each prediction `pred_<x>` its test metrics `<x>_<metric>`."""
     models = both_models(samples.settings) if models is None else models

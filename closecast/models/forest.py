@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.batches import with_arrays, with_doubles
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.trees import Descent, Grower, bootstraps
-from closecast.operators.batches import with_arrays, with_doubles
 from closecast.operators.samples import Samples
 from closecast.operators.series import block_rows, running_count
 from closecast.settings import LABEL, Settings

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecast.batches import arrow_schema, with_arrays, with_doubles
 from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.forest import CELL_ROWS, assign_cells, pack_slices, trunk_order
 from closecast.models.trees import LEAF, Descent, Grower, Level, bootstraps
 from closecast.operators.asof import asof_series
-from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
 from closecast.operators.samples import Samples, feature_array
 from closecast.operators.series import running_count
 from closecast.settings import LABEL
@@ -39,7 +39,9 @@ _VALUE_TYPE = "<f8"
 
 def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
     """Grow every ticker's forest as `FOREST_SCHEMA` rows. Without nodes, only the trees' statistics are kept."""
-    settings, features, series = samples.settings, samples.features, samples.series
+    settings = samples.settings
+    features = samples.features
+    series = samples.series
     trunk = [features.index(feature) for feature in trunk_order(features)]
     schema = arrow_schema(FOREST_SCHEMA)
 
@@ -143,11 +145,15 @@ def _subtrees(forests: DataFrame) -> DataFrame:
 
 def _describe_trees(levels: list[Level], first_tree_no: int, feature_count: int) -> list[dict]:
     roots, trees = levels[0], len(levels[0].tree)
-    depths, leaves, reductions = np.zeros(trees, int), np.zeros(trees, int), np.zeros((trees, feature_count))
+    depths = np.zeros(trees, int)
+    leaves = np.ones(trees, int)
+    reductions = np.zeros((trees, feature_count))
     for depth, level in enumerate(levels):
         depths[level.tree] = depth
-        leaves += np.bincount(level.tree.compress(level.feature == LEAF), minlength=trees)
-        np.add.at(reductions.ravel(), level.tree * feature_count + level.feature, level.error_reduction)
+        splits = np.flatnonzero(level.feature != LEAF)
+        tree = level.tree[splits]
+        leaves += np.bincount(tree, minlength=trees)
+        np.add.at(reductions.ravel(), tree * feature_count + level.feature[splits], level.error_reduction[splits])
     statistics = {
         "tree_no": first_tree_no + roots.tree,
         "distinct_rows": roots.distinct_rows,

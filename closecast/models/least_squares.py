@@ -49,7 +49,7 @@ class Moments:
         """Summarise rows. Measuring from the first row keeps a constant column exactly constant."""
         weights = np.ones(len(rows)) if weights is None else weights
         mean = rows[0] + weights @ (rows - rows[0]) / weights.sum()
-        return cls(weights.sum(), mean, np.linalg.qr((rows - mean) * np.sqrt(weights)[:, None], mode="r"))
+        return cls(weights.sum(), mean, _compressed((rows - mean) * np.sqrt(weights)[:, None]))
 
     @classmethod
     def merge(cls, parts: Iterable[Moments]) -> Moments:
@@ -59,7 +59,7 @@ class Moments:
             return parts[0]
         between = cls.of(np.array([part.mean for part in parts]), np.array([part.weight for part in parts]))
         stacked = np.vstack([between.factor, *(part.factor for part in parts)])
-        return cls(between.weight, between.mean, np.linalg.qr(stacked, mode="r"))
+        return cls(between.weight, between.mean, _compressed(stacked))
 
     def to_array(self) -> np.ndarray:
         """The summary as one `array<double>` value."""
@@ -101,3 +101,8 @@ class Moments:
         residual = np.linalg.norm(self.factor[:, :-1] @ slopes - self.factor[:, -1])
         intercept = self.mean[-1] - self.mean[:-1] @ slopes
         return LinearFit(round(self.weight), intercept, slopes, residual / np.sqrt(self.weight), offered)
+
+
+def _compressed(matrix: np.ndarray) -> np.ndarray:
+    """A matrix with the same products of columns, and no more rows than columns."""
+    return matrix if len(matrix) <= matrix.shape[1] else np.linalg.qr(matrix, mode="r")

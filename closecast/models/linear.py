@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from closecast.batches import arrow_schema, rows_by_key
 from closecast.models.arrays import to_matrix
 from closecast.models.least_squares import LinearFit, Moments
-from closecast.operators.batches import arrow_schema
-from closecast.operators.partitioning import broadcast_if_small
 from closecast.operators.samples import Samples
 from closecast.operators.series import Series
+from closecast.partitioning import broadcast_if_small
 from closecast.settings import LABEL
 
 MODEL_SCHEMA = (
@@ -43,7 +43,9 @@ def fit_linear(samples: Samples, solver: Solver = ordinary_fit, stretch: Column
     schema = arrow_schema(MODEL_SCHEMA)
 
     def fit_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
-        matrix, stretches, models = to_matrix(rows, columns), rows["stretch"].to_numpy(), []
+        matrix = to_matrix(rows, columns)
+        stretches = rows["stretch"].to_numpy()
+        models = []
         for ticker in tickers:
             own_rows, own_stretches = matrix[ticker], stretches[ticker]
             moments = [Moments.of(own_rows[own_stretches == number]) for number in np.unique(own_stretches)]
@@ -56,6 +58,11 @@ def fit_linear(samples: Samples, solver: Solver = ordinary_fit, stretch: Column
     return models.unionByName(solve_moments(partial_moments(series.split, ["name", "stretch"], columns), solver))
 
 
+def fit_unshuffled(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One least-squares model per `name` for the last of the columns, without moving its rows."""
+    return solve_moments(partial_moments(rows.withColumn("stretch", F.lit(0)), ["name", "stretch"], columns, weight))
+
+
 def partial_moments(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None
 ) -> DataFrame:
@@ -68,9 +75,7 @@ def partial_moments(
         for batch in batches:
             matrix = to_matrix(batch, columns)
             weights = batch[weight].to_numpy() if weight else np.ones(len(matrix))
-            keys = pa.table(batch.select(by)).append_column("row", pa.array(np.arange(len(matrix))))
-            for *key, members in zip(*keys.group_by(by, use_threads=False).aggregate([("row", "list")])):
-                key, members = tuple(value.as_py() for value in key), members.values.to_numpy()
+            for key, members in rows_by_key(batch, by):
                 moments = Moments.of(matrix[members], weights[members])
                 groups[key] = Moments.merge([groups[key], moments]) if key in groups else moments
         found = [dict(zip(by, key), moments=moments.to_array()) for key, moments in groups.items()]
@@ -115,8 +120,7 @@ class LinearModel:
         return [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
-        training = samples.series.split.where("is_train").withColumn("stretch", F.lit(0))
-        models = solve_moments(partial_moments(training, ["name", "stretch"], [*samples.features, LABEL]))
+        models = fit_unshuffled(samples.series.long_rows.where("is_train"), [*samples.features, LABEL])
         models = broadcast_if_small(models.select("name", "intercept", "slopes"), samples.series.long_keys.count)
         prediction = linear_prediction(samples.features).alias(self.columns[0])
         return wanted.join(models, "name").select(*wanted.columns, prediction)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closecast.functions.cleaning import clamp
 from closecast.functions.metrics import mae, mae_and_rmse
 from closecast.models.backtest import error_of, linear_test_rows
-from closecast.models.linear import linear_prediction, partial_moments, solve_moments
+from closecast.models.linear import fit_unshuffled, linear_prediction
 from closecast.operators.samples import Samples
 from closecast.operators.series import overall, running_sum
 from closecast.settings import LABEL, Settings
@@ -24,8 +24,8 @@ ORDINARY_CHANGE = 0.02
 
 def compare_with_pooled_linear(samples: Samples) -> DataFrame:
     """Per ticker, the test errors of its own linear model and of one fitted on everyone's training rows."""
-    training = samples.series.rows.where("is_train").withColumns({"name": F.lit("pooled"), "stretch": F.lit(0)})
-    pooled = solve_moments(partial_moments(training, ["name", "stretch"], [*samples.features, LABEL]))
+    training = samples.series.rows.where("is_train").withColumn("name", F.lit("pooled"))
+    pooled = fit_unshuffled(training, [*samples.features, LABEL])
     return (
         linear_test_rows(samples)
         .withColumn("pooled", pooled.select(F.struct("intercept", "slopes")).scalar())
@@ -48,7 +48,8 @@ def predict_with_pooled_forest(
     that tickers of any price level look alike. Wildly moving tickers weigh less, or their noise would swamp
     the leaves that they share with calm ones.
     """
-    is_train, relative = F.col("is_train"), _relative_features(samples.settings)
+    is_train = F.col("is_train")
+    relative = _relative_features(samples.settings)
     series = (
         samples.series.where((is_train | F.col("is_test")) & (F.col("close") > 0))
         .with_columns(label=_change_from_close(LABEL), **relative)

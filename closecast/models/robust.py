@@ -12,16 +12,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.metrics import mae
 from closecast.models.arrays import to_matrix
 from closecast.models.backtest import error_of
 from closecast.models.least_squares import Moments
-from closecast.models.linear import linear_prediction, partial_moments, score_linear, solve_moments
-from closecast.operators.partitioning import broadcast_if_small
+from closecast.models.linear import fit_unshuffled, linear_prediction, score_linear
 from closecast.operators.samples import Samples
+from closecast.partitioning import broadcast_if_small
 from closecast.settings import LABEL
 from closecast.sources.workspace import stage
 
@@ -37,7 +37,8 @@ MIN_SMOOTHING_SHARE = 0.01
 
 def fit_least_absolute(samples: Samples) -> DataFrame:
     """`name`, `intercept` and `slopes` of each ticker's model on its training rows."""
-    features, series = samples.features, samples.series.where(F.col("is_train"))
+    features = samples.features
+    series = samples.series.where(F.col("is_train"))
 
     def fit_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
         matrix, labels = to_matrix(rows, features), rows[LABEL].to_numpy()
@@ -64,28 +65,32 @@ def robust_scorecard(samples: Samples) -> DataFrame:
     return errors.join(models, "name").select("name", "train_rows", "intercept", "slopes", "train_mae", "test_mae")
 
 
-def _close_enough(error, bound):
+def _close_enough(error: Column | float, bound: Column | float) -> Column | bool:
     return error <= (1 + RELATIVE_GAP) * bound + ABSOLUTE_GAP
 
 
 def _fit_series(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """Iterate inside one task."""
     start = Moments.of(np.column_stack([features, labels])).least_squares()
-    intercept, slopes, smoothing = start.intercept, start.slopes, start.train_rmse
+    intercept = start.intercept
+    slopes = start.slopes
+    smoothing = start.train_rmse
     for _ in range(MAX_STEPS):
         residual = labels - intercept - features @ slopes
         error = np.abs(residual).mean()
         if _close_enough(error, 0):
             break
         size = np.hypot(residual, smoothing)
-        weight, target = (smoothing / size) ** 2, residual * size / smoothing
+        weight = (smoothing / size) ** 2
+        target = residual * size / smoothing
         step = Moments.of(np.column_stack([features, target]), weight).least_squares()
         move = step.predict(features)
         dual = weight * (target - move)
         if dual.any() and _close_enough(error, (dual * residual).mean() / np.abs(dual).max()):
             break
         length = STEP_LENGTHS[np.hypot(residual - np.outer(STEP_LENGTHS, move), smoothing).sum(axis=1).argmin()]
-        intercept, slopes = intercept + length * step.intercept, slopes + length * step.slopes
+        intercept = intercept + length * step.intercept
+        slopes = slopes + length * step.slopes
         smoothing = max(smoothing * SMOOTHING_DECAY, error * MIN_SMOOTHING_SHARE)
     else:
         log.warning("A least-absolute-error fit stopped after %d steps, short of its bound", MAX_STEPS)
@@ -94,8 +99,8 @@ def _fit_series(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
 
 def _fit_split(training: DataFrame, features: Sequence[str], tickers: int) -> DataFrame:
     """Iterate as Spark jobs over all long series at once. Finished tickers leave the loop."""
-    rows = stage(training.select("name", F.lit(0).alias("stretch"), *features, LABEL), "robust-rows")
-    start = solve_moments(partial_moments(rows, ["name", "stretch"], [*features, LABEL]))
+    rows = stage(training.select("name", *features, LABEL), "robust-rows")
+    start = fit_unshuffled(rows, [*features, LABEL])
     state = start.withColumns({"smoothing": F.col("train_rmse"), "done": _close_enough(F.col("train_rmse"), 0)})
     finished = []
     for _ in range(MAX_STEPS):
@@ -113,14 +118,16 @@ def _fit_split(training: DataFrame, features: Sequence[str], tickers: int) -> Da
 
 def _step_split(rows: DataFrame, state: DataFrame, features: Sequence[str], tickers: int) -> DataFrame:
     """One step in two scans: the weighted fit, then the bound and the search along the fitted direction."""
-    residual, smoothing, move = F.col("residual"), F.col("smoothing"), F.col("move")
+    residual = F.col("residual")
+    smoothing = F.col("smoothing")
+    move = F.col("move")
     size = F.hypot(residual, smoothing)
     weighted = (
         rows.join(broadcast_if_small(state, tickers), "name")
         .withColumn("residual", F.col(LABEL) - linear_prediction(features))
         .withColumns({"weight": (smoothing / size) ** 2, "target": residual * size / smoothing})
     )
-    steps = solve_moments(partial_moments(weighted, ["name", "stretch"], [*features, "target"], "weight"))
+    steps = fit_unshuffled(weighted, [*features, "target"], "weight")
     steps = stage(steps.selectExpr("name", "intercept AS step_intercept", "slopes AS step_slopes"), "robust-step")
 
     dual = F.col("weight") * (F.col("target") - move)

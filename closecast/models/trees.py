@@ -70,7 +70,9 @@ class Descent:
         is_split = feature != LEAF
         self.votes.ravel()[self._vote] = value[self._node]
         moving = np.flatnonzero(is_split[self._node])
-        node, self._vote, self._row_start = self._node[moving], self._vote[moving], self._row_start[moving]
+        node = self._node[moving]
+        self._vote = self._vote[moving]
+        self._row_start = self._row_start[moving]
         goes_right = self._values[self._row_start + feature[node]] > value[node]
         self._node = _children(is_split, node, goes_right)
 
@@ -79,7 +81,9 @@ class Grower:
     """Grows groves on one set of training rows, which it sorts once."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, min_split_rows: int = 2) -> None:
-        self._features, self._labels, self._min_split_rows = features, labels, min_split_rows
+        self._features = features
+        self._labels = labels
+        self._min_split_rows = min_split_rows
         self._order = np.argsort(features.T, axis=1, kind="stable")
         ranks = [column[by].searchsorted(column).astype(np.int32) for column, by in zip(features.T, self._order)]
         self._ranks_with_ties = {index: rank for index, rank in enumerate(ranks) if np.bincount(rank).max() > 1}
@@ -91,7 +95,8 @@ class Grower:
         so those come out exactly as in the full trees.
         """
         trees, rows = bootstrap.counts.shape
-        counts, labels = bootstrap.counts.ravel(), np.tile(self._labels, trees)
+        counts = bootstrap.counts.ravel()
+        labels = np.tile(self._labels, trees)
         tied = {feature: np.tile(ranks, trees) for feature, ranks in self._ranks_with_ties.items()}
         summands = np.empty(len(counts), np.int64)
 
@@ -121,7 +126,8 @@ class Grower:
             scores = _cut_scores(ordered, node, sizes, weights[opened], summands, tied)
             best, feature, cut = _best_cuts(scores, ordered, node, bootstrap.lots)
             place = np.arange(len(node))
-            draws, goes_right = _pick(ordered, _pick(feature * len(node), node) + place), place > _pick(cut, node)
+            draws = _pick(ordered, _pick(feature * len(node), node) + place)
+            goes_right = place > _pick(cut, node)
 
             splits = best > 0
             if not splits.all():
@@ -129,10 +135,12 @@ class Grower:
                 opened, best, feature, cut = (array[splits] for array in (opened, best, feature, cut))
             below, above = (self._features[ordered[feature, at] % rows, feature] for at in (cut, cut + 1))
             midpoint = below / 2 + above / 2
-            level.feature[opened], level.value[opened] = feature, np.where(midpoint < above, midpoint, below)
+            level.feature[opened] = feature
+            level.value[opened] = np.where(midpoint < above, midpoint, below)
             level.error_reduction[opened] = best * weights[opened] * (spread[opened] / _FIXED_POINT) ** 2
             yield level
-            node, tree = _children(splits, node, goes_right), np.tile(tree[opened], 2)
+            node = _children(splits, node, goes_right)
+            tree = np.tile(tree[opened], 2)
 
 
 def _leaves(

@@ -15,7 +15,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from closecast.operators.batches import arrow_schema, with_arrays, with_doubles
+from closecast.batches import arrow_schema, with_arrays, with_doubles
 from closecast.operators.series import BLOCK, Series
 
 Record = Mapping[str, object]
@@ -51,7 +51,9 @@ def transform_series(
 
     Nulls reach the function as NaN, and NaN comes back as null. `carry` is needed only if a series is split.
     """
-    key, order, block_key = list(series.key), series.order, [*series.key, BLOCK]
+    key = list(series.key)
+    order = series.order
+    block_key = [*series.key, BLOCK]
 
     def apply(values: np.ndarray) -> np.ndarray:
         result = np.asarray(function(pd.Series(values, copy=True)), float)
@@ -104,7 +106,9 @@ def reduce_series(
     `summarize` turns consecutive rows into a record. `finish` gets a series' records in order, only one
     unless the series is split, and returns the result or None.
     """
-    key, order, block_key = list(series.key), series.order, [*series.key, BLOCK]
+    key = list(series.key)
+    order = series.order
+    block_key = [*series.key, BLOCK]
     fields, record_schema = StructType.fromDDL(schema), arrow_schema(schema)
 
     def keyed(keys: pa.RecordBatch, records: list[Record | None]) -> pa.RecordBatch:
@@ -112,7 +116,8 @@ def reduce_series(
         return with_arrays(keys.filter([record is not None for record in records]), found.column_names, found.columns)
 
     def reduce_whole(rows: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
-        frame, keys = rows.to_pandas(), rows.select(key).take([own.start for own in slices])
+        frame = rows.to_pandas()
+        keys = rows.select(key).take([own.start for own in slices])
         return keyed(keys, [finish([summarize(frame[own].reset_index(drop=True))]) for own in slices])
 
     def reduce_block(block: pa.Table) -> pa.Table:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.functions.dates import week_start
@@ -29,10 +29,20 @@ def with_indicators_and_label(series: Series, settings: Settings = BATCH) -> Ser
 
 
 def with_indicator_sweep(series: Series, sma_windows: Sequence[int], rsi_windows: Sequence[int]) -> Series:
-    """Add `sma<N>` and `rsi<N>` for several window lengths in one pass."""
+    """Add `sma<N>` and `rsi<N>` for several window lengths in one pass.
+
+    Spark sums a sliding frame afresh for every row, so a long average is built from shorter ones that tile it.
+    """
+
+    def average(length: int, window: WindowSpec) -> Column:
+        tile = max((n for n in sma_windows if n < length <= n * n and length % n == 0), default=None)
+        if tile is None:
+            return rolling_mean(F.col("close"), window, length)
+        return sum(F.lag(f"sma{tile}", back).over(window) for back in range(0, length, tile)) / (length // tile)
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        rows = rows.withColumns({f"sma{n}": rolling_mean(F.col("close"), window, n) for n in sma_windows})
+        for length in sorted(sma_windows):
+            rows = rows.withColumn(f"sma{length}", average(length, window))
         return _add_rsi(rows, window, {f"rsi{n}": (n, STRICT) for n in rsi_windows})
 
     return series.rolling(compute, max([*sma_windows, *rsi_windows]))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.operators.partitioning import broadcast_if_small
+from closecast.partitioning import broadcast_if_small
 from closecast.sources.files import read_parquet, small_table
 from closecast.sources.workspace import scratch_folder
 

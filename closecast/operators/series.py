@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.operators.batches import complete_groups
+from closecast.batches import complete_groups
 from closecast.operators.ordering import number_in_order
-from closecast.operators.partitioning import MAX_TASKS, KeySet, broadcast_if_small, task_count
+from closecast.partitioning import MAX_TASKS, KeySet, broadcast_if_small, task_count
 from closecast.sources.workspace import stage
 
 BLOCK_ROWS_SETTING = "spark.closecast.series.blockRows"
@@ -275,7 +275,8 @@ class Series:
     def _carried(self, columns: dict[str, Cumulative]) -> DataFrame:
         """Accumulate inside each block, then across one summary row per block, and combine the two."""
         block_key = [*self.key, BLOCK]
-        in_block, by_block = self._window(BLOCK), Window.partitionBy(*self.key).orderBy(BLOCK)
+        in_block = self._window(BLOCK)
+        by_block = Window.partitionBy(*self.key).orderBy(BLOCK)
         own, summaries, carries, results = {}, {}, {}, {}
         for name, cumulative in columns.items():
             summary, carry = f"_summary_{name}", f"_carry_{name}"
@@ -283,7 +284,8 @@ class Series:
             summaries[summary] = _over(overall(cumulative), in_block)
             across_blocks = replace(cumulative, value=F.col(summary))
             if cumulative.end == Window.unboundedFollowing:
-                carries[carry], results[name] = _over(across_blocks, by_block), F.col(carry)
+                carries[carry] = _over(across_blocks, by_block)
+                results[name] = F.col(carry)
             else:
                 carries[carry] = _over(replace(across_blocks, end=-1), by_block)
                 results[name] = cumulative.combine(F.col(carry), F.col(name))

@@ -53,7 +53,9 @@ def with_wilder_rsi(series: Series, length: int = BATCH.rsi_window) -> Series:
     The averages start as the plain means of the first `length` changes and then move `1 / length` of the way
     to each new gain and loss.
     """
-    close, delta, change_no = F.col("close"), F.col("_delta"), F.col("_change_no")
+    close = F.col("close")
+    delta = F.col("_delta")
+    change_no = F.col("_change_no")
     moves = {"gain": gain(delta), "loss": loss(delta)}
     counted = (
         series.accumulate(_previous=previous_value(close))

@@ -94,7 +94,8 @@ def estimate_formats(table: DataFrame, folder: str, scales: Sequence[int] = SCAL
     Size grows with the rows. Time is a fixed cost per job, measured on a copy without rows, plus the rest of
     the single copy's time for each further wave of tasks that the cluster's cores have to work through.
     """
-    spark, cores = table.sparkSession, table.sparkSession.sparkContext.defaultParallelism
+    spark = table.sparkSession
+    cores = table.sparkSession.sparkContext.defaultParallelism
 
     def estimates(file_format: str, codec: str) -> list[Cost]:
         path = f"{folder}/1x.{file_format}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.operators.bars import clean_bars, daily_series, last_of_each_day, latest_bars
-from closecast.operators.partitioning import KeySet
 from closecast.operators.series import Series, running_count
+from closecast.partitioning import KeySet
 from closecast.settings import BAR_VALUES
 from closecast.sources.versioned import VersionedTable
 from closecast.sources.workspace import stage
@@ -75,7 +75,8 @@ class BarStore:
         The first call computes all tickers. Later ones recompute only those changed since the table's version,
         and write only the rows that then differ.
         """
-        bars, computed_at = self.bars().select("name", "date", *BAR_VALUES), table.version
+        bars = self.bars().select("name", "date", *BAR_VALUES)
+        computed_at = table.version
         if computed_at is None:
             table.overwrite(self.version, compute(Series.by_day(bars)))
         elif computed_at < self.version:

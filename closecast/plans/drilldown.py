@@ -7,9 +7,9 @@ from closecast.models import forecasts
 from closecast.models.backtest import both_models, predict
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.indicators import with_indicators_and_label
-from closecast.operators.partitioning import KeySet, broadcast_if_small
 from closecast.operators.quality import list_tickers
 from closecast.operators.trading_days import with_open_days
+from closecast.partitioning import KeySet, broadcast_if_small
 from closecast.plans.inputs import actual_next_close, forest_samples, forest_samples_of
 from closecast.settings import DRILLDOWN, PREDICTION_COLUMNS, Settings
 from closecast.sources.files import save_parquet
@@ -26,19 +26,23 @@ def ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_ticker_history(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER) -> DataFrame:
     """Pull one ticker out of the panel, with its indicators and next-close labels."""
-    bars = read_table(spark, data_dir, "daily_prices").where(F.col("name") == ticker)
-    return with_indicators_and_label(daily_series(bars)).rows
+    return with_indicators_and_label(daily_series(_prices(spark, data_dir, ticker))).rows
 
 
-def backtest_series(spark: SparkSession, data_dir: str, settings: Settings = DRILLDOWN) -> DataFrame:
-    """For every ticker and test day, give the actual next close beside both models' predictions."""
-    predicted = predict(forest_samples(spark, data_dir, settings), both_models(settings)).rows
+def backtest_series(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, settings: Settings = DRILLDOWN
+) -> DataFrame:
+    """For each test day of every ticker, or of one, give the actual next close and both models' predictions."""
+    predicted = predict(forest_samples_of(_prices(spark, data_dir, ticker), settings), both_models(settings)).rows
     return predicted.select("row_id", "name", "date", actual_next_close(), *PREDICTION_COLUMNS.values())
 
 
-def model_report(spark: SparkSession, data_dir: str, settings: Settings = DRILLDOWN) -> DataFrame:
-    """Per ticker and model, give the test MAE and RMSE and the next-day forecast with its as-of date."""
-    return forecasts.report_models(forecasts.predict_test_and_latest(forest_samples(spark, data_dir, settings)))
+def model_report(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, settings: Settings = DRILLDOWN
+) -> DataFrame:
+    """For both models of every ticker, or of one, give the test errors and the next-day forecast with its date."""
+    samples = forest_samples_of(_prices(spark, data_dir, ticker), settings)
+    return forecasts.report_models(forecasts.predict_test_and_latest(samples))
 
 
 def next_day_forecast(
@@ -78,3 +82,8 @@ def drilldown_series(spark: SparkSession, data_dir: str, settings: Settings = DR
     predicted = forecasts.by_model(predict(samples, both_models(settings)).rows)
     charts = KeySet.of(valid, "name", "model").select(predicted)
     return charts.select("name", "model", "row_id", "date", actual_next_close(), "prediction")
+
+
+def _prices(spark: SparkSession, data_dir: str, ticker: str | None) -> DataFrame:
+    prices = read_table(spark, data_dir, "daily_prices")
+    return prices if ticker is None else prices.where(F.col("name") == ticker)

@@ -23,7 +23,8 @@ def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes each bar to either `clean` or `quarantine`.
     """
     prices, calendar = (read_table(spark, data_dir, table) for table in ("daily_prices", "trading_calendar"))
-    checked, folder = quality.with_broken_rules(prices, calendar), output_folder(spark, output_dir, "validation")
+    checked = quality.with_broken_rules(prices, calendar)
+    folder = output_folder(spark, output_dir, "validation")
     is_sound = F.size("rules") == 0
     write_parquet(checked.where(is_sound).drop("rules"), f"{folder}/clean")
     faulty = save_parquet(checked.where(~is_sound), f"{folder}/quarantine")

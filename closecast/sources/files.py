@@ -6,9 +6,9 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closecast.batches import arrow_schema
 from closecast.sources.workspace import exists, is_complete
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     """A few rows, such as measurements, as a table. They go through Arrow, so no Python task is started."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(fields)), fields).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -10,7 +10,6 @@ from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks
 from closecast.functions.dates import parse_date, parse_date_or_fail
 from closecast.settings import PRICES
 from closecast.sources.deliveries import REQUIRED_COLUMNS
-from closecast.sources.tables import read_table, table_path
 from closecast.sources.workspace import require
 
 
@@ -61,12 +60,3 @@ def read_price_csv(
         parse_volume(trim_blanks(F.col("volume"))).alias("volume"),
         non_empty(F.col("name")).alias("name"),
     )
-
-
-def import_price_csv(
-    spark: SparkSession, csv_path: str, data_dir: str, date_format: str | None = None, strict_dates: bool = True
-) -> DataFrame:
-    """Convert a CSV panel to the `daily_prices` table of a data folder that doesn't have one yet."""
-    prices = read_price_csv(spark, csv_path, date_format, strict_dates)
-    prices.write.parquet(table_path(data_dir, "daily_prices"), mode="errorifexists", compression="snappy")
-    return read_table(spark, data_dir, "daily_prices")

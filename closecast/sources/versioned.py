@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.operators.partitioning import KeySet, restrict_to, without
+from closecast.partitioning import KeySet, restrict_to, without
 from closecast.sources.files import empty_table, read_parquet, write_parquet
 from closecast.sources.workspace import is_complete, list_names
 

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closecast.batches import arrow_schema
 from closecast.functions.metrics import mae_and_rmse
 from closecast.models.backtest import error_of
 from closecast.models.least_squares import Moments
 from closecast.models.linear import MODEL_SCHEMA, fit_linear, linear_prediction, partial_moments
 from closecast.operators.bars import clean_bars, daily_series
-from closecast.operators.batches import arrow_schema
 from closecast.operators.indicators import with_indicators_and_label
-from closecast.operators.partitioning import broadcast_if_small, shuffle_width
 from closecast.operators.samples import all_present, build_samples
 from closecast.operators.series import Series
+from closecast.partitioning import broadcast_if_small, shuffle_width
 from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
 from closecast.sources.files import read_parquet, read_parquet_or_empty, write_parquet
 from closecast.sources.versioned import VersionedTable
@@ -107,7 +107,8 @@ class OnlineRefit(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = BATCH) -> None:
         super().__init__(spark, folder)
-        self.settings, self.archive = settings, TickArchive(spark, f"{folder}/archive")
+        self.settings = settings
+        self.archive = TickArchive(spark, f"{folder}/archive")
         self.moments = VersionedTable(spark, f"{folder}/moments", self._MOMENTS_SCHEMA, PAGE)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -130,11 +131,13 @@ class OnlineRefit(Consumer):
 
     def _models_for(self, pages: DataFrame) -> DataFrame:
         """The model of each given ticker and hour, if enough usable rows precede that hour."""
-        min_rows, schema = self.settings.min_rows, arrow_schema(self._MODEL_SCHEMA)
+        min_rows = self.settings.min_rows
+        schema = arrow_schema(self._MODEL_SCHEMA)
 
         def fit_hours(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("hour", "ascending"), ("is_wanted", "descending")])
-            hours, summaries = rows["hour"].to_pylist(), rows["moments"].to_numpy()
+            hours = rows["hour"].to_pylist()
+            summaries = rows["moments"].to_numpy()
             name, earlier, models = rows["name"][0].as_py(), [], []
             for hour, summary in zip(hours, summaries):
                 if summary is not None:

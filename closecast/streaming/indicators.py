@@ -45,7 +45,8 @@ class RsiAlerts(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = BATCH) -> None:
         super().__init__(spark, folder)
-        self.settings, self.archive = settings, TickArchive(spark, f"{folder}/archive")
+        self.settings = settings
+        self.archive = TickArchive(spark, f"{folder}/archive")
         schema = (
             f"bar_id bigint, name string, ts timestamp_ntz, zone string, {settings.rsi_column} double, "
             "hour timestamp_ntz"

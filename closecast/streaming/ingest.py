@@ -1,14 +1,16 @@
 """Consumers that land raw feeds in tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.dates import floor_minutes
 from closecast.operators.bars import TICK_ORDER, clean_bars, resample
-from closecast.operators.partitioning import shuffle_width
 from closecast.operators.updates import BarStore
+from closecast.partitioning import shuffle_width
 from closecast.sources.deliveries import load, load_log
 from closecast.sources.files import read_parquet_or_empty, write_parquet
 from closecast.sources.versioned import VersionedTable
@@ -73,7 +75,7 @@ class RegularBars(Consumer):
         }
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        bars = clean_bars(feed, "ts").dropDuplicates(["bar_id"])
+        bars = clean_bars(feed, "ts").mapInArrow(_drop_nearby_copies, feed.schema).dropDuplicates(["bar_id"])
         return resample(bars, floor_minutes(F.col("ts"), self.minutes).alias("window_start"), TICK_ORDER)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
@@ -84,3 +86,9 @@ class RegularBars(Consumer):
 
     def result(self) -> DataFrame:
         return self.windows.read()
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` merges nothing before its shuffle, so a flood of one bar would hit one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["bar_id"].to_numpy(), return_index=True)[1])

@@ -57,7 +57,8 @@ def walk(rng: np.random.Generator, length: int, start: float = 50.0, step: float
     bars = []
     for close in start * np.exp(rng.normal(0, step, length).cumsum()):
         opening = close * (1 + rng.normal(0, step / 2))
-        high, low = max(opening, close) * (1 + rng.random() * step), min(opening, close) * (1 - rng.random() * step)
+        high = max(opening, close) * (1 + rng.random() * step)
+        low = min(opening, close) * (1 - rng.random() * step)
         prices = [round(float(price), 2) for price in (opening, high, low, close)]
         bars.append(dict(zip(VALUES, [*prices, int(rng.lognormal(20, 1))])))
     return bars
@@ -85,7 +86,10 @@ def daily_prices(rng: np.random.Generator) -> list[dict]:
     }
     for name in ("ZUVO", "DAMAGED"):
         bars = series[name]
-        bars[25]["close"], bars[50]["open"], bars[52]["high"], bars[54]["low"] = math.nan, None, math.inf, -math.inf
+        bars[25]["close"] = math.nan
+        bars[50]["open"] = None
+        bars[52]["high"] = math.inf
+        bars[54]["low"] = -math.inf
         bars[60]["close"] *= 10
         bars[70]["close"], bars[80]["volume"], bars[-9]["close"] = 0.0, -1, -1.0
         bars[90]["high"], bars[90]["low"] = bars[90]["low"], bars[90]["high"]

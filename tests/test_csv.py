@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from closecast.cli import main
 from closecast.functions.csv_text import parse_price, parse_volume, split_fields, unquote
+from closecast.plans.imports import import_deliveries
+from closecast.plans.ingest import load_prices
 from closecast.sources import deliveries
 from closecast.sources.files import save_csv, small_table
 from closecast.sources.price_csv import read_price_csv, scan_csv
@@ -107,3 +109,15 @@ def test_command_line_from_a_csv_file_to_a_scorecard(spark, tmp_path, capsys):
     assert "rf_sqrt_rmse" in capsys.readouterr().out
     (score,) = spark.read.parquet(f"{tmp_path}/out").collect()
     assert (score.name, score.rows_used, score.lr_mae) == ("UP", 20, pytest.approx(0, abs=1e-9))
+
+
+def test_a_folder_of_deliveries_is_imported_once_and_loads(spark, tmp_path):
+    inbox, data_dir = tmp_path / "inbox", str(tmp_path / "data")
+    inbox.mkdir()
+    (inbox / "a.csv").write_bytes("\ufeffName,date,open,high,low,close,volume\r\nØ,2013-02-08,1,1,1,2,1\r\n".encode())
+    (inbox / "b.csv").write_bytes(b"date,open,high,low,close,volume,name\n2013-02-08,1,1,1,3,1,B\xff")
+    import_deliveries(spark, str(inbox), data_dir)
+    loaded = load_prices(spark, data_dir).select("file_id", "name", "close")
+    assert sorted(loaded.collect()) == [(1, "Ø", 2.0), (2, "B\ufffd", 3.0)]
+    with pytest.raises(PySparkException, match="already exists"):
+        import_deliveries(spark, str(inbox), data_dir)

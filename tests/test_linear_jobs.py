@@ -172,7 +172,8 @@ def test_pooled_model(dataset):
 def test_forecast_bands(dataset):
     expected = []
     for ticker, line in fitted(dataset.folder, 60):
-        misses, forecast = np.sort(np.abs(line(ticker.test) - plain.labels(ticker.test))), line(ticker.complete)[-1]
+        misses = np.sort(np.abs(line(ticker.test) - plain.labels(ticker.test)))
+        forecast = line(ticker.complete)[-1]
         width = misses[math.ceil(9 * len(misses) / 10) - 1]
         expected.append(
             dict(name=ticker.name, as_of_date=ticker.complete[-1]["date"], test_rows=len(misses))

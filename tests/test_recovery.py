@@ -64,7 +64,8 @@ def test_full_run_skips_finished_stages_and_redoes_the_stopped_one(spark, awkwar
     stop_on_call(monkeypatch, scorecards, "save_report", 1)
     with pytest.raises(PowerCut):
         end_to_end.full_run(spark, awkward_dir, str(tmp_path))
-    finished, unfinished = files_in(tmp_path / "format_report"), files_in(tmp_path / "per_ticker_results")
+    finished = files_in(tmp_path / "format_report")
+    unfinished = files_in(tmp_path / "per_ticker_results")
     assert finished and unfinished and not (tmp_path / "model_report").exists()
 
     batch, drilled = plain.eligible(awkward_dir), plain.eligible(awkward_dir, 60)

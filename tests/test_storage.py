@@ -51,10 +51,12 @@ def test_monthly_store(spark, awkward_tables, awkward_dir, tmp_path):
     months = defaultdict(list)
     for row in awkward_tables["daily_prices"]:
         months[f"{row['date']:%Y-%m}" if row["date"] else "unknown"].append(row["name"])
-    report, store = records(storage.monthly_store_sizes(spark, awkward_dir, str(tmp_path))), tmp_path / "monthly"
+    report = records(storage.monthly_store_sizes(spark, awkward_dir, str(tmp_path)))
+    store = tmp_path / "monthly"
     assert sorted(row["bar_month"] for row in report) == sorted(months)
     for row in report:
-        names, files = months[row["bar_month"]], list(store.glob(f"bar_month={row['bar_month']}/part-*"))
+        names = months[row["bar_month"]]
+        files = list(store.glob(f"bar_month={row['bar_month']}/part-*"))
         assert (row["row_count"], row["tickers"]) == (len(names), len(set(names) - {None}))
         assert (row["file_count"], row["size_mib"] * 2**20) == (len(files), sum(f.stat().st_size for f in files))
 
@@ -100,7 +102,8 @@ def test_a_second_load_replaces_the_first_and_reports_what_it_left_out(spark, aw
     # Made-up deliveries: one with a short line and an extra column, and one that is an error message.
     bodies = ["date,open,high,low,close,volume,name,note\n2022-01-03,1,1,1,1,1,A,\"x, y\"\nshort\n", "oops"]
     files = [{"file_id": number, "body": body} for number, body in enumerate(bodies)]
-    data_dir, output = market.write_market(tmp_path / "data", {"price_files": files}), tmp_path / "output"
+    data_dir = market.write_market(tmp_path / "data", {"price_files": files})
+    output = tmp_path / "output"
     ingest.load_prices(spark, awkward_dir, str(output))
     assert ingest.load_prices(spark, data_dir, str(output)).count() == 1
     rejected = Counter(spark.read.parquet(f"{output}/rejected").collect())
