@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.functions.cleaning import finite
 from closecast.functions.metrics import mae
 from closecast.models.arrays import to_matrix
 from closecast.models.backtest import error_of
@@ -78,7 +79,7 @@ def _fit_series(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
     for _ in range(MAX_STEPS):
         residual = labels - intercept - features @ slopes
         error = np.abs(residual).mean()
-        if _close_enough(error, 0):
+        if _close_enough(error, 0) or not np.isfinite(smoothing):
             break
         size = np.hypot(residual, smoothing)
         weight = (smoothing / size) ** 2
@@ -101,7 +102,8 @@ def _fit_split(training: DataFrame, features: Sequence[str], tickers: int) -> Da
     """Iterate as Spark jobs over all long series at once. Finished tickers leave the loop."""
     rows = stage(training.select("name", *features, LABEL), "robust-rows")
     start = fit_unshuffled(rows, [*features, LABEL])
-    state = start.withColumns({"smoothing": F.col("train_rmse"), "done": _close_enough(F.col("train_rmse"), 0)})
+    error = F.col("train_rmse")
+    state = start.withColumns({"smoothing": error, "done": _close_enough(error, 0) | finite(error).isNull()})
     finished = []
     for _ in range(MAX_STEPS):
         state = stage(state, "robust-state")

@@ -101,9 +101,9 @@ class Grower:
         summands = np.empty(len(counts), np.int64)
 
         # Per feature, the draws of the open nodes: node after node, and within a node by that feature's value.
-        ordered = (self._order[:, None, :] + rows * np.arange(trees)[:, None]).ravel()
-        ordered = ordered.compress(_pick(counts > 0, ordered)).reshape(len(self._order), -1)
-        draws, node, tree = ordered[0], ordered[0] // rows, np.arange(trees)
+        ordered = (self._order[:, None, :] + rows * np.arange(trees)[:, None]).reshape(len(self._order), -1)
+        draws = np.flatnonzero(counts)
+        node, tree = draws // rows, np.arange(trees)
 
         while len(tree):
             count = _pick(counts, draws)

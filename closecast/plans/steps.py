@@ -28,7 +28,7 @@ from closecast.settings import BATCH, DRILLDOWN, LABEL, LINEAR, ZERO_FILL
 from closecast.sources import deliveries
 from closecast.sources.files import BYTES_PER_MIB, data_files, save_csv, save_parquet
 from closecast.sources.tables import SCHEMAS, read_table, table_path
-from closecast.sources.workspace import output_folder, require
+from closecast.sources.workspace import output_folder
 
 _ROW = ("row_id", "name", "date")
 
@@ -50,16 +50,21 @@ def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def dataset_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number of files and the stored size of each input table."""
-    sizes = [
-        data_files(spark, require(spark, table_path(data_dir, table))).select(
+    """Give the files, stored size and rows of each input table, and what one row costs."""
+
+    def measure(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table).select(F.count("*")).scalar()
+        files = data_files(spark, table_path(data_dir, table))
+        stored = files.agg(F.count("*").alias("file_count"), F.zeroifnull(F.sum("length")).alias("bytes"))
+        return stored.select(
             F.lit(table).alias("table_name"),
-            F.count("*").alias("file_count"),
-            (F.zeroifnull(F.sum("length")) / BYTES_PER_MIB).alias("size_mib"),
+            "file_count",
+            (F.col("bytes") / BYTES_PER_MIB).alias("size_mib"),
+            rows.alias("row_count"),
+            F.try_divide("bytes", rows).alias("bytes_per_row"),
         )
-        for table in SCHEMAS
-    ]
-    return reduce(DataFrame.union, sizes)
+
+    return reduce(DataFrame.union, map(measure, SCHEMAS))
 
 
 def replicate(spark: SparkSession, data_dir: str, copies: int = 10) -> DataFrame:

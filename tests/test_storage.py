@@ -79,9 +79,12 @@ def test_sorted_files_follow_one_another(spark, awkward_dir, tmp_path):
     assert records(steps.distinct_tickers(spark, awkward_dir)) == records(run_sql(awkward_dir, steps_sql.TICKERS))
 
 
-def test_table_sizes(spark, awkward_dir):
-    sizes = {(name, files, mib * 2**20) for name, files, mib in steps.dataset_size(spark, awkward_dir).collect()}
-    assert sizes == {(file.stem, 1, file.stat().st_size) for file in Path(awkward_dir).iterdir()}
+def test_table_sizes(spark, awkward_tables, awkward_dir):
+    expected = set()
+    for table, rows in awkward_tables.items():
+        size = (Path(awkward_dir) / f"{table}.parquet").stat().st_size
+        expected.add((table, 1, size / 2**20, len(rows), size / len(rows)))
+    assert set(steps.dataset_size(spark, awkward_dir).collect()) == expected
 
 
 def test_every_bar_is_either_clean_or_quarantined(spark, awkward_tables, awkward_dir, tmp_path):
