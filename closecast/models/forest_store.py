@@ -20,6 +20,7 @@ from closecast.models.trees import LEAF, Descent, Grower, Level, bootstraps
 from closecast.operators.asof import asof_series
 from closecast.operators.samples import Samples, feature_array
 from closecast.operators.series import running_count
+from closecast.partitioning import broadcast_if_small
 from closecast.settings import LABEL
 
 FOREST_SCHEMA = """
@@ -126,7 +127,8 @@ def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str],
                 yield with_arrays(wanted, tallies, tally)
 
     schema = with_doubles(rows.schema, tallies)
-    votes = forests.join(slices, ["name", "cell"]).select("levels", "rows").mapInArrow(vote, schema)
+    meetings = forests.join(broadcast_if_small(slices, rows.count()), ["name", "cell"])
+    votes = meetings.select("levels", "rows").mapInArrow(vote, schema)
     low, high = F.min("tree_min"), F.max("tree_max")
     mean = F.least(F.greatest(F.sum("_vote_sum") / F.sum("_votes"), low), high)
     return votes.groupBy(*columns).agg(mean.alias("pred_rf"), low.alias("tree_min"), high.alias("tree_max"))

@@ -48,7 +48,10 @@ def model_report(
 def next_day_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DRILLDOWN
 ) -> DataFrame:
-    """Publish both models' forecast for every ticker, with the trading day it is for. Writes `forecasts`."""
+    """Publish both models' forecast for every ticker, with the trading day it is for.
+
+    Writes `forecasts`.
+    """
     calendar = read_table(spark, data_dir, "trading_calendar")
     latest = forecasts.next_close_forecasts(forest_samples(spark, data_dir, settings))
     dated = with_open_days(latest, calendar, "as_of_date").withColumnRenamed("next_open", "forecast_date")

@@ -18,7 +18,10 @@ from closecast.sources.workspace import output_folder
 
 
 def linear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one least-squares model per ticker and give its coefficients. Writes `linear_models`."""
+    """Fit one least-squares model per ticker and give its coefficients.
+
+    Writes `linear_models`.
+    """
     samples = daily_samples(spark, data_dir)
     models = save_parquet(fit_linear(samples), f"{output_folder(spark, output_dir, 'linear')}/linear_models")
     slopes = [F.col("slopes")[index].alias(f"slope_{feature}") for index, feature in enumerate(samples.features)]
@@ -26,7 +29,10 @@ def linear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def linear_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each ticker's linear model and score its test rows from that table. Writes `linear_models`."""
+    """Store each ticker's linear model and score its test rows from that table.
+
+    Writes `linear_models`.
+    """
     samples = daily_samples(spark, data_dir)
     models = save_parquet(fit_linear(samples), f"{output_folder(spark, output_dir, 'linear')}/linear_models")
     scored = score_linear(samples.where(F.col("is_test")), models).rows

@@ -20,21 +20,24 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every bar against the basic price rules, and give one row per bar and broken rule.
 
-    Writes each bar to either `clean` or `quarantine`.
+    Writes each bar to either `clean_bars` or `quarantined_bars`.
     """
     prices, calendar = (read_table(spark, data_dir, table) for table in ("daily_prices", "trading_calendar"))
     checked = quality.with_broken_rules(prices, calendar)
     folder = output_folder(spark, output_dir, "validation")
     is_sound = F.size("rules") == 0
-    write_parquet(checked.where(is_sound).drop("rules"), f"{folder}/clean")
-    faulty = save_parquet(checked.where(~is_sound), f"{folder}/quarantine")
+    write_parquet(checked.where(is_sound).drop("rules"), f"{folder}/clean_bars")
+    faulty = save_parquet(checked.where(~is_sound), f"{folder}/quarantined_bars")
     return faulty.select("row_id", F.explode("rules").alias("rule"), "name", "date")
 
 
 def dedupe_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the last loaded bar per ticker and date, and flag days whose copies disagree. Writes `panel`."""
+    """Keep the last loaded bar per ticker and date, and flag days whose copies disagree.
+
+    Writes `unique_bars`.
+    """
     bars = deduplicate(read_table(spark, data_dir, "daily_prices"))
-    return save_parquet(bars, f"{output_folder(spark, output_dir, 'dedupe')}/panel")
+    return save_parquet(bars, f"{output_folder(spark, output_dir, 'dedupe')}/unique_bars")
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

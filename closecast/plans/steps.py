@@ -39,12 +39,18 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the panel unchanged as Snappy Parquet. Writes `copy`."""
+    """Copy the panel unchanged as Snappy Parquet.
+
+    Writes `copy`.
+    """
     return save_parquet(parquet_scan(spark, data_dir), f"{output_folder(spark, output_dir, 'copy')}/copy")
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the intraday bars as CSV, to the microsecond, and read them back. Writes `ticks`."""
+    """Export the intraday bars as CSV, to the microsecond, and read them back.
+
+    Writes `ticks`.
+    """
     ticks = with_finite_prices(read_table(spark, data_dir, "tick_bars"))
     return save_csv(ticks, f"{output_folder(spark, output_dir, 'export')}/ticks")
 

@@ -26,7 +26,10 @@ SCORE_SCHEMA = "name string, rows_used bigint, lr_mae double, lr_rmse double, re
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new bars, corrections and withdrawals into the stored panel in one atomic step. Writes `bars`."""
+    """Merge new bars, corrections and withdrawals into the stored panel in one atomic step.
+
+    Writes `bars`.
+    """
     prices, updates = _panel_and_feed(spark, data_dir)
     store = BarStore(spark, f"{output_folder(spark, output_dir, 'merge')}/bars")
     store.load(prices)
@@ -35,7 +38,10 @@ def merge_bar_updates(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every version of each revised bar with the period in which it was valid. Writes `history`."""
+    """Keep every version of each revised bar with the period in which it was valid.
+
+    Writes `history`.
+    """
     history = revision_history(*_panel_and_feed(spark, data_dir))
     return save_parquet(history, f"{output_folder(spark, output_dir, 'revisions')}/history")
 

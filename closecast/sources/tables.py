@@ -27,11 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(require(spark, table_path(data_dir, table)))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, max_files_per_batch: int = 1000
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream of the files that arrive in it, under its declared schema."""
     require(spark, table_path(data_dir, table))
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_batch)
+    # By default Spark would silently pass over a file whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source refuses a path to a single file, but takes a pattern that matches a file or a folder.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

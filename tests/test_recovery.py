@@ -100,11 +100,11 @@ def test_scorecard_from_files_resumes(spark, awkward_dir, tmp_path, monkeypatch)
     stop_on_call(monkeypatch, scorecards, "write_parquet", 2)
     with session_settings(spark, {LOT_ROWS_SETTING: 500}), pytest.raises(PowerCut):
         scorecards.scorecard_from_files(spark, awkward_dir, str(tmp_path), settings)
-    finished = files_in(tmp_path / "panel") | files_in(min((tmp_path / "scores").iterdir()))
+    finished = files_in(tmp_path / "from_files/panel") | files_in(min((tmp_path / "from_files/scores").iterdir()))
     resumed = records(scorecards.scorecard_from_files(spark, awkward_dir, str(tmp_path), settings))
     assert finished <= files_in(tmp_path)
     assert_same_rows(resumed, scorecards.scorecard_from_files(spark, awkward_dir, settings=settings))
-    summary = spark.read.csv(f"{tmp_path}/summary_results", header=True, inferSchema=True).first()
+    summary = spark.read.csv(f"{tmp_path}/from_files/summary_results", header=True, inferSchema=True).first()
     assert summary.rf_mae == pytest.approx(sum(row["rf_mae"] for row in resumed) / len(resumed))
 
 

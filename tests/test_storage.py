@@ -89,7 +89,8 @@ def test_table_sizes(spark, awkward_tables, awkward_dir):
 
 def test_every_bar_is_either_clean_or_quarantined(spark, awkward_tables, awkward_dir, tmp_path):
     faulty = {row["row_id"] for row in records(quality.bar_validation(spark, awkward_dir, str(tmp_path)))}
-    clean, quarantine = (pq.read_table(tmp_path / table)["row_id"].to_pylist() for table in ("clean", "quarantine"))
+    clean = pq.read_table(tmp_path / "clean_bars")["row_id"].to_pylist()
+    quarantine = pq.read_table(tmp_path / "quarantined_bars")["row_id"].to_pylist()
     assert sorted(clean + quarantine) == sorted(row["row_id"] for row in awkward_tables["daily_prices"])
     assert set(quarantine) == faulty
 
@@ -97,7 +98,7 @@ def test_every_bar_is_either_clean_or_quarantined(spark, awkward_tables, awkward
 def test_a_strict_load_quarantines_rejected_files_whole(spark, awkward_tables, awkward_dir, tmp_path):
     verdicts = dict(ingest.load_prices_strict(spark, awkward_dir, str(tmp_path)).select("file_id", "status").collect())
     rejected = [file for file in awkward_tables["price_files"] if verdicts[file["file_id"]] != "accepted"]
-    quarantine = records(spark.read.parquet(f"{tmp_path}/quarantine").orderBy("file_id"))
+    quarantine = records(spark.read.parquet(f"{tmp_path}/quarantined_files").orderBy("file_id"))
     assert quarantine == [file | {"reason": verdicts[file["file_id"]]} for file in rejected]
 
 
@@ -109,7 +110,7 @@ def test_a_second_load_replaces_the_first_and_reports_what_it_left_out(spark, aw
     output = tmp_path / "output"
     ingest.load_prices(spark, awkward_dir, str(output))
     assert ingest.load_prices(spark, data_dir, str(output)).count() == 1
-    rejected = Counter(spark.read.parquet(f"{output}/rejected").collect())
+    rejected = Counter(spark.read.parquet(f"{output}/rejected_lines").collect())
     assert rejected == Counter([(0, 3, "field_count", "short"), (1, 1, "bad_header", "oops")])
     ingest.csv_to_parquet(spark, data_dir, str(output))
     assert pq.read_table(output / "converted")["extras"].to_pylist() == [[{"header": "note", "value": "x, y"}]]
