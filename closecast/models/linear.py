@@ -63,9 +63,7 @@ def fit_unshuffled(rows: DataFrame, columns: Sequence[str], weight: str | None =
     return solve_moments(partial_moments(rows.withColumn("stretch", F.lit(0)), ["name", "stretch"], columns, weight))
 
 
-def partial_moments(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def partial_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Reduce rows where they lie, without a shuffle, to one `moments` value per task and group."""
     schema = StructType(list(rows.select(*by).schema)).add("moments", ArrayType(DoubleType()))
     batch_schema = arrow_schema(schema)
@@ -96,9 +94,7 @@ def solve_moments(partials: DataFrame, solver: Solver = ordinary_fit) -> DataFra
     return partials.groupBy("name").applyInArrow(solve, MODEL_SCHEMA)
 
 
-def linear_prediction(
-    features: Sequence[Column | str], intercept: str = "intercept", slopes: str = "slopes"
-) -> Column:
+def linear_prediction(features: Sequence[Column | str], intercept: str = "intercept", slopes: str = "slopes") -> Column:
     """The prediction for a row that has been joined with its model."""
     values = [F.col(feature) if isinstance(feature, str) else feature for feature in features]
     return sum((F.col(slopes)[index] * value for index, value in enumerate(values)), F.col(intercept))

@@ -50,9 +50,7 @@ def last_of_each_day(series: Series) -> Series:
     return series.rolling(mark, before=0, after=1).where(F.col("_ends_day")).drop("_ends_day")
 
 
-def latest_bars(
-    bars: DataFrame, recency: Sequence[str] = ("row_id",), keep: Sequence[str] = BAR_VALUES
-) -> DataFrame:
+def latest_bars(bars: DataFrame, recency: Sequence[str] = ("row_id",), keep: Sequence[str] = BAR_VALUES) -> DataFrame:
     """One clean bar per name and date: the `keep` columns of the row that is last in `recency` order."""
     per_day = clean_bars(bars).groupBy("name", "date")
     if len(recency) == 1:

@@ -91,9 +91,7 @@ def with_rows_to_latest(series: Series, settings: Settings = BATCH) -> Series:
         with_indicators(series, settings)
         .accumulate(series_no=running_count(), series_rows=overall(running_count()))
         .accumulate(latest_no=overall(running_max(F.when(all_present(settings.features), number))))
-        .with_columns(
-            rows_to_latest=F.col("latest_no") - number, rows_behind=F.col("series_rows") - F.col("latest_no")
-        )
+        .with_columns(rows_to_latest=F.col("latest_no") - number, rows_behind=F.col("series_rows") - F.col("latest_no"))
     )
 
 

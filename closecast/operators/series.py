@@ -212,9 +212,7 @@ class Series:
         of_long_keys = broadcast_if_small(self.long_keys.select(table), self.long_keys.count * rows_per_key)
         return self.with_parts(self.whole.join(table, key), self.long_rows.join(of_long_keys, key))
 
-    def rolling(
-        self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0
-    ) -> Series:
+    def rolling(self, compute: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0) -> Series:
         """Add columns with window functions that reach at most `before` rows back and `after` rows ahead."""
         whole = compute(self.whole, self._window())
         if self.split is None:

@@ -59,10 +59,10 @@ class BarStore:
         news = newest.join(known, ["name", "date"], "left").where(is_news).fillna({"was_stored": False})
         self._table.merge(version, news.withColumn("version", F.lit(version)))
 
-    def bars(self) -> DataFrame:
-        """The current bars, each with its `origin`: 'stored', 'updated' or 'inserted'."""
+    def bars(self, names: KeySet | None = None) -> DataFrame:
+        """The current bars of all or some tickers, each with its `origin`: 'stored', 'updated' or 'inserted'."""
         origin = F.when(F.col("kind") == STORED, STORED).when(F.col("was_stored"), "updated").otherwise("inserted")
-        current = self._table.read().where(F.col("kind") != DELETE)
+        current = self._table.read(names).where(F.col("kind") != DELETE)
         return current.select("name", "date", "update_id", "sent_at", *BAR_VALUES, origin.alias("origin"))
 
     def names_changed_after(self, version: int) -> DataFrame:
@@ -75,14 +75,15 @@ class BarStore:
         The first call computes all tickers. Later ones recompute only those changed since the table's version,
         and write only the rows that then differ.
         """
-        bars = self.bars().select("name", "date", *BAR_VALUES)
         computed_at = table.version
         if computed_at is None:
-            table.overwrite(self.version, compute(Series.by_day(bars)))
+            table.overwrite(self.version, compute(self._series()))
         elif computed_at < self.version:
             touched = KeySet.of(self.names_changed_after(computed_at), "name")
-            recomputed = compute(Series.by_day(touched.select(bars)))
-            table.merge_difference(self.version, touched.select(table.read()), recomputed)
+            table.merge_difference(self.version, table.read(touched), compute(self._series(touched)))
+
+    def _series(self, names: KeySet | None = None) -> Series:
+        return Series.by_day(self.bars(names).select("name", "date", *BAR_VALUES))
 
 
 def revision_history(prices: DataFrame, updates: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ CSV_OPTIONS = {
 }
 _CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# `is_complete` relies on the marker file, which some clusters turn off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as measurements, as a table. They go through Arrow, so no Python task is started."""
@@ -41,7 +44,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, codec: str = "snappy") -> None:
     """Write Parquet, creating the folder and replacing earlier output."""
-    rows.write.parquet(path, mode="overwrite", compression=codec)
+    rows.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite", compression=codec)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -62,7 +65,7 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, codec: str = "none") -> None:
     """Write CSV with a header, creating the folder and replacing earlier output."""
-    writer = rows.write.options(**CSV_OPTIONS, timestampNTZFormat=_CSV_TIMESTAMP)
+    writer = rows.write.options(**CSV_OPTIONS, **_MARK_SUCCESS, timestampNTZFormat=_CSV_TIMESTAMP)
     writer.csv(path, mode="overwrite", compression=codec)
 
 

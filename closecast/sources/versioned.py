@@ -17,9 +17,12 @@ from closecast.partitioning import KeySet, restrict_to, without
 from closecast.sources.files import empty_table, read_parquet, write_parquet
 from closecast.sources.workspace import is_complete, list_names
 
+# This many change sets are merged into one, or into a new snapshot once they are that share of the old one.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.25
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# The kinds of folder, in the order in which those of one version are written and listed.
+_CHANGES, _MERGED_CHANGES, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -34,33 +37,28 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The newest committed version; None before the first."""
-        folders = self._live_folders()
-        return _version_of(folders[-1]) if folders else None
+        snapshot, change_sets = self._live_folders()
+        newest = change_sets[0] if change_sets else snapshot
+        return int(newest.split("-")[0]) if newest else None
 
     def has(self, version: int) -> bool:
         """Whether that version, or a later one, has been committed."""
         newest = self.version
         return newest is not None and newest >= version
 
-    def read(self) -> DataFrame:
-        """The rows of the newest version. The DataFrame stays valid when later versions are written."""
-        folders = self._live_folders()
-        rows = empty_table(self.spark, self.schema)
-        if folders and folders[0].endswith(_SNAPSHOT):
-            rows = read_parquet(self.spark, f"{self.path}/{folders.pop(0)}", self.schema)
-        if not folders:
+    def read(self, keys: KeySet | None = None) -> DataFrame:
+        """The newest version's rows, or those with given values in key columns. Later versions don't affect it."""
+        snapshot, change_sets = self._live_folders()
+        select = keys.select if keys else lambda rows: rows
+        rows = select(self._read_snapshot(snapshot))
+        if not change_sets:
             return rows
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
-        changes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        current = changes
-        if len(folders) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            current = restrict_to(changes, newest)
-        return without(rows, changes.select(*self.key)).union(current.where("NOT _removed").select(*rows.columns))
+        changes = select(self._read_changes(change_sets))
+        return without(rows, changes.select(*self.key)).union(changes.where("NOT _removed").select(*rows.columns))
 
     def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The table's rows that agree with one of the given rows in these columns."""
-        return self.read() if self.version is None else KeySet.of(rows, *columns).select(self.read())
+        """The table's rows that agree with one of the given rows in these key columns."""
+        return self.read(None if self.version is None else KeySet.of(rows, *columns))
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Commit a version that consists of exactly these rows."""
@@ -87,8 +85,28 @@ class VersionedTable:
         if self.has(version):
             return
         write_parquet(changes.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version, _CHANGES))
-        if len(self._live_folders()) > MAX_CHANGE_SETS:
-            write_parquet(self.read().hint("rebalance"), self._folder(version, _SNAPSHOT))
+        snapshot, change_sets = self._live_folders()
+        if len(change_sets) < MAX_CHANGE_SETS:
+            return
+        merged = self._read_changes(change_sets)
+        if merged.count() < MAX_CHANGED_SHARE * self._read_snapshot(snapshot).count():
+            rows, kind = merged, _MERGED_CHANGES
+        else:
+            rows, kind = self.read(), _SNAPSHOT
+        write_parquet(rows.orderBy(*self.key), self._folder(version, kind))
+
+    def _read_snapshot(self, folder: str | None) -> DataFrame:
+        if folder is None:
+            return empty_table(self.spark, self.schema)
+        return read_parquet(self.spark, f"{self.path}/{folder}", self.schema)
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        """Each key's rows and removal marker from the newest of the change sets that has the key."""
+        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
+        changes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if len(folders) == 1:
+            return changes
+        return restrict_to(changes, changes.groupBy(*self.key).agg(F.max("_version").alias("_version")))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
@@ -96,16 +114,15 @@ class VersionedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:012d}-{kind}"
 
-    def _live_folders(self) -> list[str]:
-        """The newest committed snapshot and the committed change sets after it, oldest first."""
-        live = []
+    def _live_folders(self) -> tuple[str | None, list[str]]:
+        """The newest committed snapshot, and the change sets that hold everything after it, newest first."""
+        change_sets = []
         for folder in reversed(list_names(self.spark, self.path)):
-            if is_complete(self.spark, f"{self.path}/{folder}"):
-                live.insert(0, folder)
-                if folder.endswith(_SNAPSHOT):
-                    break
-        return live
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.split("-")[0])
+            is_snapshot = folder.endswith(_SNAPSHOT)
+            is_superseded = not is_snapshot and any(newer.endswith(_MERGED_CHANGES) for newer in change_sets)
+            if is_superseded or not is_complete(self.spark, f"{self.path}/{folder}"):
+                continue
+            if is_snapshot:
+                return folder, change_sets
+            change_sets.append(folder)
+        return None, change_sets

@@ -151,7 +151,17 @@ def test_a_failed_commit_leaves_the_old_table(spark, table):
     assert (table.version, sorted(table.read().collect())) == (1, [("a", 10), ("b", 2), ("b", 3)])
 
 
-def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch):
+def test_commits_count_where_success_markers_are_turned_off(spark, table):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        table.merge(1, small_table(spark, [("a", 10)], table.schema))
+    assert table.version == 1
+
+
+@pytest.mark.parametrize(
+    ("changed_share", "folders"), [(0.25, {"3-snapshot", "4-changes"}), (9, {"0-snapshot", "3-merged", "4-changes"})]
+)
+def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch, changed_share, folders):
+    monkeypatch.setattr(versioned, "MAX_CHANGED_SHARE", changed_share)
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
     before = table.read()
     steps = [
@@ -163,5 +173,5 @@ def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch)
     for version, (rows, removed, expected) in enumerate(steps, 1):
         table.merge(version, small_table(spark, rows, table.schema), small_table(spark, removed, table.schema))
         assert sorted(table.read().collect()) == expected
-    assert {Path(file).parent.name.lstrip("0") for file in table.read().inputFiles()} == {"3-snapshot", "4-changes"}
+    assert {Path(file).parent.name.removeprefix("0" * 11) for file in table.read().inputFiles()} == folders
     assert before.count() == 3
