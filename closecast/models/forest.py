@@ -41,11 +41,13 @@ class ForestModel:
 
     @classmethod
     def of(cls, settings: Settings, **options) -> "ForestModel":
+        """One forest with the settings' size and seed."""
         return cls((settings.trees,), settings.seed, **options)
 
     def predict_series(
         self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, cell: int = 0
     ) -> list[np.ndarray]:
+        """Grow one cell's trees on its training rows and predict the wanted rows."""
         grower, groves = Grower(features, labels, self.min_split_rows), []
         for bootstrap in bootstraps(*features.shape, max(self.sizes), [self.seed, cell]):
             descent = Descent(wanted, len(bootstrap.counts))
@@ -56,6 +58,7 @@ class ForestModel:
         return [mean_vote(votes[:size]) for size in self.sizes]
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
+        """Bring each cell's training rows together with the wanted rows that fall in it."""
         features, series = samples.features, samples.series
         placed = assign_cells(samples, wanted)
         # A trend can send every test row to the same cell, so wanted rows travel in bounded slices.

@@ -21,7 +21,9 @@ from closecast.operators.asof import asof_series
 from closecast.operators.samples import Samples, feature_array
 from closecast.operators.series import running_count
 from closecast.partitioning import broadcast_if_small
+from closecast.session import session_defaults
 from closecast.settings import LABEL
+from closecast.sources.workspace import stage
 
 FOREST_SCHEMA = """
     name string, cell bigint, cells bigint, cell_floor array<double>, train_rows bigint,
@@ -32,8 +34,8 @@ FOREST_SCHEMA = """
     levels array<struct<feature: binary, value: binary>>
 """
 
-# Readers decode a whole row group of these wide rows at once.
-ROW_GROUP_BYTES = 4 * 2**20
+# These rows are so wide that Parquet row groups and Arrow batches of the usual size would strain a task's memory.
+BATCH_BYTES = 4 * 2**20
 
 _VALUE_TYPE = "<f8"
 
@@ -72,7 +74,7 @@ def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
 
 def write_forests(forests: DataFrame, path: str) -> None:
     """Write a forest table, replacing earlier output."""
-    writer = forests.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer = forests.write.option("parquet.block.size", BATCH_BYTES)
     writer.option("parquet.page.size.row.check.min", 1).parquet(path, mode="overwrite", compression="zstd")
 
 
@@ -131,7 +133,9 @@ def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str],
     votes = meetings.select("levels", "rows").mapInArrow(vote, schema)
     low, high = F.min("tree_min"), F.max("tree_max")
     mean = F.least(F.greatest(F.sum("_vote_sum") / F.sum("_votes"), low), high)
-    return votes.groupBy(*columns).agg(mean.alias("pred_rf"), low.alias("tree_min"), high.alias("tree_max"))
+    scored = votes.groupBy(*columns).agg(mean.alias("pred_rf"), low.alias("tree_min"), high.alias("tree_max"))
+    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return stage(scored, "forest-scores")
 
 
 def _votes_of(levels: list[dict[str, bytes]], rows: np.ndarray) -> np.ndarray:

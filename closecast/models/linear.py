@@ -113,9 +113,11 @@ class LinearModel:
     columns: tuple[str] = ("pred_lr",)
 
     def predict_series(self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+        """Fit on one series' training rows and predict the wanted rows."""
         return [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
+        """Fit from merged moments and join the coefficients to the wanted rows."""
         models = fit_unshuffled(samples.series.long_rows.where("is_train"), [*samples.features, LABEL])
         models = broadcast_if_small(models.select("name", "intercept", "slopes"), samples.series.long_keys.count)
         prediction = linear_prediction(samples.features).alias(self.columns[0])

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.metrics import mae, mae_and_rmse
-from closecast.models.backtest import error_of, predict, scorecard
+from closecast.models.backtest import error_of, named_model, predict, scorecard
 from closecast.models.forest import ForestModel
 from closecast.models.least_squares import LinearFit, Moments
 from closecast.models.linear import fit_linear, linear_prediction
 from closecast.operators.samples import Samples
 from closecast.operators.series import Series
+from closecast.partitioning import KeySet
 from closecast.settings import FOREST, LINEAR
+from closecast.sources.workspace import stage
 
 RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
@@ -113,11 +115,15 @@ def select_model(samples: Samples) -> DataFrame:
         "name", F.col("lr_mae").alias("lr_validation_mae"), F.col("rf_mae").alias("rf_validation_mae")
     )
     forest_wins = F.col("rf_validation_mae") < F.col("lr_validation_mae")
-    return validation.join(scorecard(samples), "name").select(
-        *validation.columns,
-        F.when(forest_wins, FOREST).otherwise(LINEAR).alias("chosen_model"),
-        F.when(forest_wins, F.col("rf_mae")).otherwise(F.col("lr_mae")).alias("test_mae"),
-    )
+    choices = stage(validation.withColumn("chosen_model", F.when(forest_wins, FOREST).otherwise(LINEAR)), "choices")
+
+    def refit_where_chosen(name: str) -> DataFrame:
+        model = named_model(name, samples.settings)
+        tickers = KeySet.of(choices.where(F.col("chosen_model") == name), "name")
+        predicted = predict(samples.of_tickers(tickers), [model]).rows
+        return predicted.groupBy("name").agg(mae(error_of(model.columns[0])).alias("test_mae"))
+
+    return choices.join(refit_where_chosen(LINEAR).union(refit_where_chosen(FOREST)), "name")
 
 
 def _with_errors(rows: Samples, models: DataFrame, models_per_ticker: int) -> Series:

@@ -161,11 +161,17 @@ def _regroup(
     ordered: np.ndarray, draws: np.ndarray, node: np.ndarray, is_open: np.ndarray, draw_count: int
 ) -> np.ndarray:
     """Carry the parents' orders over to the open nodes. Filtering keeps the order, so nothing is sorted again."""
+    # 1 for the open nodes among the left children, 2 for those among the right ones, 0 for the rest.
     half_of_node = is_open * np.repeat(np.int8([1, 2]), [len(is_open) // 2, (len(is_open) + 1) // 2])
     half_of_draw = np.zeros(draw_count, np.int8)
     half_of_draw[draws] = _pick(half_of_node, node)
-    halves = _pick(half_of_draw, ordered)
-    return np.hstack([_pick(ordered, np.flatnonzero(halves == half)).reshape(len(ordered), -1) for half in (1, 2)])
+    regrouped = np.empty((len(ordered), np.count_nonzero(half_of_draw)), ordered.dtype)
+    for parents, children in zip(ordered, regrouped):
+        halves = _pick(half_of_draw, parents)
+        (lefts,), (rights,) = (halves == 1).nonzero(), (halves == 2).nonzero()
+        _pick(parents, lefts, out=children[: len(lefts)])
+        _pick(parents, rights, out=children[len(lefts) :])
+    return regrouped
 
 
 def _cut_scores(
@@ -219,6 +225,6 @@ def _children(is_split: np.ndarray, node: np.ndarray, goes_right: np.ndarray) ->
     return _pick(splits_so_far - 1, node) + splits_so_far[-1] * goes_right
 
 
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """`values.flat[places]` for places known to be valid, in the fastest way that NumPy has."""
-    return values.take(places, mode="wrap")
+    return values.take(places, out=out, mode="wrap")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from closecast.operators.indicators import with_indicators, with_indicators_and_label
 from closecast.operators.series import Series, overall, running_count, running_max
+from closecast.partitioning import KeySet
 from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
 
 
@@ -40,11 +41,17 @@ class Samples:
         return self.settings.features
 
     def where(self, condition: Column) -> Samples:
+        """Only some rows. Their numbers and their side of the split stay as they are."""
         return replace(self, series=self.series.where(condition))
 
     def with_columns(self, **columns: Column) -> Samples:
+        """Add or replace columns."""
         return replace(self, series=self.series.with_columns(**columns))
 
+    def of_tickers(self, names: KeySet) -> Samples:
+        """Only these tickers."""
+        return replace(self, series=self.series.map_rows(names.select))
+
     def for_validation(self) -> Samples:
         """The training rows alone, split again, to make choices without looking at the test rows."""
         training = self.series.where(F.col("is_train")).with_columns(usable_rows=F.col("train_rows"))

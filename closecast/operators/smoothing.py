@@ -24,6 +24,7 @@ class ExponentialMean:
 
     @classmethod
     def of_span(cls, span: int) -> "ExponentialMean":
+        """The mean whose values are on average as old as those of a plain mean over `span` rows."""
         return cls(2 / (span + 1))
 
     def __call__(self, values: pd.Series) -> np.ndarray:
