@@ -1,12 +1,15 @@
 """Conversions between Arrow data and the NumPy matrices that models work on inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from closecast.settings import LABEL
 
+# Fits on one series' training features and labels, and gives each of its predictions for the wanted feature rows.
+SeriesPredictor = Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
+
 
 def to_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The columns as a matrix of doubles, with NaN for null."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closecast.batches import with_arrays, with_doubles
 from closecast.functions.metrics import mae, rmse, sqrt_rmse
-from closecast.models.arrays import to_flags, to_matrix
+from closecast.models.arrays import SeriesPredictor, to_flags, to_matrix
 from closecast.models.forest import ForestModel
 from closecast.models.linear import LinearModel
 from closecast.operators.indicators import for_each_rsi_variant
@@ -30,8 +30,8 @@ class Model(Protocol):
     def columns(self) -> Sequence[str]:
         """The names of the predictions it makes."""
 
-    def predict_series(self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-        """Inside a task: fit on one whole series' training rows and predict the wanted feature rows."""
+    def series_predictor(self) -> SeriesPredictor:
+        """The function that tasks run on each whole series."""
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
         """As a Spark job: fit on the split series' training rows and add predictions to the wanted rows."""
@@ -57,6 +57,7 @@ def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = N
     series, columns = samples.series, [*samples.features, LABEL]
     wanted = F.col("is_test") if wanted is None else wanted
     outputs = [column for model in models for column in model.columns]
+    predictors = [model.series_predictor() for model in models]
 
     def predict_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
         matrix = to_matrix(rows, columns)
@@ -66,7 +67,7 @@ def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = N
         for ticker in tickers:
             training = matrix[ticker][is_train[ticker]]
             queries = matrix[ticker][is_wanted[ticker], :-1]
-            by_model = [model.predict_series(training[:, :-1], training[:, -1], queries) for model in models]
+            by_model = [predictor(training[:, :-1], training[:, -1], queries) for predictor in predictors]
             predictions.append(np.vstack(by_model))
         return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
 

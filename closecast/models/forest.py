@@ -1,37 +1,31 @@
-"""One random forest per ticker.
+"""One random forest per ticker, as a backtest model.
 
-A series that fits a task is one *cell*, and its trees are grown there in full. A longer series is sorted by
-its features, close first, and cut into cells with equal numbers of training rows. Those cuts are a balanced
-trunk that all its trees share; below it every cell grows its own bootstrap subtrees, in parallel. Every
-training row takes part, and no task sees more than one cell.
+A series that fits a task is fitted and scored there. A longer one gets the same trees from Spark jobs.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from closecast.batches import with_arrays, with_doubles
-from closecast.models.arrays import to_matrix, training_matrices, unpack
+from closecast.models import forest_store
+from closecast.models.arrays import SeriesPredictor
 from closecast.models.trees import Descent, Grower, bootstraps
 from closecast.operators.samples import Samples
-from closecast.operators.series import block_rows, running_count
-from closecast.settings import LABEL, Settings
+from closecast.settings import Settings
+from closecast.sources.files import stage_wide_rows
+from closecast.sources.workspace import stage
 
 # Growing trees costs far more per row than shuffling does, so forests get many more, smaller tasks.
 FOREST_ROWS_PER_TASK = 20_000
-CELL_ROWS = 4_096
-SLICE_ROWS = 16_384
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """A random forest as a backtest model. `columns[i]` gets the mean of the first `sizes[i]` trees.
 
-    Only the branches that some wanted row passes through are grown, which changes no prediction.
+    Inside a task, only the nodes that some wanted row reaches are split, which changes no prediction.
     """
 
     sizes: tuple[int, ...]
@@ -44,76 +38,35 @@ class ForestModel:
         """One forest with the settings' size and seed."""
         return cls((settings.trees,), settings.seed, **options)
 
-    def predict_series(
-        self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, cell: int = 0
-    ) -> list[np.ndarray]:
-        """Grow one cell's trees on its training rows and predict the wanted rows."""
-        grower, groves = Grower(features, labels, self.min_split_rows), []
-        for bootstrap in bootstraps(*features.shape, max(self.sizes), [self.seed, cell]):
-            descent = Descent(wanted, len(bootstrap.counts))
-            for level in grower.grow(bootstrap, descent.reaches):
-                descent.step(level.feature, level.value)
-            groves.append(descent.votes)
-        votes = np.vstack(groves)
-        return [mean_vote(votes[:size]) for size in self.sizes]
+    def series_predictor(self) -> SeriesPredictor:
+        """Grow one series' trees on its training rows and predict the wanted rows."""
+        return partial(_predict_series, sizes=self.sizes, seed=self.seed, min_split_rows=self.min_split_rows)
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
-        """Bring each cell's training rows together with the wanted rows that fall in it."""
-        features, series = samples.features, samples.series
-        placed = assign_cells(samples, wanted)
-        # A trend can send every test row to the same cell, so wanted rows travel in bounded slices.
-        slices = pack_slices(placed.where("_is_wanted"), wanted.columns, F.col("_row_no"))
-        cells = pack_cells(placed.where(~F.col("_is_wanted")), features)
-        tasks = series.long_keys.tasks(CELL_ROWS)
-        work = slices.join(cells, ["name", "cell"]).repartition(tasks, "name", "cell", "slice")
-
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for cell, training, rows in zip(batch["cell"], batch["training"], map(unpack, batch["rows"])):
-                    known = training_matrices(unpack(training), features)
-                    predictions = self.predict_series(*known, to_matrix(rows, features), cell.as_py())
-                    yield with_arrays(rows, self.columns, predictions)
-
-        return work.select("cell", "training", "rows").mapInArrow(predict, with_doubles(wanted.schema, self.columns))
-
-
-def mean_vote(votes: np.ndarray) -> np.ndarray:
+        """Grow and store the long series' trees, and send the wanted rows down them."""
+        features, key = samples.features, ["name", *samples.series.order]
+        growth = forest_store.Growth(max(self.sizes), self.seed, self.min_split_rows)
+        forests = stage_wide_rows(forest_store.grow_long_forests(samples, growth), "long-forests")
+        wanted = stage(wanted, "wanted")
+        votes = forest_store.votes_of_branches(wanted, key, forests, features)
+        means = [forest_store.mean_of_votes(size).alias(column) for size, column in zip(self.sizes, self.columns)]
+        predictions = stage_wide_rows(votes.groupBy(*key).agg(*means), "long-predictions")
+        return wanted.join(predictions, key).select(*wanted.columns, *self.columns)
+
+
+def _predict_series(
+    features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, sizes: tuple[int, ...], seed: int, min_split_rows: int
+) -> list[np.ndarray]:
+    grower, groves = Grower(features, labels, min_split_rows), []
+    for bootstrap in bootstraps(len(labels), max(sizes), seed):
+        descent = Descent(wanted, len(bootstrap.counts))
+        for level in grower.grow(bootstrap, descent.reaches):
+            descent.step(level.feature, level.value)
+        groves.append(descent.votes)
+    votes = np.vstack(groves)
+    return [_mean_vote(votes[:size]) for size in sizes]
+
+
+def _mean_vote(votes: np.ndarray) -> np.ndarray:
     """The trees' mean prediction, which rounding can't push outside their range."""
     return votes.mean(axis=0).clip(votes.min(axis=0), votes.max(axis=0))
-
-
-def trunk_order(features: Sequence[str]) -> list[str]:
-    """The order in which a long series is cut into cells. The close says most about the next close."""
-    return ["close", *(feature for feature in features if feature != "close")]
-
-
-def assign_cells(samples: Samples, wanted: DataFrame | None = None) -> DataFrame:
-    """The long series' training rows with their `cell` and their ticker's number of `cells`.
-
-    Wanted rows are added under `_is_wanted`, each in the cell of the last training row that doesn't sort
-    after it.
-    """
-    series = samples.series
-    rows = series.long_rows.where("is_train").withColumn("_is_wanted", F.lit(False))
-    if wanted is not None:
-        rows = rows.unionByName(wanted.withColumn("_is_wanted", F.lit(True)), allowMissingColumns=True)
-    ranked = (
-        series.with_parts(rows.limit(0), rows)
-        .reordered(*trunk_order(samples.features), "_is_wanted", *series.order)
-        .accumulate(_train_no=running_count(~F.col("_is_wanted")), _row_no=running_count(F.col("_is_wanted")))
-    )
-    cells = F.ceil(F.col("train_rows") / min(CELL_ROWS, block_rows(rows.sparkSession)))
-    cell = F.floor(F.greatest(F.col("_train_no") - 1, F.lit(0)).cast("double") * cells / F.col("train_rows"))
-    return ranked.long_rows.withColumns({"cell": cell, "cells": cells})
-
-
-def pack_cells(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per cell, with its at most `CELL_ROWS` rows in `training`."""
-    rows = F.collect_list(F.struct("usable_no", *features, LABEL))
-    return training.groupBy("name", "cell").agg(rows.alias("training"))
-
-
-def pack_slices(rows: DataFrame, columns: Sequence[str], row_no: Column) -> DataFrame:
-    """One row per cell and slice, with its at most `SLICE_ROWS` rows in `rows`."""
-    sliced = rows.groupBy("name", "cell", F.floor(row_no / SLICE_ROWS).alias("slice"))
-    return sliced.agg(F.collect_list(F.struct(*columns)).alias("rows"))

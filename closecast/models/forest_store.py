@@ -1,152 +1,240 @@
 """Forests as a table: growing them in full, describing them and scoring from them.
 
-A row holds one grove, that is, consecutive trees of one cell, and is of bounded size. `levels` lists its nodes
-level by level, packed as one signed byte in `feature` and one little-endian double in `value` each: a feature's
-index and its threshold, or -1 and a leaf's prediction. A bar goes left if its feature is at most the threshold.
-It belongs to the last cell whose `cell_floor` isn't above its features.
+A row is a `part` of a ticker's forest, of bounded size: a *grove* of whole trees, or for a long series the *trunk*
+of one tree or one of its *branches*. `levels` lists the part's nodes level by level, packed as one signed byte in
+`feature` and one little-endian double in `value` each: a feature's index and its threshold, or -1 and a leaf's
+prediction. A bar goes left if its feature is at most the threshold. A trunk's leaves hold places in its `ends`,
+which name the branches by their `node`.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closecast.batches import arrow_schema, with_arrays, with_doubles
 from closecast.models.arrays import to_matrix, training_matrices, unpack
-from closecast.models.forest import CELL_ROWS, assign_cells, pack_slices, trunk_order
-from closecast.models.trees import LEAF, Descent, Grower, Level, bootstraps
-from closecast.operators.asof import asof_series
-from closecast.operators.samples import Samples, feature_array
-from closecast.operators.series import running_count
-from closecast.partitioning import broadcast_if_small
-from closecast.session import session_defaults
+from closecast.models.trees import LEAF, Bootstrap, Descent, Grower, Level, bootstraps
+from closecast.models.trunks import NODE, Trunks, grow_trunks, unpack_draws
+from closecast.operators.samples import Samples
 from closecast.settings import LABEL
-from closecast.sources.workspace import stage
+from closecast.sources.files import read_bucketed, read_parquet, write_bucketed
+
+GROVE, TRUNK, BRANCH = "grove", "trunk", "branch"
 
 FOREST_SCHEMA = """
-    name string, cell bigint, cells bigint, cell_floor array<double>, train_rows bigint,
+    name string, part string, tree int, node string, ends array<string>, train_rows bigint,
     trees array<struct<
-        tree_no: int, distinct_rows: bigint, leaf_count: bigint, depth: int,
-        mean_label: double, error_reductions: array<double>
+        tree_no: int, distinct_rows: bigint, leaf_count: bigint, depth: int, error_reductions: array<double>
     >>,
     levels array<struct<feature: binary, value: binary>>
 """
 
-# These rows are so wide that Parquet row groups and Arrow batches of the usual size would strain a task's memory.
-BATCH_BYTES = 4 * 2**20
+SLICE_ROWS = 16_384
 
 _VALUE_TYPE = "<f8"
+_TALLIES = ["last_tree_no", "votes", "vote_sum", "tree_min", "tree_max"]
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How forests are grown. Without nodes, only the trees' statistics are kept."""
+
+    trees: int
+    seed: int
+    min_split_rows: int = 2
+    with_nodes: bool = True
+
+    def record(self, levels: list[Level], first_tree: int, feature_count: int) -> dict:
+        """The `tree`, `trees` and `levels` of a part."""
+        nodes = [(level.feature.tobytes(), level.value.astype(_VALUE_TYPE).tobytes()) for level in levels]
+        trees = _describe_trees(levels, first_tree + 1, feature_count)
+        return {"tree": first_tree, "trees": trees, "levels": nodes if self.with_nodes else None}
 
 
 def grow_forests(samples: Samples, with_nodes: bool = True) -> DataFrame:
-    """Grow every ticker's forest as `FOREST_SCHEMA` rows. Without nodes, only the trees' statistics are kept."""
-    settings = samples.settings
-    features = samples.features
-    series = samples.series
-    trunk = [features.index(feature) for feature in trunk_order(features)]
+    """Grow every ticker's forest as `FOREST_SCHEMA` rows."""
+    features, growth = samples.features, Growth(samples.settings.trees, samples.settings.seed, with_nodes=with_nodes)
     schema = arrow_schema(FOREST_SCHEMA)
 
-    def grow_cell(rows: pa.Table) -> pa.Table:
-        matrix, labels = training_matrices(rows, features)
-        cell = {column: rows[column][0].as_py() for column in ("name", "cell", "cells")}
-        cell |= {"cell_floor": min(matrix[:, trunk].tolist()), "train_rows": len(labels)}
-        grower, groves = Grower(matrix, labels), []
-        for bootstrap in bootstraps(*matrix.shape, settings.trees, [settings.seed, cell["cell"]]):
-            levels = list(grower.grow(bootstrap))
-            nodes = [(level.feature.tobytes(), level.value.astype(_VALUE_TYPE).tobytes()) for level in levels]
-            trees = _describe_trees(levels, bootstrap.first_tree + 1, len(features))
-            groves.append(cell | {"trees": trees, "levels": nodes if with_nodes else None})
+    def grow(rows: pa.Table) -> pa.Table:
+        ticker = {"name": rows["name"][0].as_py(), "part": GROVE, "train_rows": len(rows)}
+        grower = Grower(*training_matrices(rows, features))
+        groves = [
+            ticker | growth.record(list(grower.grow(bootstrap)), bootstrap.first_tree, len(features))
+            for bootstrap in bootstraps(len(rows), growth.trees, growth.seed)
+        ]
         return pa.Table.from_pylist(groves, schema)
 
-    def grow_cells(training: DataFrame) -> DataFrame:
-        needed = training.select("name", "cell", "cells", "usable_no", *features, LABEL)
-        return needed.groupBy("name", "cell").applyInArrow(grow_cell, FOREST_SCHEMA)
+    training = samples.series.whole.where("is_train").select("name", "usable_no", *features, LABEL)
+    forests = training.groupBy("name").applyInArrow(grow, FOREST_SCHEMA)
+    return forests if samples.series.split is None else forests.unionByName(grow_long_forests(samples, growth))
 
-    one_cell = {"cell": F.lit(0).cast("bigint"), "cells": F.lit(1).cast("bigint")}
-    forests = grow_cells(series.whole.where("is_train").withColumns(one_cell))
-    if series.split is None:
-        return forests
-    tasks = series.long_keys.tasks(CELL_ROWS)
-    return forests.unionByName(grow_cells(assign_cells(samples).repartition(tasks, "name", "cell")))
 
+def grow_long_forests(samples: Samples, growth: Growth) -> DataFrame:
+    """The trunks and branches of the series that are too long for one task."""
+    series, features = samples.series, samples.features
+    trunks = grow_trunks(series.long_rows.where("is_train"), series.long_keys.rows, features, growth.trees, growth.seed)
+    return _trunk_parts(trunks, growth, len(features)).unionByName(_branch_parts(trunks, growth, len(features)))
 
-def write_forests(forests: DataFrame, path: str) -> None:
-    """Write a forest table, replacing earlier output."""
-    writer = forests.write.option("parquet.block.size", BATCH_BYTES)
-    writer.option("parquet.page.size.row.check.min", 1).parquet(path, mode="overwrite", compression="zstd")
+
+def write_forests(samples: Samples, path: str) -> None:
+    """Grow the forests into a table that is bucketed by ticker as they were grown, replacing earlier output."""
+    write_bucketed(grow_forests(samples), path, "name", samples.series.tasks)
 
 
 def tree_shapes(forests: DataFrame) -> DataFrame:
-    """Per ticker and tree: rows drawn, distinct rows, leaves and depth, including the shared trunk."""
+    """Per ticker and tree: rows drawn, distinct rows, leaves and depth."""
     return (
-        _subtrees(forests)
-        .groupBy("name", "tree_no")
+        forests.where(F.col("part") != TRUNK)
+        .select("name", "train_rows", "node", F.inline("trees"))
+        .groupBy("name", "tree_no", "train_rows")
         .agg(
-            F.sum("train_rows").alias("train_rows"),
             F.sum("distinct_rows").alias("distinct_rows"),
             F.sum("leaf_count").alias("leaf_count"),
-            F.max(F.col("depth") + F.ceil(F.log2("cells"))).cast("int").alias("depth"),
+            F.max(F.col("depth") + F.zeroifnull(F.length("node"))).alias("depth"),
         )
     )
 
 
 def feature_importances(forests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's share of a tree's error reduction, averaged over the ticker's trees that have any.
-
-    The trunk of a long series removes the variance between its cells, which is credited to the close.
-    """
-    rows, mean = F.col("train_rows"), F.col("mean_label")
-    between_cells = F.sum(rows * mean * mean) - F.sum(rows * mean) ** 2 / F.sum(rows)
-    trunk = F.when(F.min(mean) < F.max(mean), F.greatest(between_cells, F.lit(0.0))).otherwise(0.0)
-    reductions = {feature: F.sum(F.col("error_reductions")[index]) for index, feature in enumerate(features)}
-    reductions["close"] += trunk
-    per_tree = _subtrees(forests).groupBy("name", "tree_no").agg(*(r.alias(f) for f, r in reductions.items()))
+    """Each feature's share of a tree's error reduction, averaged over the ticker's trees that have any."""
+    reductions = [F.sum(F.col("error_reductions")[index]).alias(feature) for index, feature in enumerate(features)]
+    per_tree = forests.select("name", F.inline("trees")).groupBy("name", "tree_no").agg(*reductions)
     total = sum(F.col(feature) for feature in features)
     shares = [F.zeroifnull(F.avg(F.try_divide(feature, total))).alias(feature) for feature in features]
     return per_tree.groupBy("name").agg(*shares).unpivot("name", list(features), "feature", "importance")
 
 
-def score_forests(rows: DataFrame, forests: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
-    """Add `pred_rf`, `tree_min` and `tree_max` from stored forests. Tickers without a forest drop out.
+def score_forests(spark: SparkSession, path: str, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows' other columns with `pred_rf`, `tree_min` and `tree_max` from the forests stored at a path.
 
-    Each grove meets each bounded slice of its cell's rows, and the groves' partial votes are then combined.
+    The rows need `name`, `usable_no` and the features. Tickers without a forest drop out. Groves are scored where
+    they lie, and only the rows move.
     """
-    columns = rows.columns
-    floors = forests.where(F.col("cell") > 0).select("name", F.col("cell_floor").alias("_place"), "cell")
-    placed = rows.withColumn("_place", feature_array(trunk_order(features)))
-    routed = asof_series(placed, floors.distinct(), on="_place", row_id=row_id, carry=["cell"])
-    routed = routed.accumulate(_row_no=running_count()).with_columns(cell=F.zeroifnull("cell"))
-    slices = routed.per_part(lambda part: pack_slices(part, columns, F.col("_row_no")))
-    tallies = ["_votes", "_vote_sum", "tree_min", "tree_max"]
+    key = [column for column in rows.columns if column not in ("usable_no", *features)]
+    groves = read_bucketed(spark, path, FOREST_SCHEMA).where(F.col("part") == GROVE)
+    votes = _votes(groves.join(_slices(rows, key, features).hint("shuffle_hash"), "name"), key, features)
+    parts = read_parquet(spark, path, FOREST_SCHEMA)
+    if not parts.where(F.col("part") == TRUNK).isEmpty():
+        votes = votes.unionByName(votes_of_branches(rows, key, parts, features))
+    extremes = F.min("tree_min").alias("tree_min"), F.max("tree_max").alias("tree_max")
+    return votes.groupBy(*key).agg(mean_of_votes().alias("pred_rf"), *extremes)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for levels, wanted in zip(batch["levels"], map(unpack, batch["rows"])):
-                votes = _votes_of(levels.as_py(), to_matrix(wanted, features))
-                tally = [np.full(len(wanted), float(len(votes))), votes.sum(0), votes.min(0), votes.max(0)]
-                yield with_arrays(wanted, tallies, tally)
 
-    schema = with_doubles(rows.schema, tallies)
-    meetings = forests.join(broadcast_if_small(slices, rows.count()), ["name", "cell"])
-    votes = meetings.select("levels", "rows").mapInArrow(vote, schema)
-    low, high = F.min("tree_min"), F.max("tree_max")
-    mean = F.least(F.greatest(F.sum("_vote_sum") / F.sum("_votes"), low), high)
-    scored = votes.groupBy(*columns).agg(mean.alias("pred_rf"), low.alias("tree_min"), high.alias("tree_max"))
-    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
-        return stage(scored, "forest-scores")
+def votes_of_branches(rows: DataFrame, key: Sequence[str], forests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each tree's vote on the rows of long series: the trunk sorts a slice by branch, and the branch votes.
+
+    A trend can send all of a ticker's rows to one branch, so these are joins that adaptive execution may split.
+    """
+    trunks = forests.where(F.col("part") == TRUNK).select("name", "tree", "ends", "levels")
+    arrivals = trunks.join(_slices(rows, key, features), "name")
+    schema = StructType([*forests.select(*NODE).schema, arrivals.schema["rows"]])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trunk, wanted, (places,) in _descents(batches, features):
+            order = np.argsort(places, kind="stable")
+            reached, starts = np.unique(places[order].astype(int), return_index=True)
+            slices = pa.ListArray.from_arrays([*starts, len(order)], wanted.take(order).to_struct_array())
+            names, numbers = (pa.repeat(trunk[column][0], len(reached)) for column in ("name", "tree"))
+            yield pa.record_batch([names, numbers, trunk["ends"][0].values.take(reached), slices], schema.names)
+
+    branches = forests.where(F.col("part") == BRANCH)
+    return _votes(branches.join(arrivals.mapInArrow(route, schema), NODE), key, features)
+
+
+def mean_of_votes(trees: int | None = None) -> Column:
+    """An aggregate: the mean vote of all trees, or of the first so many, kept within the range of those votes."""
+
+    def over(aggregate: Callable[[Column], Column], tally: str) -> Column:
+        return aggregate(F.col(tally) if trees is None else F.when(F.col("last_tree_no") <= trees, F.col(tally)))
+
+    mean = over(F.sum, "vote_sum") / over(F.sum, "votes")
+    return F.least(F.greatest(mean, over(F.min, "tree_min")), over(F.max, "tree_max"))
 
 
-def _votes_of(levels: list[dict[str, bytes]], rows: np.ndarray) -> np.ndarray:
-    descent = Descent(rows, trees=len(levels[0]["feature"]))
-    for level in levels:
-        descent.step(np.frombuffer(level["feature"], np.int8), np.frombuffer(level["value"], _VALUE_TYPE))
-    return descent.votes
+def _trunk_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFrame:
+    schema = arrow_schema(FOREST_SCHEMA)
+
+    def assemble(rows: pa.Table) -> pa.Table:
+        nodes = {row["node"]: row for row in rows.to_pylist()}
+        levels, ends, paths = [], [], [""]
+        while paths:
+            zeros = np.zeros(len(paths), int)
+            level = Level(np.full(len(paths), LEAF, np.int8), zeros.astype(float), zeros, zeros, zeros.astype(float))
+            for at, node in enumerate(map(nodes.get, paths)):
+                if node["feature"] is None:
+                    level.value[at] = len(ends)
+                    ends.append(node["node"])
+                else:
+                    level.feature[at], level.value[at] = node["feature"], node["threshold"]
+                    level.error_reduction[at] = node["error_reduction"]
+            levels.append(level)
+            paths = [path + side for side in "01" for path in paths if nodes[path]["feature"] is not None]
+        trunk = {"name": nodes[""]["name"], "part": TRUNK, "ends": ends}
+        return pa.Table.from_pylist([trunk | growth.record(levels, nodes[""]["tree"], feature_count)], schema)
+
+    nodes = trunks.splits.unionByName(trunks.ends.select(*NODE).distinct(), allowMissingColumns=True)
+    return nodes.groupBy("name", "tree").applyInArrow(assemble, FOREST_SCHEMA)
+
+
+def _branch_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFrame:
+    schema = arrow_schema(FOREST_SCHEMA)
+
+    def grow(chunks: pa.Table) -> pa.Table:
+        (end,) = chunks.drop_columns("draws")[:1].to_pylist()
+        if end["is_leaf"]:
+            levels = [Level(np.int8([LEAF]), *(np.array([value]) for value in (end["mean"], 0, end["rows"], 0.0)))]
+        else:
+            draws = unpack_draws(sorted(chunks["draws"].to_pylist()), feature_count + 2)
+            bootstrap = Bootstrap(end["tree"], draws[None, :, -1].astype(np.int64), growth.seed)
+            levels = list(Grower(draws[:, :-2], draws[:, -2], growth.min_split_rows).grow(bootstrap))
+        branch = end | {"part": BRANCH} | growth.record(levels, end["tree"], feature_count)
+        return pa.Table.from_pylist([branch], schema)
+
+    ends = trunks.ends.groupBy(*NODE, "train_rows").agg(
+        (F.sum("weight") > trunks.branch_draws).alias("is_leaf"),
+        F.sum("distinct_rows").alias("rows"),
+        F.least(F.greatest(F.sum("label_sum") / F.sum("weight"), F.min("low")), F.max("high")).alias("mean"),
+    )
+    small = ends.where(~F.col("is_leaf")).join(trunks.ends.select(*NODE, "draws"), NODE)
+    chunks = small.unionByName(ends.where("is_leaf"), allowMissingColumns=True)
+    return chunks.repartition(trunks.tasks, *NODE).groupBy(*NODE).applyInArrow(grow, FOREST_SCHEMA)
+
+
+def _slices(rows: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """One row per ticker and run of `SLICE_ROWS` usable rows, which it holds in `rows`."""
+    sliced = rows.groupBy("name", F.floor(F.col("usable_no") / SLICE_ROWS))
+    return sliced.agg(F.collect_list(F.struct(*key, *features)).alias("rows")).select("name", "rows")
+
+
+def _votes(meetings: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """For parts that have been joined with slices, a tally of each part's votes on each row."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, wanted, votes in _descents(batches, features):
+            sizes = np.outer([part["tree"][0].as_py() + len(votes), len(votes)], np.ones(len(wanted)))
+            yield with_arrays(wanted.select(key), _TALLIES, [*sizes, votes.sum(0), votes.min(0), votes.max(0)])
+
+    fields = meetings.schema["rows"].dataType.elementType
+    schema = with_doubles(StructType([fields[column] for column in key]), _TALLIES)
+    return meetings.select("tree", "levels", "rows").mapInArrow(vote, schema)
 
 
-def _subtrees(forests: DataFrame) -> DataFrame:
-    return forests.select("name", "cells", "train_rows", F.inline("trees"))
+def _descents(
+    batches: Iterator[pa.RecordBatch], features: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
+    """Each part, the rows that it has been joined with, and the leaf values that they reach, by tree and row."""
+    for part in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        levels, wanted = part["levels"][0].as_py(), unpack(part["rows"][0])
+        descent = Descent(to_matrix(wanted, features), trees=len(levels[0]["feature"]))
+        for level in levels:
+            descent.step(np.frombuffer(level["feature"], np.int8), np.frombuffer(level["value"], _VALUE_TYPE))
+        yield part, wanted, descent.votes
 
 
 def _describe_trees(levels: list[Level], first_tree_no: int, feature_count: int) -> list[dict]:
@@ -165,7 +253,6 @@ def _describe_trees(levels: list[Level], first_tree_no: int, feature_count: int)
         "distinct_rows": roots.distinct_rows,
         "leaf_count": leaves,
         "depth": depths,
-        "mean_label": roots.mean_label,
         "error_reductions": reductions,
     }
     return [dict(zip(statistics, tree)) for tree in zip(*(values.tolist() for values in statistics.values()))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from closecast.batches import arrow_schema, rows_by_key
-from closecast.models.arrays import to_matrix
+from closecast.models.arrays import SeriesPredictor, to_matrix
 from closecast.models.least_squares import LinearFit, Moments
 from closecast.operators.samples import Samples
 from closecast.operators.series import Series
@@ -112,9 +112,9 @@ class LinearModel:
 
     columns: tuple[str] = ("pred_lr",)
 
-    def predict_series(self, features: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    def series_predictor(self) -> SeriesPredictor:
         """Fit on one series' training rows and predict the wanted rows."""
-        return [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
+        return _predict_series
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
         """Fit from merged moments and join the coefficients to the wanted rows."""
@@ -124,6 +124,10 @@ class LinearModel:
         return wanted.join(models, "name").select(*wanted.columns, prediction)
 
 
+def _predict_series(features: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    return [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
+
+
 def _merged(partials: pa.Table) -> Moments:
     """Merge in an order that doesn't depend on how the shuffle delivered the rows."""
     return Moments.merge(map(Moments.from_array, sorted(partials["moments"].to_numpy(), key=np.ndarray.tobytes)))

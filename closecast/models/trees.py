@@ -6,6 +6,9 @@ together level by level, so that Python's cost is per level and not per node.
 
 A level lists the left children of the previous level's splits, then their right children, so no pointers
 are stored. A *draw* is one training row in one tree, numbered `tree * rows + row`.
+
+A node's split depends on nothing but the seed, the tree's number and the set of the node's draws: all sums behind
+it are of integers, and ties are settled by a hash. `trunks` applies the same rules to nodes too large for a task.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,12 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 
+from closecast.hashing import STEP, mix
+
 LEAF = -1
 
 # A grove of this many draws keeps its working arrays in a core's cache.
 DRAWS_PER_GROVE = 40_000
 
-_FIXED_POINT = 2**30
+# A tree's draws are first shared among strata of this many consecutive rows, which can then draw on their own.
+STRATUM_ROWS = 2**16
+
+# The range of a node's labels is divided into so many steps. Their sums share 64 bits with the counts.
+LABEL_STEPS = 2**28
+_COUNT_BITS = 18
 
 
 class Level(NamedTuple):
@@ -28,27 +38,81 @@ class Level(NamedTuple):
     value: np.ndarray
     tree: np.ndarray
     distinct_rows: np.ndarray
-    mean_label: np.ndarray
     error_reduction: np.ndarray
 
 
 class Bootstrap(NamedTuple):
-    """A grove's random choices: how often each tree draws each row, and lots that settle tied splits."""
+    """How often each tree of a grove draws each row."""
 
     first_tree: int
     counts: np.ndarray
-    lots: np.ndarray
+    seed: int
 
 
-def bootstraps(rows: int, features: int, trees: int, seed: list[int]) -> Iterator[Bootstrap]:
+def bootstraps(rows: int, trees: int, seed: int) -> Iterator[Bootstrap]:
     """The groves of a forest. A smaller forest is made of the first trees of a larger one."""
-    for_rows, for_ties = np.random.default_rng(seed).spawn(2)
     per_grove = max(1, DRAWS_PER_GROVE // rows)
     for first in range(0, trees, per_grove):
-        size = min(per_grove, trees - first)
-        draws = for_rows.integers(rows, size=(size, rows)) + rows * np.arange(size)[:, None]
-        counts = np.bincount(draws.ravel(), minlength=size * rows).reshape(size, rows)
-        yield Bootstrap(first, counts, for_ties.integers(2**16, size=size * rows * features, dtype=np.uint16))
+        grove = np.arange(first, min(first + per_grove, trees))
+        strata = [draw_counts(rows, stratum, grove, seed) for stratum in range(-(-rows // STRATUM_ROWS))]
+        yield Bootstrap(first, np.hstack(strata), seed)
+
+
+def draw_counts(rows: int, stratum: int, trees: np.ndarray, seed: int) -> np.ndarray:
+    """How often each of some trees draws each row of one stratum, when it draws `rows` times from `rows`."""
+    sizes = np.diff([*range(0, rows, STRATUM_ROWS), rows])
+    size, keys = int(sizes[stratum]), _tree_keys(seed, trees)
+    shares = np.full(len(trees), rows)
+    if len(sizes) > 1:
+        shares = np.array([np.random.default_rng(key).multinomial(rows, sizes / rows)[stratum] for key in keys])
+    numbers = np.arange(shares.max(), dtype=np.uint64)
+    picks = (mix(mix(keys + np.uint64(stratum))[:, None] + numbers * STEP) >> 32) * np.uint64(size) >> 32
+    draws = picks.view(np.int64) + size * np.arange(len(trees))[:, None]
+    return np.bincount(draws[numbers < shares[:, None]], minlength=len(trees) * size).reshape(len(trees), size)
+
+
+def label_steps(labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Labels as whole steps from the lowest of their node to the highest."""
+    half_range = high / 2 - low / 2
+    return np.rint((labels / 2 - low / 2) / np.where(half_range > 0, half_range, 1) * LABEL_STEPS).astype(np.int64)
+
+
+def mean_step(steps: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The step nearest to the mean of a node's draws, from their sum and their number."""
+    return (steps + weight // 2) // weight
+
+
+def cut_scores(residuals: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Positive scores in proportion to the error reductions of cuts, from single-precision arrays that it reuses.
+
+    These hold the sum of the steps from the mean on a cut's left, and the draws on its left and right.
+    """
+    residuals *= residuals
+    residuals += 1
+    left *= right
+    residuals /= left
+    return residuals
+
+
+def node_keys(seed: int, tree: np.ndarray, low: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What gives different nodes different lots."""
+    return mix(_tree_keys(seed, tree) + (low + 0.0).view(np.uint64) + weight.view(np.uint64) * STEP)
+
+
+def cut_lots(node_key: np.ndarray, feature: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Lots for cuts after the `place`-th distinct row of their node. Of equally good cuts, the highest lot wins."""
+    return (mix(node_key + (place << 8 | feature).view(np.uint64)) >> 33).view(np.int64)
+
+
+def threshold(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The midpoint of two values, or the lower one if no double lies between them."""
+    midpoint = below / 2 + above / 2
+    return np.where((below <= midpoint) & (midpoint < above), midpoint, below)
+
+
+def error_reduction(score: np.ndarray, weight: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared error that a cut with this score removes."""
+    return score * weight * ((high - low) / LABEL_STEPS) ** 2
 
 
 class Descent:
@@ -107,9 +171,8 @@ class Grower:
 
         while len(tree):
             count = _pick(counts, draws)
-            level, weights, residuals = _leaves(tree, node, count.astype(float), _pick(labels, draws))
-            spread = np.bincount(node, np.abs(residuals))
-            is_open = (spread > 0) & (level.distinct_rows >= self._min_split_rows)
+            level, nodes, residuals = _leaves(tree, node, count, _pick(labels, draws))
+            is_open = (nodes.low < nodes.high) & (level.distinct_rows >= self._min_split_rows)
             if needed:
                 is_open &= needed(len(tree))
             opened = np.flatnonzero(is_open)
@@ -117,14 +180,14 @@ class Grower:
                 yield level
                 return
 
-            # Residuals in fixed point above the counts: one exact running sum serves both.
-            residuals /= _pick(np.where(is_open, spread, np.inf), node)
-            summands[draws] = ((residuals * _FIXED_POINT).astype(np.int64) << 32) + count
+            # Residuals above the counts: one running sum serves both.
+            summands[draws] = (residuals << _COUNT_BITS) + count
             ordered = _regroup(ordered, draws, node, is_open, len(counts))
             sizes = level.distinct_rows[opened]
             node = np.repeat(np.arange(len(opened)), sizes)
-            scores = _cut_scores(ordered, node, sizes, weights[opened], summands, tied)
-            best, feature, cut = _best_cuts(scores, ordered, node, bootstrap.lots)
+            scores = _all_scores(ordered, node, sizes, nodes.weight[opened], summands, tied)
+            keys = node_keys(bootstrap.seed, tree + bootstrap.first_tree, nodes.low, nodes.weight)
+            best, feature, cut = _best_cuts(scores, node, sizes, keys[opened])
             place = np.arange(len(node))
             draws = _pick(ordered, _pick(feature * len(node), node) + place)
             goes_right = place > _pick(cut, node)
@@ -134,27 +197,35 @@ class Grower:
                 draws, goes_right, node = (array[splits[node]] for array in (draws, goes_right, node))
                 opened, best, feature, cut = (array[splits] for array in (opened, best, feature, cut))
             below, above = (self._features[ordered[feature, at] % rows, feature] for at in (cut, cut + 1))
-            midpoint = below / 2 + above / 2
             level.feature[opened] = feature
-            level.value[opened] = np.where(midpoint < above, midpoint, below)
-            level.error_reduction[opened] = best * weights[opened] * (spread[opened] / _FIXED_POINT) ** 2
+            level.value[opened] = threshold(below, above)
+            level.error_reduction[opened] = error_reduction(best, *(values[opened] for values in nodes))
             yield level
             node = _children(splits, node, goes_right)
             tree = np.tile(tree[opened], 2)
 
 
-def _leaves(
-    tree: np.ndarray, node: np.ndarray, weight: np.ndarray, label: np.ndarray
-) -> tuple[Level, np.ndarray, np.ndarray]:
-    """A level with every node as a leaf, the nodes' weights, and each draw's weighted residual.
+class _Nodes(NamedTuple):
+    """Each node's number of draws, and its lowest and highest label."""
 
-    Means are measured from one of the node's own labels, so equal labels leave no residual at all.
-    """
-    weights, mean = np.bincount(node, weight), np.empty(len(tree))
-    mean[node] = label
-    mean += np.bincount(node, weight * (label - _pick(mean, node))) / weights
-    level = Level(np.full(len(tree), LEAF, np.int8), mean.copy(), tree, np.bincount(node), mean, np.zeros(len(tree)))
-    return level, weights, weight * (label - _pick(mean, node))
+    weight: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _leaves(
+    tree: np.ndarray, node: np.ndarray, count: np.ndarray, label: np.ndarray
+) -> tuple[Level, _Nodes, np.ndarray]:
+    """A level with every node as a leaf, the nodes, and each draw's steps from its node's mean times its count."""
+    low, high = np.full(len(tree), np.inf), np.full(len(tree), -np.inf)
+    np.minimum.at(low, node, label)
+    np.maximum.at(high, node, label)
+    weight, own_low = np.bincount(node, count).astype(np.int64), _pick(low, node)
+    mean = low + np.bincount(node, count * (label - own_low)) / weight
+    level = Level(np.full(len(tree), LEAF, np.int8), mean, tree, np.bincount(node), np.zeros(len(tree)))
+    steps = label_steps(label, own_low, _pick(high, node))
+    centre = mean_step(np.bincount(node, count * steps).astype(np.int64), weight)
+    return level, _Nodes(weight, low, high), count * (steps - _pick(centre, node))
 
 
 def _regroup(
@@ -174,7 +245,7 @@ def _regroup(
     return regrouped
 
 
-def _cut_scores(
+def _all_scores(
     ordered: np.ndarray,
     node: np.ndarray,
     sizes: np.ndarray,
@@ -182,23 +253,16 @@ def _cut_scores(
     summands: np.ndarray,
     tied: dict[int, np.ndarray],
 ) -> np.ndarray:
-    """For a cut after each draw, a positive score in proportion to its error reduction.
-
-    The score is 0 after a node's last draw and between equal values.
-    """
+    """The score of a cut after each draw. It is 0 after a node's last draw and between equal values."""
     last = sizes.cumsum() - 1
     sums = _pick(summands, ordered)
     sums.cumsum(axis=1, out=sums)
     sums -= _pick(np.append(0, sums[0, last[:-1]]), node)
-    left = sums.astype(np.int32).astype(np.float32)
-    sums >>= 32
-    scores = sums.astype(np.int32).astype(np.float32)
+    left = (sums.astype(np.int32) & (2**_COUNT_BITS - 1)).astype(np.float32)
+    sums >>= _COUNT_BITS
     total = _pick(weights.astype(np.float32), node)
     total[last] = np.inf
-    left *= total - left
-    scores *= scores
-    scores += 1
-    scores /= left
+    scores = cut_scores(sums.astype(np.float32), left, total - left)
     for feature, ranks in tied.items():
         rank = _pick(ranks, ordered[feature])
         scores[feature, :-1] *= rank[1:] != rank[:-1]
@@ -206,19 +270,26 @@ def _cut_scores(
 
 
 def _best_cuts(
-    scores: np.ndarray, ordered: np.ndarray, node: np.ndarray, lots: np.ndarray
+    scores: np.ndarray, node: np.ndarray, sizes: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's best score, and the feature and place of the best cut that has the highest lot."""
     best = np.zeros(node[-1] + 1, np.float32)
     np.maximum.at(best, node, scores.max(axis=0))
     candidate = np.flatnonzero(scores == _pick(best, node))
     feature = candidate // len(node)
-    lot = _pick(lots, _pick(ordered, candidate) * len(scores) + feature).astype(np.int64)
+    place = candidate - feature * len(node)
+    owner = _pick(node, place)
+    place -= _pick(sizes.cumsum() - sizes - 1, owner)
+    lot = cut_lots(_pick(keys, owner), feature, place)
     winner = np.zeros(len(best), np.int64)
-    np.maximum.at(winner, _pick(node, candidate - feature * len(node)), lot << 32 | candidate)
+    np.maximum.at(winner, owner, lot << 32 | candidate)
     return best, *np.divmod(winner & (2**32 - 1), len(node))
 
 
+def _tree_keys(seed: int, trees: np.ndarray) -> np.ndarray:
+    return mix(np.uint64(seed % 2**64) + (trees.astype(np.uint64) + 1) * STEP)
+
+
 def _children(is_split: np.ndarray, node: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
     """The places in the next level of the given nodes' children."""
     splits_so_far = is_split.cumsum()

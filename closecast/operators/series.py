@@ -33,6 +33,7 @@ from closecast.sources.workspace import stage
 
 BLOCK_ROWS_SETTING = "spark.closecast.series.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
+MAX_BLOCK_ROWS = 250_000
 WINDOW_ROWS_PER_TASK = 1_000_000
 MIN_BLOCK_ROWS = 2_000
 BLOCKS_PER_CORE = 8
@@ -42,8 +43,8 @@ BLOCK = "_block"
 
 
 def block_rows(spark: SparkSession) -> int:
-    """The length beyond which a series is split."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    """The length beyond which a series is split. It changes plans and never results."""
+    return min(int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))), MAX_BLOCK_ROWS)
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,7 @@ class Series:
 
         whole, split, long_keys = rows, None, None
         if long_count:
-            keys = lengths.where(long_length.isNotNull()).select(*key)
+            keys = stage(lengths.where(long_length.isNotNull()).select(*key), "long-keys")
             long_keys = LongKeys(keys, long_count, long_rows, _block_size(spark, long_rows))
             whole, split = long_keys.reject(rows), long_keys.select(rows)
         tasks = task_count(spark, all_rows - long_rows, rows_per_task)

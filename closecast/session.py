@@ -1,19 +1,33 @@
 """Spark settings that a single step needs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the duration of the block, apply those of the settings that the session doesn't set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """For the duration of the block, apply those of the settings that the session doesn't set itself.
+
+    If blocks in several threads overlap, a setting lasts until the last of them ends.
+    """
+    with _lock:
+        applied = [name for name in settings if (spark, name) in _open_blocks or spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, settings[name])
+            _open_blocks[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lock:
+            for name in applied:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)

@@ -1,20 +1,29 @@
 """CSV and Parquet datasets: lossless writing and reading, saved reports and stored sizes."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecast.batches import arrow_schema
-from closecast.sources.workspace import exists, is_complete
+from closecast.session import session_defaults
+from closecast.sources.workspace import absolute, exists, is_complete, read_note, scratch_folder, write_note
 
 log = logging.getLogger(__name__)
 
 BYTES_PER_MIB = 2**20
 
+# With rows of a megabyte, Parquet row groups and Arrow batches of the usual size would strain a task's memory.
+WIDE_BATCH_BYTES = 4 * BYTES_PER_MIB
+
+# The most buckets that Spark allows a table by default.
+MAX_BUCKETS = 100_000
+
 # Spark's defaults would trim names, escape quotes with a backslash and cut timestamps to milliseconds.
 CSV_OPTIONS = {
     "header": True,
@@ -27,7 +36,7 @@ CSV_OPTIONS = {
 _CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # `is_complete` relies on the marker file, which some clusters turn off.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -44,7 +53,41 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, codec: str = "snappy") -> None:
     """Write Parquet, creating the folder and replacing earlier output."""
-    rows.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite", compression=codec)
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite", compression=codec)
+
+
+def write_wide_rows(rows: DataFrame, path: str) -> None:
+    """Write Parquet from a plan whose rows are very wide, replacing earlier output."""
+    with _wide_writer(rows) as writer:
+        writer.save(path)
+
+
+def stage_wide_rows(rows: DataFrame, label: str) -> DataFrame:
+    """Compute a plan whose rows are very wide once, into a scratch table."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    write_wide_rows(rows, path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def write_bucketed(rows: DataFrame, path: str, column: str, buckets: int) -> None:
+    """Write very wide rows in hash buckets, replacing earlier output.
+
+    If the rows are already in that many partitions by the column, each task writes one file.
+    """
+    spark, buckets = rows.sparkSession, min(buckets, MAX_BUCKETS)
+    with _wide_writer(rows) as writer, _table_name(spark) as table:
+        writer.bucketBy(buckets, column).saveAsTable(table, path=absolute(spark, path), compression="zstd")
+    write_note(spark, f"{path}/_buckets", f"{column} {buckets}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what `write_bucketed` wrote, so that a join on its column moves only the other side."""
+    column, buckets = read_note(spark, f"{path}/_buckets").split()
+    location = absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _table_name(spark) as table:
+        layout = f"CLUSTERED BY ({column}) INTO {int(buckets)} BUCKETS"
+        spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(table)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -65,7 +108,7 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, codec: str = "none") -> None:
     """Write CSV with a header, creating the folder and replacing earlier output."""
-    writer = rows.write.options(**CSV_OPTIONS, **_MARK_SUCCESS, timestampNTZFormat=_CSV_TIMESTAMP)
+    writer = rows.write.options(**CSV_OPTIONS, **MARK_SUCCESS, timestampNTZFormat=_CSV_TIMESTAMP)
     writer.csv(path, mode="overwrite", compression=codec)
 
 
@@ -109,3 +152,21 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
 def size_mib(spark: SparkSession, path: str) -> float:
     """The total size of a dataset's files."""
     return (data_files(spark, path).agg(F.sum("length")).first()[0] or 0) / BYTES_PER_MIB
+
+
+@contextmanager
+def _wide_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    options = {"parquet.block.size": WIDE_BATCH_BYTES, "parquet.page.size.row.check.min": 1}
+    options |= {"parquet.page.size.row.check.max": 4, **MARK_SUCCESS}
+    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(WIDE_BATCH_BYTES)}):
+        yield rows.write.format("parquet").mode("overwrite").options(**options)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is an external table's, so its files outlive it."""
+    name = f"closecast_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

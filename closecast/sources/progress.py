@@ -2,16 +2,18 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecast.sources.files import data_files, read_parquet
-from closecast.sources.workspace import list_names, read_note, require, write_note
+from closecast.sources.workspace import list_names, read_note, require, scratch_scope, write_note
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +21,16 @@ LOT_ROWS_SETTING = "spark.closecast.resume.lotRows"
 DEFAULT_LOT_ROWS_PER_CORE = 100_000
 MAX_LOTS = 256
 MAX_FILES_PER_TASK = 16
+LOTS_IN_FLIGHT = 3
+
+
+@dataclass(frozen=True)
+class Lot:
+    """All bars of some tickers, and the path for what is made of them."""
+
+    name: str
+    bars: DataFrame
+    output: str
 
 
 @dataclass(frozen=True)
@@ -46,19 +58,33 @@ class Progress:
         action()
         write_note(self.spark, note, self.fingerprint)
 
-    def run_in_lots(self, table: str, bars: DataFrame, write: Callable[[DataFrame, str], None]) -> list[str]:
-        """Deal all tickers into lots, call `write(bars, path)` for each unfinished lot, and return all paths.
+    def run_in_lots(self, table: str, bars: DataFrame, write: Callable[[Lot], None]) -> list[Lot]:
+        """Deal all tickers into lots, call `write` for each unfinished lot, and return all lots.
 
         A lot keeps the cluster busy for a short while and is the most that a stop can lose. The dealt bars
         are saved first, so a resumed run sees the same lots even on a cluster of another size.
         """
         dealt = f"{self.folder}/{table}_input"
         self.run(f"{table}-deal", partial(_deal, bars, dealt))
-        lots = [name for name in list_names(self.spark, dealt) if name.startswith("lot=")]
-        paths = [f"{self.folder}/{table}/{lot}" for lot in lots]
-        for lot, path in zip(lots, paths):
-            self.run(f"{table}-{lot}", partial(write, read_parquet(self.spark, f"{dealt}/{lot}", bars.schema), path))
-        return paths
+        lots = [
+            Lot(name, read_parquet(self.spark, f"{dealt}/{name}", bars.schema), f"{self.folder}/{table}/{name}")
+            for name in list_names(self.spark, dealt)
+            if name.startswith("lot=")
+        ]
+        for_each_lot(lots, lambda lot: self.run(f"{table}-{lot.name}", partial(write, lot)))
+        return lots
+
+
+def for_each_lot(lots: Sequence[Lot], action: Callable[[Lot], None]) -> None:
+    """Work on a few lots at a time, so that one's last tasks don't leave the cluster idle. A failure ends it."""
+
+    def work(lot: Lot) -> None:
+        with scratch_scope(lot.bars.sparkSession):
+            action(lot)
+
+    with ThreadPoolExecutor(LOTS_IN_FLIGHT) as pool:
+        calls = [partial(inheritable_thread_target(lot.bars.sparkSession)(work), lot) for lot in lots]
+        list(pool.map(lambda call: call(), calls))
 
 
 def read_lots(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:

@@ -135,17 +135,22 @@ def least_absolute_error(rows: list[dict]) -> float:
     return lowest
 
 
-def tree_predictions(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A fully grown regression tree by plain recursion, trying the features in random order."""
-    if not len(wanted) or np.ptp(y) == 0 or not np.ptp(x, axis=0).any():
-        return np.full(len(wanted), y.mean())
+def best_split(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[int, float, float]:
+    """The feature of the best cut and the values on either side of it, trying the features in random order."""
     columns = rng.permutation(x.shape[1])
     order = np.argsort(x[:, columns], axis=0)
     values, left = np.take_along_axis(x[:, columns], order, axis=0), np.arange(1, len(y))[:, None]
     gains = (y - y.mean())[order].cumsum(axis=0)[:-1] ** 2 / (left * (len(y) - left))
     column, cut = divmod(np.where(values[1:] > values[:-1], gains, -1).T.argmax(), len(y) - 1)
-    goes_left = x[:, columns[column]] <= values[cut, column]
-    wanted_left = wanted[:, columns[column]] <= values[cut : cut + 2, column].mean()
+    return columns[column], values[cut, column], values[cut + 1, column]
+
+
+def tree_predictions(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A fully grown regression tree by plain recursion."""
+    if not len(wanted) or np.ptp(y) == 0 or not np.ptp(x, axis=0).any():
+        return np.full(len(wanted), y.mean())
+    feature, below, above = best_split(x, y, rng)
+    goes_left, wanted_left = x[:, feature] <= below, wanted[:, feature] <= (below + above) / 2
     predictions = np.empty(len(wanted))
     predictions[wanted_left] = tree_predictions(x[goes_left], y[goes_left], wanted[wanted_left], rng)
     predictions[~wanted_left] = tree_predictions(x[~goes_left], y[~goes_left], wanted[~wanted_left], rng)
@@ -156,3 +161,20 @@ def forest_predictions(x: np.ndarray, y: np.ndarray, wanted: np.ndarray, trees:
     rng = np.random.default_rng(len(y))
     draws = rng.integers(len(y), size=(trees, len(y)))
     return np.mean([tree_predictions(x[drawn], y[drawn], wanted, rng) for drawn in draws], axis=0)
+
+
+def tree_reductions(x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The squared error that each feature's splits remove in a fully grown tree."""
+    reductions = np.zeros(x.shape[1])
+    if np.ptp(y) > 0 and np.ptp(x, axis=0).any():
+        feature, below, _ = best_split(x, y, rng)
+        left = x[:, feature] <= below
+        reductions[feature] = len(y) * y.var() - sum(side.sum() * y[side].var() for side in (left, ~left))
+        reductions += sum(tree_reductions(x[side], y[side], rng) for side in (left, ~left))
+    return reductions
+
+
+def forest_importances(x: np.ndarray, y: np.ndarray, trees: int) -> np.ndarray:
+    rng = np.random.default_rng(len(y))
+    reductions = [tree_reductions(x[drawn], y[drawn], rng) for drawn in rng.integers(len(y), size=(trees, len(y)))]
+    return np.mean([tree / tree.sum() for tree in reductions if tree.any()], axis=0)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from closecast.models import trees as tree_module
 from closecast.models.trees import LEAF, Descent, Grower, bootstraps
 
 tables = arrays(float, st.tuples(st.integers(1, 25), st.just(4)), elements=st.integers(-3, 6).map(lambda n: n / 10))
@@ -22,7 +23,7 @@ def best_reduction(features: np.ndarray, labels: np.ndarray) -> float:
 
 def votes(features, labels, wanted, trees: int, only_needed: bool) -> np.ndarray:
     groves = []
-    for bootstrap in bootstraps(*features.shape, trees, [1]):
+    for bootstrap in bootstraps(len(labels), trees, 1):
         descent = Descent(wanted, len(bootstrap.counts))
         for level in Grower(features, labels).grow(bootstrap, descent.reaches if only_needed else None):
             descent.step(level.feature, level.value)
@@ -34,7 +35,7 @@ def votes(features, labels, wanted, trees: int, only_needed: bool) -> np.ndarray
 @given(tables)
 def test_every_split_is_the_best_midpoint_and_every_leaf_is_final(table):
     features, labels = table[:, :-1], table[:, -1]
-    (bootstrap,) = bootstraps(*features.shape, 3, [0])
+    (bootstrap,) = bootstraps(len(labels), 3, 0)
     assert (bootstrap.counts.sum(axis=1) == len(labels)).all()
     nodes = [np.repeat(np.arange(len(labels)), counts) for counts in bootstrap.counts]
     for level in Grower(features, labels).grow(bootstrap):
@@ -72,7 +73,15 @@ def test_neighbouring_doubles_are_told_apart():
 
 def test_equal_features_are_chosen_equally_often():
     column = np.random.default_rng(0).random(100)
-    (bootstrap,) = bootstraps(100, 4, 100, [0])
+    (bootstrap,) = bootstraps(100, 100, 0)
     levels = Grower(np.tile(column[:, None], 4), column).grow(bootstrap)
     chosen = np.concatenate([level.feature[level.feature != LEAF] for level in levels])
     assert np.bincount(chosen) / len(chosen) == pytest.approx([0.25] * 4, abs=0.03)
+
+
+def test_drawing_by_strata_is_drawing_from_all_rows(monkeypatch):
+    monkeypatch.setattr(tree_module, "STRATUM_ROWS", 40)
+    counts = np.vstack([bootstrap.counts for bootstrap in bootstraps(100, 4000, 0)])
+    assert (counts.sum(axis=1) == 100).all()
+    assert counts.mean(axis=0) == pytest.approx(np.ones(100), abs=0.07)
+    assert counts[:, :40].sum(axis=1).var() == pytest.approx(100 * 0.4 * 0.6, rel=0.1)
