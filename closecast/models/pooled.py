@@ -5,21 +5,19 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions.cleaning import clamp
+from closecast.functions.cleaning import clamp, finite
 from closecast.functions.metrics import mae, mae_and_rmse
 from closecast.models.backtest import error_of, linear_test_rows
 from closecast.models.linear import fit_unshuffled, linear_prediction
 from closecast.operators.samples import Samples
-from closecast.operators.series import overall, running_sum
 from closecast.settings import LABEL, Settings
 from closecast.sources.workspace import stage
 
-# A mistyped next close looks like a gain of 900% that no feature foretells. The pooled forest learns such a
-# row as a gain of this size, so that it doesn't drag the forecasts of its whole leaf with it.
-MAX_LEARNED_CHANGE = 1.0
-
-# A ticker whose close moves by this share on an average day has half the weight of one that stands still.
-ORDINARY_CHANGE = 0.02
+# A mistyped next close looks like a gain of 900% that no feature foretells. Each leaf holds at least this share of
+# the training rows, so that such a row moves its leaf's forecast only slightly. Where even that is few rows, the
+# forecasts are drawn towards no change, as if the smallest leaf also held so many rows without one.
+MIN_LEAF_SHARE = 0.1
+PRIOR_LEAF_ROWS = 500
 
 
 def compare_with_pooled_linear(samples: Samples) -> DataFrame:
@@ -39,46 +37,37 @@ def compare_with_pooled_linear(samples: Samples) -> DataFrame:
     )
 
 
-def predict_with_pooled_forest(
-    samples: Samples, trees: int = 20, max_depth: int = 6, min_leaf_rows: int = 100
-) -> DataFrame:
+def predict_with_pooled_forest(samples: Samples, trees: int = 20, max_depth: int = 4) -> DataFrame:
     """Training and test rows with a positive close, and the `prediction` of one forest across all tickers.
 
     The forest learns the relative change to the next close from features that are relative to the close, so
-    that tickers of any price level look alike. Wildly moving tickers weigh less, or their noise would swamp
-    the leaves that they share with calm ones.
+    that tickers of any price level look alike. Every training row counts alike, unless its change overflows.
     """
     is_train = F.col("is_train")
     relative = _relative_features(samples.settings)
-    series = (
-        samples.series.where((is_train | F.col("is_test")) & (F.col("close") > 0))
-        .with_columns(label=_change_from_close(LABEL), **relative)
-        .accumulate(movement=overall(running_sum(F.when(is_train, F.abs("label")).otherwise(0.0))))
-        .with_columns(weight=1 / (1 + (F.col("movement") / F.col("train_rows") / ORDINARY_CHANGE) ** 2))
-    )
+    series = samples.series.where((is_train | F.col("is_test")) & (F.col("close") > 0))
     columns = ["name", *series.order, "is_train", "close", LABEL]
-    rows = stage(series.rows.select(*columns, *relative, "label", "weight"), "pooled")
+    labelled = series.rows.withColumns({"label": finite(_change_from_close(LABEL)), **relative})
+    rows = stage(labelled.select(*columns, *relative, "label"), "pooled")
     vectors = VectorAssembler(inputCols=list(relative), outputCol="features").transform(rows)
-    training = vectors.where(is_train)
-    if training.isEmpty():
+    training = vectors.where(is_train & F.col("label").isNotNull())
+    leaf_rows = training.count() * MIN_LEAF_SHARE
+    if not leaf_rows:
         return rows.select(*columns, F.col("close").alias("prediction"))
     forest = RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf_rows,
-        weightCol="weight",
-        seed=samples.settings.seed,
+        numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=samples.settings.seed
     ).fit(training)
-    return forest.transform(vectors).select(*columns, (F.col("close") * (1 + F.col("prediction"))).alias("prediction"))
+    change = F.col("prediction") * leaf_rows / (leaf_rows + PRIOR_LEAF_ROWS)
+    return forest.transform(vectors).select(*columns, (F.col("close") * (1 + change)).alias("prediction"))
 
 
 def _change_from_close(price: str) -> Column:
-    return clamp(F.try_divide(price, "close") - 1, -MAX_LEARNED_CHANGE, MAX_LEARNED_CHANGE)
+    return F.try_divide(price, "close") - 1
 
 
 def _relative_features(settings: Settings) -> dict[str, Column]:
     prices = ("open", "high", "low", settings.sma_column)
-    return {f"relative_{price}": _change_from_close(price) for price in prices} | {
+    return {f"relative_{price}": clamp(_change_from_close(price), -1.0, 1.0) for price in prices} | {
         "log_volume": F.asinh("volume"),
         "strength": F.col(settings.rsi_column),
     }

@@ -3,10 +3,9 @@
 The absolute value is smoothed to `hypot(residual, smoothing)` and minimised by Newton steps while the
 smoothing shrinks. Each step is a weighted least-squares fit, so it distributes like any other. A step also
 yields a feasible point of the dual problem, and with it a lower bound on every linear model's error; a ticker
-is done when its own error is that close to the bound.
+is done when its own error is that close to the bound. A fit that doesn't get there is an error, never a result.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,16 +25,18 @@ from closecast.partitioning import broadcast_if_small
 from closecast.settings import LABEL
 from closecast.sources.workspace import stage
 
-log = logging.getLogger(__name__)
-
 RELATIVE_GAP = 0.008
 ABSOLUTE_GAP = 5e-5
-MAX_STEPS = 100
+MAX_STEPS = 1_000
 STEP_LENGTHS = tuple(2.0**power for power in range(2, -12, -1))
 SMOOTHING_DECAY = 0.3
 MIN_SMOOTHING_SHARE = 0.01
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit has used up its steps, which are far more than it should need, short of its bound."""
+
+
 def fit_least_absolute(samples: Samples) -> DataFrame:
     """`name`, `intercept` and `slopes` of each ticker's model on its training rows."""
     features = samples.features
@@ -43,8 +44,9 @@ def fit_least_absolute(samples: Samples) -> DataFrame:
 
     def fit_whole(rows: pa.RecordBatch, tickers: list[slice]) -> pa.RecordBatch:
         matrix, labels = to_matrix(rows, features), rows[LABEL].to_numpy()
-        intercepts, slopes = zip(*(_fit_series(matrix[ticker], labels[ticker]) for ticker in tickers))
         names = rows["name"].take([ticker.start for ticker in tickers])
+        fits = (_fit_series(name.as_py(), matrix[ticker], labels[ticker]) for name, ticker in zip(names, tickers))
+        intercepts, slopes = zip(*fits)
         return pa.record_batch({"name": names, "intercept": intercepts, "slopes": slopes})
 
     schema = "name string, intercept double, slopes array<double>"
@@ -70,7 +72,7 @@ def _close_enough(error: Column | float, bound: Column | float) -> Column | bool
     return error <= (1 + RELATIVE_GAP) * bound + ABSOLUTE_GAP
 
 
-def _fit_series(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def _fit_series(name: str, features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """Iterate inside one task."""
     start = Moments.of(np.column_stack([features, labels])).least_squares()
     intercept = start.intercept
@@ -94,7 +96,7 @@ def _fit_series(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
         slopes = slopes + length * step.slopes
         smoothing = max(smoothing * SMOOTHING_DECAY, error * MIN_SMOOTHING_SHARE)
     else:
-        log.warning("A least-absolute-error fit stopped after %d steps, short of its bound", MAX_STEPS)
+        raise NotConvergedError(f"The fit for {name!r} is short of its bound after {MAX_STEPS} steps")
     return intercept, slopes
 
 
@@ -113,8 +115,7 @@ def _fit_split(training: DataFrame, features: Sequence[str], tickers: int) -> Da
             break
         state = _step_split(rows, state.select("name", "intercept", "slopes", "smoothing"), features, tickers)
     else:
-        log.warning("A least-absolute-error fit stopped after %d steps, short of its bound", MAX_STEPS)
-        finished.append(state)
+        raise NotConvergedError(f"The fit for {state.first()['name']!r} is short of its bound after {MAX_STEPS} steps")
     return reduce(DataFrame.union, [models.select("name", "intercept", "slopes") for models in finished])
 
 

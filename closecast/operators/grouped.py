@@ -42,14 +42,11 @@ class Carry:
 
 
 def transform_series(
-    series: Series,
-    function: Callable[[pd.Series], ArrayLike],
-    columns: Mapping[str, str],
-    carry: Carry | None = None,
+    series: Series, function: Callable[[pd.Series], ArrayLike], columns: Mapping[str, str], carry: Carry
 ) -> Series:
     """For each `output: input` in `columns`, add the length-preserving function of that numeric input.
 
-    Nulls reach the function as NaN, and NaN comes back as null. `carry` is needed only if a series is split.
+    Nulls reach the function as NaN, and NaN comes back as null. `carry` connects the blocks of a long series.
     """
     key = list(series.key)
     order = series.order
@@ -85,8 +82,6 @@ def transform_series(
     whole = series.map_whole(transform_whole, with_doubles(series.whole.schema, columns))
     if series.split is None:
         return series.with_parts(whole, None)
-    if carry is None:
-        raise ValueError("A series is too long for one task; pass a Carry so that it can be split")
     rows = series.blocks()
     blocks = rows.groupBy(*block_key)
     lists = StructType([*rows.select(*block_key).schema, *(StructField(c, ArrayType(DoubleType())) for c in columns)])

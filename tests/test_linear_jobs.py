@@ -5,11 +5,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
+from closecast.models import robust
+from closecast.operators.series import BLOCK_ROWS_SETTING
 from closecast.plans import intraday, linear, scorecards, steps, updates
 from closecast.plans.updates_sql import MERGED_PANEL
 from tests import brute_force as plain
-from tests.support import assert_quantiles, assert_same_rows, records, run_sql
+from tests.support import assert_quantiles, assert_same_rows, records, run_sql, session_settings
 
 TOLERANCE = 1e-7
 
@@ -245,11 +248,25 @@ def test_single_steps(spark, awkward_dir):
         expected = [{"name": ticker.name, column: value} for (ticker, _), value in zip(models, values)]
         assert_same_rows(job(spark, awkward_dir), expected, TOLERANCE)
 
+    stacked = [
+        dict(name=ticker.name, rows_used=len(ticker.usable), **dict(zip(metrics, values)), engine=engine)
+        for engine in ("strict", "zero_fill")
+        for (ticker, _), *values in zip(models, *metrics.values())
+    ]
+    assert_same_rows(steps.union_results(spark, awkward_dir), stacked, TOLERANCE)
+
     means = {column: np.mean(values) for column, values in metrics.items()}
     summary = [dict(engine=engine, tickers=len(models)) | means for engine in ("strict", "zero_fill")]
     assert_same_rows(steps.metric_summary(spark, awkward_dir), summary, TOLERANCE)
 
 
+@pytest.mark.parametrize(("block_rows", "error"), [(50_000, PythonException), (150, robust.NotConvergedError)])
+def test_a_robust_fit_short_of_its_bound_is_no_result(spark, awkward_dir, monkeypatch, block_rows, error):
+    monkeypatch.setattr(robust, "MAX_STEPS", 1)
+    with session_settings(spark, {BLOCK_ROWS_SETTING: block_rows}), pytest.raises(error, match="short of its bound"):
+        linear.robust_linear_fit(spark, awkward_dir).collect()
+
+
 def test_one_model_by_name(spark, awkward_dir):
     series = steps.select_model_series(spark, awkward_dir).withColumnRenamed("prediction", "pred_lr")
     assert_same_rows(series, predicted(awkward_dir, 60), TOLERANCE)
