@@ -81,8 +81,8 @@ def deduplicate(prices: DataFrame) -> DataFrame:
 def resample(bars: DataFrame, period: Column, order: Sequence[str]) -> DataFrame:
     """Merge each ticker's bars into one per value of the aliased column `period`, ignoring null values.
 
-    Works on streams too. `bar_count` counts the merged bars. A volume beyond 64 bits becomes null, since an error
-    would stop a stream at the same corrupt bar on every restart.
+    `bar_count` counts the merged bars. A volume beyond 64 bits becomes null, since an error would stop a stream at
+    the same corrupt bar on every restart.
     """
 
     def place_of(price: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.operators.bars import clean_bars, daily_series, last_of_each_day, latest_bars
+from closecast.operators.bars import clean_bars, latest_bars
 from closecast.operators.series import Series, running_count
 from closecast.partitioning import KeySet
 from closecast.settings import BAR_VALUES
@@ -15,6 +15,9 @@ from closecast.sources.workspace import stage
 UPSERT, DELETE, STORED = "upsert", "delete", "stored"
 CHANGE_ORDER = ("sent_at", "update_id")
 
+# Makes a table's rows from the series of some tickers, which it is also given by name; None stands for all.
+Compute = Callable[[Series, KeySet | None], DataFrame]
+
 _BAR_SCHEMA = (
     "name string, date date, open double, high double, low double, close double, volume bigint, "
     "kind string, sent_at timestamp_ntz, update_id bigint, was_stored boolean, version bigint"
@@ -46,7 +49,7 @@ class BarStore:
         """Start from the last loaded bar of each day. A store that has been started stays as it is."""
         if not self._table.has(0):
             origin = {"kind": F.lit(STORED), "was_stored": F.lit(True), "version": F.lit(0)}
-            self._table.overwrite(0, last_of_each_day(daily_series(prices)).rows.withColumns(origin))
+            self._table.overwrite(0, latest_bars(prices).withColumns(origin), prices.count())
 
     def apply(self, updates: DataFrame, version: int | None = None) -> None:
         """Apply a feed in one atomic step, by default as the next version."""
@@ -67,9 +70,9 @@ class BarStore:
 
     def names_changed_after(self, version: int) -> DataFrame:
         """The tickers with a bar that a later version set or withdrew."""
-        return self._table.read().where(F.col("version") > version).select("name").distinct()
+        return self._table.written_after(version).where(F.col("version") > version).select("name").distinct()
 
-    def refresh(self, table: VersionedTable, compute: Callable[[Series], DataFrame]) -> None:
+    def refresh(self, table: VersionedTable, compute: Compute) -> None:
         """Bring a table that is computed ticker by ticker up to this store's version.
 
         The first call computes all tickers. Later ones recompute only those changed since the table's version,
@@ -77,10 +80,10 @@ class BarStore:
         """
         computed_at = table.version
         if computed_at is None:
-            table.overwrite(self.version, compute(self._series()))
+            table.overwrite(self.version, compute(self._series(), None))
         elif computed_at < self.version:
             touched = KeySet.of(self.names_changed_after(computed_at), "name")
-            table.merge_difference(self.version, table.read(touched), compute(self._series(touched)))
+            table.merge_difference(self.version, table.read(touched), compute(self._series(touched), touched))
 
     def _series(self, names: KeySet | None = None) -> Series:
         return Series.by_day(self.bars(names).select("name", "date", *BAR_VALUES))

@@ -4,8 +4,6 @@ On a new output folder they first build their tables from the panel as it is sto
 have used before they apply the feed to what is there, so a rerun changes nothing and a new feed adds to it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,8 @@ from closecast.models.linear import LinearModel
 from closecast.operators.indicators import with_indicators
 from closecast.operators.samples import build_samples
 from closecast.operators.series import Series
-from closecast.operators.updates import BarStore, revision_history
+from closecast.operators.updates import BarStore, Compute, revision_history
+from closecast.partitioning import KeySet
 from closecast.settings import BAR_VALUES
 from closecast.sources.files import save_parquet
 from closecast.sources.tables import read_table
@@ -53,7 +52,7 @@ def refresh_indicators(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir, "refresh")
     table = VersionedTable(spark, f"{folder}/indicators", INDICATOR_SCHEMA, ["name", "date"])
-    return _refresh(data_dir, BarStore(spark, f"{folder}/bars"), table, lambda series: with_indicators(series).rows)
+    return _refresh(data_dir, BarStore(spark, f"{folder}/bars"), table, lambda series, _: with_indicators(series).rows)
 
 
 def refresh_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +64,7 @@ def refresh_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None
     store = BarStore(spark, f"{folder}/bars")
     table = VersionedTable(spark, f"{folder}/scorecard", SCORE_SCHEMA, ["name"])
 
-    def score(series: Series) -> DataFrame:
+    def score(series: Series, _: KeySet | None) -> DataFrame:
         touched = store.names_changed_after(0).withColumn("refreshed", F.lit(True))
         scores = scorecard(build_samples(series), [LinearModel()])
         return scores.join(touched, "name", "left").fillna({"refreshed": False})
@@ -77,9 +76,7 @@ def _panel_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "bar_updates")
 
 
-def _refresh(
-    data_dir: str, store: BarStore, table: VersionedTable, compute: Callable[[Series], DataFrame]
-) -> DataFrame:
+def _refresh(data_dir: str, store: BarStore, table: VersionedTable, compute: Compute) -> DataFrame:
     prices, updates = _panel_and_feed(table.spark, data_dir)
     store.load(prices)
     store.refresh(table, compute)

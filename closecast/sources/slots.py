@@ -1,0 +1,88 @@
+"""Parquet that is laid out so that reading some tickers costs in proportion to them.
+
+Each name hashes to one of a fixed number of *slots*. A table has a folder per *bucket* of consecutive slots, as
+many as its size warrants, and within a file its rows are sorted by slot and kept in small pages. A reader lists
+only the folders of the slots that it wants, and Parquet's page index takes it to their rows.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from closecast.sources.files import MARK_SUCCESS, empty_table
+from closecast.sources.workspace import list_names
+
+SLOTS = 2**16
+BUCKET_ROWS = 4_000_000
+PAGE_ROWS = 512
+
+# Parquet prunes pages by ranges, not by long lists. More slots than this are widened to so many ranges.
+MAX_RANGES = 256
+
+_SLOT, _BUCKET = "_slot", "bucket"
+
+
+def slots_of(rows: DataFrame, column: str) -> list[int]:
+    """The slots of the names in a column. There are at most `SLOTS`, however many names there are."""
+    return sorted(row[0] for row in rows.select(_slot(column)).distinct().collect())
+
+
+def write_slotted(rows: DataFrame, path: str, order: Sequence[str], most_rows: int | None = None) -> None:
+    """Write rows by the slot of the first column of the order, replacing earlier output.
+
+    With a bound on their number they are shuffled into buckets. Without one, each task sorts only its own.
+    """
+    buckets = min(max(-(-(most_rows or 0) // BUCKET_ROWS), 1), SLOTS)
+    bucket = F.floor(_slot(order[0]) / SLOTS * buckets)
+    rows = rows.withColumn(_BUCKET, F.concat(bucket.cast("string"), F.lit(f"-of-{buckets}")))
+    rows = rows if most_rows is None else rows.hint("rebalance", _BUCKET)
+    slotted_writer(rows, [_BUCKET], order).parquet(path, mode="overwrite", compression="snappy")
+
+
+def slotted_writer(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
+    """A writer with a folder for each value of some columns, and files sorted by slot and then in the order."""
+    ordered = rows.withColumn(_SLOT, _slot(order[0])).sortWithinPartitions(*folders, _SLOT, *order)
+    return ordered.write.partitionBy(*folders).options(**MARK_SUCCESS).option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
+def read_slotted(spark: SparkSession, paths: Sequence[str], schema: str, slots: Sequence[int] | None) -> DataFrame:
+    """From tables that `write_slotted` made, all rows, or at least those in the given slots."""
+    if slots is not None:
+        paths = [f"{path}/{bucket}" for path in paths for bucket in _buckets_of(list_names(spark, path), slots)]
+    if not paths:
+        return empty_table(spark, schema)
+    return read_slots(spark, paths, schema, slots, recursiveFileLookup=True)
+
+
+def read_slots(
+    spark: SparkSession, paths: Sequence[str], schema: str, slots: Sequence[int] | None, **options: object
+) -> DataFrame:
+    """From folders of a `slotted_writer`, all rows, or at least those in the given sorted slots."""
+    rows = spark.read.schema(f"{schema}, {_SLOT} int").options(**options).parquet(*paths)
+    return (rows if slots is None else rows.where(_any_of(_ranges(slots)))).drop(_SLOT)
+
+
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+
+
+def _buckets_of(folders: list[str], slots: Sequence[int]) -> list[str]:
+    """Those of a table's folders that hold one of the slots."""
+    counts = {int(name.rpartition("-")[2]) for name in folders if name.startswith(f"{_BUCKET}=")}
+    wanted = {f"{_BUCKET}={slot * count // SLOTS}-of-{count}" for count in counts for slot in slots}
+    return sorted(wanted.intersection(folders))
+
+
+def _ranges(slots: Sequence[int]) -> list[str]:
+    """Tests for ranges that cover the slots and leave out the widest gaps between them."""
+    cuts = np.sort(np.argsort(-np.diff(slots), kind="stable")[: MAX_RANGES - 1]) + 1
+    return [f"{_SLOT} >= {run[0]} AND {_SLOT} <= {run[-1]}" for run in np.split(np.array(slots), cuts) if len(run)]
+
+
+def _any_of(tests: list[str]) -> str:
+    """A balanced disjunction, since a chain of this length would overflow the optimizer's stack."""
+    if len(tests) < 2:
+        return tests[0] if tests else "false"
+    return f"({_any_of(tests[: len(tests) // 2])}) OR ({_any_of(tests[len(tests) // 2 :])})"

@@ -3,7 +3,7 @@
 Each version is a folder of its own, holding either a full snapshot or just the changed keys, and counts only
 once Spark has committed it. A stop therefore leaves the old table or the new one, never a mix, and writing a
 version that exists does nothing, which makes replays harmless. Folders older than the newest snapshot are no
-longer read.
+longer read. All folders are laid out by the slot of the first key column, so a lookup reads only near its keys.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecast.partitioning import KeySet, restrict_to, without
-from closecast.sources.files import empty_table, read_parquet, write_parquet
+from closecast.sources.slots import read_slotted, slots_of, write_slotted
 from closecast.sources.workspace import is_complete, list_names
 
 # This many change sets are merged into one, or into a new snapshot once they are that share of the old one.
@@ -39,7 +39,7 @@ class VersionedTable:
         """The newest committed version; None before the first."""
         snapshot, change_sets = self._live_folders()
         newest = change_sets[0] if change_sets else snapshot
-        return int(newest.split("-")[0]) if newest else None
+        return _version_of(newest) if newest else None
 
     def has(self, version: int) -> bool:
         """Whether that version, or a later one, has been committed."""
@@ -47,23 +47,33 @@ class VersionedTable:
         return newest is not None and newest >= version
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
-        """The newest version's rows, or those with given values in key columns. Later versions don't affect it."""
+        """The newest version's rows, or those with given values in key columns, which must include the first.
+
+        Later versions don't affect the result.
+        """
         snapshot, change_sets = self._live_folders()
         select = keys.select if keys else lambda rows: rows
-        rows = select(self._read_snapshot(snapshot))
+        slots = slots_of(keys.keys, self.key[0]) if keys else None
+        rows = select(self._read_snapshot(snapshot, slots))
         if not change_sets:
             return rows
-        changes = select(self._read_changes(change_sets))
+        changes = select(self._read_changes(change_sets, slots))
         return without(rows, changes.select(*self.key)).union(changes.where("NOT _removed").select(*rows.columns))
 
+    def written_after(self, version: int) -> DataFrame:
+        """At least the rows that later versions have set and that still stand, from their folders alone."""
+        snapshot, change_sets = self._live_folders()
+        newer = [folder for folder in filter(None, [snapshot, *change_sets]) if _version_of(folder) > version]
+        return read_slotted(self.spark, [f"{self.path}/{folder}" for folder in newer], self.schema, None)
+
     def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The table's rows that agree with one of the given rows in these key columns."""
         return self.read(None if self.version is None else KeySet.of(rows, *columns))
 
-    def overwrite(self, version: int, rows: DataFrame) -> None:
-        """Commit a version that consists of exactly these rows."""
+    def overwrite(self, version: int, rows: DataFrame, most_rows: int | None = None) -> None:
+        """Commit a version that consists of exactly these rows. A bound on their number sizes its buckets."""
         if not self.has(version):
-            write_parquet(self._declared(rows), self._folder(version, _SNAPSHOT))
+            write_slotted(self._declared(rows), self._folder(version, _SNAPSHOT), self.key, most_rows)
 
     def merge(self, version: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Commit a version without the old rows of `removed_keys` and of the keys of `rows`, and with `rows`."""
@@ -84,26 +94,25 @@ class VersionedTable:
     def _commit(self, version: int, changes: DataFrame) -> None:
         if self.has(version):
             return
-        write_parquet(changes.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version, _CHANGES))
+        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
+        write_slotted(changes, self._folder(version, _CHANGES), self.key)
         snapshot, change_sets = self._live_folders()
         if len(change_sets) < MAX_CHANGE_SETS:
             return
         merged = self._read_changes(change_sets)
-        if merged.count() < MAX_CHANGED_SHARE * self._read_snapshot(snapshot).count():
-            rows, kind = merged, _MERGED_CHANGES
+        changed, stored = merged.count(), self._read_snapshot(snapshot).count()
+        if changed < MAX_CHANGED_SHARE * stored:
+            write_slotted(merged, self._folder(version, _MERGED_CHANGES), self.key, changed)
         else:
-            rows, kind = self.read(), _SNAPSHOT
-        write_parquet(rows.orderBy(*self.key), self._folder(version, kind))
+            write_slotted(self.read(), self._folder(version, _SNAPSHOT), self.key, changed + stored)
 
-    def _read_snapshot(self, folder: str | None) -> DataFrame:
-        if folder is None:
-            return empty_table(self.spark, self.schema)
-        return read_parquet(self.spark, f"{self.path}/{folder}", self.schema)
+    def _read_snapshot(self, folder: str | None, slots: list[int] | None = None) -> DataFrame:
+        return read_slotted(self.spark, [f"{self.path}/{folder}"] if folder else [], self.schema, slots)
 
-    def _read_changes(self, folders: list[str]) -> DataFrame:
+    def _read_changes(self, folders: list[str], slots: list[int] | None = None) -> DataFrame:
         """Each key's rows and removal marker from the newest of the change sets that has the key."""
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
-        changes = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        changes = read_slotted(self.spark, paths, f"{self.schema}, _removed boolean, _version bigint", slots)
         if len(folders) == 1:
             return changes
         return restrict_to(changes, changes.groupBy(*self.key).agg(F.max("_version").alias("_version")))
@@ -126,3 +135,7 @@ class VersionedTable:
                 return folder, change_sets
             change_sets.append(folder)
         return None, change_sets
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[0])

@@ -1,28 +1,20 @@
-"""Live forecasts from linear models."""
+"""Live forecasts from stored linear models."""
 
 from abc import abstractmethod
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from closecast.batches import arrow_schema
 from closecast.functions.metrics import mae_and_rmse
 from closecast.models.backtest import error_of
-from closecast.models.least_squares import Moments
-from closecast.models.linear import MODEL_SCHEMA, fit_linear, linear_prediction, partial_moments
+from closecast.models.linear import MODEL_SCHEMA, fit_linear, linear_prediction
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.indicators import with_indicators_and_label
 from closecast.operators.samples import all_present, build_samples
 from closecast.operators.series import Series
-from closecast.partitioning import broadcast_if_small, shuffle_width
-from closecast.settings import BATCH, DRILLDOWN, LABEL, Settings
-from closecast.sources.files import read_parquet, read_parquet_or_empty, write_parquet
+from closecast.partitioning import KeySet
+from closecast.settings import DRILLDOWN, LABEL, Settings
 from closecast.sources.versioned import VersionedTable
-from closecast.sources.workspace import is_complete, stage
-from closecast.streaming.archive import PAGE, TickArchive
-from closecast.streaming.consumer import Consumer
 from closecast.streaming.ingest import CurrentBars
 
 
@@ -33,15 +25,16 @@ class LiveScores(CurrentBars):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DRILLDOWN) -> None:
         super().__init__(spark, folder)
-        self.settings, self.models_path = settings, f"{folder}/models"
+        self.settings = settings
+        self.models = VersionedTable(spark, f"{folder}/models", f"{MODEL_SCHEMA}, stored_until date", ["name"])
         self.summaries = VersionedTable(spark, f"{folder}/summaries", self.schema, ["name"])
 
     def start_from(self, prices: DataFrame) -> "LiveScores":
         """Fit and store the models, and load the stored panel. Whatever an earlier run finished is kept."""
-        if not is_complete(self.spark, self.models_path):
+        if not self.models.has(0):
             models = fit_linear(build_samples(daily_series(prices), self.settings))
             ends = clean_bars(prices).groupBy("name").agg(F.max("date").alias("stored_until"))
-            write_parquet(models.join(ends, "name"), self.models_path)
+            self.models.overwrite(0, models.join(ends, "name"))
         self.store.load(prices)
         return self
 
@@ -62,9 +55,8 @@ class LiveScores(CurrentBars):
     def summarize(self, scored: DataFrame) -> DataFrame:
         """Reduce the complete bars, with `pred_lr` and the model's `stored_until`, to rows of `schema`."""
 
-    def _score(self, series: Series) -> DataFrame:
-        features = self.settings.features
-        models = read_parquet(self.spark, self.models_path, f"{MODEL_SCHEMA}, stored_until date")
+    def _score(self, series: Series, names: KeySet | None) -> DataFrame:
+        features, models = self.settings.features, self.models.read(names)
         complete = with_indicators_and_label(series, self.settings).where(all_present(features))
         return self.summarize(complete.join(models).rows.withColumn("pred_lr", linear_prediction(features)))
 
@@ -88,67 +80,3 @@ class ErrorMonitor(LiveScores):
         new_days = scored.where((F.col("date") > F.col("stored_until")) & F.col(LABEL).isNotNull())
         errors = mae_and_rmse(error_of("pred_lr"), "live_")
         return new_days.groupBy("name").agg(F.count("*").alias("scored_rows"), *errors)
-
-
-class OnlineRefit(Consumer):
-    """Refits each ticker's linear model for every trading hour and logs its forecast for each arriving bar.
-
-    The model of an hour is the exact least-squares fit on all usable rows of earlier hours that have arrived,
-    so a forecast never sees a later bar. Rows are kept as moments per ticker and hour. A late bar revises the
-    moments of the hours near it and so improves later forecasts, but a logged forecast is never rewritten.
-    """
-
-    _MOMENTS_SCHEMA = "name string, hour timestamp_ntz, moments array<double>"
-    _MODEL_SCHEMA = "name string, hour timestamp_ntz, train_rows bigint, intercept double, slopes array<double>"
-    _LOG_SCHEMA = (
-        "bar_id bigint, name string, ts timestamp_ntz, close double, "
-        "trained_until timestamp_ntz, train_rows bigint, forecast_next_close double"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = BATCH) -> None:
-        super().__init__(spark, folder)
-        self.settings = settings
-        self.archive = TickArchive(spark, f"{folder}/archive")
-        self.moments = VersionedTable(spark, f"{folder}/moments", self._MOMENTS_SCHEMA, PAGE)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        features = self.settings.features
-        self.archive.add(batch, batch_no)
-        series, revised = self.archive.around(batch_no, before=self.settings.lookback, after=1)
-        rows = with_indicators_and_label(series, self.settings).rows
-        rows = stage(rows.where(F.col("is_revised") & all_present(features)), "features")
-        usable = rows.where(F.col(LABEL).isNotNull())
-        self.moments.merge(batch_no, partial_moments(usable, PAGE, [*features, LABEL]), revised)
-
-        arrived = rows.where(F.col("batch_no") == batch_no)
-        models = broadcast_if_small(self._models_for(arrived.select(*PAGE).distinct()), revised.count())
-        logged = {"trained_until": F.col("hour"), "forecast_next_close": linear_prediction(features)}
-        log = arrived.join(models, PAGE).withColumns(logged).to(StructType.fromDDL(self._LOG_SCHEMA))
-        write_parquet(log, f"{self.folder}/log/batch_no={batch_no}")
-
-    def result(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, f"{self.folder}/log", f"{self._LOG_SCHEMA}, batch_no bigint")
-
-    def _models_for(self, pages: DataFrame) -> DataFrame:
-        """The model of each given ticker and hour, if enough usable rows precede that hour."""
-        min_rows = self.settings.min_rows
-        schema = arrow_schema(self._MODEL_SCHEMA)
-
-        def fit_hours(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([("hour", "ascending"), ("is_wanted", "descending")])
-            hours = rows["hour"].to_pylist()
-            summaries = rows["moments"].to_numpy()
-            name, earlier, models = rows["name"][0].as_py(), [], []
-            for hour, summary in zip(hours, summaries):
-                if summary is not None:
-                    earlier.append(Moments.from_array(summary))
-                elif sum(part.weight for part in earlier) >= min_rows:
-                    earlier = [Moments.merge(earlier)]
-                    fit = earlier[0].least_squares()
-                    models.append(dict(vars(fit), name=name, hour=hour, train_rows=fit.fitted_rows))
-            return pa.Table.from_pylist(models, schema)
-
-        known = self.moments.read_matching(pages, "name")
-        rows = known.unionByName(pages, allowMissingColumns=True).withColumn("is_wanted", F.col("moments").isNull())
-        per_ticker = rows.repartition(shuffle_width(self.spark), "name").groupBy("name")
-        return per_ticker.applyInArrow(fit_hours, self._MODEL_SCHEMA)

@@ -1,19 +1,15 @@
 """Consumers that land raw feeds in tables."""
 
-from collections.abc import Iterator, Mapping
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.dates import floor_minutes
-from closecast.operators.bars import TICK_ORDER, clean_bars, resample
+from closecast.operators.bars import TICK_ORDER, resample
 from closecast.operators.updates import BarStore
-from closecast.partitioning import shuffle_width
 from closecast.sources.deliveries import load, load_log
 from closecast.sources.files import read_parquet_or_empty, write_parquet
 from closecast.sources.versioned import VersionedTable
+from closecast.streaming.archive import TickArchive
 from closecast.streaming.consumer import Consumer
 
 _LOG_SCHEMA = "file_id bigint, accepted boolean, loaded_rows bigint, rejected_lines bigint"
@@ -21,7 +17,6 @@ _WINDOW_SCHEMA = (
     "name string, window_start timestamp_ntz, open double, high double, low double, close double, "
     "volume bigint, bar_count bigint"
 )
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class FileIngest(Consumer):
@@ -56,39 +51,22 @@ class CurrentBars(Consumer):
 class RegularBars(Consumer):
     """Resamples the intraday feed to windows of fixed length, revising a window whenever a bar arrives for it.
 
-    No bar is too late, so there is no watermark and the ids and windows seen stay in the state. That state
-    lives in RocksDB, off the heap and checkpointed as a changelog, and a micro-batch touches only its own keys.
+    No bar is too late. The stream keeps no state: the windows of the hours that a micro-batch adds to are computed
+    again from the archive.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5) -> None:
+        if minutes < 1 or 60 % minutes:
+            raise ValueError(f"Windows must divide the hour, which {minutes} minutes don't")
         super().__init__(spark, folder)
         self.minutes = minutes
+        self.archive = TickArchive(spark, f"{folder}/archive")
         self.windows = VersionedTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, ["name", "window_start"])
 
-    def default_settings(self) -> Mapping[str, str]:
-        return {
-            "spark.sql.shuffle.partitions": str(shuffle_width(self.spark)),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        bars = clean_bars(feed, "ts").mapInArrow(_drop_nearby_copies, feed.schema).dropDuplicates(["bar_id"])
-        return resample(bars, floor_minutes(F.col("ts"), self.minutes).alias("window_start"), TICK_ORDER)
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if self.windows.has(batch_no):
-            # The table has this replayed batch, but the state only advances if the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-        self.windows.merge(batch_no, batch)
+        self.archive.add(batch, batch_no)
+        start = floor_minutes(F.col("ts"), self.minutes).alias("window_start")
+        self.windows.merge(batch_no, resample(self.archive.extended_by(batch_no), start, TICK_ORDER))
 
     def result(self) -> DataFrame:
         return self.windows.read()
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` merges nothing before its shuffle, so a flood of one bar would hit one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["bar_id"].to_numpy(), return_index=True)[1])
