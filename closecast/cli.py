@@ -10,7 +10,8 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.plans.catalog import JOBS
-from closecast.plans.imports import import_deliveries, import_price_csv
+from closecast.plans.imports import convert_csv, import_deliveries, import_price_csv
+from closecast.plans.reports import show_report
 from closecast.settings import Settings
 from closecast.sources.files import save_parquet
 from closecast.sources.workspace import MissingInputError
@@ -18,6 +19,8 @@ from closecast.sources.workspace import MissingInputError
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "import_price_csv": import_price_csv,
     "import_deliveries": import_deliveries,
+    "convert_csv": convert_csv,
+    "show_report": show_report,
     **JOBS,
 }
 

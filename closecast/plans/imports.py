@@ -1,18 +1,23 @@
-"""Commands that build a data folder's tables from CSV files. They never replace a table that is there."""
+"""Commands that make Parquet tables from CSV files. They never replace a table that is there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.operators.ordering import number_in_order
-from closecast.sources.price_csv import read_price_csv
-from closecast.sources.tables import read_table, table_path
+from closecast.operators.storage import convert_and_measure
+from closecast.sources.files import read_parquet
+from closecast.sources.price_csv import read_price_csv, scan_csv
+from closecast.sources.tables import table_path
 from closecast.sources.workspace import require
 
 
 def import_price_csv(
     spark: SparkSession, csv_path: str, data_dir: str, date_format: str | None = None, strict_dates: bool = True
 ) -> DataFrame:
-    """Make the `daily_prices` table from a CSV file, or from a folder of files with the same header."""
+    """Make the `daily_prices` table from a CSV file, or from a folder of files with the same columns.
+
+    A later file's lines get greater ids, and further columns are kept as text.
+    """
     return _create(read_price_csv(spark, csv_path, date_format, strict_dates), data_dir, "daily_prices")
 
 
@@ -28,6 +33,11 @@ def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFr
     return _create(deliveries, data_dir, "price_files")
 
 
+def convert_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
+    """Convert any CSV file or folder with a header to Snappy Parquet unchanged, and compare their sizes and times."""
+    return convert_and_measure(scan_csv(spark, csv_path), csv_path, parquet_path)
+
+
 def _create(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
     rows.write.parquet(table_path(data_dir, table), mode="errorifexists", compression="snappy")
-    return read_table(rows.sparkSession, data_dir, table)
+    return read_parquet(rows.sparkSession, table_path(data_dir, table), rows.schema)

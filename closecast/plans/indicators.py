@@ -3,21 +3,34 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closecast.operators import indicators, signals
+from closecast.operators.bars import daily_series
 from closecast.operators.grouped import transform_series
 from closecast.operators.smoothing import ExponentialMean, with_wilder_rsi
 from closecast.plans.inputs import daily_bars, daily_closes
-from closecast.settings import BATCH, ZERO_FILL
+from closecast.settings import BAR_VALUES, BATCH, ZERO_FILL
+from closecast.sources.tables import read_table, table_path
 
 SWEPT_SMA_WINDOWS = (10, 20, 50, 200)
 SWEPT_RSI_WINDOWS = (7, 14, 28)
 EMA_SPAN = 20
 
 
-def add_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the 20-row moving average and the 14-row RSI to every bar. Each needs a complete window."""
-    return indicators.with_indicators(daily_bars(spark, data_dir)).rows
+def add_indicators(spark: SparkSession, data_dir: str, keep_other_columns: bool = False) -> DataFrame:
+    """Append the 20-row moving average and the 14-row RSI to every bar. Each needs a complete window.
+
+    With `keep_other_columns`, whatever else the stored panel holds follows, except older values of the indicators.
+    """
+    if not keep_other_columns:
+        return indicators.with_indicators(daily_bars(spark, data_dir)).rows
+    declared = read_table(spark, data_dir, "daily_prices").columns
+    prices = spark.read.parquet(table_path(data_dir, "daily_prices")).drop(BATCH.sma_column, BATCH.rsi_column)
+    series = daily_series(prices.select(*declared, F.struct("*").alias("stored")), [*BAR_VALUES, "stored"])
+    others = [F.col("stored")[column].alias(column) for column in prices.drop(*declared).columns]
+    rows = indicators.with_indicators(series).rows
+    return rows.select(*rows.drop("stored").columns, *others)
 
 
 def add_indicators_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Numbers, dates and headers in CSV text. All the text, corrupted or not, is made up for these tests."""
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from closecast.cli import main
 from closecast.functions.csv_text import parse_price, parse_volume, split_fields, unquote
-from closecast.plans.imports import import_deliveries
+from closecast.plans.imports import import_deliveries, import_price_csv
 from closecast.plans.ingest import load_prices
+from closecast.plans.quality import dedupe_bars
 from closecast.sources import deliveries
 from closecast.sources.files import save_csv, small_table
 from closecast.sources.price_csv import read_price_csv, scan_csv
 from closecast.sources.tables import read_table
+from tests import market
+from tests.support import physical_plan, session_settings
 
 
 def assert_parses(spark, parse, cases: dict) -> None:
@@ -59,6 +63,26 @@ def test_only_huge_deliveries_are_dealt_out(spark, monkeypatch):
     assert tasks.pop(0) > 4 and set(tasks.values()) == {1}
 
 
+@pytest.mark.parametrize("file_count", [8, 60])
+def test_deliveries_are_read_and_parsed_once(spark, tmp_path, file_count):
+    body = "date,open,high,low,close,volume,name\n2022-01-03,1,1,1,1,1,A\nbroken\n"
+    for number in range(file_count):
+        delivery = {"file_id": number, "body": body}
+        market.write_table(tmp_path / f"price_files.parquet/{number}.parquet", "price_files", [delivery])
+    files, bodies_read = read_table(spark, str(tmp_path), "price_files"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            bodies_read.add(len(batch))
+            yield batch
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        plan = physical_plan(deliveries.parse_lines(deliveries.split_lines(files)))
+        tables = deliveries.load(files.mapInArrow(counted, files.schema), f"{tmp_path}/panel", f"{tmp_path}/rejected")
+    assert plan.count("FileScan") == 1 and ("Exchange" in plan) == (file_count == 8)
+    assert [bodies_read.value, *(table.count() for table in tables)] == [file_count] * 3
+
+
 def test_text_and_digits_survive_a_round_trip(spark, tmp_path):
     names = ["NA", "null", " a ", 'a"b', '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "\\", '\\"']
     names += ["#a", "\t", "é😀", "x" * 50_000]
@@ -78,7 +102,51 @@ def test_text_and_digits_survive_a_round_trip(spark, tmp_path):
 def test_a_price_file_is_read_by_header_name(spark, tmp_path, header, line):
     (tmp_path / "prices.csv").write_text(f"{header}\n{line}\n")
     prices = read_price_csv(spark, f"{tmp_path}/prices.csv")
-    assert prices.collect() == [(0, date(2013, 2, 8), 1.0, 2.0, None, 4.5, 5, "NA")]
+    assert [row[:8] for row in prices.collect()] == [(0, date(2013, 2, 8), 1.0, 2.0, None, 4.5, 5, "NA")]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,open,high,low,close,volume,name,Name\n2013-02-08,1,2,3,4,5,A,Acme\n")
+    (tmp_path / "b.csv").write_text("date,close,high,low,open,volume,Name,name\n2013-02-08,4,2,3,1,5,Acme,A\n")
+    first, second = read_price_csv(spark, str(tmp_path)).drop("row_id").collect()
+    assert first == second == (date(2013, 2, 8), 1, 2, 3, 4, 5, "A", "Acme")
+
+    (tmp_path / "c.csv").write_text("date,open,high,low,close,volume,name,x,y\n")
+    with pytest.raises(ValueError, match="c.csv has other columns"):
+        read_price_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("lengths", [(3, 400), (400, 3)])
+def test_a_later_file_wins_whatever_its_size(spark, tmp_path, lengths):
+    inbox, closes = tmp_path / "inbox", iter(range(sum(lengths)))
+    inbox.mkdir()
+    for modified, (name, length) in enumerate(zip(["z.csv", "a.csv"], lengths), 1):
+        lines = [f"2013-02-08,1,1,1,{next(closes)},1,A" for _ in range(length)]
+        (inbox / name).write_text("\n".join(["date,open,high,low,close,volume,name", *lines]))
+        os.utime(inbox / name, (0, modified * 1000))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        prices = import_price_csv(spark, str(inbox), str(tmp_path))
+    assert sorted(prices.select("row_id", "close").collect()) == [(n, n) for n in range(sum(lengths))]
+    assert dedupe_bars(spark, str(tmp_path)).first().close == sum(lengths) - 1
+
+
+def test_other_columns_survive_import_and_indicators(spark, tmp_path):
+    lines = [f"{date.fromordinal(735000 + n)},1,1,1,{n},1,A,note {n},9,old" for n in range(20)]
+    header = "date,open,high,low,close,volume,Name,a.note,row_id,sma20"
+    (tmp_path / "prices.csv").write_text("\n".join([header, *lines]))
+    assert main(["import_price_csv", f"{tmp_path}/prices.csv", str(tmp_path)]) == 0
+    assert main(["add_indicators", str(tmp_path), "--keep-other-columns", "--save", f"{tmp_path}/out"]) == 0
+    last = spark.read.parquet(f"{tmp_path}/out").where("row_id = 19").first()
+    assert (last["sma20"], last["a.note"], last["row_id_in_file"]) == (9.5, "note 19", "9")
+
+
+def test_any_csv_converts_unchanged(spark, tmp_path, capsys):
+    (tmp_path / "any.csv").write_text('Name,close,note\nNA,1.5,"a, b"\n,-2,\n')
+    assert main(["convert_csv", f"{tmp_path}/any.csv", f"{tmp_path}/any.parquet"]) == 0
+    assert "parquet_write_s" in capsys.readouterr().out
+    converted = spark.read.parquet(f"{tmp_path}/any.parquet")
+    assert converted.columns == ["Name", "close", "note"]
+    assert converted.collect() == [("NA", 1.5, "a, b"), (None, -2.0, None)]
 
 
 def test_dates_are_strict_lenient_or_in_a_given_format(spark, tmp_path):

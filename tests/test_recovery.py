@@ -8,16 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from closecast.models import forest_store
+from closecast.partitioning import KeySet
 from closecast.plans import drilldown, end_to_end, forests, ingest, scorecards, streams, updates, updates_sql
+from closecast.plans.reports import show_report
 from closecast.settings import BATCH
-from closecast.sources import versioned
+from closecast.sources import slots, versioned
 from closecast.sources.files import small_table
 from closecast.sources.progress import LOT_ROWS_SETTING, Progress
 from closecast.sources.versioned import VersionedTable
 from closecast.sources.workspace import MissingInputError
 from tests import brute_force as plain
 from tests import market
-from tests.support import assert_matches_sql, assert_same_rows, records, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, records, rows_scanned, session_settings
 
 
 class PowerCut(Exception):
@@ -42,6 +44,14 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def finished_lots(folder: Path, table: str) -> set[Path]:
+    """The files of the lots that a stopped job has noted as finished: some, but not all that it began."""
+    notes = list(folder.glob(f"_progress/{table}-lot=*"))
+    lots = [note.name.removeprefix(f"{table}-") for note in notes if note.read_text() != "started"]
+    assert 0 < len(lots) < len(notes)
+    return {file for lot in lots for file in files_in(folder / table / lot)}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -81,6 +91,11 @@ def test_full_run_skips_finished_stages_and_redoes_the_stopped_one(spark, awkwar
     assert finished <= everything and not unfinished & everything
 
     assert end_to_end.full_run(spark, awkward_dir, str(tmp_path), stages=[3]).count() == 2
+    for report, _, count in counts:
+        shown = show_report(spark, str(tmp_path), report)
+        assert shown.columns == spark.read.csv(f"{tmp_path}/{report}", header=True).columns
+        assert len(shown.collect()) == count
+    assert show_report(spark, str(tmp_path), "ticker_scorecard").isEmpty()
     assert files_in(tmp_path) == everything
 
 
@@ -88,7 +103,7 @@ def test_forests_resume_without_regrowing_or_doubling(spark, awkward_dir, tmp_pa
     stop_on_call(monkeypatch, forest_store, "write_forests", 2)
     with session_settings(spark, {LOT_ROWS_SETTING: 1200}), pytest.raises(PowerCut):
         forests.forest_fit(spark, awkward_dir, str(tmp_path))
-    finished = files_in(tmp_path / "forests" / "lot=0")
+    finished = finished_lots(tmp_path, "forests")
     resumed = forests.forest_fit(spark, awkward_dir, str(tmp_path))
     assert len(list((tmp_path / "forests").iterdir())) == 3
     assert finished and finished <= files_in(tmp_path)
@@ -100,7 +115,7 @@ def test_scorecard_from_files_resumes(spark, awkward_dir, tmp_path, monkeypatch)
     stop_on_call(monkeypatch, scorecards, "write_parquet", 2)
     with session_settings(spark, {LOT_ROWS_SETTING: 500}), pytest.raises(PowerCut):
         scorecards.scorecard_from_files(spark, awkward_dir, str(tmp_path), settings)
-    finished = files_in(tmp_path / "from_files/panel") | files_in(min((tmp_path / "from_files/scores").iterdir()))
+    finished = files_in(tmp_path / "from_files/panel") | finished_lots(tmp_path / "from_files", "scores")
     resumed = records(scorecards.scorecard_from_files(spark, awkward_dir, str(tmp_path), settings))
     assert finished <= files_in(tmp_path)
     assert_same_rows(resumed, scorecards.scorecard_from_files(spark, awkward_dir, settings=settings))
@@ -129,11 +144,42 @@ def test_feeds_apply_in_any_order_and_any_number_of_times(spark, awkward_tables,
         refreshed = updates.refresh_indicators(spark, market.write_market(tmp_path / str(number), tables), output)
     assert_matches_sql(refreshed, awkward_dir, updates_sql.MERGED_INDICATORS)
 
-    rewritten = spark.read.parquet(f"{output}/indicators/*-changes").select("name").distinct()
+    rewritten = spark.read.parquet(f"{output}/indicators/*-changes/bucket=*").select("name").distinct()
     assert {row.name for row in rewritten.collect()} <= {update["name"] for update in feed}
     assert_matches_sql(updates.merge_bar_updates(spark, awkward_dir, output), awkward_dir, updates_sql.MERGED_PANEL)
 
 
+def test_a_stopped_refresh_refits_only_the_touched_tickers(spark, awkward_tables, awkward_dir, tmp_path, monkeypatch):
+    expected = records(updates.refresh_scorecard(spark, awkward_dir))
+    stop_on_call(monkeypatch, updates.BarStore, "apply", 1)
+    with pytest.raises(PowerCut):
+        updates.refresh_scorecard(spark, awkward_dir, str(tmp_path))
+
+    fitted, build_samples = set(), updates.build_samples
+
+    def watch(series):
+        fitted.update(row.name for row in series.rows.select("name").collect())
+        return build_samples(series)
+
+    monkeypatch.setattr(updates, "build_samples", watch)
+    assert_same_rows(updates.refresh_scorecard(spark, awkward_dir, str(tmp_path)), expected)
+    assert {"ZUVO", "NEW"} <= fitted <= {update["name"] for update in awkward_tables["bar_updates"]}
+    assert {row["name"] for row in expected} - fitted
+
+
+@pytest.mark.parametrize("wanted", [3, 40])
+def test_a_lookup_reads_only_its_buckets_and_pages(spark, tmp_path, monkeypatch, wanted):
+    monkeypatch.setattr(slots, "BUCKET_ROWS", 25_000)
+    monkeypatch.setattr(slots, "MAX_RANGES", 35)
+    table = VersionedTable(spark, str(tmp_path), "name string, step bigint", ["name", "step"])
+    table.overwrite(0, spark.range(400_000).selectExpr("string(id % 4000) AS name", "id AS step"), 400_000)
+    names = small_table(spark, [(str(number),) for number in range(wanted)], "name string")
+    found = table.read(KeySet.of(names, "name"))
+    assert found.count() == 100 * wanted
+    assert len(table.read().inputFiles()) == 16 and len(found.inputFiles()) <= wanted
+    assert rows_scanned(found) <= 2 * slots.PAGE_ROWS * wanted
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     table = VersionedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
@@ -173,5 +219,5 @@ def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch,
     for version, (rows, removed, expected) in enumerate(steps, 1):
         table.merge(version, small_table(spark, rows, table.schema), small_table(spark, removed, table.schema))
         assert sorted(table.read().collect()) == expected
-    assert {Path(file).parent.name.removeprefix("0" * 11) for file in table.read().inputFiles()} == folders
+    assert {Path(file).parents[1].name.removeprefix("0" * 11) for file in table.read().inputFiles()} == folders
     assert before.count() == 3
