@@ -1,18 +1,19 @@
 """Dates in terms of the exchange's open days.
 
-A calendar has one row per day, 37,000 for a century, however large the panel grows. That bound is what
-allows it to be ordered in one window and broadcast.
+A calendar has one row per day, 37,000 for a century, however large the panel grows. That is what allows it to be
+ordered in one window. It is broadcast only after its days have been counted.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.operators.series import Series
+from closecast.partitioning import broadcast_if_small
 
 
 def with_is_open(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add whether each row's date is an open day. A date that the calendar lacks is not."""
-    return rows.join(F.broadcast(calendar), "date", "left").fillna({"is_open": False})
+    return rows.join(broadcast_if_small(calendar, calendar.count()), "date", "left").fillna({"is_open": False})
 
 
 def with_open_days(rows: DataFrame, calendar: DataFrame, date: str = "date") -> DataFrame:
@@ -23,6 +24,7 @@ def with_open_days(rows: DataFrame, calendar: DataFrame, date: str = "date") ->
     """
     open_days = calendar.where("is_open").select(F.col("date").alias("_day"), F.col("date").alias("_open"))
     first, last = open_days.agg(F.date_sub(F.min("_day"), 1), F.date_add(F.max("_day"), 1)).first()
+    day_count = (last - first).days + 1 if first else 0
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
     every_day = rows.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("_day"))
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -35,7 +37,7 @@ def with_open_days(rows: DataFrame, calendar: DataFrame, date: str = "date") ->
         F.count("_open").over(Window.orderBy("_day")).alias("opens_through"),
     )
     clamped = rows.withColumn("_day", F.least(F.greatest(date, first), last))
-    return clamped.join(F.broadcast(places), "_day", "left").drop("_day")
+    return clamped.join(broadcast_if_small(places, day_count), "_day", "left").drop("_day")
 
 
 def missing_stretches(series: Series, calendar: DataFrame) -> DataFrame:

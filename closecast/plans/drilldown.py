@@ -1,10 +1,12 @@
 """Jobs that feed the analysts' drill-down: the ticker picker, charts, metrics and forecasts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.models import forecasts
-from closecast.models.backtest import both_models, predict
+from closecast.models.backtest import both_models, named_model, predict
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.indicators import with_indicators_and_label
 from closecast.operators.quality import list_tickers
@@ -78,13 +80,19 @@ def drilldown_forecasts(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def drilldown_series(spark: SparkSession, data_dir: str, settings: Settings = DRILLDOWN) -> DataFrame:
-    """Give the chart data for each requested ticker and model: actual and predicted next close by test day."""
+    """Give the chart data for each requested ticker and model: actual and predicted next close by test day.
+
+    Each model is fitted only for the tickers that it is requested for.
+    """
     prices, requests = (read_table(spark, data_dir, table) for table in ("daily_prices", "drill_requests"))
-    valid = requests.where(F.col("model").isin(*PREDICTION_COLUMNS))
-    samples = forest_samples_of(KeySet.of(valid, "name").select(prices), settings)
-    predicted = forecasts.by_model(predict(samples, both_models(settings)).rows)
-    charts = KeySet.of(valid, "name", "model").select(predicted)
-    return charts.select("name", "model", "row_id", "date", actual_next_close(), "prediction")
+
+    def charts(name: str) -> DataFrame:
+        model, tickers = named_model(name, settings), KeySet.of(requests.where(F.col("model") == name), "name")
+        predicted = predict(forest_samples_of(tickers.select(prices), settings), [model]).rows
+        prediction = F.col(model.columns[0]).alias("prediction")
+        return predicted.select("name", F.lit(name).alias("model"), "row_id", "date", actual_next_close(), prediction)
+
+    return reduce(DataFrame.union, map(charts, PREDICTION_COLUMNS))
 
 
 def _prices(spark: SparkSession, data_dir: str, ticker: str | None) -> DataFrame:
