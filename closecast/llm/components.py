@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 
 
@@ -27,8 +28,8 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on the smallest of itself and its neighbours."""
-    lowest = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(lowest, F.col("root") == F.col("via"), "left")
+    lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    moved = join_summary(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -36,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("b"))
     other = F.when(F.col("root") == F.col("b"), F.col("node")).otherwise(F.col("root"))
-    return _downwards(edges.join(lowest, "node").select(other.alias("a"), "b"))
+    return _downwards(join_summary(edges, lowest, "node").select(other.alias("a"), "b"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.hashing import STEP, mix
 from closecast.llm import words
 from closecast.llm.columns import or_empty
 from closecast.llm.set_join import JoinMethod, SetJoin, Threshold
+from closecast.llm.tables import stage_alone
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -51,7 +53,7 @@ def drop_near_duplicates(
 
     Wordless texts are classes of their own, so they stay. Rows equal in both id and text stay once.
     """
-    leaders = shingle_join(docs, shingle_words, similarity).leaders()
+    leaders = stage_alone(docs.sparkSession, lambda: shingle_join(docs, shingle_words, similarity).leaders(), "leaders")
     rows = docs.select(_identity(_text_key()), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(leaders.select(_identity(F.col("key"))), "identity", "semi").select("row.*")
 
@@ -100,10 +102,10 @@ def _shingles(data: bytes, bounds: np.ndarray, width: int) -> tuple[np.ndarray,
     spaced[words.ranges(firsts[:-1], word_counts)] = words.hash_runs(data.lower(), starts, lengths)
     windows = np.zeros(len(spaced) - width + 1, np.uint64)
     for place in range(width):
-        windows = windows * words.STEP + spaced[place : place + len(windows)]
+        windows = windows * STEP + spaced[place : place + len(windows)]
 
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
-    hashes = words.mix(windows[words.ranges(firsts[:-1], counts)]).view(np.int64)
+    hashes = mix(windows[words.ranges(firsts[:-1], counts)]).view(np.int64)
     edges = words.bounds_of(counts)
     for first, end in pairwise(edges.tolist()):
         hashes[first:end].sort()

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecast.hashing import STEP, mix
 from closecast.llm import words
 from closecast.llm.logistic import sigmoid
 from closecast.llm.nbsvm import Hyperplane, fit_calibrated
@@ -110,12 +111,12 @@ def ngram_features(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     texts = np.arange(len(bounds), dtype=np.uint32) << FEATURE_BITS
     text_of = np.repeat(texts[:-1], token_counts)
     magnitudes = np.log2(token_counts + 1).astype(np.uint64)
-    keys = [texts[:-1] | _feature(words.mix(~magnitudes))]
+    keys = [texts[:-1] | _feature(mix(~magnitudes))]
     for units, longest in ((tokens, 2), (_shapes(data, starts, lengths, tokens, text_of), 3)):
         grams = units
         keys.append(text_of | _feature(grams))
         for reach in range(1, longest):
-            grams = grams[:-1] * words.STEP + units[reach:]
+            grams = grams[:-1] * STEP + units[reach:]
             keys.append((text_of[reach:] | _feature(grams))[text_of[reach:] == text_of[:-reach]])
     keys = np.sort(np.concatenate(keys))
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
@@ -137,7 +138,7 @@ def _shapes(
     length_class = _LENGTH_CLASSES[np.minimum(lengths, len(_LENGTH_CLASSES) - 1)]
     shapes = _CASES[first] | _CASES[last] << 2 | repeats << 4 | length_class << 5
     is_word = np.frombuffer(_TOKEN_CLASSES, np.uint8)[first] == _WORD
-    return np.where(is_word, words.mix(np.arange(1, 257, dtype=np.uint64))[shapes], tokens)
+    return np.where(is_word, mix(np.arange(1, 257, dtype=np.uint64))[shapes], tokens)
 
 
 def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:

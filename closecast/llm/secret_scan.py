@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import bind, or_empty
+from closecast.llm.skew import join_summary
 from closecast.llm.spans import find_spans
 from closecast.llm.tables import stage
 
@@ -104,7 +105,7 @@ def scan_secrets(
         "secret-candidates",
     )
     found = scanned.select("row", "repository", "owner", F.inline("candidates"))
-    judged = found.drop("repository", "owner").join(ownership_counts(found), "secret_hash")
+    judged = join_summary(found.drop("repository", "owner"), ownership_counts(found), "secret_hash")
     judged = judged.withColumn("verdict", _verdict(rule))
     reported = judged.where(F.col("kind").isin(*BASE_KINDS) | F.col("verdict").isin(LIVE, SHARED))
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.components import component_roots
+from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.partitioning import broadcast_if_small
 
@@ -81,7 +82,7 @@ class SetJoin:
     def classes(self) -> DataFrame:
         """Per input row: its columns but `content`, its set's `size`, and `class_id`, the smallest id it leads to."""
         names = self._labelled.groupBy("label").agg(F.min("first_id").alias("class_id"))
-        named = self._rows.join(self._labelled.join(names, "label").select("key", "class_id"), "key", "left")
+        named = self._rows.join(join_summary(self._labelled, names, "label").select("key", "class_id"), "key", "left")
         return named.withColumn("class_id", F.coalesce("class_id", "doc_id")).drop("row", "probes")
 
     def leaders(self) -> DataFrame:
@@ -158,7 +159,7 @@ class SetJoin:
         )
         shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
         commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
-        ranked = tokens.join(shared, "token").withColumn("rest", F.row_number().over(commonest_first))
+        ranked = join_summary(tokens, shared, "token").withColumn("rest", F.row_number().over(commonest_first))
         prefixes = ranked.where(self._threshold.reached(F.col("rest"), F.col("size")))
         buckets = self._method.buckets(F.col("token"), F.col("size"))
         return prefixes.select(F.explode(buckets).alias("bucket"), "node", "size", "rest")
@@ -167,7 +168,7 @@ class SetJoin:
         """Candidates of each bucket's hub `a` with its other members `b`."""
         hubs = self._postings.groupBy("bucket").agg(_hub("size", "rest").alias("hub"))
         hub = F.col("hub")
-        others = self._postings.join(hubs, "bucket").where(F.col("node") != hub["node"])
+        others = join_summary(self._postings, hubs, "bucket").where(F.col("node") != hub["node"])
         reach = self._threshold.allows(F.least("rest", hub["rest"]), F.col("size"), hub["size"])
         return others.where(reach).select(hub["node"].alias("a"), F.col("node").alias("b")).distinct()
 
@@ -179,7 +180,7 @@ class SetJoin:
             F.ceil(F.count("*") / CELL_MEMBERS).alias("cells"),
             (F.min("label") < F.max("label")).alias("is_open"),
         )
-        hopeful = members.join(buckets.where("is_open"), "bucket").where(
+        hopeful = join_summary(members, buckets.where("is_open"), "bucket").where(
             (F.col("node") != F.col("hub.node"))
             & self._threshold.allows(F.col("rest"), F.col("size"), F.col("least_size"))
         )

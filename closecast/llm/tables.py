@@ -1,9 +1,12 @@
 """The corpus tables, and scratch tables for the steps that work on them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.session import session_defaults
 from closecast.sources import workspace
+from closecast.sources.files import save_parquet
 from closecast.sources.tables import table_path
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -18,3 +21,10 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into the shared folder, and let Spark free the shuffle files that led to them."""
     with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return workspace.stage(rows, label)
+
+
+def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what a function returns, and free the scratch tables that it made on the way."""
+    path = f"{workspace.scratch_folder(spark, label)}/rows"
+    with workspace.scratch_scope(spark), session_defaults(spark, _FREE_SHUFFLE_FILES):
+        return save_parquet(compute(), path)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import lower_ascii, or_empty
+from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.partitioning import broadcast_if_small
 
@@ -82,7 +83,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataF
     winners = fitting.groupBy("target").agg(F.max(F.struct("priority", "name", "is_site", "action")).alias("best"))
 
     best = F.col("best")
-    return parsed.join(winners, "target", "left").select(
+    return join_summary(parsed, winners, "target", "left").select(
         "row.*",
         "host",
         "path",
@@ -96,7 +97,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each distinct rule with the `token` of its own that occurs least in `url_tokens`; on a tie, the longest."""
     columns = [name for name in rules.columns if name != "tokens"]
     choices = rules.select(*columns, F.explode_outer("tokens").alias("token")).fillna(_ANY_URL, "token")
-    counted = choices.join(url_tokens.groupBy("token").count(), "token", "left")
+    counted = join_summary(choices, url_tokens.groupBy("token").count(), "token", "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return counted.groupBy(*columns).agg(F.min(rarity)["token"].alias("token"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import or_empty
+from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.llm.warc.source import read_warc, write_warc
 from closecast.partitioning import broadcast_if_small
@@ -91,7 +92,7 @@ def _with_revisits(responses: DataFrame, revisits: DataFrame) -> DataFrame:
     """Both kinds of record, with the columns that a revisit lacks taken from its response."""
     inherited = [name for name in responses.columns if name not in revisits.columns]
     originals = responses.select(*inherited, F.col("page_id").alias("original_page")).dropDuplicates(["record_id"])
-    resolved = revisits.withColumnRenamed("refers_to", "record_id").join(originals, "record_id", "left")
+    resolved = join_summary(revisits.withColumnRenamed("refers_to", "record_id"), originals, "record_id", "left")
     resolved = resolved.withColumnRenamed("original_page", "refers_to").withColumn("record_type", F.lit(REVISIT))
     both = responses.withColumn("record_type", F.lit(RESPONSE)).unionByName(resolved, allowMissingColumns=True)
     return both.drop("record_id")

@@ -18,7 +18,7 @@ from closecast.llm.tokens import CachingEncoder, default_tokenizer
 from tests.llm.corpus import TEXTS, frame, prose
 
 SIZES = "example bigint, length bigint, loss_tokens bigint"
-FRAGMENTS = [*" \n\t\r\x00\x1c\x85\xa0  　éß😀'1.", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u2028\u3000éß😀'1.", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

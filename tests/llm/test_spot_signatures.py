@@ -7,7 +7,7 @@ from closecast.llm.spot_signatures import SpotSigs
 from closecast.llm.tables import stage
 from tests.llm.corpus import TEXTS, all_links, assert_native, by_id, copy_groups, frame, prose, smallest_reachable
 
-ODD_TEXTS = [None, "", "?!", "the", "the of the", "menu home about", "Menu, home: ABOUT", "menu home", prose(5, 200_000)]
+ODD_TEXTS = [None, "", "?!", "the", "the of the", "menu home about", "Menu, home: ABOUT", "menu", prose(5, 200_000)]
 
 
 def signatures(text: str | None, spots: SpotSigs) -> set[tuple]:
@@ -41,7 +41,8 @@ def test_a_page_frame_does_not_change_the_likeness(spark):
     story = "The council has approved a new harbour bridge design yesterday evening"
     rows = [(story, f"Home | News | Sport | {story} | Login | Imprint"), (story, "The end is near"), (None, "")]
     pairs, spots = frame(spark, rows, "a string, b string"), SpotSigs()
-    assert [row[0] for row in pairs.select(jaccard(spots.signatures("a"), spots.signatures("b"))).collect()] == [1, 0, 1]
+    likenesses = pairs.select(jaccard(spots.signatures("a"), spots.signatures("b"))).collect()
+    assert likenesses == [(1,), (0,), (1,)]
 
 
 def test_classes_equal_brute_force(spark):

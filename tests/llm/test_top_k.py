@@ -15,7 +15,7 @@ def test_job_matches_sql(spark, sample_dir, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(320, 12)).round(1).tolist()
     vectors[10:60] = [vectors[0]] * 50
     vectors[100], vectors[150][3], vectors[200][0], vectors[7][11] = None, None, float("nan"), float("-inf")
-    table = frame(spark, [(n - 50, vector) for n, vector in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    table = frame(spark, enumerate(vectors, -50), "vec_id bigint, embedding array<float>")
     pq.write_table(table.toArrow(), tmp_path / "embeddings.parquet")
     for folder in (sample_dir, str(tmp_path)):
         expected = run_sql(folder, "embeddings", jobs_sql.GREATEST_INNER_PRODUCTS)
@@ -47,7 +47,7 @@ def test_odd_vectors(spark):
 
 def test_empty_tables(spark):
     none, one = frame(spark, [], INTEGERS), frame(spark, [(1, [1])], INTEGERS)
-    assert all(nearest(queries, candidates, 2).isEmpty() for queries, candidates in [(none, one), (one, none), (one, one)])
+    assert all(nearest(*tables, 2).isEmpty() for tables in [(none, one), (one, none), (one, one)])
 
 
 def test_bounds_hold_tighten_and_prune():
