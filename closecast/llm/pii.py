@@ -2,7 +2,7 @@
 
 1. Regex, gazetteer and context labelers vote on every candidate span (`pii_labelers`).
 2. One aggregation counts, over all documents, how often each combination of kind, votes and traits occurs. There
-   are at most 9 * 3^5 * 2^4 of them, whatever the size of the corpus.
+   are at most 3^5 * 2^4 of them per kind, whatever the size of the corpus.
 3. On those counts, expectation-maximisation estimates each labeler's reliability for each kind (`label_model`).
 4. Its posteriors are the soft labels of a logistic span classifier, which also sees traits that no labeler does.
 5. The classifier's weights go back into the query as literals. Marking and redacting need no shuffle.
@@ -17,10 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.columns import or_empty
+from closecast.llm.columns import bind, or_empty, running
 from closecast.llm.label_model import LabelModel, fit_label_model
 from closecast.llm.logistic import fit_logistic
-from closecast.llm.pii_labelers import KINDS, LABELERS, TRAITS, labelled_spans
+from closecast.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, TRAITS, labelled_spans
 from closecast.llm.spans import redact
 
 MIN_PROBABILITY = 0.5
@@ -64,10 +64,10 @@ def train_span_model(docs: DataFrame) -> SpanModel:
 def pii_spans(text: Column | str, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> Column:
     """A text's personal data as structs of `kind`, `start`, `end` and `probability`, by start and then kind.
 
-    A null or empty text has none. Spans of different kinds may overlap.
+    A null or empty text has none. Spans may overlap, but the classifier adds none inside an earlier one.
     """
     names = F.lit([kind.name for kind in KINDS])
-    conclusive = F.lit([kind.conclusive for kind in KINDS])
+    strict, conclusive = F.lit([kind.strict for kind in KINDS]), F.lit([kind.conclusive for kind in KINDS])
     weights = F.array(*(F.lit(model.weights[kind.name]) for kind in KINDS))
 
     def classify(span: Column) -> Column:
@@ -76,8 +76,8 @@ def pii_spans(text: Column | str, model: SpanModel, min_probability: float = MIN
         features = F.concat(F.array(F.lit(True)), in_favour, against, span["traits"])
         terms = F.zip_with(features, weights[kind], lambda holds, weight: F.when(holds, weight).otherwise(0.0))
         probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
-        is_valid = votes[LABELERS.index("format")] > 0
-        is_found = F.when(conclusive[kind], is_valid).otherwise(probability >= min_probability)
+        is_invalid = strict[kind] & (votes[LABELERS.index("format")] < 0)
+        is_found = ~is_invalid & (conclusive[kind] | (probability >= min_probability))
         found = F.struct(
             names[kind].alias("kind"),
             span["start"].alias("start"),
@@ -86,7 +86,7 @@ def pii_spans(text: Column | str, model: SpanModel, min_probability: float = MIN
         )
         return F.when(is_found, found)
 
-    return F.array_compact(F.transform(F.sort_array(labelled_spans(or_empty(text))), classify))
+    return bind(F.array_compact(F.transform(F.sort_array(labelled_spans(or_empty(text))), classify)), _without_inner)
 
 
 def find_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -97,3 +97,12 @@ def find_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PRO
 def redact_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Every row with the personal data in its `text` replaced by marks such as `[EMAIL]`. Null stays null."""
     return docs.withColumn("text", redact(F.col("text"), pii_spans("text", model, min_probability)))
+
+
+def _without_inner(spans: Column) -> Column:
+    def outer(covered: Column) -> Column:
+        return F.filter(
+            spans, lambda span, at: (at == 0) | span["kind"].isin(*BASE_KINDS) | (span["end"] > F.get(covered, at - 1))
+        )
+
+    return bind(running(spans["end"], F.greatest), outer)

@@ -43,7 +43,7 @@ class Lookup:
 class Kind:
     """A kind of personal data. Its pattern runs only on texts that have a `hint`: a digit, an at sign or anything.
 
-    A *conclusive* kind is decided by its `check` alone.
+    A span that fails a `strict` check is never reported, and one of a `conclusive` kind that passes it always is.
     """
 
     name: str
@@ -53,6 +53,7 @@ class Kind:
     check: Callable[[Column], Column] | None = None
     head: Lookup = Lookup()
     tail: Lookup = Lookup()
+    strict: bool = False
     conclusive: bool = False
 
 
@@ -95,6 +96,9 @@ def _is_iban(value: Column) -> Column:
 
 _NAME_OPENER = _any_of(word.title() for word in gazetteers.NAME_OPENERS)
 _DOMAIN = Lookup(rf"\W{_any_of(gazetteers.TOP_LEVEL_DOMAINS)}\z")
+_ISSUER = Lookup(rf"\A{_any_of(gazetteers.CARD_PREFIXES)}")
+_CALLING_CODE = Lookup(rf"\A\+{_any_of(gazetteers.CALLING_CODES)}")
+_CARD_CUES = "card|visa|mastercard|amex|payment|karte|carte|tarjeta"
 _MAIL_CUES = "e-?mail|contact|write|from|courriel|correo"
 _PHONE_CUES = "phone|call|mobile|cell|fax|tel|telefon|téléphone|teléfono"
 
@@ -107,6 +111,7 @@ KINDS = (
         check=lambda value: F.lit(True),
         head=Lookup("", rf"\A{_any_of(gazetteers.ROLE_MAILBOXES)}@"),
         tail=_DOMAIN,
+        strict=True,
         conclusive=True,
     ),
     Kind(
@@ -116,15 +121,17 @@ KINDS = (
         cues="ip|address|host|client|login",
         check=_is_ip,
         head=Lookup("", rf"\A{_any_of(gazetteers.RESERVED_NETWORKS)}"),
+        strict=True,
         conclusive=True,
     ),
     Kind(
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
         hint="digit",
-        cues="card|visa|mastercard|amex|payment|karte|carte|tarjeta",
+        cues=_CARD_CUES,
         check=_is_card,
-        head=Lookup(rf"\A{_any_of(gazetteers.CARD_PREFIXES)}"),
+        head=_ISSUER,
+        strict=True,
         conclusive=True,
     ),
     Kind(
@@ -133,9 +140,28 @@ KINDS = (
         hint="digit",
         cues=_PHONE_CUES,
         check=_is_phone,
-        head=Lookup(rf"\A\+{_any_of(gazetteers.CALLING_CODES)}"),
+        head=_CALLING_CODE,
+        strict=True,
         conclusive=True,
     ),
+    # The next two find numbers in their usual grouping, where the patterns above run on into a neighbouring number.
+    Kind(
+        "grouped_card",
+        r"[0-9](?<![0-9]{2})[0-9]{3}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        hint="digit",
+        cues=_CARD_CUES,
+        check=_is_card,
+        head=_ISSUER,
+        strict=True,
+    ),
+    Kind(
+        "grouped_phone",
+        r"\+[0-9]{1,3}\x20?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+        hint="digit",
+        cues=_PHONE_CUES,
+        check=_is_phone,
+        head=_CALLING_CODE,
+    ),
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![0-9+])(?<![0-9][\x20.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
@@ -157,6 +183,7 @@ KINDS = (
         cues="iban|account|transfer|konto|compte|cuenta",
         check=_is_iban,
         head=Lookup(rf"\A{_any_of(gazetteers.IBAN_COUNTRIES)}"),
+        strict=True,
     ),
     Kind(
         "address",

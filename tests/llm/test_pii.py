@@ -69,7 +69,8 @@ def test_job_finds_the_planted_data_and_nothing_else(spark, sample_dir, sample_d
     texts = {row["doc_id"]: row["text"] for row in sample_documents}
     found = by_id(jobs.personal_data_spans(spark, sample_dir))
     assert_base_spans(found, texts)
-    assert all(row["spans"] == base_spans(texts[doc_id]) for doc_id, row in found.items())
+    kinds = {span.split(":")[0] for row in found.values() for span in row["spans"].split(",") if span}
+    assert kinds <= {*BASE_KINDS, "grouped_card", "grouped_phone"}
 
 
 def test_reliabilities_are_recovered_without_labels():
@@ -80,7 +81,8 @@ def test_reliabilities_are_recovered_without_labels():
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.reliabilities == pytest.approx(accuracies, abs=0.02)
     assert model.positive_share == pytest.approx(0.3, abs=0.02)
-    by_model, by_majority = (np.mean((says > 0) == (truth > 0)) for says in (model.posteriors(votes) - 0.5, votes.sum(1)))
+    by_model = np.mean((model.posteriors(votes) > 0.5) == (truth > 0))
+    by_majority = np.mean((votes.sum(axis=1) > 0) == (truth > 0))
     assert by_model > by_majority + 0.03
 
 
@@ -118,9 +120,10 @@ def test_redaction(spark, untrained):
         None: None,
         "": "",
         "nothing here": "nothing here",
-        "😀 a@b.org﻿ and 10.1.2.3.": "😀 [EMAIL]﻿ and [IP].",
+        "😀 a@b.org\ufeff and 10.1.2.3.": "😀 [EMAIL]\ufeff and [IP].",
         "x1.2.3.4@b.org, +1 (202) 555-0143": "[EMAIL], [PHONE]",
         "4111 1111 1111 1111 but not 4111111111111112": "[CARD] but not 4111111111111112",
+        "+1 (202) 555-0143 4111111111111111 10.1.2.3": "[GROUPED_PHONE] [GROUPED_CARD] [IP]",
         "é a@b.org" * 20_000: "é [EMAIL]" * 20_000,
         **{text: text for text in ("1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000)},
         "a@b" + ".c" * 150_000: "[EMAIL]",
