@@ -6,9 +6,11 @@ of words. The integral up to a moment, as a share of the whole, is its *demand*
 queued in a shuffled order, epoch after epoch, and each gets the *position* in (0, 1) at which demand reaches the
 middle of its words. Sorted by position, the sources so flow at every moment in the ratio of their schedules.
 
-Documents are taken whole, so a source misses its target by at most half a document. A null text has no words,
-and a document without words isn't taken. Null is a source like any other. Rows that are equal in id, source and
-text are taken together. The order depends only on the rows and the seed, so reruns agree.
+Documents are taken whole, for as long as they fit the target. Of the rest, the one that best fills the remaining
+gap is taken too, so a source misses its target by at most half a document and usually by far less.
+
+A null text has no words, and a document without words isn't taken. Null is a source like any other. Rows that are
+equal in id, source and text are taken together. The order depends only on the rows and the seed, so reruns agree.
 """
 
 import operator
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import running, word_count
+from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.operators.ordering import number_in_order
 from closecast.partitioning import broadcast_if_small
@@ -43,7 +46,7 @@ class Curriculum:
         self._sizes = stage(docs.select("doc_id", _source_key(), _unit(), word_count("text").alias("size")), "sizes")
         sources = stage(_weighed_sources(self._sizes, schedules), "sources")
         self._sources = broadcast_if_small(_with_targets(sources, budget, max_epochs), sources.count())
-        self._placements = stage(self._place(), "placements")
+        self._placements = stage(self._place(stage(self._queue(), "queue")), "placements")
 
     def documents(self) -> DataFrame:
         """The mix in training order: each taken row, once per epoch, with `epoch` and `position` added or replaced."""
@@ -68,11 +71,11 @@ class Curriculum:
         return ordered.select("doc_id", "size", "source_size", "target", taken, "positions")
 
     def _in_order(self, docs: DataFrame) -> DataFrame:
-        placed = docs.select(_source_key(), _unit(), F.struct("*").alias("row")).join(self._placements, ["source_key", "unit"])
-        return placed.orderBy("position", "source_key", "unit")
+        rows = docs.select(_source_key(), _unit(), F.struct("*").alias("row"))
+        return rows.join(self._placements, ["source_key", "unit"]).orderBy("position", "source_key", "unit")
 
-    def _place(self) -> DataFrame:
-        """The `position` of each unit in each `epoch` in which it is taken."""
+    def _queue(self) -> DataFrame:
+        """Each unit in each `epoch` that its source begins, with its `words` and those before it as `start`."""
         units = self._sizes.where(F.col("size") > 0).groupBy("source_key", "unit").agg(F.sum("size").alias("words"))
         epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
         wanted = units.join(self._sources, "source_key").where(F.col("target") > 0)
@@ -87,9 +90,21 @@ class Curriculum:
         blocks = queue.groupBy(*block_key).agg(F.sum("words").alias("words"))
         blocks = blocks.select(*block_key, _words_before(["source_key"], ["epoch", "block"]).alias("block_start"))
         queue = queue.withColumn("start", _words_before(block_key, ["draw", "unit"])).join(blocks, block_key)
+        start = F.col("block_start") + F.col("start")
+        return queue.select("source_key", "unit", "epoch", "words", start.alias("start"))
 
-        demand = (F.col("block_start") + F.col("start") + F.col("words") / 2) / F.col("target")
-        taken = queue.join(self._sources, "source_key").withColumn("demand", demand).where(F.col("demand") < 1)
+    def _place(self, queue: DataFrame) -> DataFrame:
+        """The `position` of each unit in each `epoch` in which it is taken."""
+        columns, excess = queue.columns, F.col("start") + F.col("words") - F.col("target")
+        queue = queue.join(self._sources, "source_key").select(*columns, "target")
+        left_out = queue.where(excess > 0)
+        gaps = left_out.groupBy("source_key").agg(F.min("start").alias("start"))
+        fillers = join_summary(left_out.drop("start"), gaps, "source_key").groupBy("source_key")
+        fillers = fillers.agg(F.min(F.struct(F.abs(excess), *columns)).alias("best")).select("best.*")
+
+        taken = queue.where(excess <= 0).select(*columns).union(fillers.select(*columns))
+        demand = (F.col("start") + F.col("words") / 2) / F.col("target")
+        taken = taken.join(self._sources, "source_key").withColumn("demand", demand).where(F.col("demand") < 1)
         return taken.select("source_key", "unit", "epoch", _moment_of(F.col("demand")).alias("position"))
 
 

@@ -26,7 +26,8 @@ def shared_targets(sizes: dict, weights: dict, budget: float) -> dict:
     return targets
 
 
-def assert_meets_targets(found: dict, documents: list[dict]) -> None:
+def worst_miss(found: dict, documents: list[dict]) -> float:
+    """The largest share by which a target is missed, after checking the sizes, targets and words taken."""
     sizes, taken, largest = Counter(), Counter(), Counter()
     for row in documents:
         sizes[row["source"]] += size_of(row["text"])
@@ -40,22 +41,23 @@ def assert_meets_targets(found: dict, documents: list[dict]) -> None:
         assert mixed["target"] == pytest.approx(targets[row["source"]], rel=1e-12)
         assert mixed["taken"] in (0, size, 2 * size)
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)
+    return max(abs(taken[source] / target - 1) for source, target in targets.items() if target)
 
 
 def test_job_on_the_samples(spark, sample_dir, sample_documents):
     report = jobs.curriculum_mix(spark, sample_dir)
     assert_native(report)
-    assert_meets_targets(by_id(report), sample_documents)
+    assert worst_miss(by_id(report), sample_documents) < 0.025
 
 
 def test_odd_sources_and_texts_and_reruns(spark):
     chance = random.Random(0)
-    sources = ["hot"] * 6 + ["", "Z", "é", "￮", "😀", None]
+    sources = ["hot"] * 6 + ["", "Z", "é", "\uffee", "😀", None]
     rows = [(n, chance.choice(sources), "w w\x0b" * chance.randint(0, 30)) for n in range(400)]
     rows += [(400, "wordless", None), (401, "hot", None), (402, "long", "w " * 200_000)]
     docs = frame(spark, rows, DOCS)
     found = by_id(jobs.curriculum(docs).report())
-    assert_meets_targets(found, docs.toArrow().to_pylist())
+    worst_miss(found, docs.toArrow().to_pylist())
     assert by_id(jobs.curriculum(frame(spark, rows[::-1], DOCS).repartition(5)).report()) == found
 
 
