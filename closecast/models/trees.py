@@ -71,10 +71,11 @@ def draw_counts(rows: int, stratum: int, trees: np.ndarray, seed: int) -> np.nda
     return np.bincount(draws[numbers < shares[:, None]], minlength=len(trees) * size).reshape(len(trees), size)
 
 
-def label_steps(labels: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Labels as whole steps from the lowest of their node to the highest."""
-    half_range = high / 2 - low / 2
-    return np.rint((labels / 2 - low / 2) / np.where(half_range > 0, half_range, 1) * LABEL_STEPS).astype(np.int64)
+def steps_per_unit(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """What turns a label's distance from its node's lowest into steps, before rounding; 0 without a range."""
+    with np.errstate(divide="ignore", over="ignore"):
+        scale = LABEL_STEPS / (high - low)
+    return np.where(scale < np.inf, scale, 0)
 
 
 def mean_step(steps: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -220,12 +221,13 @@ def _leaves(
     low, high = np.full(len(tree), np.inf), np.full(len(tree), -np.inf)
     np.minimum.at(low, node, label)
     np.maximum.at(high, node, label)
-    weight, own_low = np.bincount(node, count).astype(np.int64), _pick(low, node)
-    mean = low + np.bincount(node, count * (label - own_low)) / weight
+    count, rise = count.astype(float), label - _pick(low, node)
+    weight = np.bincount(node, count).astype(np.int64)
+    mean = low + np.bincount(node, count * rise) / weight
     level = Level(np.full(len(tree), LEAF, np.int8), mean, tree, np.bincount(node), np.zeros(len(tree)))
-    steps = label_steps(label, own_low, _pick(high, node))
-    centre = mean_step(np.bincount(node, count * steps).astype(np.int64), weight)
-    return level, _Nodes(weight, low, high), count * (steps - _pick(centre, node))
+    steps = np.rint(rise * _pick(steps_per_unit(low, high), node))
+    steps -= _pick(mean_step(np.bincount(node, count * steps).astype(np.int64), weight).astype(float), node)
+    return level, _Nodes(weight, low, high), (count * steps).astype(np.int64)
 
 
 def _regroup(

@@ -184,7 +184,8 @@ def _share_out(chunk: dict) -> Iterator[dict]:
     """A chunk's share in every range of every feature, even if it has no value there."""
     draws = unpack_draws([chunk["draws"]], len(chunk["bounds"]) + 2)
     counts = draws[:, -1].astype(np.int64)
-    steps = trees.label_steps(draws[:, -2], np.array(chunk["low"]), np.array(chunk["high"]))
+    low, high = np.array([chunk["low"], chunk["high"]])
+    steps = np.rint((draws[:, -2] - low) * trees.steps_per_unit(low, high)).astype(np.int64)
     tallies = np.column_stack([np.ones_like(counts), counts, counts * steps])
     for feature, bounds in enumerate(chunk["bounds"]):
         values, sums = _sums_by_value(draws[:, feature], tallies)
