@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from closecast.functions.dates import month_label
 from closecast.sources.files import (
     BYTES_PER_MIB,
+    MAX_CSV_FILE_ROWS,
     data_files,
     read_csv,
     read_parquet,
@@ -33,7 +35,7 @@ CODEC_REPORT_SCHEMA = (
     "size_mib double, write_s double, read_s double"
 )
 
-_WRITE_AND_READ = {"csv": (write_csv, read_csv), "parquet": (write_parquet, read_parquet)}
+MIN_CSV_FILE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,11 @@ def replicate(table: DataFrame, copies: int) -> DataFrame:
 
 
 def store_and_measure(table: DataFrame, path: str, file_format: str, codec: str) -> tuple[DataFrame, Cost]:
-    """Write a copy and read it back."""
-    write, read = _WRITE_AND_READ[file_format]
+    """Write a copy and read it back. A CSV copy gets a file for every core, unless they would be tiny."""
+    write, read = write_parquet, read_parquet
+    if file_format == "csv":
+        share = math.ceil(table.count() / table.sparkSession.sparkContext.defaultParallelism)
+        write, read = partial(write_csv, file_rows=min(max(share, MIN_CSV_FILE_ROWS), MAX_CSV_FILE_ROWS)), read_csv
     spark, start = table.sparkSession, time.perf_counter()
     write(table, path, codec)
     written = time.perf_counter()
@@ -101,32 +106,32 @@ def compare_formats(table: DataFrame, folder: str, scales: Sequence[int] = SCALE
 
 
 def estimate_formats(table: DataFrame, folder: str, scales: Sequence[int] = SCALES[1:]) -> DataFrame:
-    """Predict `compare_formats` from a single copy per format.
+    """Predict `compare_formats` from one *wave* per format: the fewest copies that keep every core busy.
 
-    Size grows with the rows. Time is a fixed cost per job, measured on a copy without rows, plus the rest of
-    the single copy's time for each further wave of tasks that the cluster's cores have to work through.
+    That is a single copy of any large table. Size grows with the rows. Time is a fixed cost per job, measured on a
+    copy without rows, plus the rest of the measured time for each further wave of tasks. A task alone on the
+    machine would run faster than it does in a full wave, and promise too much.
     """
     spark = table.sparkSession
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores, tasks = spark.sparkContext.defaultParallelism, max(table.rdd.getNumPartitions(), 1)
+    copies = max(min(cores // tasks, min(scales) - 1), 1)
 
     def estimates(file_format: str, codec: str) -> list[Cost]:
-        path = f"{folder}/1x.{file_format}"
         # The first copy only warms the JVM up; most of a larger job would run warm.
-        store_and_measure(table, path, file_format, codec)
+        store_and_measure(table, f"{folder}/1x.{file_format}", file_format, codec)
         _, fixed = store_and_measure(table.limit(0), f"{folder}/0x.{file_format}", file_format, codec)
-        copy, single = store_and_measure(table, path, file_format, codec)
-        tasks = max(1, len(copy.inputFiles()))
+        _, wave = store_and_measure(replicate(table, copies), f"{folder}/wave.{file_format}", file_format, codec)
 
-        def seconds(fixed_s: float, single_s: float, scale: int) -> float:
-            waves = math.ceil(tasks * scale / cores) / math.ceil(tasks / cores)
-            return single_s + max(0.0, single_s - fixed_s) * (waves - 1)
+        def seconds(fixed_s: float, wave_s: float, scale: int) -> float:
+            waves = math.ceil(tasks * scale / cores) / math.ceil(tasks * copies / cores)
+            return wave_s + max(0.0, wave_s - fixed_s) * (waves - 1)
 
         return [
             Cost(
-                single.row_count * scale,
-                single.size_mib * scale,
-                seconds(fixed.write_s, single.write_s, scale),
-                seconds(fixed.read_s, single.read_s, scale),
+                wave.row_count // copies * scale,
+                wave.size_mib / copies * scale,
+                seconds(fixed.write_s, wave.write_s, scale),
+                seconds(fixed.read_s, wave.read_s, scale),
             )
             for scale in scales
         ]

@@ -21,6 +21,9 @@ BYTES_PER_MIB = 2**20
 # With rows of a megabyte, Parquet row groups and Arrow batches of the usual size would strain a task's memory.
 WIDE_BATCH_BYTES = 4 * BYTES_PER_MIB
 
+# Quoted text may span lines, so a CSV file can't be split, and one task reads it.
+MAX_CSV_FILE_ROWS = 2_000_000
+
 # The most buckets that Spark allows a table by default.
 MAX_BUCKETS = 100_000
 
@@ -106,10 +109,10 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_csv(rows: DataFrame, path: str, codec: str = "none") -> None:
-    """Write CSV with a header, creating the folder and replacing earlier output."""
+def write_csv(rows: DataFrame, path: str, codec: str = "none", file_rows: int = MAX_CSV_FILE_ROWS) -> None:
+    """Write CSV files of bounded size with a header, creating the folder and replacing earlier output."""
     writer = rows.write.options(**CSV_OPTIONS, **MARK_SUCCESS, timestampNTZFormat=_CSV_TIMESTAMP)
-    writer.csv(path, mode="overwrite", compression=codec)
+    writer.option("maxRecordsPerFile", file_rows).csv(path, mode="overwrite", compression=codec)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

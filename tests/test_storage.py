@@ -1,5 +1,6 @@
 """What the jobs leave on disk, and the reports about it."""
 
+import math
 from collections import Counter, defaultdict
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.operators.storage import write_by_month
+from closecast.operators import storage as measuring
+from closecast.operators.storage import Cost, write_by_month
 from closecast.plans import ingest, quality, steps, steps_sql, storage, storage_sql
 from closecast.sources.files import load_report
 from closecast.sources.tables import read_table
 from closecast.sources.workspace import exists, scratch_folder, scratch_scope, shared_folder, stage
 from tests import market
-from tests.support import assert_matches_sql, records, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, session_settings
 
 
 def test_format_report_and_its_estimate(spark, awkward_tables, awkward_dir, tmp_path):
@@ -35,6 +37,20 @@ def test_format_report_and_its_estimate(spark, awkward_tables, awkward_dir, tmp_
         assert all(min(estimate[column], measured[column]) > 0 for column in estimate if column.endswith("_s"))
 
 
+def test_estimated_times_hold_where_busy_cores_slow_each_other(spark, awkward_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+
+    def made_up_cost(table, *_):
+        rows = table.count()
+        tasks = table.rdd.getNumPartitions() if rows else 0
+        seconds = 0.2 + math.ceil(tasks / cores) * (1 + min(tasks, cores) / cores)
+        return table, Cost(rows, rows / 1000, 3 * seconds, seconds)
+
+    monkeypatch.setattr(measuring, "store_and_measure", made_up_cost)
+    measured = storage.format_report(spark, awkward_dir).where("scale != '1x'")
+    assert_same_rows(storage.approx_storage_estimate(spark, awkward_dir), measured)
+
+
 def test_codec_report(spark, awkward_tables, awkward_dir, tmp_path):
     report = records(storage.codec_report(spark, awkward_dir, str(tmp_path), keep_copies=True))
     assert len(list(tmp_path.glob("codec_copies/*/_SUCCESS"))) == 6
