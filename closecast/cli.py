@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,9 @@ from closecast.settings import Settings
 from closecast.sources.files import save_parquet
 from closecast.sources.workspace import MissingInputError
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+COMMANDS: Commands = {
     "import_price_csv": import_price_csv,
     "import_deliveries": import_deliveries,
     "convert_csv": convert_csv,
@@ -25,10 +27,10 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Commands = COMMANDS, package: str = "closecast") -> int:
     """Run one job and print the start of its result."""
-    options = vars(_parser().parse_args(arguments))
-    command = COMMANDS[options["command"]]
+    options = vars(_parser(commands, package).parse_args(arguments))
+    command = commands[options["command"]]
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("closecast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"closecast {options['command']}").getOrCreate()
@@ -43,12 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closecast", description=sys.modules["closecast"].__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, command in COMMANDS.items():
+def _parser(commands: Commands, package: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package, description=sys.modules[package].__doc__)
+    jobs = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, command in commands.items():
         description = inspect.getdoc(command)
-        job = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        job = jobs.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         for parameter in _parameters(command):
             if parameter.default is parameter.empty:
                 job.add_argument(parameter.name)
