@@ -10,7 +10,8 @@ from closecast.llm.jaccard_join import shingle_join
 from closecast.llm.mixing import Curriculum, cycled_schedules
 from closecast.llm.nbsvm import Hyperplane
 from closecast.llm.spans import span_summary
-from closecast.llm.tables import read_table
+from closecast.llm.spot_signatures import SpotSigs
+from closecast.llm.tables import read_table, stage, stage_alone
 from closecast.llm.tokens import default_tokenizer
 from closecast.llm.url_filter import ALLOW, BLOCK
 from closecast.llm.warc.archive import archive_pages, page_index
@@ -29,11 +30,19 @@ SCHEDULES = ((6, 5, 4), (1.5, 2.5, 1.5), (0.5, 0.75, 2))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+INSTRUCTION_LIMITS = packing.Limits(tokens=4096, segments=16, loss_tokens=3072)
+
 FOLDS = 5
 QUERY_EVERY = 50
 VECTOR_SCALE = 256
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and give it the smallest id that a chain of matching signatures leads to."""
+    docs, spots = read_table(spark, data_dir, "documents").select("doc_id", "text"), SpotSigs()
+    return stage_alone(spark, lambda: spots.classes(stage(spots.sign(docs).drop("text"), "signed")), "fingerprints")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in every document, and count those that look live. A document's source is its owner."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
@@ -88,7 +97,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id that a chain of near duplicates leads to."""
-    classes = shingle_join(read_table(spark, data_dir, "documents")).classes()
+    classes = stage_alone(spark, lambda: shingle_join(read_table(spark, data_dir, "documents")).classes(), "classes")
     return classes.select("doc_id", F.col("size").alias("n_shingles"), F.col("class_id").alias("component_id"))
 
 
@@ -98,6 +107,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return packed(docs, tokenizer_path, keep_ids=False)
 
 
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack all conversations into sequences for instruction tuning, in which only the answers bear loss."""
+    turns = read_table(spark, data_dir, "conversations")
+    examples = packing.conversation_pieces(turns, tokenizer_path or default_tokenizer(), INSTRUCTION_LIMITS)
+    return packing.pack(examples, INSTRUCTION_LIMITS)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the labelers' reliabilities on all documents, and find the personal data in each."""
     docs = read_table(spark, data_dir, "documents")

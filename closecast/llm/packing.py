@@ -94,7 +94,8 @@ def pack(
     All other columns are kept, and those two are replaced. Null and negative sizes count as 0. A piece that alone
     exceeds a limit gets a sequence of its own. Repeated rows are packed separately, and of equally good pieces the
     earlier is taken. Runs of rows with different values of `apart_by` share no sequence. Ids are unique but not
-    consecutive.
+    consecutive. They follow the order of a task's rows, so store the result before shuffling it if that order isn't
+    repeatable.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])

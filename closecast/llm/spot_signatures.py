@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import bind, or_empty
-from closecast.llm.set_join import JoinMethod, SetJoin, Threshold
+from closecast.llm.set_join import JoinMethod, SetJoin, Threshold, jaccard
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -83,6 +83,20 @@ class SpotSigs:
         signed = docs.withColumn("signatures", self.signatures("text"))
         return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
+    def compare(self, signed: DataFrame, label: str, other: Column) -> DataFrame:
+        """Compare each row's `signatures` with another set, such as that of a later version of its text.
+
+        Adds or replaces `<label>_signatures`, `<label>_fingerprint`, the similarity `near_<label>`, which is 1 for
+        two empty sets, and `matches_<label>`.
+        """
+        own, others = F.col("signatures"), F.col(f"{label}_signatures")
+        results = {
+            f"{label}_fingerprint": fingerprint(others),
+            f"near_{label}": jaccard(own, others),
+            f"matches_{label}": self.match(own, others),
+        }
+        return signed.withColumn(f"{label}_signatures", other).withColumns(results)
+
     def join(self, signed: DataFrame) -> SetJoin:
         """Match all rows of `doc_id` and `signatures`, which are read twice and so are best stored.
 

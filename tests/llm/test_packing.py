@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from closecast.cli import main
 from closecast.llm import jobs, words
+from closecast.llm.__main__ import COMMANDS
 from closecast.llm.packing import Limits, assemble, conversation_pieces, document_pieces, dot_product_bins, pack
 from closecast.llm.tokens import CachingEncoder, default_tokenizer
 from tests.llm.corpus import TEXTS, frame, prose
@@ -121,5 +123,14 @@ def test_conversations_bear_loss_on_the_answers(spark, ids_of):
         assert (len(own) == 1) == (len(tokens) <= 100 and sum(bears for _, bears in tokens) <= 40)
 
 
+def test_conversations_are_packed_from_the_command_line(spark, sample_dir, tmp_path):
+    commands = {job.__name__: job for job in COMMANDS}
+    assert main(["packed_conversations", sample_dir, "--save", str(tmp_path), "--show", "0"], commands) == 0
+    pieces = spark.read.parquet(str(tmp_path)).toArrow().to_pylist()
+    limits = jobs.INSTRUCTION_LIMITS
+    tokens, loss_tokens = (sum(piece[size] for piece in pieces) for size in ("length", "loss_tokens"))
+    assert len(sequences_of(pieces, limits)) <= 1.1 * max(tokens / limits.tokens, loss_tokens / limits.loss_tokens) + 1
+
+
 def test_empty_table(spark):
     assert jobs.packed(frame(spark, [], TEXTS)).isEmpty()

@@ -2,7 +2,6 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from closecast.llm.set_join import jaccard
 from closecast.llm.spot_signatures import SpotSigs
 from closecast.llm.tables import stage
 from tests.llm.corpus import TEXTS, all_links, assert_native, by_id, copy_groups, frame, prose, smallest_reachable
@@ -40,9 +39,10 @@ def test_signature_sets_equal_brute_force(spark, spots):
 def test_a_page_frame_does_not_change_the_likeness(spark):
     story = "The council has approved a new harbour bridge design yesterday evening"
     rows = [(story, f"Home | News | Sport | {story} | Login | Imprint"), (story, "The end is near"), (None, "")]
-    pairs, spots = frame(spark, rows, "a string, b string"), SpotSigs()
-    likenesses = pairs.select(jaccard(spots.signatures("a"), spots.signatures("b"))).collect()
-    assert likenesses == [(1,), (0,), (1,)]
+    pairs, spots = frame(spark, rows, "text string, other string"), SpotSigs()
+    compared = spots.compare(spots.sign(pairs), "other", spots.signatures("other")).collect()
+    results = [(row.near_other, row.matches_other, row.fingerprint == row.other_fingerprint) for row in compared]
+    assert results == [(1, True, True), (0, False, False), (1, True, True)]
 
 
 def test_classes_equal_brute_force(spark):
