@@ -11,7 +11,7 @@ with a schema that leaves out both block columns, none is.
 **Writing.** Tasks write files under hidden names, and only the files of the attempts that Spark accepts are made
 visible, so a lost executor leaves no duplicates.
 
-Paths are local ones or URIs that `pyarrow.fs` knows, such as `hdfs://` and `s3://`.
+Paths are resolved as Spark resolves them, and opened through `pyarrow.fs`, which knows local files, HDFS and S3.
 """
 
 import io
@@ -31,6 +31,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from closecast.batches import arrow_schema
 from closecast.llm.warc import records
+from closecast.sources.workspace import absolute
 
 HEADER_COLUMNS = (
     "record_type string, record_id string, target_uri string, date string, content_type string, "
@@ -68,7 +69,8 @@ def read_warc(spark: SparkSession, path: str, schema: str = ALL_COLUMNS, **optio
     _register(spark)
     columns = StructType.fromDDL(schema).names
     reader = spark.read.format("warc").schema(schema if "offset" in columns else f"{schema}, offset bigint")
-    rows = reader.option("minPartitions", spark.sparkContext.defaultParallelism).options(**options).load(path)
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    rows = reader.options(**options).load(absolute(spark, path))
     # With a predicate that always holds, each query pushes its own instead of inheriting the previous query's.
     return rows.where(F.col("offset") >= 0).select(*columns)
 
@@ -79,7 +81,7 @@ def write_warc(rows: DataFrame, path: str, **options: object) -> None:
     Options: `compression` (`gzip` or `none`), `level`, `fileBytes` and `splitBytes`. Nothing is ever overwritten.
     """
     _register(rows.sparkSession)
-    rows.write.format("warc").options(**options).save(path, mode="append")
+    rows.write.format("warc").options(**options).save(absolute(rows.sparkSession, path), mode="append")
 
 
 def _register(spark: SparkSession) -> None:
@@ -236,7 +238,9 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or local path, and the path within it."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), os.path.abspath(location))
+    if "://" in location:
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return fs.LocalFileSystem(), os.path.abspath(location)
 
 
 def _written_paths(messages: list[Written | None]) -> list[str]:
