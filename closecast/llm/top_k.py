@@ -25,7 +25,6 @@ from closecast.partitioning import MAX_TASKS
 INNER_PRODUCT, SQUARED_DISTANCE = "inner_product", "squared_distance"
 
 BLOCK_VALUES = 2**20
-SEGMENT_GROWTH = 4
 
 # Bounds are computed in floating point. Giving way by this share of the squared norms keeps them true.
 _ROUNDING = 1e-9
@@ -83,7 +82,7 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Vectors with their squared `norms` and their segment statistics at each of the `levels`, coarsest first."""
+    """Vectors with their squared `norms` and `levels` of segment statistics, from one segment to pairs of values."""
 
     ids: np.ndarray
     values: np.ndarray
@@ -93,9 +92,9 @@ class Vectors:
     @classmethod
     def of(cls, ids: np.ndarray, values: np.ndarray) -> "Vectors":
         levels, segments = [], 1
-        while 2 * segments < values.shape[1]:
+        while 2 * segments <= values.shape[1]:
             levels.append(segment_statistics(values, segments))
-            segments *= SEGMENT_GROWTH
+            segments *= 4 if 8 * segments <= values.shape[1] else 2
         return cls(ids, values, np.square(values, dtype=float).sum(axis=1), levels)
 
 
@@ -119,9 +118,13 @@ def best_of(candidates: Vectors, queries: Vectors, at: int, k: int, metric: str)
         if len(alive) <= 4 * k:
             break
         norms = candidates.norms[alive] + queries.norms[at]
-        least_distance = (1 - _ROUNDING) * norms - 2 * (level[alive] @ query_level[at])
+        # Picking rows out costs more than multiplying all of them, until most have gone.
+        products = level[alive] @ query_level[at] if 3 * len(alive) < len(level) else (level @ query_level[at])[alive]
+        least_distance = (1 - _ROUNDING) * norms - 2 * products
         most_gain = (norms - least_distance) / 2 if metric == INNER_PRODUCT else -least_distance
-        promising = alive[np.argpartition(most_gain, -4 * k)[-4 * k :]]
+        # Scoring the most promising candidates raises the floor, and may cost a small share of what the level does.
+        tries = max(4 * k, len(alive) * level.shape[1] // (32 * len(query)))
+        promising = alive[np.argpartition(most_gain, -tries)[-tries:]]
         floor = max(floor, np.partition(gains(promising), -k)[-k])
         alive = alive[most_gain >= floor]
 
