@@ -7,6 +7,7 @@ return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.cli import main
 from closecast.llm import jobs, pii, quality
 from closecast.llm.jaccard_join import drop_near_duplicates
 from closecast.llm.tables import read_table, stage
@@ -55,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(commands={"run": run}, package=__name__))
