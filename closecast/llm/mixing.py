@@ -45,7 +45,8 @@ class Curriculum:
         self._docs, self._seed = docs, seed
         self._sizes = stage(docs.select("doc_id", _source_key(), _unit(), word_count("text").alias("size")), "sizes")
         sources = stage(_weighed_sources(self._sizes, schedules), "sources")
-        self._sources = broadcast_if_small(_with_targets(sources, budget, max_epochs), sources.count())
+        self._source_count = sources.count()
+        self._sources = broadcast_if_small(_with_targets(sources, budget, max_epochs), self._source_count)
         self._placements = stage(self._place(stage(self._queue(), "queue")), "placements")
 
     def documents(self) -> DataFrame:
@@ -98,8 +99,9 @@ class Curriculum:
         columns, excess = queue.columns, F.col("start") + F.col("words") - F.col("target")
         queue = queue.join(self._sources, "source_key").select(*columns, "target")
         left_out = queue.where(excess > 0)
-        gaps = left_out.groupBy("source_key").agg(F.min("start").alias("start"))
-        fillers = join_summary(left_out.drop("start"), gaps, "source_key").groupBy("source_key")
+        gaps = broadcast_if_small(left_out.groupBy("source_key").agg(F.min("start").alias("start")), self._source_count)
+        # Grouping by the join's own key would forbid Spark to split a hot source in that join.
+        fillers = join_summary(left_out.drop("start"), gaps, "source_key").groupBy(F.hex("source_key"))
         fillers = fillers.agg(F.min(F.struct(F.abs(excess), *columns)).alias("best")).select("best.*")
 
         taken = queue.where(excess <= 0).select(*columns).union(fillers.select(*columns))
@@ -147,7 +149,7 @@ def _weighed_sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise a common level of words per weight until the sources below their ceiling absorb the whole budget.
 
-    Each round is one sum over the sources and lifts at least one more of them to its ceiling.
+    Each pass is one sum over the sources and lifts at least one more of them to its ceiling.
     """
     ceiling, weight = F.col("source_size") * max_epochs, F.col("weight")
     level = 0.0
