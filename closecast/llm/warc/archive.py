@@ -1,7 +1,7 @@
 """Archiving pages with each payload stored once, and reading such archives back."""
 
 import string
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closecast.llm.columns import or_empty
 from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
+from closecast.llm.warc.records import format_date
 from closecast.llm.warc.source import read_warc, write_warc
 from closecast.partitioning import broadcast_if_small
 
@@ -27,7 +28,7 @@ def archive_pages(
     with the largest id, then url, is a response, and the others revisit it. A null id or url leaves out its header.
     Rows that repeat in all three columns give equal records. The options are those of `write_warc`.
     """
-    date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = format_date(captured_at or datetime.now())
     captures = (
         pages.select("page_id", F.col("url").alias("target_uri"), or_empty("html").cast("binary").alias("payload"))
         .withColumns({"sha1": F.sha1("payload"), "bytes": F.length("payload")})
@@ -84,8 +85,8 @@ def restore_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _of_type(spark: SparkSession, path: str, record_type: str, columns: str) -> DataFrame:
-    records = read_warc(spark, path, f"record_type string, page_id bigint, {columns}")
-    return records.where(F.col("record_type") == record_type).drop("record_type")
+    schema = f"record_type string, page_id bigint, {columns}"
+    return read_warc(spark, path, schema, F.col("record_type") == record_type).drop("record_type")
 
 
 def _with_revisits(responses: DataFrame, revisits: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 # The named fields of WARC 1.1.
@@ -47,12 +48,16 @@ def header_name(column: str) -> str:
     return next(standard, re.sub("[^A-Za-z0-9]", "-", column).title())
 
 
+def format_date(moment: datetime) -> str:
+    """A moment as the value of a date header."""
+    return moment.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """A whole record. Null headers are left out, and control characters in the others are percent-encoded."""
+    """A whole record. Control characters in its headers are percent-encoded."""
     lines = [
         f"{name}: " + re.sub(r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}", str(value))
         for name, value in {**headers, "Content-Length": len(block)}.items()
-        if value is not None
     ]
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 

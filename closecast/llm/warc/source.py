@@ -22,10 +22,11 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
@@ -60,24 +61,27 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = ALL_COLUMNS, **options: object) -> DataFrame:
-    """The records in an archive, or in all archives below a folder. A missing header is null.
+def read_warc(
+    spark: SparkSession, path: str, schema: str = ALL_COLUMNS, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records that meet a condition, from an archive or from all archives below a folder.
 
-    Option: `partitionBytes`. A damaged archive fails the job with its path. Spark keeps one set of pushed predicates
-    per call of this function, so a query that filters the same archives in two ways must call it twice.
+    A missing header is null. A damaged archive fails the job with its path. Option: `partitionBytes`.
+
+    Only `where` is pushed into the scan, and later filters run after it. Spark keeps one set of pushed predicates per
+    loaded source, so a query that filtered the result in two ways would otherwise get the same records for both.
     """
     _register(spark)
-    columns = StructType.fromDDL(schema).names
-    reader = spark.read.format("warc").schema(schema if "offset" in columns else f"{schema}, offset bigint")
-    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-    rows = reader.options(**options).load(absolute(spark, path))
-    # With a predicate that always holds, each query pushes its own instead of inheriting the previous query's.
-    return rows.where(F.col("offset") >= 0).select(*columns)
+    reader = spark.read.format("warc").schema(schema).option("minPartitions", spark.sparkContext.defaultParallelism)
+    rows = reader.options(**options).load(absolute(spark, path)).where(where)
+    # The optimizer moves no filter past one that it takes for random.
+    return rows.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, path: str, **options: object) -> None:
     """Add a record per row to a folder of archives, with a header for each column that isn't null.
 
+    Without a `record_type`, `record_id` or `date`, a record is a resource, with a random id and the present time.
     Options: `compression` (`gzip` or `none`), `level`, `fileBytes` and `splitBytes`. Nothing is ever overwritten.
     """
     _register(rows.sparkSession)
@@ -194,6 +198,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._location, self._gzip, self._level = options["path"], compression == "gzip", int(options.get("level", 3))
         self._file_bytes = int(options.get("fileBytes", FILE_BYTES))
         self._split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
+        self._date = records.format_date(datetime.now())
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         file_system, folder = _locate(self._location)
@@ -229,10 +234,14 @@ class WarcWriter(datasource.DataSourceArrowWriter):
             names = {column: records.header_name(column) for column in columns}
             for row in (row for first in range(0, len(batch), 64) for row in batch.slice(first, 64).to_pylist()):
                 http_headers = f"{row['http_headers']}\r\n\r\n".encode() if row.get("http_headers") else b""
-                headers = {header: row[column] for column, header in names.items()}
+                headers = self._mandatory_headers()
+                headers.update((header, row[column]) for column, header in names.items() if row[column] is not None)
                 record = records.encode_record(headers, http_headers + (row.get("payload") or b""))
                 yield records.gzip_member(record, self._level) if self._gzip else record
 
+    def _mandatory_headers(self) -> dict[str, object]:
+        return {"WARC-Type": "resource", "WARC-Record-ID": f"<{uuid.uuid4().urn}>", "WARC-Date": self._date}
+
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or local path, and the path within it."""

@@ -14,7 +14,7 @@ from closecast.llm.warc import records
 from closecast.llm.warc.archive import archive_pages, page_index, restore_pages
 from closecast.llm.warc.source import ALL_COLUMNS, HEADER_COLUMNS, WarcReader, WarcWriter, read_warc
 from tests.llm.corpus import by_id, frame, prose, run_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_scanned
 
 PAGES = "page_id bigint, url string, html string"
 ODD_PAGES = [
@@ -92,7 +92,13 @@ def test_splitting_and_pushed_predicates_change_no_result(spark, archive):
         "target_uri IS NULL OR page_id % 2 = 0",
         "true",
     ):
-        assert_same_rows(split.where(condition), whole.where(condition))
+        assert_same_rows(read_warc(spark, archive, schema, condition, partitionBytes=3000), whole.where(condition))
+
+
+def test_the_scan_returns_only_wanted_records_and_can_be_filtered_in_two_ways(spark, archive):
+    revisits = read_warc(spark, archive, where="record_type = 'revisit'")
+    assert rows_scanned(revisits) == 4
+    assert revisits.where("target_uri IS NULL").union(revisits.where("target_uri LIKE '%a.example%'")).count() == 3
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
