@@ -126,7 +126,7 @@ KINDS = (
     ),
     Kind(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
+        r"[0-9](?:[\x20-]?[0-9]){13,}+",
         hint="digit",
         cues=_CARD_CUES,
         check=_is_card,
