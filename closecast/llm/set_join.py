@@ -187,7 +187,7 @@ class SetJoin:
         member = F.struct("node", "label", "size", "rest", (F.col("label") == F.col("hub.label")).alias("with_hub"))
         hopeful = stage(hopeful.select("bucket", "cells", member.alias("member")), "open-buckets")
 
-        # Of two members with different labels, at least one lacks the hub's. Only those go round the cells.
+        # Of two members with different labels, at least one lacks the hub's. Only those visit every cell.
         a, b = F.col("a"), F.col("b")
         every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
         own_cell = F.pmod(F.xxhash64("member.node"), F.col("cells"))

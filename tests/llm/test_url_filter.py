@@ -38,7 +38,7 @@ def fits_pattern(pattern: str, target: str) -> bool:
     return bool(re.match(lead + body + r"\Z" * pattern.endswith("|"), target, re.I | re.S | re.A))
 
 
-def judge(url: str | None, sites, patterns) -> dict:
+def verdict_of(url: str | None, sites, patterns) -> dict:
     parts = re.search("://([^/?#]*)([^?#]*)([^#]*)", url or "")
     host, path, query = (parts[1].encode().lower().decode(), parts[2], parts[3]) if parts else ("", "", "")
     fitting = [
@@ -54,7 +54,7 @@ def judge(url: str | None, sites, patterns) -> dict:
 def assert_judged(rows, urls: dict, sites, patterns) -> None:
     assert_native(rows)
     found = by_id(rows, lambda row: {name: row[name] for name in ("host", "path", "rule", "verdict")}, "page_id")
-    assert found == {page_id: judge(url, sites, patterns) for page_id, url in urls.items()}
+    assert found == {page_id: verdict_of(url, sites, patterns) for page_id, url in urls.items()}
 
 
 def test_job_equals_trying_every_rule(spark, sample_dir, tmp_path):
