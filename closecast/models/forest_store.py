@@ -21,6 +21,7 @@ from closecast.models.arrays import to_matrix, training_matrices, unpack
 from closecast.models.trees import LEAF, Bootstrap, Descent, Grower, Level, bootstraps
 from closecast.models.trunks import NODE, Trunks, grow_trunks, unpack_draws
 from closecast.operators.samples import Samples
+from closecast.partitioning import shuffle_width
 from closecast.settings import LABEL
 from closecast.sources.files import read_bucketed, read_parquet, write_bucketed
 
@@ -208,7 +209,8 @@ def _branch_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFra
 
 def _slices(rows: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per ticker and run of `SLICE_ROWS` usable rows, which it holds in `rows`."""
-    sliced = rows.groupBy("name", F.floor(F.col("usable_no") / SLICE_ROWS))
+    rows = rows.withColumn("_slice", F.floor(F.col("usable_no") / SLICE_ROWS))
+    sliced = rows.repartition(shuffle_width(rows.sparkSession), "name", "_slice").groupBy("name", "_slice")
     return sliced.agg(F.collect_list(F.struct(*key, *features)).alias("rows")).select("name", "rows")
 
 

@@ -2,7 +2,7 @@
 
 These are the same trees that `trees.Grower` would grow: the same draws, and at every node the best of all cuts on
 all features. Only the plan differs. A node's draws lie in *chunks* of bounded size, and all large nodes of all
-trees and tickers are split together, one level per round:
+trees and tickers are split together, one level per pass:
 
 1. Marks taken from the chunks divide each feature's values into ranges that fit a task.
 2. Each chunk sends every range its sums per value, and its sums over the ranges before that one.
@@ -28,7 +28,7 @@ from closecast.models.arrays import training_matrices, unpack
 from closecast.operators.series import MIN_BLOCK_ROWS, block_rows
 from closecast.partitioning import broadcast_if_small, task_count
 from closecast.settings import LABEL
-from closecast.sources.files import read_parquet, write_wide_rows
+from closecast.sources.files import empty_table, read_parquet, write_wide_rows
 from closecast.sources.workspace import scratch_folder
 
 # `node` is the path from the root: a 0 for each step to the left, and a 1 for each to the right.
@@ -81,17 +81,17 @@ def grow_trunks(training: DataFrame, most_rows: int, features: Sequence[str], tr
         chunks = read_parquet(spark, f"{folder}/chunks/{depth}", _CHUNK_SCHEMA)
         large = _large_nodes(chunks, len(features), limit)
         (open_draws,) = large.agg(F.zeroifnull(F.sum("weight"))).first()
+        if not open_draws:
+            break
         draws = chunks.select(*NODE, "train_rows", "draws")
         open_chunks = draws.join(broadcast_if_small(large, most_large * len(features)), NODE)
         splits = _best_splits(open_chunks, seed, task_count(spark, open_draws * len(features), DRAWS_PER_TASK))
-        write_wide_rows(splits if open_draws else splits.limit(0), f"{folder}/splits/{depth}")
-        if not open_draws:
-            break
+        write_wide_rows(splits, f"{folder}/splits/{depth}")
         splits = broadcast_if_small(read_parquet(spark, f"{folder}/splits/{depth}", _SPLIT_SCHEMA), most_large)
         divide = partial(_divide, width=len(features) + 2, limit=limit)
         chunks = _map_records(draws.join(splits, NODE), divide, _CHUNK_SCHEMA)
 
-    splits = read_parquet(spark, f"{folder}/splits/*", _SPLIT_SCHEMA)
+    splits = read_parquet(spark, f"{folder}/splits/*", _SPLIT_SCHEMA) if depth else empty_table(spark, _SPLIT_SCHEMA)
     chunks = read_parquet(spark, f"{folder}/chunks/*", _CHUNK_SCHEMA).drop("marks")
     ends = chunks.join(broadcast_if_small(splits.select(*NODE), most_large * depth), NODE, "anti")
     return Trunks(splits, ends, limit, tasks)
