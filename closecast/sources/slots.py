@@ -38,7 +38,8 @@ def write_slotted(rows: DataFrame, path: str, order: Sequence[str], most_rows: i
     bucket = F.floor(_slot(order[0]) / SLOTS * buckets)
     rows = rows.withColumn(_BUCKET, F.concat(bucket.cast("string"), F.lit(f"-of-{buckets}")))
     rows = rows if most_rows is None else rows.hint("rebalance", _BUCKET)
-    slotted_writer(rows, [_BUCKET], order).parquet(path, mode="overwrite", compression="snappy")
+    writer = slotted_writer(rows, [_BUCKET], order).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", compression="snappy")
 
 
 def slotted_writer(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
