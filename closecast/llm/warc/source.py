@@ -91,6 +91,8 @@ def write_warc(rows: DataFrame, path: str, **options: object) -> None:
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks for the source in the thread's active session, which a newly started thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcDataSource(datasource.DataSource):

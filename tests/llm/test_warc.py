@@ -1,5 +1,6 @@
 import gzip
 import io
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -141,6 +142,7 @@ def test_only_the_accepted_attempt_of_a_task_is_read(spark, tmp_path):
     assert [row["payload"] for row in read_directly(tmp_path, ALL_COLUMNS)] == [b"x"]
 
 
-def test_empty_table(spark, tmp_path):
-    archive_pages(frame(spark, [], PAGES), str(tmp_path / "none"))
+def test_empty_table_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, frame(spark, [], PAGES), str(tmp_path / "none")).result()
     assert page_index(spark, str(tmp_path / "none")).isEmpty()
