@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.plans.catalog import JOBS
 from closecast.plans.imports import convert_csv, import_deliveries, import_price_csv
-from closecast.plans.reports import show_report
+from closecast.plans.reports import show_report, show_results
 from closecast.settings import Settings
 from closecast.sources.files import save_parquet
 from closecast.sources.workspace import MissingInputError
@@ -23,6 +23,7 @@ COMMANDS: Commands = {
     "import_deliveries": import_deliveries,
     "convert_csv": convert_csv,
     "show_report": show_report,
+    "show_results": show_results,
     **JOBS,
 }
 

@@ -75,3 +75,13 @@ def cell_type_index(text: Column) -> Column:
         .when(text.rlike(_DECIMAL) | text.isin(*INFINITE_TEXTS), CELL_TYPES.index("double"))
         .otherwise(CELL_TYPES.index("string"))
     )
+
+
+def verbatim_type_index(text: Column) -> Column:
+    """The same for text taken as it is: only null is empty, and padding or a word such as `NA` makes a string."""
+    return (
+        F.when(text.isNull(), CELL_TYPES.index("empty"))
+        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), CELL_TYPES.index("long"))
+        .when(parse_price(text).isNotNull(), CELL_TYPES.index("double"))
+        .otherwise(CELL_TYPES.index("string"))
+    )

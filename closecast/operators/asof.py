@@ -9,18 +9,24 @@ from closecast.operators.series import Series, latest_value
 
 
 def asof_series(
-    rows: DataFrame, lookups: DataFrame, on: str, row_id: str, carry: Sequence[str], drop_copies: bool = False
+    rows: DataFrame,
+    lookups: DataFrame,
+    on: str,
+    row_id: str,
+    carry: Sequence[str],
+    drop_copies: bool = False,
+    key: Sequence[str] = ("name",),
 ) -> Series:
-    """Give each row the `carry` columns of the last lookup with its name and an `on` value not above its own.
+    """Give each row the `carry` columns of the last lookup with its key and an `on` value not above its own.
 
     They all come from that one lookup, nulls included, and are null without a match. Lookups that tie are
     ordered by their own `row_id` column.
     """
-    place = ["name", on, *([row_id] if row_id in lookups.columns else [])]
+    place = [*key, on, *([row_id] if row_id in lookups.columns else [])]
     markers = lookups.select(*place, F.lit(False).alias("_is_row"), F.struct(*carry).alias("_lookup"))
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(markers, allowMissingColumns=True)
     return (
-        Series.of(merged, [on, "_is_row", row_id], drop_copies=drop_copies)
+        Series.of(merged, [on, "_is_row", row_id], key, drop_copies=drop_copies)
         .accumulate(_match=latest_value(F.col("_lookup")))
         .where(F.col("_is_row"))
         .with_columns(**{column: F.col("_match")[column] for column in carry})

@@ -72,22 +72,16 @@ def store_and_measure(table: DataFrame, path: str, file_format: str, codec: str)
     write(table, path, codec)
     written = time.perf_counter()
     copy = read(spark, path, table.schema)
-    rows = _decode(copy)
+    rows = decode_all(copy)
     end = time.perf_counter()
     return copy, Cost(rows, size_mib(spark, path), written - start, end - written)
 
 
-def convert_and_measure(csv: DataFrame, csv_path: str, parquet_path: str) -> DataFrame:
-    """Write a CSV dataset as a new Parquet one, and report on both as `compare_formats` does. No CSV is written."""
-    spark, start = csv.sparkSession, time.perf_counter()
-    rows = _decode(csv)
-    read = time.perf_counter()
-    csv.write.parquet(parquet_path, mode="errorifexists", compression="snappy")
-    written = time.perf_counter()
-    _decode(read_parquet(spark, parquet_path, csv.schema))
-    seconds = read - start, time.perf_counter() - written, None, written - read
-    sizes = size_mib(spark, csv_path), size_mib(spark, parquet_path)
-    return small_table(spark, [("1x", rows, *sizes, *seconds)], FORMAT_REPORT_SCHEMA)
+def decode_all(table: DataFrame) -> int:
+    """Read every column of every row, which a count would not, and give the number of rows."""
+    rows_read = Observation()
+    table.observe(rows_read, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return rows_read.get["rows"]
 
 
 def compare_formats(table: DataFrame, folder: str, scales: Sequence[int] = SCALES) -> DataFrame:
@@ -177,10 +171,3 @@ def measure_months(stored: DataFrame, path: str) -> DataFrame:
 def _format_row(scale: int, csv: Cost, parquet: Cost) -> tuple:
     seconds = (csv.read_s, parquet.read_s, csv.write_s, parquet.write_s)
     return (f"{scale}x", csv.row_count, csv.size_mib, parquet.size_mib, *seconds)
-
-
-def _decode(table: DataFrame) -> int:
-    """Read every column of every row, which a count would not, and give the number of rows."""
-    rows_read = Observation()
-    table.observe(rows_read, F.count("*").alias("rows")).write.format("noop").mode("append").save()
-    return rows_read.get["rows"]

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from closecast.models import forecasts
 from closecast.models.backtest import both_models, named_model, predict
+from closecast.models.linear import fit_linear, linear_prediction
 from closecast.operators.bars import clean_bars, daily_series
 from closecast.operators.indicators import with_indicators_and_label
 from closecast.operators.quality import list_tickers
+from closecast.operators.replay import known_at_requests
+from closecast.operators.samples import build_samples
 from closecast.operators.trading_days import with_open_days
 from closecast.partitioning import KeySet, broadcast_if_small
 from closecast.plans.inputs import actual_next_close, forest_samples, forest_samples_of
 from closecast.settings import DRILLDOWN, PREDICTION_COLUMNS, Settings
 from closecast.sources.files import save_parquet
 from closecast.sources.tables import read_table
-from closecast.sources.workspace import output_folder
+from closecast.sources.workspace import output_folder, stage
 
 DEFAULT_TICKER = "ZUVO"
 
@@ -95,6 +98,22 @@ def drilldown_series(spark: SparkSession, data_dir: str, settings: Settings = DR
     return reduce(DataFrame.union, map(charts, PREDICTION_COLUMNS))
 
 
+def point_in_time_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DRILLDOWN) -> DataFrame:
+    """For every request, rebuild the prices that the change feed had made known by then, and their forecast.
+
+    The linear models are those of the stored panel.
+    """
+    requests = read_table(spark, data_dir, "drill_requests")
+    requested = KeySet.of(requests, "name")
+    prices, updates = (requested.select(read_table(spark, data_dir, name)) for name in ("daily_prices", "bar_updates"))
+    models = stage(fit_linear(build_samples(daily_series(prices), settings)), "models")
+    known = known_at_requests(requests, prices, updates, settings)
+    scored = known.join(broadcast_if_small(models, requested.count), "name", "left")
+    shown = ["known_bars", "as_of_date", "close", settings.sma_column, settings.rsi_column]
+    forecast = linear_prediction(settings.features).alias("forecast_lr")
+    return scored.select("request_id", "name", "requested_at", *shown, forecast)
+
+
 def _prices(spark: SparkSession, data_dir: str, ticker: str | None) -> DataFrame:
     prices = read_table(spark, data_dir, "daily_prices")
     return prices if ticker is None else prices.where(F.col("name") == ticker)

@@ -1,12 +1,12 @@
-"""Commands that make Parquet tables from CSV files. They never replace a table that is there."""
+"""Commands that make Parquet tables from CSV files. An import never replaces a table that is there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.operators.conversion import convert_and_profile
 from closecast.operators.ordering import number_in_order
-from closecast.operators.storage import convert_and_measure
-from closecast.sources.files import read_parquet
-from closecast.sources.price_csv import read_price_csv, scan_csv
+from closecast.sources.files import read_parquet, save_report
+from closecast.sources.price_csv import read_price_csv
 from closecast.sources.tables import table_path
 from closecast.sources.workspace import require
 
@@ -33,9 +33,13 @@ def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFr
     return _create(deliveries, data_dir, "price_files")
 
 
-def convert_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
-    """Convert any CSV file or folder with a header to Snappy Parquet unchanged, and compare their sizes and times."""
-    return convert_and_measure(scan_csv(spark, csv_path), csv_path, parquet_path)
+def convert_csv(spark: SparkSession, csv_path: str, output_dir: str, multi_line: bool = False) -> DataFrame:
+    """Convert any CSV file or folder to Snappy Parquet unchanged, and report its columns, sizes and times.
+
+    Writes `converted`, and `conversion_profile` as CSV.
+    """
+    profile = convert_and_profile(spark, csv_path, f"{output_dir}/converted", multi_line)
+    return save_report(profile, f"{output_dir}/conversion_profile")
 
 
 def _create(rows: DataFrame, data_dir: str, table: str) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.operators import indicators, signals
-from closecast.operators.bars import daily_series
+from closecast.operators.bars import clean_bars, daily_series, last_of_each_day
 from closecast.operators.grouped import transform_series
+from closecast.operators.series import Series
 from closecast.operators.smoothing import ExponentialMean, with_wilder_rsi
 from closecast.plans.inputs import daily_bars, daily_closes
 from closecast.settings import BAR_VALUES, BATCH, ZERO_FILL
+from closecast.sources import deliveries
+from closecast.sources.files import save_parquet
 from closecast.sources.tables import read_table, table_path
+from closecast.sources.workspace import output_folder
 
 SWEPT_SMA_WINDOWS = (10, 20, 50, 200)
 SWEPT_RSI_WINDOWS = (7, 14, 28)
@@ -38,6 +42,19 @@ def add_indicators_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.with_indicators(daily_bars(spark, data_dir), replace(BATCH, rsi_variant=ZERO_FILL)).rows
 
 
+def indicators_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from raw CSV deliveries to an indicator table that keeps every further column of the files.
+
+    The last delivered bar of a day counts. Writes, under `file_indicators`, `panel`, `rejected` and `indicators`.
+    """
+    files = read_table(spark, data_dir, "price_files")
+    folder = f"{output_folder(spark, output_dir, 'indicators')}/file_indicators"
+    panel, _ = deliveries.load(files, f"{folder}/panel", f"{folder}/rejected", with_extras=True)
+    series = last_of_each_day(Series.of(clean_bars(panel), ["date", *deliveries.DELIVERY_ORDER]))
+    columns = ["name", "date", "file_id", *BATCH.features, "extra_headers", "extra_values"]
+    return save_parquet(indicators.with_indicators(series).rows.select(*columns), f"{folder}/indicators")
+
+
 def gain_loss_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the steps behind the RSI: each change, its gain and loss, and their 14-row means."""
     return indicators.with_gains_and_losses(daily_closes(spark, data_dir)).rows.drop("close")

@@ -1,5 +1,6 @@
 """What the jobs of `indicators` return, in DuckDB's SQL."""
 
+from closecast.plans.ingest_sql import DELIVERIES
 from closecast.plans.shared_sql import DAILY, DAILY_INDICATORS, STORED, indicators_of, merged_bars, rsi, sma
 
 _BAR = "row_id, name, date, open, high, low, close, volume"
@@ -9,6 +10,19 @@ end_of_day AS (SELECT * FROM indicators QUALIFY row_id = max(row_id) OVER (PARTI
 
 STRICT_INDICATORS = f"WITH {DAILY_INDICATORS} SELECT {_BAR}, sma20, rsi14 FROM indicators"
 
+DELIVERED_INDICATORS = f"""
+WITH {DELIVERIES},
+delivered AS (
+    SELECT *,
+        [name_at] || [list_position(headers, h) FOR h IN ['date', 'open', 'high', 'low', 'close', 'volume']] AS used
+    FROM loaded WHERE name IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY name, date ORDER BY file_id DESC, line_no DESC) = 1),
+{indicators_of("delivered", "date")}
+SELECT name, date, file_id, open, high, low, close, volume, sma20, rsi14,
+    [h FOR h, i IN headers IF NOT list_contains(used, i)] AS extra_headers,
+    [f FOR f, i IN fields IF NOT list_contains(used, i)] AS extra_values
+FROM indicators"""
+
 ZERO_FILL_INDICATORS = f"WITH {DAILY_INDICATORS} SELECT {_BAR}, sma20, rsi_zero_fill AS rsi14 FROM indicators"
 
 GAINS_AND_LOSSES = f"""

@@ -9,6 +9,7 @@ from closecast.models.backtest import linear_test_rows
 from closecast.models.linear import fit_linear, score_linear
 from closecast.models.pooled import compare_with_pooled_linear
 from closecast.models.robust import robust_scorecard
+from closecast.models.trading import trading_results
 from closecast.operators.sketches import quantile_estimates
 from closecast.plans.inputs import actual_next_close, daily_bars, daily_samples
 from closecast.settings import DRILLDOWN
@@ -92,6 +93,11 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_bands(daily_samples(spark, data_dir, DRILLDOWN))
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold, each test day, the tickers predicted to rise, and compare the compounded result with holding all."""
+    return trading_results(linear_test_rows(daily_samples(spark, data_dir)))
+
+
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast five trading days ahead by feeding each linear prediction back in as a new bar."""
     return forecasts.forecast_steps_ahead(daily_bars(spark, data_dir))

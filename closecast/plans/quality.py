@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.operators import quality
-from closecast.operators.bars import daily_series, deduplicate
+from closecast.operators import quality, repair
+from closecast.operators.bars import daily_series, deduplicate, latest_bars
 from closecast.operators.trading_days import missing_stretches
 from closecast.plans.inputs import daily_closes
+from closecast.sources import deliveries
 from closecast.sources.files import save_parquet, write_parquet
 from closecast.sources.tables import read_table
-from closecast.sources.workspace import output_folder
+from closecast.sources.workspace import output_folder, scratch_scope, stage
 
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,22 @@ def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     return faulty.select("row_id", F.explode("rules").alias("rule"), "name", "date")
 
 
+def repaired_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build one trusted panel: apply the change feed, and mend faulty or missing days from the CSV deliveries.
+
+    Writes, under `repair`, `delivered`, `rejected_lines`, `quarantined_bars` and `panel`.
+    """
+    tables = ("daily_prices", "bar_updates", "price_files", "trading_calendar")
+    prices, updates, files, calendar = (read_table(spark, data_dir, table) for table in tables)
+    folder = f"{output_folder(spark, output_dir, 'repair')}/repair"
+    delivered, _ = deliveries.load(files, f"{folder}/delivered", f"{folder}/rejected_lines")
+    delivered = latest_bars(delivered, deliveries.DELIVERY_ORDER)
+    with scratch_scope(spark):
+        checked = stage(repair.candidates(prices, updates, delivered, calendar), "candidates")
+        write_parquet(repair.faulty(checked), f"{folder}/quarantined_bars")
+        return save_parquet(repair.first_sound(checked), f"{folder}/panel")
+
+
 def dedupe_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the last loaded bar per ticker and date, and flag days whose copies disagree.
 

@@ -1,6 +1,7 @@
 """What the jobs of `quality` return, in DuckDB's SQL."""
 
-from closecast.plans.shared_sql import DAILY, FINITE_VALUES, STORED
+from closecast.plans.ingest_sql import DELIVERIES
+from closecast.plans.shared_sql import DAILY, FEED, FINITE_VALUES, STORED
 
 MONTHLY_PROFILE = """
 WITH cells AS (
@@ -71,3 +72,19 @@ SELECT coalesce(d.name, l.name) AS name,
     count(date) AS bar_days, count(*) FILTER (date < listed_on) AS days_before_listing,
     count(*) FILTER (date > delisted_on) AS days_after_delisting
 FROM days d FULL JOIN listings l ON d.name = l.name GROUP BY 1, 2"""
+
+FIRST_SOUND_BARS = f"""
+WITH {STORED}, {FEED}, {DELIVERIES},
+candidates AS (
+    SELECT name, date, open, high, low, close, volume, 1 AS source FROM stored ANTI JOIN winners USING (name, date)
+    UNION ALL
+    SELECT name, date, open, high, low, close, volume, 1 FROM winners
+    UNION ALL
+    SELECT name, date, open, high, low, close, volume, 2 FROM loaded
+    QUALIFY row_number() OVER (PARTITION BY name, date ORDER BY file_id DESC, line_no DESC) = 1),
+counted AS (SELECT *, count(*) OVER (PARTITION BY name, date) AS sources FROM candidates)
+SELECT name, date, open, high, low, close, volume,
+    CASE WHEN source = 1 THEN 'kept' WHEN sources = 2 THEN 'replaced' ELSE 'filled' END AS status
+FROM counted ANTI JOIN (FROM winners WHERE kind = 'delete') USING (name, date) JOIN trading_calendar USING (date)
+WHERE is_open AND name <> '' AND volume >= 0 AND low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+QUALIFY source = min(source) OVER (PARTITION BY name, date)"""

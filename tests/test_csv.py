@@ -141,12 +141,17 @@ def test_other_columns_survive_import_and_indicators(spark, tmp_path):
 
 
 def test_any_csv_converts_unchanged(spark, tmp_path, capsys):
-    (tmp_path / "any.csv").write_text('Name,close,note\nNA,1.5,"a, b"\n,-2,\n')
-    assert main(["convert_csv", f"{tmp_path}/any.csv", f"{tmp_path}/any.parquet"]) == 0
+    lines = ["Name,a.b, count,day,padded", 'NA,1.5,+7,2013-02-08," 1"', f",{2**63},-1,,2", "NA,1.5,7,2013-02-08,"]
+    (tmp_path / "any.csv").write_text("\n".join(lines))
+    assert main(["convert_csv", f"{tmp_path}/none.csv", str(tmp_path)]) == 1
+    assert main(["convert_csv", f"{tmp_path}/any.csv", str(tmp_path)]) == 0
     assert "parquet_write_s" in capsys.readouterr().out
-    converted = spark.read.parquet(f"{tmp_path}/any.parquet")
-    assert converted.columns == ["Name", "close", "note"]
-    assert converted.collect() == [("NA", 1.5, "a, b"), (None, -2.0, None)]
+    converted = spark.read.parquet(f"{tmp_path}/converted")
+    assert converted.columns == lines[0].split(",")
+    assert converted.collect()[:2] == [("NA", 1.5, 7, "2013-02-08", " 1"), (None, 2.0**63, -1, None, "2")]
+    profile = spark.read.csv(f"{tmp_path}/conversion_profile", header=True, inferSchema=True)
+    expected = [("string", 1, 1), ("double", 0, 2), ("long", 0, 2), ("string", 1, 1), ("string", 1, 2)]
+    assert profile.select("stored_type", "null_count", "distinct_count").collect() == expected
 
 
 def test_dates_are_strict_lenient_or_in_a_given_format(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,9 +11,10 @@ from pyspark.errors import PythonException
 
 from closecast.models import robust
 from closecast.operators.series import BLOCK_ROWS_SETTING
-from closecast.plans import intraday, linear, scorecards, steps, updates
+from closecast.plans import drilldown, intraday, linear, scorecards, steps, updates
 from closecast.plans.updates_sql import MERGED_PANEL
 from tests import brute_force as plain
+from tests import market
 from tests.support import assert_quantiles, assert_same_rows, records, run_sql, session_settings
 
 TOLERANCE = 1e-7
@@ -32,6 +35,8 @@ JOBS_UNDER_TEST = [
     linear.recursive_forecast,
     intraday.tick_linear_scorecard,
     updates.refresh_scorecard,
+    linear.forecast_trading_backtest,
+    drilldown.point_in_time_forecasts,
     scorecards.reload_saved_reports,
 ]
 
@@ -260,6 +265,62 @@ def test_single_steps(spark, awkward_dir):
     assert_same_rows(steps.metric_summary(spark, awkward_dir), summary, TOLERANCE)
 
 
+def test_trading_on_the_forecasts(dataset):
+    days = defaultdict(dict)
+    for ticker, line in fitted(dataset.folder):
+        for row, prediction in zip(ticker.test, line(ticker.test)):
+            days[row["date"]][ticker.name] = row["close"], row["label"], prediction
+    expected, strategy_value, market_value = [], 1.0, 1.0
+    for day in sorted(days):
+        rows = [(then / now - 1, guess / now) for now, then, guess in days[day].values() if min(now, then) > 0]
+        if rows:
+            held = [earned for earned, ratio in rows if round(ratio, 6) > 1]
+            strategy, everyone = float(np.mean(held or [0])), float(np.mean([earned for earned, _ in rows]))
+            strategy_value, market_value = strategy_value * (1 + strategy), market_value * (1 + everyone)
+            expected.append(
+                dict(date=day, tickers=len(rows), held_tickers=len(held), strategy_return=strategy)
+                | dict(market_return=everyone, strategy_value=strategy_value, market_value=market_value)
+            )
+    assert_same_rows(dataset.result(linear.forecast_trading_backtest), expected, TOLERANCE)
+
+
+def replayed(folder: str) -> list[dict]:
+    """Each request's answer, from its ticker's whole history merged afresh."""
+    lines = {ticker.name: line for ticker, line in fitted(folder, 60)}
+    stored = {ticker.name: {row["date"]: row for row in ticker.series} for ticker in plain.all_tickers(folder)}
+    changes = defaultdict(list)
+    for row in sorted(plain.read(folder, "bar_updates"), key=lambda row: (row["sent_at"], row["update_id"])):
+        changes[row["name"]] += [row] * (row["kind"] in ("upsert", "delete"))
+    answers = []
+    for request in plain.read(folder, "drill_requests"):
+        name, moment = request["name"], request["requested_at"]
+        bars = stored.get(name, {}) | {row["date"]: row for row in changes[name] if row["sent_at"] <= moment}
+        standing = [bar for bar in bars.values() if bar.get("kind") != "delete"]
+        (known,) = plain.tickers_of(standing, ("date",)) or [plain.Ticker(name, [])]
+        last = known.complete[-1] if known.complete else {"features": [None] * 7}
+        answers.append(
+            dict(request_id=request["request_id"], name=name, requested_at=moment, known_bars=len(known.series))
+            | dict(as_of_date=last.get("date"), close=last.get("close"))
+            | dict(sma20=last["features"][5], rsi14=last["features"][6])
+            | dict(forecast_lr=float(lines[name]([last])[0]) if known.complete and name in lines else None)
+        )
+    return answers
+
+
+def test_point_in_time_forecasts(dataset):
+    assert_same_rows(dataset.result(drilldown.point_in_time_forecasts), replayed(dataset.folder), TOLERANCE)
+
+
+def test_point_in_time_forecasts_at_every_hour_of_the_feed(spark, awkward_tables, tmp_path):
+    asked = product(["ZUVO", "NA", "", "DAMAGED", "NEW", "N70", "N1", "UP", None], range(-1, 41))
+    requests = [
+        dict(request_id=number, name=name, requested_at=market.NOON + timedelta(hours=hours))
+        for number, (name, hours) in enumerate(asked)
+    ]
+    folder = market.write_market(tmp_path, awkward_tables | {"drill_requests": requests})
+    assert_same_rows(drilldown.point_in_time_forecasts(spark, folder), replayed(folder), TOLERANCE)
+
+
 @pytest.mark.parametrize(("block_rows", "error"), [(50_000, PythonException), (150, robust.NotConvergedError)])
 def test_a_robust_fit_short_of_its_bound_is_no_result(spark, awkward_dir, monkeypatch, block_rows, error):
     monkeypatch.setattr(robust, "MAX_STEPS", 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closecast.models import forest_store
 from closecast.partitioning import KeySet
 from closecast.plans import drilldown, end_to_end, forests, ingest, scorecards, streams, updates, updates_sql
-from closecast.plans.reports import show_report
+from closecast.plans.reports import show_report, show_results
 from closecast.settings import BATCH
 from closecast.sources import slots, versioned
 from closecast.sources.files import small_table
@@ -77,6 +77,7 @@ def test_full_run_skips_finished_stages_and_redoes_the_stopped_one(spark, awkwar
     finished = files_in(tmp_path / "format_report")
     unfinished = files_in(tmp_path / "per_ticker_results")
     assert finished and unfinished and not (tmp_path / "model_report").exists()
+    assert [row.row_label for row in show_results(spark, str(tmp_path)).collect()] == ["1x", "10x", "100x"]
 
     batch, drilled = plain.eligible(awkward_dir), plain.eligible(awkward_dir, 60)
     counts = {
@@ -95,7 +96,7 @@ def test_full_run_skips_finished_stages_and_redoes_the_stopped_one(spark, awkwar
         shown = show_report(spark, str(tmp_path), report)
         assert shown.columns == spark.read.csv(f"{tmp_path}/{report}", header=True).columns
         assert len(shown.collect()) == count
-    assert show_report(spark, str(tmp_path), "ticker_scorecard").isEmpty()
+    assert [row.tickers for row in show_results(spark, str(tmp_path)).collect()] == [None] * 3 + [len(batch)] * 2
     assert files_in(tmp_path) == everything
 
 
