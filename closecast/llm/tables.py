@@ -9,7 +9,13 @@ from closecast.sources import workspace
 from closecast.sources.files import save_parquet
 from closecast.sources.tables import table_path
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGING = {
+    # Once a result is stored, the shuffle files that led to it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Turning a finished shuffle into a broadcast saves little, and each time costs the submitting process a job,
+    # a thread and a hash table. The operators ask for a broadcast where a count shows that it pays.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,12 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into the shared folder, and let Spark free the shuffle files that led to them."""
-    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_defaults(rows.sparkSession, _STAGING):
         return workspace.stage(rows, label)
 
 
 def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Stage what a function returns, and free the scratch tables that it made on the way."""
     path = f"{workspace.scratch_folder(spark, label)}/rows"
-    with workspace.scratch_scope(spark), session_defaults(spark, _FREE_SHUFFLE_FILES):
+    with workspace.scratch_scope(spark), session_defaults(spark, _STAGING):
         return save_parquet(compute(), path)
