@@ -104,7 +104,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences, and give each piece's place with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return packed(docs, tokenizer_path, keep_ids=False)
+    return packed(docs, tokenizer_path).drop("ids")
 
 
 def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -132,13 +132,10 @@ def curriculum(docs: DataFrame) -> Curriculum:
     return Curriculum(docs, cycled_schedules(docs, SCHEDULES), MIX_BUDGET, MAX_EPOCHS)
 
 
-def packed(
-    docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = True, apart_by: str | None = None
-) -> DataFrame:
+def packed(docs: DataFrame, tokenizer_path: str | None = None, apart_by: str | None = None) -> DataFrame:
     """The pieces of these documents in their sequences, under the production limits."""
-    pieces = packing.document_pieces(docs, tokenizer_path or default_tokenizer())
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).withColumnRenamed("text_tokens", "doc_tokens")
-    placed = packing.pack(pieces if keep_ids else pieces.drop("ids"), apart_by=apart_by)
+    placed = packing.pack_documents(docs, tokenizer_path or default_tokenizer(), apart_by=apart_by)
+    placed = placed.withColumn("ids_crc32", F.crc32("ids")).withColumnRenamed("text_tokens", "doc_tokens")
     first = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return placed.select(*first, *(name for name in placed.columns if name not in first))
 

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.llm.tokens import END_ID, ID_BYTES, token_pieces
+from closecast.llm.tokens import END_ID, ID_BYTES, PIECE_COLUMNS, piece_cutter, token_pieces
 
 WINDOW_PIECES = 4096
 
+_PLACE_COLUMNS = "sequence_id bigint, offset bigint"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -38,10 +40,22 @@ class Limits:
             raise ValueError("Every limit must be at least 1")
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits()) -> DataFrame:
-    """Cut plain texts as `token_pieces` does. All tokens bear loss but a piece's first, which has no context."""
-    pieces = token_pieces(docs, tokenizer_path, min(limits.tokens, limits.loss_tokens + 1))
-    return pieces.withColumn("loss_tokens", F.col("length") - 1)
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), apart_by: str | None = None
+) -> DataFrame:
+    """Cut plain texts as `token_pieces` does and place the pieces as `pack` does, in one Python worker per task.
+
+    All tokens bear loss but a piece's first, which has no context.
+    """
+    added = StructType.fromDDL(f"{PIECE_COLUMNS}, loss_tokens bigint, {_PLACE_COLUMNS}")
+    docs = docs.drop(*added.names)
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, min(limits.tokens, limits.loss_tokens + 1))
+
+    def cut_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.append_column("loss_tokens", pc.subtract(batch["length"], 1)) for batch in cut(batches))
+        return _pack_task(pieces, limits, apart_by, WINDOW_PIECES)
+
+    return _with_first_id(docs).mapInArrow(cut_and_pack, StructType([*docs.drop("text").schema, *added]))
 
 
 def conversation_pieces(
@@ -98,10 +112,8 @@ def pack(
     repeatable.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    # A sequence is named after the row number of its first piece.
-    numbered = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
-    return numbered.mapInArrow(lambda batches: _pack_task(batches, limits, apart_by, window), schema)
+    schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACE_COLUMNS)])
+    return _with_first_id(pieces).mapInArrow(lambda batches: _pack_task(batches, limits, apart_by, window), schema)
 
 
 def assemble(packed: DataFrame, limits: Limits = Limits(), pad_id: int = END_ID) -> DataFrame:
@@ -138,11 +150,25 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int
     return bins
 
 
+def _with_first_id(rows: DataFrame) -> DataFrame:
+    """Give each task a range of ids of its own."""
+    return rows.withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), 33))
+
+
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a task's pieces from its first id. A sequence is named after its first piece."""
+    done = 0
+    for batch in batches:
+        numbers = pc.add(batch["sequence_id"], np.arange(done, done + len(batch)))
+        yield batch.drop_columns("sequence_id").append_column("sequence_id", numbers)
+        done += len(batch)
+
+
 def _pack_task(
     batches: Iterable[pa.RecordBatch], limits: Limits, apart_by: str | None, window: int
 ) -> Iterator[pa.RecordBatch]:
     held, fresh, group = [], 0, None
-    for value, run in (run for batch in batches for run in _runs(batch, apart_by, window)):
+    for value, run in (run for batch in _numbered(batches) for run in _runs(batch, apart_by, window)):
         if held and (value != group or fresh >= window):
             packed, rest = _pack_window(pa.concat_batches(held), limits, is_last=value != group)
             yield packed

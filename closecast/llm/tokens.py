@@ -6,12 +6,12 @@ Ids travel as binary, four little-endian bytes each, which Spark moves, cuts and
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -22,7 +22,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 ID_BYTES = 4
 
-_PIECE_COLUMNS = "start bigint, length bigint, text_tokens bigint, ids binary"
+PIECE_COLUMNS = "start bigint, length bigint, text_tokens bigint, ids binary"
+
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -37,10 +38,18 @@ def token_pieces(rows: DataFrame, tokenizer_path: str, max_length: int, end_id:
     A piece has the row's other columns and `start`, `length`, `text_tokens` and `ids`, which replace columns of
     those names. A null or empty text is the end id alone. The tokenizer file is read where the job is submitted.
     """
-    added = StructType.fromDDL(_PIECE_COLUMNS)
+    added = StructType.fromDDL(PIECE_COLUMNS)
     rows = rows.drop(*added.names)
+    cut = piece_cutter(rows.sparkSession, tokenizer_path, max_length, end_id)
+    return rows.mapInArrow(cut, StructType([*rows.drop("text").schema, *added]))
+
+
+def piece_cutter(
+    spark: SparkSession, tokenizer_path: str, max_length: int, end_id: int = END_ID
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What `token_pieces` does to a task's batches."""
     # A worker keeps a broadcast value between tasks, and with it the encoder and its cache.
-    shared = rows.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +61,7 @@ def token_pieces(rows: DataFrame, tokenizer_path: str, max_length: int, end_id:
                 yield _pieces(others.slice(done), np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_length)
                 done += len(counts)
 
-    return rows.mapInArrow(cut, StructType([*rows.drop("text").schema, *added]))
+    return cut
 
 
 class CachingEncoder:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from closecast.cli import main
 from closecast.llm import jobs, words
 from closecast.llm.__main__ import COMMANDS
-from closecast.llm.packing import Limits, assemble, conversation_pieces, document_pieces, dot_product_bins, pack
+from closecast.llm.packing import Limits, assemble, conversation_pieces, dot_product_bins, pack, pack_documents
 from closecast.llm.tokens import CachingEncoder, default_tokenizer
 from tests.llm.corpus import TEXTS, frame, prose
 
@@ -72,7 +72,7 @@ def test_odd_documents_come_back_from_the_assembled_sequences(spark, ids_of):
     limits = Limits(tokens=64, segments=3, loss_tokens=63)
     rows = [(1, None), (2, ""), (3, "a" + " a" * 62), (4, "a" + " a" * 63), (None, "😀"), (6, prose(1, 100_000))]
     docs = frame(spark, rows, TEXTS).withColumns({name: F.lit("x") for name in ("start", "offset", "ids", "other")})
-    packed = pack(document_pieces(docs.repartition(2), default_tokenizer(), limits), limits).coalesce(1).toArrow()
+    packed = pack_documents(docs.repartition(2), default_tokenizer(), limits).coalesce(1).toArrow()
     sequences = {row.sequence_id: row for row in assemble(spark.createDataFrame(packed), limits).collect()}
 
     restored = defaultdict(list)
