@@ -18,8 +18,10 @@ SLOTS = 2**16
 BUCKET_ROWS = 4_000_000
 PAGE_ROWS = 512
 
-# Parquet prunes pages by ranges, not by long lists. More slots than this are widened to so many ranges.
+# Parquet prunes pages by ranges, not by long lists. More slots than this are widened to so many ranges. If
+# those cover more than this share of all slots, testing them costs more than it saves.
 MAX_RANGES = 256
+MAX_COVERED_SHARE = 0.1
 
 _SLOT, _BUCKET = "_slot", "bucket"
 
@@ -79,7 +81,10 @@ def _buckets_of(folders: list[str], slots: Sequence[int]) -> list[str]:
 def _ranges(slots: Sequence[int]) -> list[str]:
     """Tests for ranges that cover the slots and leave out the widest gaps between them."""
     cuts = np.sort(np.argsort(-np.diff(slots), kind="stable")[: MAX_RANGES - 1]) + 1
-    return [f"{_SLOT} >= {run[0]} AND {_SLOT} <= {run[-1]}" for run in np.split(np.array(slots), cuts) if len(run)]
+    runs = [run for run in np.split(np.array(slots), cuts) if len(run)]
+    if sum(run[-1] - run[0] + 1 for run in runs) > MAX_COVERED_SHARE * SLOTS:
+        return ["true"]
+    return [f"{_SLOT} >= {run[0]} AND {_SLOT} <= {run[-1]}" for run in runs]
 
 
 def _any_of(tests: list[str]) -> str:
