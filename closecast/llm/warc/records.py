@@ -5,6 +5,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import BinaryIO
@@ -17,6 +18,9 @@ STANDARD_HEADERS = """
     WARC-Segment-Origin-ID WARC-Segment-Total-Length
     """.split()
 
+# A few kilobytes of gzip from a hostile server can inflate to gigabytes.
+MAX_INFLATED_BYTES = 2**27
+
 # A gzip header with one extra field, "ML", that holds the length of the whole member. Other readers ignore it.
 _SIZED_HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00ML\x08\x00"
 _SIZED_HEADER_BYTES = len(_SIZED_HEADER) + 8
@@ -110,13 +114,16 @@ def split_http(block: bytes) -> tuple[str, bytes]:
 
 
 def decode_body(http_headers: str, body: bytes) -> bytes:
-    """A body without its chunking and its gzip or deflate coding. One that isn't coded as it claims stays as it is."""
+    """A body without its chunking and its gzip or deflate coding.
+
+    One that isn't coded as it claims, or would inflate beyond `MAX_INFLATED_BYTES`, keeps its coding and all its bytes.
+    """
     try:
         if re.search(r"(?im)^transfer-encoding:.*chunked", http_headers):
             body = _join_chunks(io.BytesIO(body))
         if re.search(r"(?im)^content-encoding:.*(gzip|deflate)", http_headers):
-            body = zlib.decompress(body, 32 + zlib.MAX_WBITS)
-    except (ValueError, OverflowError, zlib.error):
+            body = _inflated(body)
+    except (ValueError, OverflowError):
         pass
     return body
 
@@ -192,6 +199,18 @@ def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     return data
 
 
+def _inflated(body: bytes) -> bytes:
+    """Servers send deflate data with a gzip header, with a zlib header, or with none."""
+    for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(framing)
+        with suppress(zlib.error):
+            content = inflater.decompress(body, MAX_INFLATED_BYTES)
+            # Without a header and a checksum, only ending with the body shows that it was deflate data at all.
+            if inflater.eof and (framing > 0 or not inflater.unused_data):
+                return content
+    return body
+
+
 def _join_chunks(stream: BinaryIO) -> bytes:
     chunks = []
     while length := int(stream.readline().partition(b";")[0], 16):

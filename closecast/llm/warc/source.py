@@ -3,8 +3,9 @@
 Every WARC header is a column, named as by `records.column_name`; a schema may name extension headers too. Four
 columns are no headers: `path` and `offset` locate a record, and `http_headers` and `payload` divide its block.
 
-**Reading.** Small files share a partition. A large one is split at the record offsets in its `.splits` file, if
-the writer here left one; guessing where a record starts would go wrong when a payload is itself an archive.
+**Reading.** Partitions are planned from the folder's listing alone. Small files share one. A large file is cut
+evenly if it has a `.splits` file, from the writer here or from `index_archives`, and each task moves its cuts to the
+record offsets listed there; guessing where a record starts would go wrong when a payload is itself an archive.
 Predicates on headers are pushed into the scan, so the blocks of unwanted records are neither read nor decoded, and
 with a schema that leaves out both block columns, none is.
 
@@ -20,7 +21,9 @@ import os
 import posixpath
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -48,6 +51,7 @@ _BLOCK_COLUMNS = ("http_headers", "payload")
 _DERIVED_COLUMNS = ("path", "offset", "content_length")
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _BATCH_ROWS, _BATCH_BYTES = 4096, 2**23
+_COMMIT_THREADS = 32
 
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -66,7 +70,8 @@ def read_warc(
 ) -> DataFrame:
     """The records that meet a condition, from an archive or from all archives below a folder.
 
-    A missing header is null. A damaged archive fails the job with its path. Option: `partitionBytes`.
+    A header that is missing or doesn't fit its column's type is null. A damaged archive fails the job with its path.
+    Option: `partitionBytes`.
 
     Only `where` is pushed into the scan, and later filters run after it. Spark keeps one set of pushed predicates per
     loaded source, so a query that filtered the result in two ways would otherwise get the same records for both.
@@ -88,6 +93,25 @@ def write_warc(rows: DataFrame, path: str, **options: object) -> None:
     rows.write.format("warc").options(**options).save(absolute(rows.sparkSession, path), mode="append")
 
 
+def index_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> None:
+    """Put a `.splits` file beside each archive that has none, so that later reads can divide it among tasks.
+
+    This takes one pass over the headers. An archive that is a single gzip stream stays undivided.
+    """
+    location = absolute(spark, path)
+    starts = read_warc(spark, path, "path string, offset bigint")
+    firsts = starts.groupBy("path", F.floor(F.col("offset") / split_bytes)).agg(F.min("offset").alias("offset"))
+
+    def save(archives: Iterable[tuple[str, list[int]]]) -> None:
+        file_system, _ = _locate(location)
+        for archive, offsets in archives:
+            if not file_system.get_file_info(_splits_path(archive)).is_file:
+                draft = f"{posixpath.dirname(archive)}/_{uuid.uuid4().hex}"
+                file_system.move(_write_splits(file_system, draft, offsets), _splits_path(archive))
+
+    firsts.groupBy("path").agg(F.sort_array(F.collect_list("offset"))).foreachPartition(save)
+
+
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
@@ -114,11 +138,20 @@ class WarcDataSource(datasource.DataSource):
 
 @dataclass(frozen=True)
 class Stretch:
-    """Bytes of a file, from the start of one record to the start of another or the end."""
+    """A range of a file's bytes."""
 
     path: str
     start: int
     end: int
+    file_bytes: int
+
+    def record_bounds(self, file_system: fs.FileSystem) -> tuple[int, int]:
+        """Both ends moved on to the next listed record, so that each record lies in just one stretch."""
+        offsets = [0, self.file_bytes]
+        if self.end - self.start < self.file_bytes:
+            with file_system.open_input_stream(_splits_path(self.path)) as splits:
+                offsets[1:1] = map(int, splits.read().split())
+        return offsets[bisect_left(offsets, self.start)], offsets[bisect_left(offsets, self.end)]
 
 
 class WarcReader(datasource.DataSourceReader):
@@ -126,9 +159,10 @@ class WarcReader(datasource.DataSourceReader):
         self._schema, self._location = schema, options["path"]
         self._partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
         self._min_partitions = int(options.get("minPartitions", 1))
-        self._numbers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
+        integers = [field for field in schema if isinstance(field.dataType, IntegralType)]
+        self._number_bits = {field.name: field.type.bit_width for field in arrow_schema(StructType(integers))}
         texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-        if unreadable := set(schema.names) - {*self._numbers, *texts, "payload"}:
+        if unreadable := set(schema.names) - {*self._number_bits, *texts, "payload"}:
             raise ValueError(f"Headers are read as strings or integers, unlike {sorted(unreadable)}")
         self._tests: list[Callable[[dict], bool | None]] = []
 
@@ -139,11 +173,11 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition, test in zip(filters, tests) if not test]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        file_system, files = self._files()
-        fair_share = sum(file.size for file in files) // self._min_partitions
+        files = self._files()
+        fair_share = sum(file.size for file, _ in files) // self._min_partitions
         target = min(self._partition_bytes, max(fair_share, SPLIT_BYTES))
         groups, held = [[]], 0
-        for stretch in (stretch for file in files for stretch in _stretches(file_system, file, target)):
+        for stretch in (stretch for file, can_split in files for stretch in _stretches(file, can_split, target)):
             if held and held + stretch.end - stretch.start > target:
                 groups.append([])
                 held = 0
@@ -162,23 +196,27 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _files(self) -> tuple[fs.FileSystem, list[fs.FileInfo]]:
+    def _files(self) -> list[tuple[fs.FileInfo, bool]]:
+        """The archives, and whether each can be split. As in Spark, names that start with `.` or `_` hide."""
         file_system, path = _locate(self._location)
         top = file_system.get_file_info(path)
         if top.is_file:
-            return file_system, [top]
-        entries = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        files = [e for e in entries if e.is_file and e.base_name.endswith(_SUFFIXES) and e.base_name[0] not in "._"]
-        return file_system, sorted(files, key=lambda file: file.path)
+            return [(top, file_system.get_file_info(_splits_path(path)).is_file)]
+        entries = {entry.path: entry for entry in file_system.get_file_info(fs.FileSelector(path, recursive=True))}
+        return [
+            (entry, _splits_path(name) in entries)
+            for name, entry in sorted(entries.items())
+            if entry.is_file and name.endswith(_SUFFIXES) and not _is_hidden(posixpath.relpath(name, path))
+        ]
 
     def _rows(self, stretch: Stretch) -> Iterator[dict]:
         wanted = set(_BLOCK_COLUMNS) & set(self._schema.names)
         file_system, _ = _locate(self._location)
         try:
             with io.BufferedReader(file_system.open_input_file(stretch.path), 2**18) as file:
-                for record in records.read_records(file, stretch.start, stretch.end):
+                for record in records.read_records(file, *stretch.record_bounds(file_system)):
                     row = {**record.headers, "path": stretch.path, "offset": record.offset}
-                    row.update({name: _integer(row.get(name)) for name in self._numbers})
+                    row.update({name: _integer(row.get(name), bits) for name, bits in self._number_bits.items()})
                     if all(test(row) for test in self._tests):
                         yield {**row, **_block_columns(record, "payload" in wanted)} if wanted else row
         except (records.WarcFormatError, zlib.error) as error:
@@ -187,7 +225,7 @@ class WarcReader(datasource.DataSourceReader):
 
 @dataclass
 class Written(datasource.WriterCommitMessage):
-    """The hidden files of one task attempt, each archive after its list of splits."""
+    """The hidden files of one task attempt: its archives and their lists of splits."""
 
     paths: list[str]
 
@@ -214,16 +252,16 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                     if size - splits[-1] >= self._split_bytes:
                         splits.append(size)
                     size += file.write(record)
-            with file_system.open_output_stream(f"{path}.splits") as file:
-                file.write("\n".join(map(str, splits)).encode())
-            paths += [f"{path}.splits", path]
+            paths += [_write_splits(file_system, path, splits), path]
         return Written(paths)
 
     def commit(self, messages: list[Written | None]) -> None:
         file_system, folder = _locate(self._location)
         file_system.create_dir(folder)
-        for path in _written_paths(messages):
-            file_system.move(path, f"{folder}/{posixpath.basename(path).removeprefix('_')}")
+        hidden = _written_paths(messages)
+        visible = [f"{folder}/{posixpath.basename(path).removeprefix('_')}" for path in hidden]
+        with ThreadPoolExecutor(_COMMIT_THREADS) as pool:
+            list(pool.map(file_system.move, hidden, visible))
 
     def abort(self, messages: list[Written | None]) -> None:
         file_system, _ = _locate(self._location)
@@ -258,16 +296,25 @@ def _written_paths(messages: list[Written | None]) -> list[str]:
     return [path for message in messages if message for path in message.paths]
 
 
-def _stretches(file_system: fs.FileSystem, file: fs.FileInfo, target: int) -> Iterator[Stretch]:
-    """A file in stretches of about the target size, as far as its record offsets are known."""
-    start = 0
-    if file.size > target and file_system.get_file_info(f"{file.path}.splits").is_file:
-        with file_system.open_input_stream(f"{file.path}.splits") as splits:
-            for offset in map(int, splits.read().split()):
-                if offset - start >= target:
-                    yield Stretch(file.path, start, offset)
-                    start = offset
-    yield Stretch(file.path, start, file.size)
+def _is_hidden(relative_path: str) -> bool:
+    return any(name.startswith((".", "_")) for name in relative_path.split("/"))
+
+
+def _splits_path(archive: str) -> str:
+    return f"{archive}.splits"
+
+
+def _write_splits(file_system: fs.FileSystem, archive: str, offsets: list[int]) -> str:
+    """List record offsets beside an archive, and give the list's path."""
+    with file_system.open_output_stream(_splits_path(archive)) as file:
+        file.write("\n".join(map(str, offsets)).encode())
+    return _splits_path(archive)
+
+
+def _stretches(file: fs.FileInfo, can_split: bool, target: int) -> list[Stretch]:
+    """A file in equal stretches of at most the target size, or whole."""
+    parts = -(-file.size // target) if can_split else 1
+    return [Stretch(file.path, file.size * n // parts, file.size * (n + 1) // parts, file.size) for n in range(parts)]
 
 
 def _header_test(condition: datasource.Filter, headers: set[str]) -> Callable[[dict], bool | None] | None:
@@ -301,8 +348,10 @@ def _block_columns(record: records.Record, with_payload: bool) -> dict:
     return {"http_headers": http_headers, "payload": records.decode_body(http_headers, body) if with_payload else b""}
 
 
-def _integer(value: str | int | None) -> int | None:
+def _integer(value: str | int | None, bits: int) -> int | None:
+    """A header as a signed integer of so many bits; None if it isn't one."""
     try:
-        return int(value)
+        number = int(value)
     except (TypeError, ValueError):
         return None
+    return number if -(2 ** (bits - 1)) <= number < 2 ** (bits - 1) else None

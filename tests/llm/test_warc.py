@@ -1,5 +1,6 @@
 import gzip
 import io
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from closecast.llm import jobs, jobs_sql
 from closecast.llm.warc import records
 from closecast.llm.warc.archive import archive_pages, page_index, restore_pages
-from closecast.llm.warc.source import ALL_COLUMNS, HEADER_COLUMNS, WarcReader, WarcWriter, read_warc
+from closecast.llm.warc.source import ALL_COLUMNS, HEADER_COLUMNS, WarcReader, WarcWriter, index_archives, read_warc
 from tests.llm.corpus import by_id, frame, prose, run_sql
 from tests.support import assert_same_rows, rows_scanned
 
@@ -123,6 +124,45 @@ def test_an_archive_that_is_cut_short_is_refused(name):
         list(records.read_records(io.BytesIO(data), 0, len(data)))
 
 
+def test_indexing_lets_tasks_share_other_writers_archives(spark, tmp_path):
+    for name, layout in LAYOUTS.items():
+        (tmp_path / name).write_bytes(layout(foreign_records() * 6))
+    whole = read_directly(tmp_path, ALL_COLUMNS)
+    index_archives(spark, str(tmp_path), split_bytes=1000)
+
+    for size in (700, 20_000):
+        reader = WarcReader(StructType.fromDDL(ALL_COLUMNS), {"path": str(tmp_path), "partitionBytes": size})
+        parts = [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+        assert [row for part in parts for row in part] == whole
+        tasks = {name: sum(any(Path(row["path"]).name == name for row in part) for part in parts) for name in LAYOUTS}
+        assert tasks.pop("whole.warc.gz") == 1 and min(tasks.values()) > 2
+
+
+def test_planning_opens_no_file_and_passes_over_hidden_folders(spark, tmp_path):
+    # Made up for the test: neither an archive nor a list of offsets, so that reading either would fail.
+    for name in ("a.warc", "a.warc.splits", "_temporary/b.warc", ".c.warc"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"?" * 1000)
+    reader = WarcReader(StructType.fromDDL(ALL_COLUMNS), {"path": f"{tmp_path}/", "partitionBytes": 250})
+    planned = [(Path(each.path).name, each.start, each.end) for part in reader.partitions() for each in part.value]
+    assert planned == [("a.warc", start, start + 250) for start in range(0, 1000, 250)]
+
+
+def test_a_number_that_does_not_fit_its_column_is_null(spark, tmp_path):
+    values = [2**31 - 1, 2**31, -(2**31), 10**30, "many"]
+    (tmp_path / "a.warc").write_bytes(b"".join(records.encode_record({"Hops": value}, b"") for value in values))
+    assert [row["hops"] for row in read_directly(tmp_path, "hops int")] == [2**31 - 1, None, -(2**31), None, None]
+
+
+@pytest.mark.parametrize("framing", [16 + zlib.MAX_WBITS, zlib.MAX_WBITS, -zlib.MAX_WBITS])
+def test_bodies_inflate_unless_they_are_cut_short_or_too_large(monkeypatch, framing):
+    monkeypatch.setattr(records, "MAX_INFLATED_BYTES", 10_000)
+    page, bomb = (zlib.compress(b"<p>" * count, wbits=framing) for count in (1000, 10**6))
+    assert records.decode_body("Content-Encoding: deflate", page) == b"<p>" * 1000
+    for body in (bomb, page[:-5], b"not coded at all"):
+        assert records.decode_body("Content-Encoding: deflate", body) == body
+
+
 def test_a_damaged_file_is_named(spark, tmp_path):
     (tmp_path / "bad.warc").write_bytes(b"not an archive")
     with pytest.raises(PythonException, match="bad.warc"):
