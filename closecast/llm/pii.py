@@ -17,11 +17,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.columns import bind, or_empty, running
+from closecast.llm.columns import or_empty
 from closecast.llm.label_model import LabelModel, fit_label_model
 from closecast.llm.logistic import fit_logistic
-from closecast.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, TRAITS, labelled_spans
-from closecast.llm.spans import redact
+from closecast.llm.pii_labelers import KINDS, LABELERS, TRAITS, labelled_spans
+from closecast.llm.spans import redact, without_inner
 
 MIN_PROBABILITY = 0.5
 
@@ -86,7 +86,8 @@ def pii_spans(text: Column | str, model: SpanModel, min_probability: float = MIN
         )
         return F.when(is_found, found)
 
-    return bind(F.array_compact(F.transform(F.sort_array(labelled_spans(or_empty(text))), classify)), _without_inner)
+    spans = F.array_compact(F.transform(F.sort_array(labelled_spans(or_empty(text))), classify))
+    return without_inner(spans, [kind.name for kind in KINDS if not kind.conclusive])
 
 
 def find_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -97,12 +98,3 @@ def find_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PRO
 def redact_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Every row with the personal data in its `text` replaced by marks such as `[EMAIL]`. Null stays null."""
     return docs.withColumn("text", redact(F.col("text"), pii_spans("text", model, min_probability)))
-
-
-def _without_inner(spans: Column) -> Column:
-    def outer(covered: Column) -> Column:
-        return F.filter(
-            spans, lambda span, at: (at == 0) | span["kind"].isin(*BASE_KINDS) | (span["end"] > F.get(covered, at - 1))
-        )
-
-    return bind(running(spans["end"], F.greatest), outer)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.columns import bind, or_empty
 from closecast.llm.skew import join_summary
-from closecast.llm.spans import find_spans
+from closecast.llm.spans import find_spans, without_inner
 from closecast.llm.tables import stage
 
 EXAMPLE, PLACEHOLDER, LIVE, SHARED = "example", "placeholder", "live", "shared"
@@ -31,13 +31,15 @@ EXAMPLE, PLACEHOLDER, LIVE, SHARED = "example", "placeholder", "live", "shared"
 class Detector:
     """A kind of candidate. The span is a whole match, and the secret its first group.
 
-    If there are `needles`, the pattern runs only on texts that hold one of them.
+    If there are `needles`, the pattern runs only on texts that hold one of them. A `bare` candidate has no keyword
+    or prefix to vouch for it. It counts only if it is jumbled, unlike a path or a name, and lies in no other span.
     """
 
     kind: str
     pattern: str
     needles: tuple[str, ...] = ()
     min_length: int = 1
+    bare: bool = False
 
 
 # These are reported whatever their verdict.
@@ -68,13 +70,25 @@ FURTHER_DETECTORS = (
         needles=("PRIVATE KEY",),
     ),
     Detector("bearer", r"\bBearer\x20([A-Za-z0-9+/_.=-]{20,})", needles=("Bearer ",)),
+    # Shorter than the lines of wrapped base64, and not the last of such lines.
+    Detector(
+        "opaque",
+        r"(?<![\w+/-])(?=[\w+/-]{32})(?<![\w+/]{60}\r?\n)([\w+/-]{32,56}+={0,2}+)(?![\w+/-])",
+        bare=True,
+    ),
 )
 
+DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 BASE_KINDS = tuple(detector.kind for detector in BASE_DETECTORS)
 
 # Words by which a made-up credential gives itself away.
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|changeme|placeholder|redacted|password|your[_-]|xxxx|123456"
 
+# Random letters and digits start a new word or number at about every second character, and names at every sixth.
+_WORD_OR_NUMBER = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+_JUMBLED_STARTS_PER_CHARACTER = 0.3
+_JUMBLED_ENTROPY_BITS = 4.2
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -111,7 +125,8 @@ def scan_secrets(
 
     secret = F.struct("start", "detector", "end", "kind", "secret_hash", "repositories", "owners", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(secret)), lambda each: each.dropFields("detector"))
-    per_row = reported.groupBy("row").agg(in_order.alias("secrets"))
+    bare_kinds = [detector.kind for detector in DETECTORS if detector.bare]
+    per_row = reported.groupBy("row").agg(without_inner(in_order, bare_kinds).alias("secrets"))
     return scanned.join(per_row, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
@@ -126,8 +141,7 @@ def ownership_counts(found: DataFrame) -> DataFrame:
 
 
 def _candidates(text: Column, rule: Ownership) -> Column:
-    detectors = enumerate(BASE_DETECTORS + FURTHER_DETECTORS)
-    return F.concat(*(_detect(text, number, detector, rule) for number, detector in detectors))
+    return F.concat(*(_detect(text, number, detector, rule) for number, detector in enumerate(DETECTORS)))
 
 
 def _detect(text: Column, number: int, detector: Detector, rule: Ownership) -> Column:
@@ -141,7 +155,8 @@ def _detect(text: Column, number: int, detector: Detector, rule: Ownership) -> C
             F.sha2(secret, 256).alias("secret_hash"),
             looks_random.alias("looks_random"),
         )
-        return F.when(F.length(secret) >= detector.min_length, candidate)
+        is_long_enough = F.length(secret) >= detector.min_length
+        return F.when(is_long_enough & _is_jumbled(secret) if detector.bare else is_long_enough, candidate)
 
     def candidate(span: Column) -> Column:
         secret = F.regexp_replace(F.regexp_extract(span["value"], detector.pattern, 1), r"\s", "")
@@ -152,6 +167,11 @@ def _detect(text: Column, number: int, detector: Detector, rule: Ownership) -> C
     return F.array_compact(F.transform(find_spans(text, detector.pattern), candidate))
 
 
+def _is_jumbled(secret: Column) -> Column:
+    starts = F.regexp_count(secret, F.lit(_WORD_OR_NUMBER))
+    return (starts >= _JUMBLED_STARTS_PER_CHARACTER * F.length(secret)) & (_entropy(secret) >= _JUMBLED_ENTROPY_BITS)
+
+
 def _entropy(secret: Column) -> Column:
     """The Shannon entropy of a text's characters, in bits."""
 

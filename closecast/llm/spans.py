@@ -39,6 +39,17 @@ def find_spans(text: Column, pattern: str) -> Column:
     )
 
 
+def without_inner(spans: Column, kinds: Sequence[str]) -> Column:
+    """Spans that are sorted by start, less those of these kinds that lie inside an earlier one."""
+
+    def outer(found: Column, covered: Column) -> Column:
+        return F.filter(
+            found, lambda span, at: (at == 0) | ~span["kind"].isin(*kinds) | (span["end"] > F.get(covered, at - 1))
+        )
+
+    return bind(spans, lambda found: bind(running(found["end"], F.greatest), lambda covered: outer(found, covered)))
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[EMAIL]`.
 
