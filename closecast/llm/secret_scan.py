@@ -54,6 +54,14 @@ BASE_DETECTORS = (
     Detector("hex", r"([0-9a-f]{24,})"),
 )
 
+# Wrapped base64 is known by its full lines: a line of it is full and precedes another, or else follows one.
+_BASE64, _INDENT = "[A-Za-z0-9+/]", r"[\x20\t]{0,32}"
+_LINE_START, _FULL_LINE = f"(?:^{_INDENT}|base64,)", f"{_BASE64}{{60,80}}"
+_WRAPPED_LINE = (
+    rf"(?<={_LINE_START})(?:{_FULL_LINE}\r?\n{_INDENT}{_FULL_LINE}={{0,2}}$"
+    rf"|(?<={_LINE_START}{_FULL_LINE}\r?\n{_INDENT}){_BASE64}{{1,80}}+={{0,2}}+(?![+/-]|\x20*+\w))"
+)
+
 # These are reported only where ownership and randomness make them credible. The vendors' prefixes are those
 # published for GitHub, GitLab, Slack, Stripe and Google keys.
 FURTHER_DETECTORS = (
@@ -70,10 +78,9 @@ FURTHER_DETECTORS = (
         needles=("PRIVATE KEY",),
     ),
     Detector("bearer", r"\bBearer\x20([A-Za-z0-9+/_.=-]{20,})", needles=("Bearer ",)),
-    # Shorter than the lines of wrapped base64, and not the last of such lines.
     Detector(
         "opaque",
-        r"(?<![\w+/-])(?=[\w+/-]{32})(?<![\w+/]{60}\r?\n)([\w+/-]{32,56}+={0,2}+)(?![\w+/-])",
+        rf"(?m)(?<![\w+/-])(?=[\w+/-]{{32}})(?!{_WRAPPED_LINE})([\w+/-]++={{0,2}}+)(?![\w+/-])",
         bare=True,
     ),
 )
