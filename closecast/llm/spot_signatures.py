@@ -5,8 +5,9 @@ the chain of content words that follows it, makes a *spot signature*, so the set
 prose and ignores its frame. Sets are compared by Jaccard similarity, which is at most the ratio of their sizes:
 sets are therefore partitioned by size, and only those in the same or neighbouring partitions can match.
 
-Words are runs of letters and digits, in lower case. In a text without any spot, every word is an anchor. A null
-or wordless text has the empty set.
+Words are runs of letters and digits, in lower case. A text with too few spots for its length is not prose, and a
+stray licence line must not stand for all of it, so there every word is an anchor. A null or wordless text has the
+empty set.
 """
 
 import math
@@ -43,29 +44,35 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """How texts are signed and matched. A chain takes every `distance`-th content word, `chain` times."""
+    """How texts are signed and matched. A chain takes every `distance`-th content word, `chain` times.
+
+    Spots describe a text if it has at most `words_per_spot` words for each distinct one. Prose has 5 to 15.
+    """
 
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
     distance: int = 1
     chain: int = 3
     similarity: float = 0.75
+    words_per_spot: int = 20
 
     def __post_init__(self) -> None:
-        if min(self.distance, self.chain) < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("distance and chain must be at least 1, and similarity above 0 and at most 1")
+        if min(self.distance, self.chain, self.words_per_spot) < 1 or not 0 < self.similarity <= 1:
+            raise ValueError("distance, chain and words_per_spot must be at least 1, similarity above 0 and at most 1")
 
     def signatures(self, text: Column | str) -> Column:
         """The sorted, distinct 64-bit hashes of a text's spot signatures. A chain may end early with the text."""
 
         def sign(words: Column) -> Column:
             passed_over = sorted(set(self.stop_words) - set(self.anchors))
-            spots = bind(F.filter(words, lambda word: ~word.isin(passed_over)), self._spots)
+            spots = F.array_distinct(bind(F.filter(words, lambda word: ~word.isin(passed_over)), self._spots))
             everywhere = F.transform(words, lambda word, at: self._signature(word, words, at + 1))
-            return bind(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+            enough = F.size(words) / self.words_per_spot
+            fallback = F.array_distinct(everywhere)
+            return bind(spots, lambda found: F.when(F.size(found) >= enough, found).otherwise(fallback))
 
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
-        return F.sort_array(F.array_distinct(bind(words, sign)))
+        return F.sort_array(bind(words, sign))
 
     def length_partition(self, size: Column) -> Column:
         """A set's partition. Their bounds grow geometrically, so that a match is at most one partition away."""

@@ -21,7 +21,9 @@ def signatures(text: str | None, spots: SpotSigs) -> set[tuple]:
         for at, word in enumerate(words)
         if word in spots.anchors and (links := chain([w for w in words[at : at + 60] if w not in skipped]))
     }
-    return found or {(word, *chain(words[at + 1 : at + 1 + reach])) for at, word in enumerate(words)}
+    if len(found) * spots.words_per_spot >= len(words):
+        return found
+    return {(word, *chain(words[at + 1 : at + 1 + reach])) for at, word in enumerate(words)}
 
 
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(distance=2, chain=2)])
@@ -45,6 +47,18 @@ def test_a_page_frame_does_not_change_the_likeness(spark):
     assert results == [(1, True, True), (0, False, False), (1, True, True)]
 
 
+@pytest.mark.parametrize("repeats", [1, 30])
+def test_one_shared_line_does_not_stand_for_a_long_text(spark, repeats):
+    # Made up for the test: word lists whose only anchor is in the same closing line.
+    def listing(stem: str, length: int) -> str:
+        return " ".join(f"{stem}{n}" for n in range(length)) + "\nText is licensed under CC" * repeats
+
+    texts, spots = [listing("red", 300), listing("blue", 250), listing("red", 290)], SpotSigs()
+    found = by_id(spots.classes(stage(spots.sign(frame(spark, list(enumerate(texts)), TEXTS)), "signed")))
+    assert len({row["fingerprint"] for row in found.values()}) == 3
+    assert [found[doc_id]["class_id"] for doc_id in range(3)] == [0, 1, 0]
+
+
 def test_classes_equal_brute_force(spark):
     spots, growing = SpotSigs(), prose(9, 600).split(" ")
     texts = dict(enumerate(copy_groups() + ODD_TEXTS + [" ".join(growing[:n]) for n in (90, 110, 135, 300, 380, 600)]))
