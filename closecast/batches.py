@@ -11,14 +11,19 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def complete_groups(
-    batches: Iterable[pa.RecordBatch], key: Sequence[str]
+    batches: Iterable[pa.RecordBatch], key: Sequence[str], most_rows: int | None = None
 ) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Recut batches that are sorted by a non-null key so that no group is divided, and locate the groups."""
+    """Recut batches that are sorted by a non-null key so that no group is divided, and locate the groups.
+
+    With `most_rows`, a longer group counts as several.
+    """
     unfinished = None
     for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in key]
         starts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist()]
+        if most_rows:
+            starts = [cut for bounds in pairwise([*starts, len(rows)]) for cut in range(*bounds, most_rows)]
         unfinished = rows[starts[-1] :]
         if len(starts) > 1:
             yield rows[: starts[-1]], [slice(*bounds) for bounds in pairwise(starts)]
@@ -26,6 +31,13 @@ def complete_groups(
         yield unfinished, [slice(0, len(unfinished))]
 
 
+def each_group(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str], most_rows: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The groups that `complete_groups` finds, one by one."""
+    return (rows[group] for rows, groups in complete_groups(batches, key, most_rows) for group in groups)
+
+
 def rows_by_key(rows: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each key in an unsorted batch, with the places of its rows."""
     numbered = pa.table(with_arrays(rows.select(key), ["_row"], [np.arange(len(rows))]))
