@@ -15,6 +15,9 @@ COMMANDS = (
     jobs.packed_pieces,
     jobs.packed_conversations,
     jobs.personal_data_spans,
+    jobs.simhash_classes,
+    jobs.benchmark_matches,
+    jobs.collocations,
 )
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task, thin out links to fewer than they have nodes, such that they connect the same ones."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    hanging = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes[hanging], nodes[roots[hanging]]
+
+
 def _downwards(links: DataFrame) -> DataFrame:
     """Each link once, from its larger `node` to its smaller `root`."""
     edges = links.where(F.col("a") != F.col("b"))

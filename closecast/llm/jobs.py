@@ -5,10 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm import packing, pii, pii_labelers, quality, secret_scan, top_k, url_filter
+from closecast.llm import packing, phrases, pii, pii_labelers, quality, secret_scan, top_k, url_filter
 from closecast.llm.jaccard_join import shingle_join
+from closecast.llm.lexical_search import LexicalIndex
 from closecast.llm.mixing import Curriculum, cycled_schedules
 from closecast.llm.nbsvm import Hyperplane
+from closecast.llm.simhash import SimHash
 from closecast.llm.spans import span_summary
 from closecast.llm.spot_signatures import SpotSigs
 from closecast.llm.tables import read_table, stage, stage_alone
@@ -122,6 +124,29 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_summary(F.col("pii"), pii_labelers.BASE_KINDS), surest)
 
 
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint, and the smallest id that a chain of close fingerprints leads to."""
+    classes = stage_alone(spark, lambda: SimHash().classes(read_table(spark, data_dir, "documents")), "classes")
+    digits = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return classes.select("doc_id", digits, F.col("class_id").alias("component_id"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents by BM25 for each benchmark item, which shows where an item has leaked into the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    ranked = stage_alone(spark, lambda: LexicalIndex.build(docs).search(items, k), "matches")
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def collocations(spark: SparkSession, data_dir: str, min_count: int = 100, top: int = 2000) -> DataFrame:
+    """List each language's frequent phrases whose words occur together the most above chance."""
+    docs = read_table(spark, data_dir, "documents")
+    best = stage_alone(spark, lambda: phrases.rank(phrases.frequent_phrases(docs, min_count), top), "collocations")
+    letters = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return best.select("lang", "rank", "phrase", *letters, "score", "cut").withColumnsRenamed(letters)
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> Hyperplane:
     """The classifier for these documents, trained without the held-out fold."""
     return quality.train_classifier(docs, labels.where(~_is_held_out()))

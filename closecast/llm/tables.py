@@ -1,12 +1,12 @@
 """The corpus tables, and scratch tables for the steps that work on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.session import session_defaults
 from closecast.sources import workspace
-from closecast.sources.files import save_parquet
+from closecast.sources.files import read_parquet, save_parquet, write_parquet
 from closecast.sources.tables import table_path
 
 _STAGING = {
@@ -29,6 +29,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
         return workspace.stage(rows, label)
 
 
+def stage_each(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Stage one or more results as one table. Each is stored before the next is asked for."""
+    folder = None
+    for number, rows in enumerate(parts):
+        folder = folder or workspace.scratch_folder(rows.sparkSession, label)
+        with session_defaults(rows.sparkSession, _STAGING):
+            write_parquet(rows, f"{folder}/{number}")
+    return read_parquet(rows.sparkSession, f"{folder}/*", rows.schema)
+
+
 def stage_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Stage what a function returns, and free the scratch tables that it made on the way."""
     path = f"{workspace.scratch_folder(spark, label)}/rows"

@@ -1,6 +1,6 @@
 """Splitting and hashing of many texts at once, on the UTF-8 bytes of an Arrow array inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,22 @@ SLICE_TEXTS = 2**11
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def text_shards(batches: Iterable[pa.RecordBatch], most_bytes: int, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches so that each ends with the row whose `text` fills so many bytes, or with so many rows."""
+    held, size, rows = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+            taken = min(int(np.searchsorted(ends, most_bytes)) + 1, most_rows - rows, len(batch))
+            held.append(batch[:taken])
+            batch, size, rows = batch[taken:], ends[taken - 1], rows + taken
+            if size >= most_bytes or rows == most_rows:
+                yield pa.concat_batches(held)
+                held, size, rows = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
     """Whole texts in runs small enough for the processor's cache: their joined bytes, and the bounds between them.
 
@@ -43,6 +59,21 @@ def class_runs(data: bytes, bounds: np.ndarray, classes: bytes) -> tuple[np.ndar
     return starts, edges[kept + 1] - starts
 
 
+def run_strings(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs that follow each other in the bytes, as Arrow strings."""
+    edges = np.append(np.column_stack([starts, starts + lengths]), len(data))
+    runs_and_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return runs_and_gaps.take(np.arange(0, len(runs_and_gaps), 2))
+
+
+def number_words(parts: list[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in some results of `run_strings`, and each word's place among them."""
+    encoded = pa.chunked_array(parts, pa.large_string()).dictionary_encode().chunks
+    if not encoded:
+        return pa.array([], pa.string()), np.empty(0, np.int32)
+    return encoded[-1].dictionary.cast(pa.string()), np.concatenate([part.indices.to_numpy() for part in encoded])
+
+
 def hash_runs(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each run, taken eight at a time."""
     octets = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
@@ -73,3 +104,14 @@ def list_array(parts: list[tuple[np.ndarray, np.ndarray]], dtype: type) -> pa.Li
     values = np.concatenate([np.empty(0, dtype), *(values for values, _ in parts)])
     counts = np.concatenate([np.empty(0, np.int64), *(counts for _, counts in parts)])
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
+
+
+def packed_groups(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds, as one binary value each."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def unpacked(packed: pa.Array, dtype: np.dtype | str) -> np.ndarray:
+    """The numbers in some binary values, end to end. Nulls hold none."""
+    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype)

@@ -82,9 +82,10 @@ def by_id(rows: DataFrame, value: Callable[[dict], object] = lambda row: row, ke
     return {row[key]: value(row) for row in found}
 
 
-def run_sql(data_dir: str, table: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, tables: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables.split():
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
