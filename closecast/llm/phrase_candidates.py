@@ -15,14 +15,14 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.batches import each_group, rows_by_key
@@ -30,6 +30,7 @@ from closecast.hashing import mix
 from closecast.llm import words
 from closecast.llm.tables import stage, stage_each
 from closecast.partitioning import shuffle_width
+from closecast.session import session_defaults
 from closecast.sources.files import stage_wide_rows
 
 UNKNOWN_LANGUAGE = "und"
@@ -46,10 +47,14 @@ RANGE_BUCKETS = 2**20
 _BLANK, _WORD, _BREAK = range(3)
 _CLASSES = bytes(_BLANK if byte in b" \t" else _BREAK if byte in b".,;:!?\n\v\f\r" else _WORD for byte in range(256))
 
-# `text` packs a number for each word: twice its place in the vocabulary, plus 1 if no break comes before it.
-_SHARD_SCHEMA = "lang string, words bigint, vocabulary array<string>, text binary"
-_PACKED = "<u4"
-_TALLIES_AT_ONCE = 16
+# `vocabulary` lists a shard's distinct words, one to a line, and `keys` packs their hashes. `text` packs a number for
+# each word: twice its place in the vocabulary, plus 1 if no break comes before it.
+_SHARD_SCHEMA = "lang string, words bigint, vocabulary string, keys binary, text binary"
+_PACKED, _KEY = "<u4", "<u8"
+
+# A task that merges packed rows takes this many at once, and one that spells phrases remembers this many.
+_ROWS_AT_ONCE = 16
+_REMEMBERED_PHRASES = 2**21
 
 
 class Shard(NamedTuple):
@@ -63,20 +68,21 @@ class Shard(NamedTuple):
 def encode_shards(docs: DataFrame) -> DataFrame:
     """Split all texts once, into stored rows of one `lang` with their number of `words` and what `each_shard` reads."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    shards = texts.mapInArrow(_encode, _SHARD_SCHEMA).withColumn("keys", word_keys(F.col("vocabulary")))
-    return stage_wide_rows(shards, "word-shards")
+    with session_defaults(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return stage_wide_rows(texts.mapInArrow(_encode, _SHARD_SCHEMA), "word-shards")
 
 
-def word_keys(some_words: Column) -> Column:
-    """The 64-bit hashes that stand for an array of words in their row's language."""
-    return F.transform(some_words, lambda word: F.xxhash64("lang", word))
+def word_keys(some_words: pa.Array, lang: pa.Array | str) -> np.ndarray:
+    """The 64-bit hashes that stand for one or more words in their language."""
+    slices = words.text_slices(pc.binary_join_element_wise(some_words, lang, " "))
+    return np.concatenate([words.hash_runs(data, bounds[:-1], np.diff(bounds)) for data, bounds in slices])
 
 
 def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Shard]]:
     """Each row that has `keys` and `text`, with those unpacked."""
     for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        text = np.frombuffer(row["text"][0].as_buffer(), _PACKED)
-        yield row, Shard(row["keys"][0].values.to_numpy(), text >> 1, np.append(text & 1 == 1, False))
+        text = words.unpacked(row["text"], _PACKED)
+        yield row, Shard(words.unpacked(row["keys"], _KEY), text >> 1, np.append(text & 1 == 1, False))
 
 
 def candidate_phrases(shards: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -89,6 +95,16 @@ def candidate_phrases(shards: DataFrame, min_count: int, max_words: int) -> Data
     return stage_each(_candidates_by_lot(shards, all_lots, max_words), "candidates")
 
 
+def clustered(rows: DataFrame, *key: str) -> DataFrame:
+    """Packed rows, arranged for `each_cluster`."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *key).sortWithinPartitions(*key)
+
+
+def each_cluster(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each key with its rows, which come a few at a time however many shards have sent one."""
+    return groupby(each_group(batches, key, _ROWS_AT_ONCE), lambda rows: tuple(rows[name][0].as_py() for name in key))
+
+
 @dataclass(frozen=True)
 class _Lot:
     """The phrases whose first word's key leaves the remainder `number` when divided by `lots`."""
@@ -115,8 +131,7 @@ class _Lot:
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each range's part of the sieve, from all shards' tallies in order of range."""
-        tallies = each_group(batches, ["range"], _TALLIES_AT_ONCE)
-        for first, parts in groupby(tallies, lambda rows: rows["range"][0].as_py()):
+        for (first,), parts in each_cluster(batches, "range"):
             totals = np.zeros(self.ranges.step, np.int64)
             for rows in parts:
                 counts = words.unpacked(rows["counts"], np.min_scalar_type(self.min_count))
@@ -125,15 +140,22 @@ class _Lot:
             yield pa.record_batch({"range": np.int32([first]), "bits": [zlib.compress(bits)]})
 
     def spell(self, batches: Iterator[pa.RecordBatch], sieves: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
-        """The different phrases of each shard that pass the sieves."""
-        opened = list(map(self._opened, sieves))
+        """Per shard and range, the phrases that pass the sieves and are new to this task, one to a line."""
+        opened, seen = list(map(self._opened, sieves)), pa.array([], pa.uint64())
         for row, shard in each_shard(batches):
-            vocabulary = row["vocabulary"][0].values.cast(pa.string())
-            for length, (starts, hashes) in zip(range(1, len(sieves) + 1), self._sift(shard, opened)):
-                firsts = starts[pc.index_in(pc.unique(hashes), pa.array(hashes)).to_numpy()]
-                parts = (vocabulary.take(shard.codes[firsts + step]) for step in range(length))
-                spelled = pc.binary_join_element_wise(*parts, " ")
-                yield pa.record_batch({"lang": pa.repeat(row["lang"][0], len(spelled)), "phrase": spelled})
+            vocabulary = pc.split_pattern(row["vocabulary"], "\n").flatten()
+            starts, hashes = zip(*islice(self._sift(shard, opened), len(sieves)))
+            lengths = np.repeat(np.arange(len(sieves)) + 1, list(map(len, starts)))
+            starts, hashes = np.concatenate(starts), pa.array(np.concatenate(hashes))
+            known = pc.unique(pa.concat_arrays([seen, hashes]))
+            new, seen = known[len(seen) :].sort(), known[:_REMEMBERED_PHRASES]
+
+            firsts = pc.index_in(new, hashes).to_numpy()
+            spelled = vocabulary.take(shard.codes[words.ranges(starts[firsts], lengths[firsts])])
+            phrases = _joined(spelled, words.bounds_of(lengths[firsts]), " ")
+            lines = _joined(phrases, self._bucket(new.to_numpy()).searchsorted([*self.ranges, self.buckets]), "\n")
+            rows = {"range": np.int32(self.ranges), "lang": pa.repeat(row["lang"][0], len(lines)), "phrases": lines}
+            yield pa.record_batch(rows).filter(pc.not_equal(lines, ""))
 
     def _opened(self, sieve: Broadcast) -> np.ndarray:
         """A sieve's bits. They travel compressed, since few are set."""
@@ -144,7 +166,7 @@ class _Lot:
 
     def _sift(self, shard: Shard, sieves: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and hashes of the phrases that pass each sieve, and last of the open ones of the next length."""
-        keys = shard.keys.view(np.uint64)[shard.codes]
+        keys = shard.keys[shard.codes]
         is_foreign = np.append((shard.keys % self.lots != self.number)[shard.codes], True)
         starts = np.flatnonzero(~is_foreign)
         hashes = keys[starts]
@@ -169,22 +191,41 @@ def _candidates_by_lot(shards: DataFrame, lots: Iterable[_Lot], max_words: int)
         sieves = []
         for _ in range(max_words):
             tallies = texts.mapInArrow(partial(lot.tally, sieves=sieves), "range int, buckets binary, counts binary")
-            by_range = tallies.repartition(shuffle_width(shards.sparkSession), "range").sortWithinPartitions("range")
-            sieve = stage(by_range.mapInArrow(lot.weigh, "range int, bits binary"), "sieve")
+            sieve = stage(clustered(tallies, "range").mapInArrow(lot.weigh, "range int, bits binary"), "sieve")
             sieves = [*sieves, shards.sparkSession.sparkContext.broadcast(dict(sieve.collect()))]
-        yield shards.mapInArrow(partial(lot.spell, sieves=sieves), "lang string, phrase string").distinct()
+        spelled = shards.mapInArrow(partial(lot.spell, sieves=sieves), "range int, lang string, phrases string")
+        yield clustered(spelled, "range", "lang").mapInArrow(_distinct_lines, "lang string, phrase string")
         for sieve in sieves:
             sieve.destroy()
 
 
+def _distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (_, lang), parts in each_cluster(batches, "range", "lang"):
+        phrases = pa.array([], pa.string())
+        for rows in parts:
+            phrases = pc.unique(pa.concat_arrays([phrases, pc.split_pattern(rows["phrases"], "\n").flatten()]))
+        yield pa.record_batch({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases})
+
+
+def _joined(texts: pa.Array, bounds: Sequence[int], separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), texts), separator)
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in words.text_shards(batches, SHARD_BYTES, SHARD_TEXTS):
         for (lang,), own in rows_by_key(docs, ["lang"]):
             parts, continues = zip(*(_words_of(*some) for some in words.text_slices(docs["text"].take(own))))
             vocabulary, codes = words.number_words(list(parts))
-            text = codes.astype(_PACKED) << 1 | np.concatenate(continues)
-            listed = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)
-            yield pa.record_batch({"lang": [lang], "words": [len(text)], "vocabulary": listed, "text": [text.tobytes()]})
+            if len(codes):
+                yield pa.record_batch(
+                    {
+                        "lang": [lang],
+                        "words": [len(codes)],
+                        "vocabulary": _joined(vocabulary, [0, len(vocabulary)], "\n"),
+                        "keys": [word_keys(vocabulary, lang).astype(_KEY).tobytes()],
+                        "text": [(codes.astype(_PACKED) << 1 | np.concatenate(continues)).tobytes()],
+                    }
+                )
 
 
 def _words_of(data: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -2,8 +2,8 @@
 
 1. `phrase_candidates` splits the texts once and finds the phrases that may be frequent, losing none that is.
 2. The candidates are sorted, and tasks build a trie for each run of at most `TRIE_PHRASES` of them.
-3. Each trie in turn is broadcast and run over all shards of text. A task sums its shards' counts, and Spark sums the
-   tasks', so no occurrence is shuffled.
+3. Each trie in turn is broadcast and run over all shards of text. A task sums its shards' counts, and only those
+   vectors are shuffled and summed, never an occurrence.
 4. Built-in functions score and rank the frequent phrases.
 
 The passes over the shards grow with the number of candidates, which depends on the corpus's words divided by
@@ -11,6 +11,7 @@ The passes over the shards grow with the number of candidates, which depends on
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,19 +23,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.double_array import DoubleArray
-from closecast.llm.phrase_candidates import candidate_phrases, each_shard, encode_shards, word_keys
+from closecast.llm.phrase_candidates import (
+    candidate_phrases,
+    clustered,
+    each_cluster,
+    each_shard,
+    encode_shards,
+    word_keys,
+)
 from closecast.llm.tables import stage, stage_each
 from closecast.llm.words import unpacked
 from closecast.operators.ordering import number_in_order
 from closecast.sources.files import empty_table, stage_wide_rows
 
 TRIE_PHRASES = 2**20
+# One task sums the counts of a run of this many phrases.
+RUN_PHRASES = 2**14
 
 # A language's phrases are first ranked in so many heats, so that no task sees all of them.
 RANKING_HEATS = 64
 
 _SCHEMA = "lang string, phrase string, count bigint, lang_words bigint"
-_TRIE_TYPES = {"alphabet": "<i8", "base": "<i4", "check": "<i4", "accepting": "<i4"}
+_TRIE_TYPES = {"alphabet": "<u8", "base": "<i4", "check": "<i4", "accepting": "<i4"}
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, max_words: int = 5) -> DataFrame:
@@ -110,30 +120,41 @@ def _tries(candidates: DataFrame) -> DataFrame:
     """A stored row for each `trie`, whose phrases are the candidates from number `trie * TRIE_PHRASES + 1` on."""
 
     def build(rows: pa.Table) -> pa.Table:
-        keys = rows.sort_by("number")["keys"]
-        trie = DoubleArray.of(pc.list_flatten(keys).to_numpy(), pc.list_value_length(keys).to_numpy())
+        (ordered,) = rows.sort_by("number").combine_chunks().to_batches()
+        spelled = pc.split_pattern(ordered["phrase"], " ")
+        keys = word_keys(spelled.flatten(), ordered["lang"].take(spelled.value_parent_indices()))
+        trie = DoubleArray.of(keys, spelled.value_lengths().to_numpy())
         packed = {name: [getattr(trie, name).astype(kind).tobytes()] for name, kind in _TRIE_TYPES.items()}
         return pa.table({"trie": rows["trie"][:1], **packed})
 
     trie = F.floor((F.col("number") - 1) / TRIE_PHRASES).alias("trie")
-    spelled = candidates.select(trie, "number", word_keys(F.split("phrase", " ")).alias("keys"))
     schema = ", ".join(["trie bigint", *(f"{name} binary" for name in _TRIE_TYPES)])
-    return stage_wide_rows(spelled.groupBy("trie").applyInArrow(build, schema), "tries")
+    return stage_wide_rows(candidates.select(trie, "*").groupBy("trie").applyInArrow(build, schema), "tries")
 
 
 def _counts_by_trie(shards: DataFrame, tries: DataFrame, trie_count: int, min_count: int) -> Iterator[DataFrame]:
     """Yield the `number` and `count` of each trie's frequent phrases. A trie is freed when the caller goes on."""
     for index in range(trie_count):
         packed = tries.where(F.col("trie") == index).toArrow()
-        trie = shards.sparkSession.sparkContext.broadcast([unpacked(packed[n], kind) for n, kind in _TRIE_TYPES.items()])
-        count = partial(_count_shards, arrays=trie, first_number=index * TRIE_PHRASES + 1)
-        counts = shards.select("keys", "text").mapInArrow(count, "number bigint, count bigint")
-        yield counts.groupBy("number").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+        arrays = [unpacked(packed[name], kind) for name, kind in _TRIE_TYPES.items()]
+        trie = shards.sparkSession.sparkContext.broadcast(arrays)
+        runs = shards.select("keys", "text").mapInArrow(partial(_count_shards, arrays=trie), "first int, counts binary")
+        total = partial(_sum_runs, first_number=index * TRIE_PHRASES + 1, min_count=min_count)
+        yield clustered(runs, "first").mapInArrow(total, "number bigint, count bigint")
         trie.destroy()
 
 
-def _count_shards(batches: Iterator[pa.RecordBatch], arrays: Broadcast, first_number: int) -> Iterator[pa.RecordBatch]:
+def _count_shards(batches: Iterator[pa.RecordBatch], arrays: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A task's counts as compressed vectors, each for a run of the trie's phrases from the `first`."""
     trie = DoubleArray(*arrays.value)
-    counts = sum((trie.count(*shard) for _, shard in each_shard(batches)), np.zeros(len(trie.accepting), np.int64))
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"number": first_number + seen, "count": counts[seen]})
+    counts = sum((trie.count(*shard) for _, shard in each_shard(batches)), np.zeros(len(trie.accepting), "<i8"))
+    firsts = range(0, len(counts), RUN_PHRASES)
+    runs = [zlib.compress(counts[first : first + RUN_PHRASES], level=1) for first in firsts]
+    yield pa.record_batch({"first": np.int32(firsts), "counts": runs})
+
+
+def _sum_runs(batches: Iterator[pa.RecordBatch], first_number: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    for (first,), parts in each_cluster(batches, "first"):
+        counts = sum(np.frombuffer(zlib.decompress(run), "<i8") for rows in parts for run in rows["counts"].to_pylist())
+        frequent = np.flatnonzero(counts >= min_count)
+        yield pa.record_batch({"number": first_number + first + frequent, "count": counts[frequent]})

@@ -15,6 +15,8 @@ _STAGING = {
     # Turning a finished shuffle into a broadcast saves little, and each time costs the submitting process a job,
     # a thread and a hash table. The operators ask for a broadcast where a count shows that it pays.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    # A batch of texts is held several times over, outside the heap, on its way to a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
 }
 
 
