@@ -1,15 +1,16 @@
 """Exact Jaccard join on word shingles, with prefix filters under several global orders (Rong et al., 2013).
 
-Two similar sets share a token of their prefixes under *any* one order of all tokens. Three orders are used:
-rarest first, which finds the candidates, then ascending and descending hash. Only a pair that passes all three
-filters has its whole sets intersected.
+Two similar sets share a token of their prefixes under *any* one order of all tokens. Three orders are used, which
+all favour rare tokens. The first finds the candidates, as pairs of ids. Those then fetch only their short prefixes
+under the other two, and a pair's sets move only if it has passed all three filters.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case. A text with fewer words
-than a shingle has them all as its one shingle. A null or wordless text has none and links with nothing. Shingles
-are compared by 64-bit hashes. Every input row is a document, also if its `doc_id` is null or repeated; columns
-other than `doc_id` and `text` are ignored.
+than a shingle has them all as its one shingle. A null or wordless text has none and links with nothing. A text of
+any length is taken whole, and shingles are compared by 64-bit hashes. Every input row is a document, also if its
+`doc_id` is null or repeated. Columns other than `doc_id` and `text` are ignored, and no rows give none.
 """
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,29 +21,21 @@ from pyspark.sql import functions as F
 from closecast.hashing import STEP, mix
 from closecast.llm import words
 from closecast.llm.columns import or_empty
-from closecast.llm.set_join import JoinMethod, SetJoin, Threshold
+from closecast.llm.prefix_index import JoinMethod, Threshold
+from closecast.llm.set_join import SetJoin
 from closecast.llm.tables import stage_alone
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
+ORDERS = 3
 
 _WORD_BYTES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 
 def shingle_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> SetJoin:
     """Join documents whose shingle sets have at least this similarity. The result gives classes or pairs."""
-    threshold = Threshold(similarity)
-
-    def similar(left: Column, right: Column) -> Column:
-        overlap = F.size(F.array_intersect(left, right))
-        return share_prefixes(left, right, similarity) & threshold.allows(overlap, F.size(left), F.size(right))
-
-    method = JoinMethod(
-        threshold,
-        tokens=lambda text: shingle_set(text, shingle_words),
-        buckets=lambda token, size: F.array(token),
-        similar=similar,
-    )
+    tokens = partial(shingle_set, shingle_words=shingle_words)
+    method = JoinMethod(Threshold(similarity), tokens, buckets=lambda token, size: F.array(token), orders=ORDERS)
     return SetJoin(docs.select("doc_id", _text_key().alias("key"), F.col("text").alias("content")), method)
 
 
@@ -58,18 +51,6 @@ def drop_near_duplicates(
     return rows.join(leaders.select(_identity(F.col("key"))), "identity", "semi").select("row.*")
 
 
-def share_prefixes(left: Column, right: Column, similarity: float) -> Column:
-    """Whether two sorted sets share a prefix token both in ascending and in descending order."""
-
-    def prefixes(tokens: Column) -> tuple[Column, Column]:
-        size = F.size(tokens)
-        length = F.least(size, size - F.floor(size * similarity).cast("int") + 1)
-        return F.slice(tokens, 1, length), F.slice(tokens, size - length + 1, length)
-
-    (left_low, left_high), (right_low, right_high) = prefixes(left), prefixes(right)
-    return F.arrays_overlap(left_low, right_low) & F.arrays_overlap(left_high, right_high)
-
-
 def shingle_set(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sorted, distinct hashes of a text's shingles."""
     if shingle_words < 1:

@@ -2,68 +2,42 @@
 
 1. Equal contents become one *node*.
 2. A node with too many tokens that occur nowhere else can have no partner, and is set aside.
-3. The others' tokens are ordered rarest first. Two similar sets must share a token of their prefixes in that
-   order, so each prefix token names a *bucket* of candidates.
-4. Candidates pass the length and position filters, and then the method's own filters and verification.
+3. The others go into a `PrefixIndex`.
 
-Classes don't need every link. Each bucket's members are first compared with its most central one, the *hub*,
-and then only members that are still in different classes with each other. A large group of near copies so costs
-about one comparison per member. Nothing is capped: a pair is skipped only if it can't link or is already connected.
+Classes don't need every link, and a group of near copies has very many. So:
+
+4. Each set is compared with one *centre*, the most central member of its most crowded buckets. That links most near
+   copies, and leaves each as its short difference from the centre.
+5. The sets with one centre are a *group*. Two whose differences share no token are similar only if both are similar
+   to the centre, so their link adds nothing. The other pairs meet in an index of the differences, and pairs from
+   different groups in that of the whole sets.
+6. Sets in different classes are linked in passes. Each tries a few members of its buckets, the classes are merged,
+   and those still apart try many more, until they have met all.
+
+Nothing is capped: a pair is skipped only if it can't link or is already connected. What remains quadratic are cheap
+tests inside a join, for many copies that all stay just too far apart to link.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.components import component_roots
+from closecast.llm.open_buckets import OpenBuckets
+from closecast.llm.prefix_index import JoinMethod, PrefixIndex
 from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.partitioning import broadcast_if_small
 
-# A bucket is compared in cells of about this many members, which different tasks take.
-CELL_MEMBERS = 256
 # How many more tokens are looked up than would just prove a set to be alone. It affects only the cost.
 PROBE_MARGIN = 1.4
+# How many members of a bucket a set tries in the first pass, and by what factor that rises. Neither affects results.
+FIRST_REACH = 4
+REACH_FACTOR = 64
 
-
-@dataclass(frozen=True)
-class Threshold:
-    """A least Jaccard similarity. Its tests use whole numbers, so a similarity exactly at it counts."""
-
-    value: float
-
-    def __post_init__(self) -> None:
-        if not 0 < self.value <= 1:
-            raise ValueError(f"A similarity threshold must be above 0 and at most 1, not {self.value}")
-
-    def reached(self, part: Column, whole: Column) -> Column:
-        """Whether `part / whole` is at least the threshold."""
-        ratio = Fraction(self.value).limit_denominator(10**6)
-        return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
-
-    def allows(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes are similar if they share so many tokens."""
-        ratio = Fraction(self.value).limit_denominator(10**6)
-        sizes = size.cast("long") + other_size
-        return overlap.cast("long") * (ratio.numerator + ratio.denominator) >= sizes * ratio.numerator
-
-
-@dataclass(frozen=True)
-class JoinMethod:
-    """What sets a join apart.
-
-    `tokens` turns a content into its sorted, distinct, evenly spread 64-bit hashes. `buckets` gives the array of
-    buckets for a prefix token and the size of its set. `similar` filters and verifies two token arrays.
-    """
-
-    threshold: Threshold
-    tokens: Callable[[Column], Column]
-    buckets: Callable[[Column, Column], Column]
-    similar: Callable[[Column, Column], Column]
+# A whole set has its node's number, which is even, as its form. Its difference has the next one.
+_DIFFERENCE = 1
 
 
 class SetJoin:
@@ -77,7 +51,7 @@ class SetJoin:
         self._rows = stage(self._profiles(contents), "set-profiles")
         self._nodes = stage(self._distinct_sets(), "set-nodes")
         self._sets = stage(self._open_sets(contents), "sets")
-        self._postings = stage(self._prefix_postings(), "set-prefixes")
+        self._index = PrefixIndex.of(self._sets, method)
 
     def classes(self) -> DataFrame:
         """Per input row: its columns but `content`, its set's `size`, and `class_id`, the smallest id it leads to."""
@@ -96,14 +70,17 @@ class SetJoin:
 
         Unlike `classes`, this grows with the square of a group of near copies, because the links do.
         """
-        members = self._postings.withColumn("label", F.col("node"))
-        both = self._hub_pairs().unionByName(self._open_pairs(members).select("a", "b"))
-        links = self._verified(both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        apart = self._index.postings().withColumns({"group": F.col("form"), "label": F.col("form")})
+        buckets = OpenBuckets(apart, self._index)
+        links = self._index.similar(buckets.pairs(buckets.largest))
+        links = links.select("a", "b", jaccard(F.col("a_tokens"), F.col("b_tokens")).alias("similarity"))
+        for side in "ab":
+            links = links.join(self._nodes.select("node", "first_id").toDF(side, f"{side}_id"), side)
         swapped = F.coalesce(F.col("a_id") > F.col("b_id"), F.col("a_id").isNull())
         return links.select(
             F.when(swapped, F.col("b_id")).otherwise(F.col("a_id")).alias("left_id"),
             F.when(swapped, F.col("a_id")).otherwise(F.col("b_id")).alias("right_id"),
-            jaccard(F.col("a_tokens"), F.col("b_tokens")).alias("similarity"),
+            "similarity",
         )
 
     def membership(self) -> DataFrame:
@@ -114,11 +91,30 @@ class SetJoin:
     @cached_property
     def _labelled(self) -> DataFrame:
         """The nodes with a `label` that is equal just within a class."""
-        first = component_roots(self._verified(self._hub_pairs()))
-        members = _relabelled(self._postings.withColumn("label", F.col("node")), first)
-        late_links = self._verified(self._open_pairs(members))
-        second = component_roots(late_links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
-        return _relabelled(_relabelled(self._nodes.withColumn("label", F.col("node")), first), second)
+        differences = stage(self._differences(), "set-differences")
+        centres = differences.select(_node().alias("node"), "centre")
+        roots = component_roots(differences.where("is_similar").select(_node(), "centre").toDF("a", "b"))
+        divided = _with_label(centres, roots).groupBy("centre").agg((F.min("label") < F.max("label")).alias("is_open"))
+        undecided = stage(join_summary(differences, divided.where("is_open"), "centre", "semi"), "open-differences")
+        index = self._index.union(PrefixIndex.of(undecided, self._method))
+        postings = index.postings().withColumn("node", _node()).join(centres, "node", "left").drop("centrality")
+        return _with_label(self._nodes, self._link_in_passes(index, postings, roots))
+
+    def _link_in_passes(self, index: PrefixIndex, postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """Merge the classes that `roots` gives wherever the postings lead to a link."""
+        # A bucket of differences is there for the pairs of one group, so in it only the labels keep pairs apart.
+        group = F.when(F.col("form") == F.col("node"), F.coalesce("centre", "node")).otherwise(F.col("label"))
+        reach = FIRST_REACH
+        while True:
+            buckets = OpenBuckets(_with_label(postings, roots).withColumn("group", group), index)
+            if buckets.largest:
+                links = index.similar(buckets.pairs(reach))
+                merged = component_roots(links.select("a_label", "b_label").toDF("a", "b"))
+                moved = _with_label(roots.toDF("member", "node"), merged).select("member", "label")
+                roots = stage(merged.union(moved), "set-roots")
+            if buckets.largest <= reach:
+                return roots
+            postings, reach = buckets.beyond(reach).select(*postings.columns), reach * REACH_FACTOR
 
     def _profiles(self, contents: DataFrame) -> DataFrame:
         """Each row's number, set size and `probes`: its tokens in a fixed lower part of the range of hashes."""
@@ -126,7 +122,7 @@ class SetJoin:
         highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
         sets = contents.withColumn("content", self._method.tokens(F.col("content")))
         profile = {
-            "row": F.monotonically_increasing_id(),
+            "row": 2 * F.monotonically_increasing_id(),
             "size": F.size("content").cast("long"),
             "probes": F.filter("content", lambda token: token <= highest),
         }
@@ -146,67 +142,41 @@ class SetJoin:
         return nodes.join(unique, "node", "left").select("key", "node", "first_id", may_link.alias("may_link"))
 
     def _open_sets(self, contents: DataFrame) -> DataFrame:
-        """The whole sets of the nodes that may link. Making these again costs less than storing all sets."""
-        wanted = self._nodes.where("may_link").drop("may_link")
+        """The whole sets of the nodes that may link, as forms. Making these again costs less than storing all."""
+        wanted = self._nodes.where("may_link").select("key", "node")
         chosen = contents.select("key", "content").join(broadcast_if_small(wanted, wanted.count()), "key")
         tokens = self._method.tokens(F.col("content"))
-        return chosen.dropDuplicates(["node"]).select("node", "first_id", tokens.alias("tokens"))
-
-    def _prefix_postings(self) -> DataFrame:
-        """Each node in the buckets of its shared prefix tokens; `rest` counts its tokens from that one on."""
-        tokens = self._sets.select("node", F.size("tokens").alias("size"), "tokens").select(
-            "node", "size", F.explode("tokens").alias("token")
+        sets = chosen.dropDuplicates(["node"]).select(F.col("node").alias("form"), tokens.alias("tokens"))
+        size = F.size("tokens")
+        need, spare = self._threshold.need(size, size), self._threshold.spare(size, of_difference=False)
+        return sets.withColumns({"size": size, "length": size, "need": need, "spare": spare})
+
+    def _centres(self) -> DataFrame:
+        """Each set `b` with its centre `a`. A heavily edited copy meets the true centre only through its own choice."""
+        postings, hub = self._index.postings(), F.max(F.struct("centrality", "form"))
+        hubs = postings.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+        votes = join_summary(postings, hubs, "bucket").groupBy("form", "hub").agg(F.sum("crowd").alias("crowd"))
+        choices = stage(votes.groupBy("form").agg(F.max(F.struct("crowd", "hub"))["hub"]["form"].alias("hub")), "hubs")
+        return choices.toDF("b", "hub").join(choices.toDF("hub", "a"), "hub").select("a", "b")
+
+    def _differences(self) -> DataFrame:
+        """Each set that has a `centre` other than itself, as a form, and whether it `is_similar` to that centre."""
+        # A centre is of use also to a set that misses it narrowly, so here any shared prefix token will do.
+        near = self._index.sifted(self._centres().where(F.col("a") != F.col("b")).withColumn("need", F.lit(0)))
+        difference = F.concat(F.array_except("a_tokens", "b_tokens"), F.array_except("b_tokens", "a_tokens"))
+        tokens = F.transform(difference, lambda token: F.xxhash64(token, "a"))
+        length, size = F.size("tokens"), F.col("b_size")
+        need = self._threshold.need(length, size)
+        return self._index.with_forms(near).withColumn("tokens", tokens).select(
+            (F.col("b") + _DIFFERENCE).alias("form"),
+            F.col("a").alias("centre"),
+            (need + self._threshold.need(F.lit(0), F.col("a_size")) <= 0).alias("is_similar"),
+            size.alias("size"),
+            length.alias("length"),
+            need.alias("need"),
+            self._threshold.spare(size, of_difference=True).alias("spare"),
+            "tokens",
         )
-        shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("token"))
-        ranked = join_summary(tokens, shared, "token").withColumn("rest", F.row_number().over(commonest_first))
-        prefixes = ranked.where(self._threshold.reached(F.col("rest"), F.col("size")))
-        buckets = self._method.buckets(F.col("token"), F.col("size"))
-        return prefixes.select(F.explode(buckets).alias("bucket"), "node", "size", "rest")
-
-    def _hub_pairs(self) -> DataFrame:
-        """Candidates of each bucket's hub `a` with its other members `b`."""
-        hubs = self._postings.groupBy("bucket").agg(_hub("size", "rest").alias("hub"))
-        hub = F.col("hub")
-        others = join_summary(self._postings, hubs, "bucket").where(F.col("node") != hub["node"])
-        reach = self._threshold.allows(F.least("rest", hub["rest"]), F.col("size"), hub["size"])
-        return others.where(reach).select(hub["node"].alias("a"), F.col("node").alias("b")).distinct()
-
-    def _open_pairs(self, members: DataFrame) -> DataFrame:
-        """Candidates among a bucket's members other than its hub, as far as their labels differ."""
-        buckets = members.groupBy("bucket").agg(
-            _hub("label").alias("hub"),
-            F.min("size").alias("least_size"),
-            F.ceil(F.count("*") / CELL_MEMBERS).alias("cells"),
-            (F.min("label") < F.max("label")).alias("is_open"),
-        )
-        hopeful = join_summary(members, buckets.where("is_open"), "bucket").where(
-            (F.col("node") != F.col("hub.node"))
-            & self._threshold.allows(F.col("rest"), F.col("size"), F.col("least_size"))
-        )
-        member = F.struct("node", "label", "size", "rest", (F.col("label") == F.col("hub.label")).alias("with_hub"))
-        hopeful = stage(hopeful.select("bucket", "cells", member.alias("member")), "open-buckets")
-
-        # Of two members with different labels, at least one lacks the hub's. Only those visit every cell.
-        a, b = F.col("a"), F.col("b")
-        every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
-        own_cell = F.pmod(F.xxhash64("member.node"), F.col("cells"))
-        outsiders = hopeful.where(~F.col("member.with_hub"))
-        visitors = outsiders.select("bucket", every_cell.alias("cell"), F.col("member").alias("a"))
-        residents = hopeful.select("bucket", own_cell.alias("cell"), F.col("member").alias("b"))
-        pairs = visitors.join(residents, ["bucket", "cell"]).where(
-            (b["with_hub"] | (a["label"] < b["label"]))
-            & self._threshold.allows(F.least(a["rest"], b["rest"]), a["size"], b["size"])
-        )
-        return pairs.select(
-            a["node"].alias("a"), b["node"].alias("b"), a["label"].alias("a_label"), b["label"].alias("b_label")
-        ).distinct()
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are similar. A hub's side comes last, when a skewed partition shows its true size."""
-        for side in ("b", "a"):
-            candidates = candidates.join(self._sets.toDF(side, f"{side}_id", f"{side}_tokens"), side)
-        return candidates.where(self._method.similar(F.col("a_tokens"), F.col("b_tokens")))
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -215,12 +185,10 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(left) + F.size(right) - union, union), F.lit(1.0))
 
 
-def _hub(*fields: str) -> Column:
-    """Of a bucket's members, the one with the smallest share of tokens rarer than the bucket's."""
-    return F.max(F.struct((F.col("rest") / F.col("size")).alias("centrality"), "node", *fields))
+def _node() -> Column:
+    return F.col("form").bitwiseAND(~_DIFFERENCE)
 
 
-def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows with each `label` replaced by its root, if it has one."""
-    joined = rows.join(roots.withColumnRenamed("node", "label"), "label", "left")
-    return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
+def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each `node`'s root as `label`, or the node itself if it has none."""
+    return rows.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")

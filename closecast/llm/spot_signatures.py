@@ -5,9 +5,10 @@ the chain of content words that follows it, makes a *spot signature*, so the set
 prose and ignores its frame. Sets are compared by Jaccard similarity, which is at most the ratio of their sizes:
 sets are therefore partitioned by size, and only those in the same or neighbouring partitions can match.
 
-Words are runs of letters and digits, in lower case. A text with too few spots for its length is not prose, and a
-stray licence line must not stand for all of it, so there every word is an anchor. A null or wordless text has the
-empty set.
+Words are runs of letters and digits, in lower case. So that lists, code and other languages have spots too, a fixed
+share of all content words, chosen by their hash, also start chains. Whether a word does depends on nothing but the
+word, so an edit changes only the signatures near it, in texts of any length. A text without any spot is signed by
+all its words together, and a null or wordless one has the empty set. No rows give no rows.
 """
 
 import math
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import bind, or_empty
-from closecast.llm.set_join import JoinMethod, SetJoin, Threshold, jaccard
+from closecast.llm.prefix_index import JoinMethod, Threshold
+from closecast.llm.set_join import SetJoin, jaccard
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -46,7 +48,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 class SpotSigs:
     """How texts are signed and matched. A chain takes every `distance`-th content word, `chain` times.
 
-    Spots describe a text if it has at most `words_per_spot` words for each distinct one. Prose has 5 to 15.
+    One in `content_anchor_every` of all possible content words starts a chain as well.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -54,11 +56,11 @@ class SpotSigs:
     distance: int = 1
     chain: int = 3
     similarity: float = 0.75
-    words_per_spot: int = 20
+    content_anchor_every: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.distance, self.chain, self.words_per_spot) < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("distance, chain and words_per_spot must be at least 1, similarity above 0 and at most 1")
+        if min(self.distance, self.chain, self.content_anchor_every) < 1 or not 0 < self.similarity <= 1:
+            raise ValueError("The similarity must be above 0 and at most 1, and the other numbers at least 1")
 
     def signatures(self, text: Column | str) -> Column:
         """The sorted, distinct 64-bit hashes of a text's spot signatures. A chain may end early with the text."""
@@ -66,10 +68,8 @@ class SpotSigs:
         def sign(words: Column) -> Column:
             passed_over = sorted(set(self.stop_words) - set(self.anchors))
             spots = F.array_distinct(bind(F.filter(words, lambda word: ~word.isin(passed_over)), self._spots))
-            everywhere = F.transform(words, lambda word, at: self._signature(word, words, at + 1))
-            enough = F.size(words) / self.words_per_spot
-            fallback = F.array_distinct(everywhere)
-            return bind(spots, lambda found: F.when(F.size(found) >= enough, found).otherwise(fallback))
+            whole = F.array(F.xxhash64(words))
+            return bind(spots, lambda found: F.when((F.size(found) == 0) & (F.size(words) > 0), whole).otherwise(found))
 
         words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
         return F.sort_array(bind(words, sign))
@@ -122,7 +122,7 @@ class SpotSigs:
             F.col("signatures").alias("content"),
             F.struct("*").dropFields("signatures").alias("others"),
         )
-        return SetJoin(contents, JoinMethod(Threshold(self.similarity), lambda tokens: tokens, buckets, self.match))
+        return SetJoin(contents, JoinMethod(Threshold(self.similarity), lambda tokens: tokens, buckets))
 
     def classes(self, signed: DataFrame) -> DataFrame:
         """The rows with `n_signatures`, `length_partition` and `class_id` in place of their `signatures`.
@@ -143,17 +143,20 @@ class SpotSigs:
 
         def chains(content: Column) -> Column:
             # An anchor's place less the anchors before it is the number of content words before it.
-            def spot(place: Column, earlier: Column) -> Column:
-                has_chain = place - earlier + self.distance <= F.size(content)
-                return F.when(has_chain, self._signature(words[place], content, place - earlier))
+            def after_anchor(place: Column, earlier: Column) -> Column:
+                return self._signature(words[place], content, place - earlier)
 
-            return F.array_compact(F.transform(places, spot))
+            def after_content(word: Column, at: Column) -> Column:
+                return F.when(F.xxhash64(word) % self.content_anchor_every == 0, self._signature(word, content, at + 1))
+
+            return F.array_compact(F.concat(F.transform(places, after_anchor), F.transform(content, after_content)))
 
         return bind(F.filter(words, lambda word: ~word.isin(*self.anchors)), chains)
 
     def _signature(self, anchor: Column, content: Column, first: Column) -> Column:
-        steps = range(self.distance - 1, self.distance * self.chain, self.distance)
-        return F.xxhash64(anchor, *(F.get(content, first + step) for step in steps))
+        """The hash of an anchor and its chain from that content word on; null if the chain is empty."""
+        chain = [F.get(content, first + self.distance * link - 1) for link in range(1, self.chain + 1)]
+        return F.when(chain[0].isNotNull(), F.xxhash64(anchor, *chain))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -3,9 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.llm import jobs, set_join
+from closecast.llm import jobs, open_buckets, set_join
 from closecast.llm.components import component_roots
-from closecast.llm.jaccard_join import drop_near_duplicates, share_prefixes, shingle_join
+from closecast.llm.jaccard_join import drop_near_duplicates, shingle_join
 from tests.llm.corpus import TEXTS, all_links, by_id, copy_groups, frame, prose, smallest_reachable
 
 ODD_TEXTS = [
@@ -47,7 +47,8 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="module")
 def joined(spark, texts):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(set_join, "CELL_MEMBERS", 8)
+        patch.setattr(open_buckets, "CELL_MEMBERS", 8)
+        patch.setattr(set_join, "FIRST_REACH", 2)
         docs = frame(spark, texts.items(), TEXTS).withColumns({name: F.lit(1) for name in ("key", "size", "content")})
         yield shingle_join(docs.repartition(3))
 
@@ -86,14 +87,6 @@ def test_empty_table(spark):
     assert shingle_join(frame(spark, [], TEXTS)).classes().isEmpty()
 
 
-def test_each_further_order_rejects_pairs_by_itself(spark):
-    base = list(range(10, 30))
-    others = [base, base[:10] + list(range(40, 50)), list(range(10)) + base[10:]]
-    pairs = frame(spark, [(base, other) for other in others], "a array<bigint>, b array<bigint>")
-    passed = pairs.select(share_prefixes(F.col("a"), F.col("b"), 0.75)).collect()
-    assert [row[0] for row in passed] == [True, False, False]
-
-
 def test_components_of_a_long_path_and_a_random_graph(spark):
     chance = random.Random(0)
     links = [(n, n + 1) for n in range(60)] + [(5, 5), (1, 0)]

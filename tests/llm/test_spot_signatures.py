@@ -1,5 +1,6 @@
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from closecast.llm.spot_signatures import SpotSigs
@@ -16,14 +17,16 @@ def signatures(text: str | None, spots: SpotSigs) -> set[tuple]:
     def chain(following: list[str]) -> list[str]:
         return following[spots.distance - 1 : reach : spots.distance]
 
+    def is_anchor(word: str) -> bool:
+        is_drawn = xxhash.xxh64(word.encode(), seed=42).intdigest() % spots.content_anchor_every == 0
+        return word in spots.anchors or (word not in skipped and is_drawn)
+
     found = {
         (word, *links)
-        for at, word in enumerate(words)
-        if word in spots.anchors and (links := chain([w for w in words[at : at + 60] if w not in skipped]))
+        for at, word in enumerate(words, 1)
+        if is_anchor(word) and (links := chain([w for w in words[at : at + 60] if w not in skipped]))
     }
-    if len(found) * spots.words_per_spot >= len(words):
-        return found
-    return {(word, *chain(words[at + 1 : at + 1 + reach])) for at, word in enumerate(words)}
+    return found or ({tuple(words)} if words else set())
 
 
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(distance=2, chain=2)])
@@ -59,6 +62,16 @@ def test_one_shared_line_does_not_stand_for_a_long_text(spark, repeats):
     assert [found[doc_id]["class_id"] for doc_id in range(3)] == [0, 1, 0]
 
 
+def test_an_added_word_changes_only_the_signatures_near_it(spark):
+    # Made up for the test: word lists with more and more anchors among their words.
+    listings = [[f"w{n}" if n % gap else "the" for n in range(1, 201)] for gap in (4, 10, 19, 20, 21, 40, 201)]
+    edits = [(old, [*old[:at], new, *old[at:]]) for old in listings for new in ("the", "w0") for at in (90, 200)]
+    pairs = frame(spark, [tuple(map(" ".join, pair)) for pair in edits], "text string, other string")
+    spots = SpotSigs()
+    for row in spots.compare(spots.sign(pairs), "other", spots.signatures("other")).collect():
+        assert len({*row.signatures} - {*row.other_signatures}) <= spots.chain and row.near_other > 0.75
+
+
 def test_classes_equal_brute_force(spark):
     spots, growing = SpotSigs(), prose(9, 600).split(" ")
     texts = dict(enumerate(copy_groups() + ODD_TEXTS + [" ".join(growing[:n]) for n in (90, 110, 135, 300, 380, 600)]))
