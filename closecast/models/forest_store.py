@@ -179,15 +179,15 @@ def _trunk_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFram
         trunk = {"name": nodes[""]["name"], "part": TRUNK, "ends": ends}
         return pa.Table.from_pylist([trunk | growth.record(levels, nodes[""]["tree"], feature_count)], schema)
 
-    nodes = trunks.splits.unionByName(trunks.ends.select(*NODE).distinct(), allowMissingColumns=True)
+    nodes = trunks.splits.unionByName(trunks.ends.select(*NODE), allowMissingColumns=True)
     return nodes.groupBy("name", "tree").applyInArrow(assemble, FOREST_SCHEMA)
 
 
 def _branch_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFrame:
     schema = arrow_schema(FOREST_SCHEMA)
 
-    def grow(chunks: pa.Table) -> pa.Table:
-        (end,) = chunks.drop_columns("draws")[:1].to_pylist()
+    def grow(ends: pa.Table, chunks: pa.Table) -> pa.Table:
+        (end,) = ends.to_pylist()
         if end["is_leaf"]:
             levels = [Level(np.int8([LEAF]), *(np.array([value]) for value in (end["mean"], 0, end["rows"], 0.0)))]
         else:
@@ -197,14 +197,8 @@ def _branch_parts(trunks: Trunks, growth: Growth, feature_count: int) -> DataFra
         branch = end | {"part": BRANCH} | growth.record(levels, end["tree"], feature_count)
         return pa.Table.from_pylist([branch], schema)
 
-    ends = trunks.ends.groupBy(*NODE, "train_rows").agg(
-        (F.sum("weight") > trunks.branch_draws).alias("is_leaf"),
-        F.sum("distinct_rows").alias("rows"),
-        F.least(F.greatest(F.sum("label_sum") / F.sum("weight"), F.min("low")), F.max("high")).alias("mean"),
-    )
-    small = ends.where(~F.col("is_leaf")).join(trunks.ends.select(*NODE, "draws"), NODE)
-    chunks = small.unionByName(ends.where("is_leaf"), allowMissingColumns=True)
-    return chunks.repartition(trunks.tasks, *NODE).groupBy(*NODE).applyInArrow(grow, FOREST_SCHEMA)
+    ends, chunks = (rows.repartition(trunks.tasks, *NODE).groupBy(*NODE) for rows in (trunks.ends, trunks.draws))
+    return ends.cogroup(chunks).applyInArrow(grow, FOREST_SCHEMA)
 
 
 def _slices(rows: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -1,242 +1,196 @@
 """The top of the trees of a series that is too long for one task.
 
 These are the same trees that `trees.Grower` would grow: the same draws, and at every node the best of all cuts on
-all features. Only the plan differs. A node's draws lie in *chunks* of bounded size, and all large nodes of all
-trees and tickers are split together, one level per pass:
+all features. Only the plan differs. The rows lie still in one presorted `SlabStore`, as in SLIQ (Mehta, Agrawal and
+Rissanen, 1996), and all large nodes of all trees and tickers are split together. A level takes three passes, which
+shuffle only a few numbers per node and slab:
 
-1. Marks taken from the chunks divide each feature's values into ranges that fit a task.
-2. Each chunk sends every range its sums per value, and its sums over the ranges before that one.
-3. Each range scores all its cuts, and the node takes the best one of all ranges.
-4. The chunks are divided between the two children and saved.
+1. Measure the new nodes, to find the large ones and the range of their labels.
+2. Sum each large node's draws in every slab. A window turns that into the sums before each slab.
+3. Each slab carries those sums on to score all its cuts, and the node takes the best one of all slabs.
 
 A node that fits a task ends the *trunk*. It becomes a *branch*, which `Grower` finishes.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.batches import arrow_schema
 from closecast.models import trees
-from closecast.models.arrays import training_matrices, unpack
+from closecast.models.slabs import Draws, SlabStore, visit
 from closecast.operators.series import MIN_BLOCK_ROWS, block_rows
-from closecast.partitioning import broadcast_if_small, task_count
-from closecast.settings import LABEL
-from closecast.sources.files import empty_table, read_parquet, write_wide_rows
-from closecast.sources.workspace import scratch_folder
+from closecast.partitioning import task_count
+from closecast.sources.files import empty_table, read_parquet, stage_wide_rows, write_wide_rows
+from closecast.sources.workspace import scratch_folder, stage
 
 # `node` is the path from the root: a 0 for each step to the left, and a 1 for each to the right.
 NODE = ["name", "tree", "node"]
 
 MIN_BRANCH_DRAWS = MIN_BLOCK_ROWS
 DRAWS_PER_TASK = 500_000
-TREES_PER_TASK = 8
-MARKS_PER_RANGE = 16
+SLABS_PER_CORE = 3
 
-# `draws` packs a matrix of doubles, with a row of features, label and count for each distinct row drawn.
-_CHUNK_SCHEMA = (
-    "name string, tree int, node string, train_rows bigint, distinct_rows bigint, weight bigint, "
-    "low double, high double, label_sum double, marks array<array<double>>, draws binary"
-)
-_SPLIT_SCHEMA = "name string, tree int, node string, feature int, threshold double, error_reduction double"
+_NODE_SCHEMA = "name string, tree int, node string"
+_SPLIT_SCHEMA = f"{_NODE_SCHEMA}, feature int, threshold double, error_reduction double"
 _CUT_SCHEMA = f"{_SPLIT_SCHEMA}, score float, lot bigint"
-
-# `before` and `total` hold sums of distinct rows, counts and label steps. `sums` packs the same three per value.
-_SHARE_SCHEMA = (
-    "name string, tree int, node string, low double, high double, feature int, range int, "
-    "before array<bigint>, total array<bigint>, next_value double, values binary, sums binary"
+_MEASURE_SCHEMA = f"{_NODE_SCHEMA}, rows bigint, weight bigint, low double, high double, label_sum double"
+_TALLY_SCHEMA = (
+    f"{_NODE_SCHEMA}, low double, high double, feature int, slab bigint, first_value double, "
+    "rows bigint, weight bigint, steps bigint"
 )
+_SUMS = ("rows", "weight", "steps")
 
 
 @dataclass(frozen=True)
 class Trunks:
-    """The trunks' `splits`, the chunks of the nodes at their `ends`, and how many `tasks` those are worth.
+    """The trunks' `splits`, the nodes at their `ends`, and how many `tasks` those are worth.
 
-    An end with more than `branch_draws` is a leaf: its labels or its features are all equal.
+    An end has its `train_rows`, distinct `rows` and `mean`. One that `is_leaf` is large, but its labels or its
+    features are all equal. Each other one has some rows in `draws`, which `unpack_draws` reads.
     """
 
     splits: DataFrame
     ends: DataFrame
-    branch_draws: int
+    draws: DataFrame
     tasks: int
 
 
 def grow_trunks(training: DataFrame, most_rows: int, features: Sequence[str], tree_count: int, seed: int) -> Trunks:
     """Split the trees of these training rows, of which there are at most `most_rows`, until every node fits a task."""
     spark = training.sparkSession
-    limit = max(block_rows(spark), MIN_BRANCH_DRAWS)
-    tasks = task_count(spark, most_rows * tree_count, DRAWS_PER_TASK)
-    most_large = most_rows * tree_count // limit
-    folder = scratch_folder(spark, "trunks")
-
-    chunks = _root_chunks(training, features, tree_count, seed, limit, tasks)
+    limit, folder = max(block_rows(spark), MIN_BRANCH_DRAWS), scratch_folder(spark, "trunks")
+    least_slabs = spark.sparkContext.defaultParallelism * SLABS_PER_CORE
+    slab_rows = min(limit, math.ceil(most_rows * len(features) / least_slabs))
+    store = SlabStore.write(training, f"{folder}/slabs", features, tree_count, seed, most_rows, slab_rows)
+
+    tickers = stage(store.tickers(), "long-tickers")
+    roots = tickers.select("name", F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1))), F.lit("")).toDF(*NODE)
+    splits, new_nodes, node_count = empty_table(spark, _SPLIT_SCHEMA), roots, tickers.count() * tree_count
     for depth in count():
-        write_wide_rows(chunks, f"{folder}/chunks/{depth}")
-        chunks = read_parquet(spark, f"{folder}/chunks/{depth}", _CHUNK_SCHEMA)
-        large = _large_nodes(chunks, len(features), limit)
-        (open_draws,) = large.agg(F.zeroifnull(F.sum("weight"))).first()
-        if not open_draws:
+        write_wide_rows(_best_splits(store, new_nodes, splits, node_count, limit, seed), f"{folder}/splits/{depth}")
+        splits, newest = (read_parquet(spark, f"{folder}/splits/{level}", _SPLIT_SCHEMA) for level in ("*", depth))
+        if not (added := newest.count()):
             break
-        draws = chunks.select(*NODE, "train_rows", "draws")
-        open_chunks = draws.join(broadcast_if_small(large, most_large * len(features)), NODE)
-        splits = _best_splits(open_chunks, seed, task_count(spark, open_draws * len(features), DRAWS_PER_TASK))
-        write_wide_rows(splits, f"{folder}/splits/{depth}")
-        splits = broadcast_if_small(read_parquet(spark, f"{folder}/splits/{depth}", _SPLIT_SCHEMA), most_large)
-        divide = partial(_divide, width=len(features) + 2, limit=limit)
-        chunks = _map_records(draws.join(splits, NODE), divide, _CHUNK_SCHEMA)
+        new_nodes, node_count = _children(newest), node_count + 2 * added
 
-    splits = read_parquet(spark, f"{folder}/splits/*", _SPLIT_SCHEMA) if depth else empty_table(spark, _SPLIT_SCHEMA)
-    chunks = read_parquet(spark, f"{folder}/chunks/*", _CHUNK_SCHEMA).drop("marks")
-    ends = chunks.join(broadcast_if_small(splits.select(*NODE), most_large * depth), NODE, "anti")
-    return Trunks(splits, ends, limit, tasks)
+    ends = _measured(store, roots.union(_children(splits)).join(splits, NODE, "anti"), splits, node_count)
+    ends = stage_wide_rows(ends.join(tickers, "name").withColumn("is_leaf", F.col("weight") > limit), "trunk-ends")
+    branches = store.in_any_order(ends.where(~F.col("is_leaf")).select(*NODE), node_count)
+    draws = visit(branches, splits, node_count, _pack_draws, f"{_NODE_SCHEMA}, draws binary")
+    return Trunks(splits, ends, draws, task_count(spark, most_rows * tree_count, DRAWS_PER_TASK))
 
 
 def unpack_draws(packed: Iterable[bytes], width: int) -> np.ndarray:
-    """The draws of some chunks as one matrix of that many columns."""
+    """Some values of `draws` as one matrix, with a row of features, label and count for each distinct row drawn."""
     return np.frombuffer(b"".join(packed)).reshape(-1, width)
 
 
-def _root_chunks(
-    training: DataFrame, features: Sequence[str], tree_count: int, seed: int, limit: int, tasks: int
-) -> DataFrame:
-    """Each tree's draws, made stratum by stratum."""
-    stratum = F.floor((F.col("usable_no") - 1) / trees.STRATUM_ROWS).alias("stratum")
-    rows = F.collect_list(F.struct("usable_no", *features, LABEL)).alias("rows")
-    first_trees = F.explode(F.sequence(F.lit(0), F.lit(tree_count - 1), F.lit(TREES_PER_TASK)))
-    strata = training.groupBy("name", "train_rows", stratum).agg(rows).withColumn("first_tree", first_trees)
-    schema = arrow_schema(_CHUNK_SCHEMA)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for work, packed in zip(batch.drop_columns("rows").to_pylist(), batch["rows"]):
-                matrix = np.column_stack(training_matrices(unpack(packed), features))
-                grove = np.arange(work["first_tree"], min(work["first_tree"] + TREES_PER_TASK, tree_count))
-                for tree, counts in zip(grove, trees.draw_counts(work["train_rows"], work["stratum"], grove, seed)):
-                    chunks = _chunks(work | {"tree": tree, "node": ""}, np.c_[matrix, counts][counts > 0], limit)
-                    yield pa.RecordBatch.from_pylist(list(chunks), schema)
-
-    return strata.repartition(tasks, "name", "stratum", "first_tree").mapInArrow(draw, _CHUNK_SCHEMA)
-
-
-def _large_nodes(chunks: DataFrame, feature_count: int, limit: int) -> DataFrame:
-    """The nodes to split, with their label range and, per feature, the `bounds` between ranges of its values."""
-    nodes = chunks.groupBy(*NODE).agg(
+def _children(splits: DataFrame) -> DataFrame:
+    paths = F.array(*(F.concat("node", F.lit(side)) for side in "01"))
+    return splits.select("name", "tree", F.explode(paths).alias("node"))
+
+
+def _measured(store: SlabStore, nodes: DataFrame, splits: DataFrame, most_nodes: int) -> DataFrame:
+    """Each node's distinct `rows`, its number of draws as `weight`, and the `low`, `high` and `mean` of its labels."""
+    parts = visit(store.in_any_order(nodes, most_nodes), splits, most_nodes, _measure, _MEASURE_SCHEMA)
+    return parts.groupBy(*NODE).agg(
+        F.sum("rows").alias("rows"),
         F.sum("weight").alias("weight"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        F.flatten(F.collect_list("marks")).alias("marks"),
+        F.least(F.greatest(F.sum("label_sum") / F.sum("weight"), F.min("low")), F.max("high")).alias("mean"),
     )
-    spacing = F.ceil(F.size("marks") / F.col("weight") * limit)
 
-    def bounds(feature: int) -> Column:
-        marks = F.sort_array(F.transform("marks", lambda mark: mark[feature]))
-        return F.array_distinct(F.filter(marks, lambda _, at: (at > 0) & (at % spacing == 0)))
 
-    large = nodes.where((F.col("weight") > limit) & (F.col("low") < F.col("high")))
-    return large.withColumn("bounds", F.array(*map(bounds, range(feature_count)))).drop("marks")
+def _best_splits(
+    store: SlabStore, nodes: DataFrame, splits: DataFrame, most_nodes: int, limit: int, seed: int
+) -> DataFrame:
+    """The splits of those of the nodes that have more than `limit` draws and can be split."""
+    is_large = (F.col("weight") > limit) & (F.col("low") < F.col("high"))
+    large = _measured(store, nodes, splits, most_nodes).where(is_large).select(*NODE, "low", "high")
+    tallies = visit(store.in_all_orders(large, most_nodes), splits, most_nodes, _tally, _TALLY_SCHEMA)
+
+    in_order = Window.partitionBy(*NODE, "feature").orderBy("slab")
+    in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = tallies.select(
+        *NODE,
+        "low",
+        "high",
+        "slab",
+        F.lead("first_value", default=math.inf).over(in_order).alias("next_value"),
+        *((F.sum(name).over(in_order) - F.col(name)).alias(f"{name}_before") for name in _SUMS),
+        *(F.sum(name).over(in_all).alias(f"all_{name}") for name in ("weight", "steps")),
+    )
+    cuts = visit(store.by_number(carried), splits, most_nodes, partial(_best_cuts, seed=seed), _CUT_SCHEMA)
+    best = F.max(F.struct("score", "lot", "feature", "threshold", "error_reduction"))
+    return cuts.groupBy(*NODE).agg(best.alias("best")).select(*NODE, "best.*").drop("score", "lot")
 
 
-def _best_splits(chunks: DataFrame, seed: int, tasks: int) -> DataFrame:
-    schema = arrow_schema(_CUT_SCHEMA)
+def _measure(draws: Draws) -> tuple[np.ndarray, dict]:
+    labels, starts = draws.labels, draws.starts
+    return np.arange(len(starts)), {
+        "rows": draws.sizes,
+        "weight": np.add.reduceat(draws.counts, starts),
+        "low": np.minimum.reduceat(labels, starts),
+        "high": np.maximum.reduceat(labels, starts),
+        "label_sum": np.add.reduceat(draws.counts * labels, starts),
+    }
 
-    def best_cut(shares: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_best_cut(shares.to_pylist(), seed), schema)
 
-    ranges = _map_records(chunks, _share_out, _SHARE_SCHEMA).repartition(tasks, *NODE, "feature", "range")
-    cuts = ranges.groupBy(*NODE, "feature", "range").applyInArrow(best_cut, _CUT_SCHEMA)
-    best = F.max(F.struct("score", "lot", "feature", "threshold", "error_reduction"))
-    return cuts.groupBy(*NODE).agg(best.alias("best")).select(*NODE, "best.*").drop("score", "lot")
+def _tally(draws: Draws) -> tuple[np.ndarray, dict]:
+    starts = draws.starts
+    return np.arange(len(starts)), {
+        "feature": np.full(len(starts), draws.feature),
+        "slab": np.full(len(starts), draws.slab),
+        "first_value": draws.rows[draws.feature, draws.places[starts]],
+        **{name: np.add.reduceat(summands, starts) for name, summands in _summands(draws).items()},
+    }
 
 
-def _map_records(chunks: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Replace each chunk by the records that the function makes of it."""
-    fields = arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(function(chunk)), fields)
-
-    return chunks.mapInArrow(apply, schema)
-
-
-def _chunks(node: dict, draws: np.ndarray, limit: int) -> Iterator[dict]:
-    for start in range(0, len(draws), limit):
-        some = draws[start : start + limit]
-        labels, counts = some[:, -2], some[:, -1]
-        yield node | {
-            "distinct_rows": len(some),
-            "weight": int(counts.sum()),
-            "low": labels.min(),
-            "high": labels.max(),
-            "label_sum": counts @ labels,
-            "marks": some[:: max(limit // MARKS_PER_RANGE, 1), :-2].tolist(),
-            "draws": some.tobytes(),
-        }
-
-
-def _share_out(chunk: dict) -> Iterator[dict]:
-    """A chunk's share in every range of every feature, even if it has no value there."""
-    draws = unpack_draws([chunk["draws"]], len(chunk["bounds"]) + 2)
-    counts = draws[:, -1].astype(np.int64)
-    low, high = np.array([chunk["low"], chunk["high"]])
-    steps = np.rint((draws[:, -2] - low) * trees.steps_per_unit(low, high)).astype(np.int64)
-    tallies = np.column_stack([np.ones_like(counts), counts, counts * steps])
-    for feature, bounds in enumerate(chunk["bounds"]):
-        values, sums = _sums_by_value(draws[:, feature], tallies)
-        before = np.vstack([np.zeros(3, np.int64), sums.cumsum(axis=0)])
-        for number, (start, end) in enumerate(pairwise([0, *values.searchsorted(bounds), len(values)])):
-            yield chunk | {
-                "feature": feature,
-                "range": number,
-                "before": before[start],
-                "total": before[-1],
-                "next_value": values[end] if end < len(values) else np.inf,
-                "values": values[start:end].tobytes(),
-                "sums": sums[start:end].tobytes(),
-            }
-
-
-def _best_cut(shares: list[dict], seed: int) -> list[dict]:
-    """The best cut after one of a range's values, from all chunks' shares in it; none if nothing lies above."""
-    node = shares[0]
-    values, sums = _sums_by_value(
-        np.frombuffer(b"".join(share["values"] for share in shares)),
-        np.frombuffer(b"".join(share["sums"] for share in shares), np.int64).reshape(-1, 3),
-    )
-    above = np.append(values, min(share["next_value"] for share in shares))[1:]
-    rows, left, steps = (np.sum([share["before"] for share in shares], axis=0) + sums.cumsum(axis=0))[above < np.inf].T
-    if not len(rows):
-        return []
-
-    _, weight, all_steps = np.sum([share["total"] for share in shares], axis=0)[:, None]
-    residuals = steps - left * trees.mean_step(all_steps, weight)
-    scores = trees.cut_scores(*(side.astype(np.float32) for side in (residuals, left, weight - left)))
-    tied = np.flatnonzero(scores == scores.max())
-    key = trees.node_keys(seed, np.array([node["tree"]]), np.array([node["low"]]), weight)
-    lot, at = max(zip(trees.cut_lots(key, node["feature"], rows[tied]).tolist(), tied.tolist()))
-    cut = {
-        "threshold": float(trees.threshold(values[at], above[at])),
-        "error_reduction": trees.error_reduction(scores[at], weight, np.float64(node["low"]), node["high"])[0],
-        "score": scores[at],
-        "lot": lot,
+def _best_cuts(draws: Draws, seed: int) -> tuple[np.ndarray, dict]:
+    """Each node's cuts after a value of this slab that tie for the best score; none if nothing lies above."""
+    values, starts = draws.values, draws.starts
+    low, high, weight = map(draws.of_nodes, ("low", "high", "all_weight"))
+    above = np.append(values[1:], math.inf)
+    above[starts + draws.sizes - 1] = draws.of_nodes("next_value")
+
+    def running(name: str, summands: np.ndarray) -> np.ndarray:
+        sums = summands.cumsum()
+        return sums + np.repeat(draws.of_nodes(f"{name}_before") - (sums - summands)[starts], draws.sizes)
+
+    rows, left, steps = (running(*each) for each in _summands(draws).items())
+    cuts = np.flatnonzero((values < above) & (above < math.inf))
+    node, left = np.repeat(np.arange(len(starts)), draws.sizes)[cuts], left[cuts]
+    residuals = steps[cuts] - left * trees.mean_step(draws.of_nodes("all_steps"), weight)[node]
+    scores = trees.cut_scores(*(side.astype(np.float32) for side in (residuals, left, weight[node] - left)))
+    best = np.zeros(len(starts), np.float32)
+    np.maximum.at(best, node, scores)
+    tied = np.flatnonzero(scores == best[node])
+    cuts, node = cuts[tied], node[tied]
+    keys = trees.node_keys(seed, draws.of_nodes("tree"), low, weight)
+    return node, {
+        "feature": np.full(len(node), draws.feature),
+        "threshold": trees.threshold(values[cuts], above[cuts]),
+        "error_reduction": trees.error_reduction(best, weight, low, high)[node],
+        "score": best[node],
+        "lot": trees.cut_lots(keys[node], draws.feature, rows[cuts]),
     }
-    return [node | cut]
 
 
-def _divide(chunk: dict, width: int, limit: int) -> Iterator[dict]:
-    draws = unpack_draws([chunk["draws"]], width)
-    goes_right = draws[:, chunk["feature"]] > chunk["threshold"]
-    for side in (0, 1):
-        yield from _chunks(chunk | {"node": f"{chunk['node']}{side}"}, draws[goes_right == side], limit)
+def _summands(draws: Draws) -> dict[str, np.ndarray]:
+    """What each distinct draw adds to its node's rows, weight and label steps."""
+    low, high = draws.of_nodes("low"), draws.of_nodes("high")
+    rises = draws.labels - np.repeat(low, draws.sizes)
+    steps = np.rint(rises * np.repeat(trees.steps_per_unit(low, high), draws.sizes))
+    return dict(zip(_SUMS, (np.ones_like(draws.counts), draws.counts, draws.counts * steps.astype(np.int64))))
 
 
-def _sums_by_value(values: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    distinct, starts = np.unique(values[order], return_index=True)
-    return distinct, np.add.reduceat(tallies[order], starts) if len(starts) else tallies
+def _pack_draws(draws: Draws) -> tuple[np.ndarray, dict]:
+    parts = np.split(np.column_stack([draws.rows.T[draws.places], draws.counts]), draws.starts[1:])
+    return np.arange(len(parts)), {"draws": [part.tobytes() for part in parts]}

@@ -12,8 +12,9 @@ from closecast.models.forest import ForestModel
 from closecast.operators.series import BLOCK_ROWS_SETTING
 from closecast.plans import intraday
 from closecast.plans.inputs import forest_samples
-from closecast.settings import BATCH
-from closecast.sources.files import read_parquet
+from closecast.settings import BATCH, LABEL
+from closecast.sources import workspace
+from closecast.sources.files import read_parquet, small_table
 from tests import market
 from tests.support import assert_same_rows, records, session_settings
 
@@ -62,6 +63,38 @@ def test_the_block_size_changes_the_plan_and_not_the_trees(spark, tmp_path):
     assert {row["feature"]: row["importance"] for row in distributed[1]}["volume"] > 0.95
 
 
+def training_rows(spark, series: dict[str, np.ndarray]):
+    """Each ticker's matrix of two features and a label."""
+    rows = [(name, len(table), n, *row) for name, table in series.items() for n, row in enumerate(table.tolist(), 1)]
+    return small_table(spark, rows, f"name string, train_rows long, usable_no long, x double, y double, {LABEL} double")
+
+
+def test_scratch_space_does_not_grow_with_trees_times_depth(spark, tmp_path, monkeypatch):
+    x, y = np.random.default_rng(0).random((2, 20_000))
+    training = training_rows(spark, {"LONG": np.column_stack([x, y, x + y])})
+
+    def scratch_bytes(tree_count: int) -> int:
+        monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/{tree_count}")
+        with session_settings(spark, {BLOCK_ROWS_SETTING: 4000}):
+            grown = trunks.grow_trunks(training, 20_000, ["x", "y"], tree_count, 42)
+        assert grown.ends.count() >= 20_000 / 4000 * tree_count
+        return sum(file.stat().st_size for file in (tmp_path / str(tree_count)).rglob("*.parquet"))
+
+    assert scratch_bytes(50) < 2 * scratch_bytes(8)
+
+
+@pytest.mark.usefixtures("small_strata_and_branches")
+def test_large_nodes_that_cannot_be_split_are_leaves(spark):
+    noise, side = np.random.default_rng(1).random(900), np.arange(900) % 2
+    series = {"FLAT": np.c_[noise, noise, np.full(900, 5)], "TIED": np.c_[np.zeros(900), side, side + noise]}
+    with session_settings(spark, {BLOCK_ROWS_SETTING: 100}):
+        grown = trunks.grow_trunks(training_rows(spark, series), 1800, ["x", "y"], 2, 42)
+    assert grown.splits.select("name", "node", "feature", "threshold").collect() == [("TIED", "", 1, 0.5)] * 2
+    ends = {(end.name, end.node, end.is_leaf, round(end.mean, 1)) for end in grown.ends.collect()}
+    assert ends == {("FLAT", "", True, 5), ("TIED", "0", True, 0.5), ("TIED", "1", True, 1.5)}
+    assert grown.draws.isEmpty()
+
+
 @pytest.mark.usefixtures("small_strata_and_branches")
 def test_redelivered_ticks_change_nothing(spark, tmp_path):
     bars = enumerate(volume_driven(900))
