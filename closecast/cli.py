@@ -10,9 +10,10 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.plans.catalog import JOBS
-from closecast.plans.imports import convert_csv, import_deliveries, import_price_csv
+from closecast.plans.imports import convert_csv, import_csv, import_deliveries, import_price_csv
 from closecast.plans.reports import show_report, show_results
 from closecast.settings import Settings
+from closecast.sources.csv_records import MalformedCsvError
 from closecast.sources.files import save_parquet
 from closecast.sources.workspace import MissingInputError
 
@@ -21,6 +22,7 @@ Commands = Mapping[str, Callable[..., DataFrame]]
 COMMANDS: Commands = {
     "import_price_csv": import_price_csv,
     "import_deliveries": import_deliveries,
+    "import_csv": import_csv,
     "convert_csv": convert_csv,
     "show_report": show_report,
     "show_results": show_results,
@@ -37,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, commands: Commands = COMMANDS,
     spark = SparkSession.builder.appName(f"closecast {options['command']}").getOrCreate()
     try:
         result = command(spark, **{p.name: _value_of(p, options) for p in _parameters(command)})
-    except MissingInputError as error:
+    except (MissingInputError, MalformedCsvError) as error:
         print(error, file=sys.stderr)
         return 1
     if options["save"]:

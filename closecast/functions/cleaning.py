@@ -19,3 +19,8 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def non_empty(text: Column) -> Column:
     """The text, or null if it has no characters."""
     return F.nullif(text, F.lit(""))
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same value as a generator's output, so that the optimizer doesn't copy it into later filters."""
+    return F.explode_outer(F.array(costly))

@@ -14,7 +14,10 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 INFINITE_TEXTS = ("inf", "-inf")
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
-_FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'
+_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_UP_TO_OPEN_QUOTE = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
@@ -25,6 +28,17 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, given whether one is at its start."""
+    pattern = rf'{_QUOTED_TEXT}(?:\z|"[^,]*+,{_UP_TO_OPEN_QUOTE})' if starts_inside else _UP_TO_OPEN_QUOTE
+    return F.when(line.contains('"'), line.rlike(rf"\A{pattern}")).otherwise(starts_inside)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every field that starts with a quote ends with the one that closes it."""
+    return ~record.contains('"') | record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+
+
 def unquote(field: Column) -> Column:
     """A field's text without its enclosing quotes, and with doubled quotes made single."""
     length = F.length(field)
@@ -42,6 +56,16 @@ def is_missing(text: Column) -> Column:
     return text.isin(*MISSING_TEXTS)
 
 
+def is_long(text: Column) -> Column:
+    """True for digits with an optional sign that fit 64 bits."""
+    return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
+
+
+def is_decimal(text: Column) -> Column:
+    """True for a decimal number with an optional sign and exponent."""
+    return text.rlike(_DECIMAL)
+
+
 def parse_price(text: Column) -> Column:
     """Trimmed text as a double if it is a finite decimal number; otherwise null."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
@@ -71,17 +95,7 @@ def cell_type_index(text: Column) -> Column:
     """The place in `CELL_TYPES` of the narrowest type that holds the trimmed text."""
     return (
         F.when(is_missing(text), CELL_TYPES.index("empty"))
-        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), CELL_TYPES.index("long"))
-        .when(text.rlike(_DECIMAL) | text.isin(*INFINITE_TEXTS), CELL_TYPES.index("double"))
-        .otherwise(CELL_TYPES.index("string"))
-    )
-
-
-def verbatim_type_index(text: Column) -> Column:
-    """The same for text taken as it is: only null is empty, and padding or a word such as `NA` makes a string."""
-    return (
-        F.when(text.isNull(), CELL_TYPES.index("empty"))
-        .when(text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull(), CELL_TYPES.index("long"))
-        .when(parse_price(text).isNotNull(), CELL_TYPES.index("double"))
+        .when(is_long(text), CELL_TYPES.index("long"))
+        .when(is_decimal(text) | text.isin(*INFINITE_TEXTS), CELL_TYPES.index("double"))
         .otherwise(CELL_TYPES.index("string"))
     )

@@ -1,14 +1,18 @@
-"""Commands that make Parquet tables from CSV files. An import never replaces a table that is there."""
+"""Commands that make Parquet tables from CSV files. None replaces an input table of a data folder."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.operators.conversion import convert_and_profile
+from closecast.operators.conversion import convert_and_profile, import_losslessly
 from closecast.operators.ordering import number_in_order
-from closecast.sources.files import read_parquet, save_report
-from closecast.sources.price_csv import read_price_csv
+from closecast.sources.files import read_parquet, save_parquet, save_report
+from closecast.sources.price_csv import price_panel, price_table
 from closecast.sources.tables import table_path
-from closecast.sources.workspace import require
+from closecast.sources.workspace import require, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def import_price_csv(
@@ -16,9 +20,16 @@ def import_price_csv(
 ) -> DataFrame:
     """Make the `daily_prices` table from a CSV file, or from a folder of files with the same columns.
 
-    A later file's lines get greater ids, and further columns are kept as text.
+    A later file's lines get greater ids, and further columns are kept as text. Records of the wrong width, and other
+    malformed ones, are left out and written with their place, reason and cells to the table `rejected_prices`.
     """
-    return _create(read_price_csv(spark, csv_path, date_format, strict_dates), data_dir, "daily_prices")
+    with scratch_scope(spark):
+        table, rejected_path = price_table(spark, csv_path), table_path(data_dir, "rejected_prices")
+        prices = _create(price_panel(table, date_format, strict_dates), data_dir, "daily_prices")
+        rejected = save_parquet(table.rejected, rejected_path).count()
+    if rejected:
+        log.warning("%d malformed record(s) of %s were left out; see %s", rejected, csv_path, rejected_path)
+    return prices
 
 
 def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
@@ -33,12 +44,20 @@ def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFr
     return _create(deliveries, data_dir, "price_files")
 
 
-def convert_csv(spark: SparkSession, csv_path: str, output_dir: str, multi_line: bool = False) -> DataFrame:
+def import_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Import any CSV file or folder without losing a cell, and list its columns with their original headers.
+
+    Writes `records`, `quarantine` with the malformed records, and `columns`.
+    """
+    return import_losslessly(spark, csv_path, output_dir).columns
+
+
+def convert_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Convert any CSV file or folder to Snappy Parquet unchanged, and report its columns, sizes and times.
 
-    Writes `converted`, and `conversion_profile` as CSV.
+    Writes `converted`, and `conversion_profile` as CSV. Fails on a malformed record, which `import_csv` sets aside.
     """
-    profile = convert_and_profile(spark, csv_path, f"{output_dir}/converted", multi_line)
+    profile = convert_and_profile(spark, csv_path, f"{output_dir}/converted")
     return save_report(profile, f"{output_dir}/conversion_profile")
 
 

@@ -1,7 +1,6 @@
-"""Price panels in CSV files that have the same columns, read by Spark's own splittable CSV source."""
+"""Price panels in CSV files that have the same columns."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,98 +8,64 @@ from pyspark.sql import functions as F
 from closecast.functions.cleaning import non_empty
 from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks
 from closecast.functions.dates import parse_date, parse_date_or_fail
+from closecast.operators.series import Series, running_sum
 from closecast.partitioning import broadcast_if_small
 from closecast.settings import PRICES
+from closecast.sources.csv_records import MalformedCsvError
+from closecast.sources.csv_table import CsvTable, unique_names
 from closecast.sources.deliveries import REQUIRED_COLUMNS
-from closecast.sources.files import small_table
-from closecast.sources.workspace import require, stage
-
-
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV file or folder with a header, with inferred types. That costs one more pass over the data."""
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, inferSchema=True)
-    return reader.csv(require(spark, path))
-
-
-def normalize_headers(headers: Sequence[str | None]) -> list[str]:
-    """Trim the headers and let `Name` stand in for an absent `name`.
-
-    Spark ignores case in column names. Of headers that would clash, the first in lower case, or else the first,
-    stays as it is, and the others are numbered from 2.
-    """
-    names = [(header or "").strip() for header in headers]
-    if "name" not in names and "Name" in names:
-        names[names.index("Name")] = "name"
-    folded = [name.lower() for name in names]
-
-    def stays(index: int) -> bool:
-        return index == (names if folded[index] in names else folded).index(folded[index])
-
-    def numbered(index: int) -> str:
-        earlier = [other for other in range(index) if folded[other] == folded[index] and not stays(other)]
-        return f"{names[index]}_{len(earlier) + 2}"
-
-    return [name if stays(index) else numbered(index) for index, name in enumerate(names)]
+from closecast.sources.workspace import stage
 
 
 def read_price_csv(
     spark: SparkSession, path: str, date_format: str | None = None, strict_dates: bool = True
 ) -> DataFrame:
-    """A CSV panel under the schema of `daily_prices`, followed by its other named columns as text.
+    """The `price_panel` of a file or folder, in which a malformed record is an error."""
+    table = price_table(spark, path)
+    table.require_sound()
+    return price_panel(table, date_format, strict_dates)
 
-    Each file is read by its own header, in any order and with any padding; one with other columns than the rest is
-    an error. Unreadable numbers become null. An unreadable date is an error, or null without `strict_dates`.
-    `row_id` numbers the lines from 0, through the files in order of modification time and then of path.
-    """
-    names = normalize_headers(spark.read.csv(require(spark, path), escape='"').first() or ())
-    missing = [column for column in REQUIRED_COLUMNS if column not in names]
+
+def price_table(spark: SparkSession, path: str) -> CsvTable:
+    """The records of price files. Each file is read by its own header, in any order and with any padding."""
+    table = CsvTable.read(spark, path, normalize_headers)
+    missing = [column for column in REQUIRED_COLUMNS if column not in table.names]
     if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    lines = _read_lines(spark, path, len(names) + 1)
-    splits = _describe_splits(lines, names)
-    place = F.col("line") - F.col("first_line")
-    data = lines.join(splits, ["file", "split"]).where(place >= 0)
+        raise MalformedCsvError(f"{path} lacks the columns {', '.join(missing)}")
+    return table
+
 
-    cells = {name: F.col("fields")[F.col("places")[index]] for index, name in enumerate(names)}
+def price_panel(table: CsvTable, date_format: str | None = None, strict_dates: bool = True) -> DataFrame:
+    """The accepted records under the schema of `daily_prices`, followed by all other columns as text.
+
+    Unreadable numbers become null. An unreadable date is an error, or null without `strict_dates`. `row_id` counts
+    the lines after the headers from 0, through the files in order of modification time and then of path.
+    """
+    cells = {name: table.cell(at) for at, name in enumerate(table.names)}
     parse = parse_date_or_fail if strict_dates else parse_date
-    others = [name for name in names if name and name not in REQUIRED_COLUMNS]
-    return data.select(
-        (F.col("first_id") + place).alias("row_id"),
+    return table.accepted.join(_id_shifts(table.files), "file").select(
+        (F.col("line_no") + F.col("id_shift")).alias("row_id"),
         parse(trim_blanks(cells["date"]), date_format).alias("date"),
         *[parse_price(trim_blanks(cells[price])).alias(price) for price in PRICES],
         parse_volume(trim_blanks(cells["volume"])).alias("volume"),
         non_empty(cells["name"]).alias("name"),
-        *[cells[name].alias(f"{name}_in_file" if name.lower() == "row_id" else name) for name in others],
+        *[non_empty(cell).alias(name) for name, cell in cells.items() if name not in REQUIRED_COLUMNS],
     )
 
 
-def _read_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Every line, headers too, as its first `width` fields. `line` rises by one from line to line of a split."""
-    columns = [f"field_{index}" for index in range(width)]
-    text = spark.read.schema(", ".join(f"{column} string" for column in columns)).csv(path, escape='"')
-    lines = text.select(
-        F.unix_micros("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.array(*columns).alias("fields"),
-    )
-    return stage(lines, "csv-lines")
-
+def normalize_headers(headers: Sequence[str]) -> list[str]:
+    """Column names from trimmed headers. `Name` stands in for an absent `name`, and `row_id` is kept free."""
+    names = [header.strip() for header in headers]
+    if "name" not in names and "Name" in names:
+        names[names.index("Name")] = "name"
+    return unique_names([f"{name}_in_file" if name.lower() == "row_id" else name for name in names])
 
-def _describe_splits(lines: DataFrame, names: list[str]) -> DataFrame:
-    """For each input split: its first data line, that line's id, and the `places` of the names in its file's header."""
-    header = F.min_by(F.when(F.col("split") == 0, F.col("fields")), "line").alias("header")
-    per_split = lines.groupBy("modified", "file", "split")
-    splits = sorted(per_split.agg(F.min("line").alias("line"), F.count("*").alias("n"), header).collect())
 
-    places = {}
-    for split in (split for split in splits if split.header):
-        own = normalize_headers(split.header[:-1])
-        if sorted(own) != sorted(names) or split.header[-1]:
-            raise ValueError(f"{split.file} has other columns than {', '.join(names)}")
-        places[split.file] = [own.index(name) for name in names]
-    first_ids = accumulate((split.n - bool(split.header) for split in splits), initial=0)
-    rows = [(s.file, s.split, s.line + bool(s.header), first, places[s.file]) for s, first in zip(splits, first_ids)]
-    schema = "file string, split bigint, first_line bigint, first_id bigint, places array<int>"
-    return broadcast_if_small(small_table(lines.sparkSession, rows, schema), len(rows))
+def _id_shifts(files: DataFrame) -> DataFrame:
+    """For each `file`, what turns a line's number into its id. All files together are one series."""
+    files = stage(files.withColumn("panel", F.lit(0)), "csv-files")
+    ends = Series.of(files, ["modified", "file"], ["panel"]).accumulate(
+        end=running_sum(F.col("lines") - F.col("header_line"))
+    )
+    shifts = ends.rows.select("file", (F.col("end") - F.col("lines") - 1).alias("id_shift"))
+    return broadcast_if_small(shifts, files.count())

@@ -14,8 +14,9 @@ from closecast.plans.imports import import_deliveries, import_price_csv
 from closecast.plans.ingest import load_prices
 from closecast.plans.quality import dedupe_bars
 from closecast.sources import deliveries
+from closecast.sources.csv_table import scan_csv
 from closecast.sources.files import save_csv, small_table
-from closecast.sources.price_csv import read_price_csv, scan_csv
+from closecast.sources.price_csv import read_price_csv
 from closecast.sources.tables import read_table
 from tests import market
 from tests.support import physical_plan, session_settings
