@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.operators import quality, repair
-from closecast.operators.bars import daily_series, deduplicate, latest_bars
+from closecast.operators import quality, repair, splits
+from closecast.operators.bars import daily_series, deduplicate, last_of_each_day, latest_bars
+from closecast.operators.indicators import with_indicators
 from closecast.operators.trading_days import missing_stretches
-from closecast.plans.inputs import daily_closes
+from closecast.plans.inputs import daily_bars, daily_closes
+from closecast.settings import BATCH
 from closecast.sources import deliveries
 from closecast.sources.files import save_parquet, write_parquet
 from closecast.sources.tables import read_table
@@ -74,6 +76,17 @@ def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return jumps.select("row_id", "name", "date", "previous_close", "close", "ratio", "reverts")
 
 
+def split_adjusted_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find unadjusted share splits and restate all earlier bars, so that the indicators see a continuous history.
+
+    The last loaded bar of each day counts. Writes `share_splits` and `adjusted_panel`.
+    """
+    series, folder = last_of_each_day(daily_bars(spark, data_dir)), output_folder(spark, output_dir, "splits")
+    found = save_parquet(splits.find_splits(series), f"{folder}/share_splits")
+    adjusted = with_indicators(splits.adjust_for_splits(series, found)).rows
+    return save_parquet(adjusted.select("name", "date", "split_factor", *BATCH.features), f"{folder}/adjusted_panel")
+
+
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the panel against the register: unlisted names, listings without prices, bars outside a listing."""
     prices, listings = (read_table(spark, data_dir, table) for table in ("daily_prices", "listings"))

@@ -1,7 +1,7 @@
 """What the jobs of `quality` return, in DuckDB's SQL."""
 
 from closecast.plans.ingest_sql import DELIVERIES
-from closecast.plans.shared_sql import DAILY, FEED, FINITE_VALUES, STORED
+from closecast.plans.shared_sql import DAILY, FEED, FINITE_VALUES, STORED, indicators_of
 
 MONTHLY_PROFILE = """
 WITH cells AS (
@@ -88,3 +88,25 @@ SELECT name, date, open, high, low, close, volume,
 FROM counted ANTI JOIN (FROM winners WHERE kind = 'delete') USING (name, date) JOIN trading_calendar USING (date)
 WHERE is_open AND name <> '' AND volume >= 0 AND low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
 QUALIFY source = min(source) OVER (PARTITION BY name, date)"""
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH {STORED},
+neighbours AS (
+    SELECT name, date, lag(close, 2) OVER w AS a, lag(close) OVER w AS b, close AS c, lead(close) OVER w AS d
+    FROM stored WHERE close > 0 WINDOW w AS (PARTITION BY name ORDER BY date)),
+steps AS (
+    SELECT name, date, CASE
+        WHEN round(a / c, 6) >= 1.5 AND round(a / d, 6) >= 1.5 AND round(b / c, 6) >= 1.5 AND round(b / d, 6) >= 1.5
+        THEN floor(round(b / c, 6) + 0.5)
+        WHEN round(c / a, 6) >= 1.5 AND round(d / a, 6) >= 1.5 AND round(c / b, 6) >= 1.5 AND round(d / b, 6) >= 1.5
+        THEN 1 / floor(round(c / b, 6) + 0.5) END AS step
+    FROM neighbours),
+factors AS (
+    SELECT *, coalesce(product(step) OVER later, 1) AS split_factor FROM stored LEFT JOIN steps USING (name, date)
+    WINDOW later AS (PARTITION BY name ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+adjusted AS (
+    SELECT name, date, split_factor, open / split_factor AS open, high / split_factor AS high,
+        low / split_factor AS low, close / split_factor AS close, volume * split_factor AS volume
+    FROM factors),
+{indicators_of("adjusted", "date")}
+SELECT name, date, split_factor, open, high, low, close, volume, sma20, rsi14 FROM indicators"""
