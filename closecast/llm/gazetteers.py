@@ -23,7 +23,20 @@ THING_WORDS = """
     """.split()
 
 # Capitalised words that stand before a name without being part of it.
-NAME_OPENERS = "call contact dear dr frau hello herr hi madame miss monsieur mr mrs ms prof señor señora".split()
+NAME_OPENERS = """
+    author call contact dear dr frau hello herr hi madame miss monsieur mr mrs ms patient prof regards señor señora
+    signed sincerely thanks
+    """.split()
+
+# Words that stand where a name could without being one: function words, and forms of address for anybody.
+NON_NAMES = """
+    all and colleague colleagues customer customers everyone for friend friends madam manager member members of our
+    reader readers service services sir support team the there this us user users valued world your
+    """.split()
+
+# Endings of abstract nouns, and of surnames in many languages.
+NOUN_ENDINGS = "tion tions sion ment ments ness ology ship ware ity ities".split()
+SURNAME_ENDINGS = "son sen ez ski ska ov ova enko escu ini elli mann stein berg ić oğlu poulos".split()
 
 # The most used top-level domains, and mailboxes that belong to a role instead of a person.
 TOP_LEVEL_DOMAINS = "com org net edu gov info io co uk de fr es it nl ch at ca au us eu jp cn br in mx".split()

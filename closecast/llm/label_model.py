@@ -1,5 +1,8 @@
 """Combining weak labelers' votes without ground truth, by expectation-maximisation (Dawid and Skene, 1979).
 
+Most labelers here abstain on most spans, and some only ever vote one way. Silence therefore counts as no evidence,
+and reliabilities are learned only where labelers meet, since a lone vote can't be checked against anything.
+
 It works on the table of distinct vote patterns and their counts, whose size doesn't depend on the corpus.
 """
 
@@ -9,48 +12,61 @@ import numpy as np
 
 from closecast.llm.logistic import sigmoid
 
-# Before any data, a labeler that votes is taken to be right this often, with the weight of so many spans. That
-# tells the two classes apart, and decides where the votes can't.
-PRIOR_ACCURACY = 0.9
+# Before any data, a span is taken to be true this often after a vote against and after one for, with the weight of
+# so many spans. That tells the two classes apart, and decides where the votes can't.
+PRIOR_CHANCES = np.array([0.05, 0.8])
 PRIOR_SPANS = 10
 PRIOR_POSITIVE_SHARE = 0.4
 
+# Labelers may meet on a few kinds of boilerplate only. That must not make either class too rare, nor discredit a
+# vote in favour where nobody contradicts it.
+LEAST_SHARE = 0.25
+LEAST_UNOPPOSED_CHANCE = 0.6
+
+MAX_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of true spans, and `confusion[labeler, truth, vote + 1]`: the chance of each vote given the truth."""
+    """The share of true spans, and for each labeler's votes against and for, their `usage` and `chances` of truth."""
 
     positive_share: float
-    confusion: np.ndarray
+    chances: np.ndarray
+    usage: np.ndarray
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a span is true, for each row of votes."""
-        evidence = np.log(self.confusion[:, 1] / self.confusion[:, 0])
-        odds = np.log(self.positive_share / (1 - self.positive_share))
-        return sigmoid(odds + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1))
+        odds = _log_odds(self.positive_share)
+        truths = sigmoid(odds + np.einsum("plv,lv->p", _cast(votes), _log_odds(self.chances) - odds))
+        is_lone_favour = (np.count_nonzero(votes, axis=1) == 1) & (votes.sum(axis=1) == 1)
+        return np.maximum(truths, LEAST_UNOPPOSED_CHANCE * is_lone_favour)
 
     @property
     def reliabilities(self) -> np.ndarray:
         """How often each labeler is right when it votes."""
-        joint = self.confusion * np.array([1 - self.positive_share, self.positive_share])[:, None]
-        right, wrong = joint[:, 0, 0] + joint[:, 1, 2], joint[:, 0, 2] + joint[:, 1, 0]
-        return right / (right + wrong)
+        return np.average(np.abs([1, 0] - self.chances), axis=1, weights=self.usage)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> LabelModel:
-    """The most probable model for rows of votes, each seen `counts` times. It runs until no posterior moves."""
-    cast = np.eye(3)[votes + 1]
-    silence = (counts @ cast[:, :, 1] + 1) / (counts.sum() + 2)
-    right, wrong = (1 - silence) * PRIOR_ACCURACY, (1 - silence) * (1 - PRIOR_ACCURACY)
-    prior = np.array([[right, silence, wrong], [wrong, silence, right]]).transpose(2, 0, 1)
-
-    model = LabelModel(PRIOR_POSITIVE_SHARE, prior)
-    chances = model.posteriors(votes)
-    while True:
-        members = counts * np.array([1 - chances, chances])
-        tallies = np.einsum("tp,plv->ltv", members, cast) + PRIOR_SPANS * prior
-        share = (members[1].sum() + PRIOR_POSITIVE_SHARE) / (counts.sum() + 1)
-        model = LabelModel(float(share), tallies / tallies.sum(axis=2, keepdims=True))
-        before, chances = chances, model.posteriors(votes)
-        if np.abs(chances - before).max(initial=0) <= tolerance:
-            return model
+    """The model for rows of votes, each seen `counts` times, once no posterior moves or after `MAX_STEPS`."""
+    cast, counts = _cast(votes), counts * (np.count_nonzero(votes, axis=1) > 1)
+    usage = np.einsum("p,plv->lv", counts, cast) + PRIOR_SPANS
+    model = LabelModel(PRIOR_POSITIVE_SHARE, np.broadcast_to(PRIOR_CHANCES, usage.shape), usage)
+    truths = model.posteriors(votes)
+    for _ in range(MAX_STEPS):
+        chances = (np.einsum("p,plv->lv", counts * truths, cast) + PRIOR_SPANS * PRIOR_CHANCES) / usage
+        share = (counts @ truths + PRIOR_SPANS * PRIOR_POSITIVE_SHARE) / (counts.sum() + PRIOR_SPANS)
+        share = float(np.clip(share, LEAST_SHARE, 1 - LEAST_SHARE))
+        model = LabelModel(share, chances.clip([0, share], [share, 1]), usage)
+        before, truths = truths, model.posteriors(votes)
+        if np.abs(truths - before).max(initial=0) <= tolerance:
+            break
+    return model
+
+
+def _cast(votes: np.ndarray) -> np.ndarray:
+    return (votes[:, :, None] == [-1, 1]).astype(float)
+
+
+def _log_odds(chance: np.ndarray | float) -> np.ndarray:
+    return np.log(chance) - np.log1p(-chance)

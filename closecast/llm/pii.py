@@ -2,30 +2,31 @@
 
 1. Regex, gazetteer and context labelers vote on every candidate span (`pii_labelers`).
 2. One aggregation counts, over all documents, how often each combination of kind, votes and traits occurs. There
-   are at most 3^5 * 2^4 of them per kind, whatever the size of the corpus.
+   are at most 3^5 * 2^5 of them per kind, whatever the size of the corpus.
 3. On those counts, expectation-maximisation estimates each labeler's reliability for each kind (`label_model`).
 4. Its posteriors are the soft labels of a logistic span classifier, which also sees traits that no labeler does.
 5. The classifier's weights go back into the query as literals. Marking and redacting need no shuffle.
 
 Emails, IP addresses, card numbers and international phone numbers that pass their checks are always reported, and
-those that fail them never. The classifier rates these, and decides on all other kinds.
+those that fail them never. The classifier rates these, and decides on all other spans that some labeler votes for.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import or_empty
-from closecast.llm.label_model import LabelModel, fit_label_model
+from closecast.llm.label_model import PRIOR_SPANS, LabelModel, fit_label_model
 from closecast.llm.logistic import fit_logistic
 from closecast.llm.pii_labelers import KINDS, LABELERS, TRAITS, labelled_spans
 from closecast.llm.spans import redact, without_inner
 
 MIN_PROBABILITY = 0.5
 
-# The weights of a plain majority vote. Training starts from them, and a kind that it never saw keeps them.
+# The weights of a plain majority vote. Training starts from them, and is drawn back towards them.
 _MAJORITY = np.array([-1.0, *[2.0] * len(LABELERS), *[-2.0] * len(LABELERS), *[0.0] * len(TRAITS)])
 
 
@@ -55,9 +56,9 @@ def train_span_model(docs: DataFrame) -> SpanModel:
         traits = np.array([row["traits"] for row in rows], float).reshape(-1, len(TRAITS))
         counts = np.array([row["count"] for row in rows], float)
         label_models[kind.name] = fit_label_model(votes, counts)
-        features = np.column_stack([np.ones(len(rows)), votes == 1, votes == -1, traits])
-        soft_labels = label_models[kind.name].posteriors(votes)
-        weights[kind.name] = fit_logistic(features, soft_labels, counts, _MAJORITY, ridge=1.0).tolist()
+        seen = _features(votes, traits), label_models[kind.name].posteriors(votes), counts
+        examples = map(np.concatenate, zip(seen, _prior_examples()))
+        weights[kind.name] = fit_logistic(*examples, _MAJORITY, ridge=1.0).tolist()
     return SpanModel(label_models, weights)
 
 
@@ -77,7 +78,7 @@ def pii_spans(text: Column | str, model: SpanModel, min_probability: float = MIN
         terms = F.zip_with(features, weights[kind], lambda holds, weight: F.when(holds, weight).otherwise(0.0))
         probability = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
         is_invalid = strict[kind] & (votes[LABELERS.index("format")] < 0)
-        is_found = ~is_invalid & (conclusive[kind] | (probability >= min_probability))
+        is_found = ~is_invalid & (conclusive[kind] | (F.array_contains(votes, 1) & (probability >= min_probability)))
         found = F.struct(
             names[kind].alias("kind"),
             span["start"].alias("start"),
@@ -98,3 +99,18 @@ def find_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PRO
 def redact_pii(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Every row with the personal data in its `text` replaced by marks such as `[EMAIL]`. Null stays null."""
     return docs.withColumn("text", redact(F.col("text"), pii_spans("text", model, min_probability)))
+
+
+def _features(votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(votes)), votes == 1, votes == -1, traits])
+
+
+def _prior_examples() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans with one or two votes and any traits, labelled by the label model that has seen no data.
+
+    A corpus in which some labeler never votes, such as one without cued names, so can't teach that it is void.
+    """
+    patterns = [votes for votes in product((-1, 0, 1), repeat=len(LABELERS)) if 1 <= np.count_nonzero(votes) <= 2]
+    votes, traits = map(np.array, zip(*product(patterns, product((0, 1), repeat=len(TRAITS)))))
+    labels = fit_label_model(votes[:0], np.empty(0)).posteriors(votes)
+    return _features(votes, traits), labels, np.full(len(votes), PRIOR_SPANS / 2 ** len(TRAITS))

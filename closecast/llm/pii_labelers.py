@@ -2,12 +2,15 @@
 
 | Labeler | Family | Looks at |
 | --- | --- | --- |
-| `format` | Regex | Check digits, ranges and the count of digits |
+| `format` | Regex | Check digits, ranges and the count of digits; in a name, words that no name has |
 | `boundary` | Regex | Whether the span is only part of a longer token |
 | `head` | Gazetteer | Its start: given name, mailbox, card issuer, calling code, network or country |
 | `tail` | Gazetteer | Its end: surname or top-level domain |
 | `context` | Context | Cue words, for or against, just before it |
 
+No list is complete, so a gazetteer has no opinion on what it doesn't hold. Beside the votes, a span has *traits* of
+its surroundings and of its own text, which only the classifier sees.
+
 All repetition in the patterns is possessive or starts only where a run does, so a search takes linear time and no
 stack however long a text's runs are.
 """
@@ -24,18 +27,18 @@ from closecast.llm.columns import bind
 from closecast.llm.spans import find_spans
 
 LABELERS = ("format", "boundary", "head", "tail", "context")
-TRAITS = ("starts_sentence", "follows_colon", "ends_clause", "repeats_word")
+TRAITS = ("starts_sentence", "follows_colon", "ends_clause", "repeats_word", "has_name_parts")
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A gazetteer as two patterns for the value in lower case. A match against outweighs one in favour."""
+    """A gazetteer as two patterns for the value in lower case. Without a match it abstains; one against wins."""
 
     favour: str | None = None
     against: str | None = None
 
     def vote(self, value: Column) -> Column:
-        vote = F.lit(0) if self.favour is None else F.when(value.rlike(self.favour), 1).otherwise(-1)
+        vote = F.lit(0) if self.favour is None else value.rlike(self.favour).cast("int")
         return vote if self.against is None else F.when(value.rlike(self.against), -1).otherwise(vote)
 
 
@@ -43,7 +46,8 @@ class Lookup:
 class Kind:
     """A kind of personal data. Its pattern runs only on texts that have a `hint`: a digit, an at sign or anything.
 
-    A span that fails a `strict` check is never reported, and one of a `conclusive` kind that passes it always is.
+    A span that fails a `strict` check is never reported, and one of a `conclusive` kind that passes it always is. A
+    check that gives null abstains. At most `cue_gap` words may stand between one of the `cues` and the span.
     """
 
     name: str
@@ -55,6 +59,7 @@ class Kind:
     tail: Lookup = Lookup()
     strict: bool = False
     conclusive: bool = False
+    cue_gap: int = 2
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -94,7 +99,15 @@ def _is_iban(value: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1
 
 
+def _may_be_name(value: Column) -> Column:
+    no_name = rf"\b{_any_of(gazetteers.NON_NAMES)}\b|\w{{4}}{_any_of(gazetteers.NOUN_ENDINGS)}\b"
+    return F.when(value.rlike(f"(?iU){no_name}"), False)
+
+
 _NAME_OPENER = _any_of(word.title() for word in gazetteers.NAME_OPENERS)
+_NAME_WORD = r"(?:O['’]|Ma?c(?=\p{Lu}))?+\p{Lu}\p{Ll}++(?:-\p{L}\p{Ll}++)?+"
+_NAME_LINK = r"(?:\p{Lu}\.|van(?:\x20der)?|von|de|da|di|bin|al)\x20"
+_NAME_PARTS = rf"\x20{_NAME_LINK}|[\p{{Ll}}'’-]\p{{Lu}}|{_any_of(gazetteers.SURNAME_ENDINGS)}\z"
 _DOMAIN = Lookup(rf"\W{_any_of(gazetteers.TOP_LEVEL_DOMAINS)}\z")
 _ISSUER = Lookup(rf"\A{_any_of(gazetteers.CARD_PREFIXES)}")
 _CALLING_CODE = Lookup(rf"\A\+{_any_of(gazetteers.CALLING_CODES)}")
@@ -194,9 +207,12 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{_NAME_OPENER}\b)\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\p{{Ll}}++){{1,2}}+",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!{_NAME_OPENER}\b)"
+        rf"{_NAME_WORD}(?:\x20(?:{_NAME_LINK})?{_NAME_WORD}){{1,2}}+",
         hint="anything",
-        cues=f"{_any_of(gazetteers.NAME_OPENERS)}|name|signed|author|patient",
+        cues=f"{_any_of(gazetteers.NAME_OPENERS)}|name|named|name is|signed by|written by",
+        cue_gap=0,
+        check=_may_be_name,
         head=Lookup(rf"(?:\A|\x20){_any_of(gazetteers.GIVEN_NAMES)}\x20"),
         tail=Lookup(rf"\x20{_any_of(gazetteers.SURNAMES)}(?:\x20|\z)", rf"\b{_any_of(gazetteers.THING_WORDS)}\b"),
     ),
@@ -226,18 +242,20 @@ def _labelled(text: Column, number: int, kind: Kind) -> Column:
     def label(span: Column) -> Column:
         value, before, after = span["value"], span["before"], span["after"]
         is_glued = before.rlike(r"[\p{L}\p{N}]\z") | after.rlike(r"\A[\p{L}\p{N}]")
+        is_cued = before.rlike(_cue(kind.cues, kind.cue_gap))
         votes = F.array(
-            F.lit(0) if kind.check is None else F.when(kind.check(value), 1).otherwise(-1),
+            F.lit(0) if kind.check is None else F.zeroifnull(2 * kind.check(value).cast("int") - 1),
             F.when(is_glued, -1).otherwise(0),
             kind.head.vote(F.lower(value)),
             kind.tail.vote(F.lower(value)),
-            F.when(before.rlike(_cue(kind.cues)), 1).when(before.rlike(_cue(_COUNTER_CUES)), -1).otherwise(0),
+            F.when(is_cued, 1).when(before.rlike(_cue(_COUNTER_CUES, gap=2)), -1).otherwise(0),
         )
         traits = F.array(
             before.rlike(r"(?:\A|[.!?]\x20|\n)\z"),
             before.rlike(r":\s*\z"),
             after.rlike(r"\A(?:[,.;\n]|\z)"),
             value.rlike(r"\A(\S++)\x20\1\b"),
+            value.rlike(_NAME_PARTS),
         )
         return F.struct(
             span["start"].alias("start"),
@@ -250,6 +268,6 @@ def _labelled(text: Column, number: int, kind: Kind) -> Column:
     return F.transform(find_spans(text, kind.pattern), label)
 
 
-def _cue(words: str) -> str:
-    """One of the words, with at most two others between it and the span."""
-    return rf"(?iU)\b(?:{words})\b(?:\W++\w++){{0,2}}\W*+\z"
+def _cue(words: str, gap: int) -> str:
+    """One of the words, with at most so many others between it and the span."""
+    return rf"(?iU)\b(?:{words})\b(?:\W++\w++){{0,{gap}}}\W*+\z"

@@ -14,6 +14,7 @@ from closecast.llm.label_model import fit_label_model
 from closecast.llm.pii import find_pii, redact_pii, train_span_model
 from closecast.llm.pii_labelers import BASE_KINDS
 from closecast.llm.spans import span_summary
+from closecast.llm.tables import read_table
 from tests.llm.corpus import TEXTS, assert_native, by_id, frame, prose
 
 
@@ -86,6 +87,12 @@ def test_reliabilities_are_recovered_without_labels():
     assert by_model > by_majority + 0.03
 
 
+def test_silence_does_not_make_a_span_true():
+    votes = np.array([[0, 0, 0], [-1, 0, 0], [0, -1, -1], [0, -1, 0], [0, 0, 1]])
+    posteriors = fit_label_model(votes, np.array([5000, 900, 60, 80, 30])).posteriors(votes)
+    assert (posteriors > 0.5).tolist() == [False, False, False, False, True]
+
+
 def test_classifier_is_accurate_on_held_out_texts(spark):
     def mention(chance: random.Random) -> tuple[str, str | None]:
         name = f"{chance.choice(['Mary', 'Hans', 'Carlos', 'Jane'])} {chance.choice(['Smith', 'Weber', 'Doe'])}"
@@ -115,6 +122,24 @@ def test_classifier_is_accurate_on_held_out_texts(spark):
     assert model.reliabilities("national_id")["format"] > 0.95
 
 
+@pytest.mark.parametrize("corpus", ["samples", "letters"])
+def test_cued_names_are_found_without_being_listed(spark, sample_dir, corpus):
+    names = ["Wei Zhang", "Priya Patel", "Oliver Hughes", "Ngozi Okonkwo", "Siobhán O'Connor", "Min-jun Seo"]
+    names += ["Femke van der Veen", "Tariq K. McAllister", "Łucja Wiśniewska", "Yuki Tanaka-Reyes"]
+    cues = ["Dear {},", "Patient name: {}", "Mr {}", "Dr. {}.", "signed by {}", "my name is {}", "Regards,\n{}"]
+    cued = [(cue.format(name), cue.format("[PERSON]")) for cue in cues for name in names]
+    clean = ["Dear Valued Customer,", "Contact Technical Support", "name: Quality Management", "in Green Valley"]
+    clean += ["the name of Blue Ridge", "Hello World Again", "author: Open Data Foundation", "Red Mountain. Old Town"]
+    cases = [*cued, *zip(clean, clean), ("with Mary Smith", "with [PERSON]"), ("dear Hans Weber", "dear [PERSON]")]
+    docs = frame(spark, [(n, f"some words {text} and more") for n, (text, _) in enumerate(cases)], TEXTS)
+
+    letters = docs.where(F.col("doc_id") % 2 == 0).union(docs.where(F.col("doc_id") >= len(cued)))
+    letters = letters.select("text", F.explode(F.sequence(F.lit(1), F.lit(200))))
+    model = train_span_model(letters if corpus == "letters" else read_table(spark, sample_dir, "documents"))
+    found = by_id(redact_pii(docs, model), lambda row: row["text"])
+    assert found == {n: f"some words {text} and more" for n, (_, text) in enumerate(cases)}
+
+
 def test_redaction(spark, untrained):
     cases = {
         None: None,
