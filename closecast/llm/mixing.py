@@ -6,11 +6,13 @@ of words. The integral up to a moment, as a share of the whole, is its *demand*
 queued in a shuffled order, epoch after epoch, and each gets the *position* in (0, 1) at which demand reaches the
 middle of its words. Sorted by position, the sources so flow at every moment in the ratio of their schedules.
 
-Documents are taken whole, for as long as they fit the target. Of the rest, the one that best fills the remaining
-gap is taken too, so a source misses its target by at most half a document and usually by far less.
+Documents are taken whole, for as long as they fit the target. The one that crosses it is taken or left, whichever
+comes closer. Only if both would miss the target by more than a tolerance, as in a source of few documents, is it cut
+after the word that meets the target.
 
 A null text has no words, and a document without words isn't taken. Null is a source like any other. Rows that are
 equal in id, source and text are taken together. The order depends only on the rows and the seed, so reruns agree.
+A text of any length is counted whole, and no rows give an empty mix.
 """
 
 import operator
@@ -20,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import running, word_count
-from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.operators.ordering import number_in_order
+from closecast.operators.series import Series, overall, running_sum
 from closecast.partitioning import broadcast_if_small
 
 # Decimals add up alike in any order, which doubles don't.
@@ -34,15 +36,22 @@ class Curriculum:
 
     The sources share `budget` times all words by their overall weights. No target exceeds `max_epochs` times its
     source's words; the excess is shared again among the others. A source without a schedule gets nothing, null
-    and negative weights count as 0, and of several schedules for a source the greatest counts.
+    and negative weights count as 0, and of several schedules for a source the greatest counts. A source misses its
+    target by at most the share `tolerance`, or by half a word for each row that is cut; 1 keeps all texts whole.
     """
 
     def __init__(
-        self, docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
+        self,
+        docs: DataFrame,
+        schedules: DataFrame,
+        budget: float = 1.0,
+        max_epochs: int = 1,
+        seed: int = 0,
+        tolerance: float = 0.01,
     ) -> None:
         if budget < 0 or max_epochs < 1:
             raise ValueError("budget can't be negative, and max_epochs must be at least 1")
-        self._docs, self._seed = docs, seed
+        self._docs, self._seed, self._tolerance = docs, seed, tolerance
         self._sizes = stage(docs.select("doc_id", _source_key(), _unit(), word_count("text").alias("size")), "sizes")
         sources = stage(_weighed_sources(self._sizes, schedules), "sources")
         self._source_count = sources.count()
@@ -64,20 +73,23 @@ class Curriculum:
         The rows come in the order of their first position, and those that aren't taken last.
         """
         positions = F.sort_array(F.collect_list("position")).alias("positions")
-        placed = self._placements.groupBy("source_key", "unit").agg(positions)
+        placed = self._placements.groupBy("source_key", "unit").agg(positions, F.sum("kept").alias("taken"))
         rows = self._sizes.join(placed, ["source_key", "unit"], "left").join(self._sources, "source_key")
-        rows = rows.withColumn("positions", F.coalesce("positions", F.array()))
-        taken = (F.col("size") * F.size("positions")).alias("taken")
+        rows = rows.withColumns({"positions": F.coalesce("positions", F.array()), "taken": F.zeroifnull("taken")})
         ordered = rows.orderBy(F.get("positions", 0).asc_nulls_last(), "unit")
-        return ordered.select("doc_id", "size", "source_size", "target", taken, "positions")
+        return ordered.select("doc_id", "size", "source_size", "target", "taken", "positions")
 
     def _in_order(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(_source_key(), _unit(), F.struct("*").alias("row"))
-        return rows.join(self._placements, ["source_key", "unit"]).orderBy("position", "source_key", "unit")
+        ordered = rows.join(self._placements, ["source_key", "unit"]).orderBy("position", "source_key", "unit")
+        first_words = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "kept"))
+        text = F.when(F.col("is_cut"), first_words).otherwise(F.col("row.text"))
+        return ordered.withColumn("row", F.col("row").withField("text", text))
 
     def _queue(self) -> DataFrame:
-        """Each unit in each `epoch` that its source begins, with its `words` and those before it as `start`."""
-        units = self._sizes.where(F.col("size") > 0).groupBy("source_key", "unit").agg(F.sum("size").alias("words"))
+        """Each unit in each `epoch` that its source begins, with its rows' `size` and `words`, and their `start`."""
+        units = self._sizes.where(F.col("size") > 0).groupBy("source_key", "unit", "size").count()
+        units = units.withColumn("words", F.col("size") * F.col("count"))
         epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
         wanted = units.join(self._sources, "source_key").where(F.col("target") > 0)
         queue = wanted.withColumn("epoch", F.explode(epochs))
@@ -86,28 +98,24 @@ class Curriculum:
         # root of a source: the running totals within blocks and those of the blocks add up to the whole one.
         draw = F.xxhash64("unit", "epoch", F.lit(self._seed))
         block = F.pmod(draw, F.ceil(F.sqrt("source_rows"))).alias("block")
-        queue = queue.select("source_key", "epoch", block, draw.alias("draw"), "unit", "words")
+        queue = queue.select("source_key", "epoch", block, draw.alias("draw"), "unit", "size", "words")
         block_key = ["source_key", "epoch", "block"]
         blocks = queue.groupBy(*block_key).agg(F.sum("words").alias("words"))
         blocks = blocks.select(*block_key, _words_before(["source_key"], ["epoch", "block"]).alias("block_start"))
         queue = queue.withColumn("start", _words_before(block_key, ["draw", "unit"])).join(blocks, block_key)
         start = F.col("block_start") + F.col("start")
-        return queue.select("source_key", "unit", "epoch", "words", start.alias("start"))
+        return queue.select("source_key", "unit", "epoch", "size", "words", start.alias("start"))
 
     def _place(self, queue: DataFrame) -> DataFrame:
-        """The `position` of each unit in each `epoch` in which it is taken."""
-        columns, excess = queue.columns, F.col("start") + F.col("words") - F.col("target")
-        queue = queue.join(self._sources, "source_key").select(*columns, "target")
-        left_out = queue.where(excess > 0)
-        gaps = broadcast_if_small(left_out.groupBy("source_key").agg(F.min("start").alias("start")), self._source_count)
-        # Grouping by the join's own key would forbid Spark to split a hot source in that join.
-        fillers = join_summary(left_out.drop("start"), gaps, "source_key").groupBy(F.hex("source_key"))
-        fillers = fillers.agg(F.min(F.struct(F.abs(excess), *columns)).alias("best")).select("best.*")
-
-        taken = queue.where(excess <= 0).select(*columns).union(fillers.select(*columns))
-        demand = (F.col("start") + F.col("words") / 2) / F.col("target")
-        taken = taken.join(self._sources, "source_key").withColumn("demand", demand).where(F.col("demand") < 1)
-        return taken.select("source_key", "unit", "epoch", _moment_of(F.col("demand")).alias("position"))
+        """The `position` of each unit in each `epoch` in which it is taken, and the words `kept` of each row."""
+        size, words, target, kept = map(F.col, ("size", "words", "target", "kept"))
+        gap = target - F.col("start")
+        is_close_enough = F.least(gap, words - gap) <= self._tolerance * target
+        share = F.when(~is_close_enough, F.round(gap / words * size).cast("long")).when(gap > words / 2, size)
+        taken = queue.join(self._sources, "source_key").withColumn("kept", share).where(kept > 0)
+        demand = F.least((F.col("start") + kept / size * words / 2) / target, F.lit(1.0))
+        placed = taken.withColumn("demand", demand).withColumn("position", _moment_of(F.col("demand")))
+        return placed.select("source_key", "unit", "epoch", "position", "kept", (kept < size).alias("is_cut"))
 
 
 def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -142,25 +150,25 @@ def _weighed_sources(sizes: DataFrame, schedules: DataFrame) -> DataFrame:
         sources.join(curves, "source_key", "left")
         .withColumn("weights", F.when(F.size(weights) > 1, weights).otherwise(constant))
         .withColumn("areas", running(slices, operator.add))
-        .withColumn("weight", F.element_at("areas", -1))
+        .withColumns({"weight": F.element_at("areas", -1), "mix": F.lit(0)})
     )
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Raise a common level of words per weight until the sources below their ceiling absorb the whole budget.
+    """Find the common level of words per weight at which the sources, up to their ceilings, absorb the budget.
 
-    Each pass is one sum over the sources and lifts at least one more of them to its ceiling.
+    Sources fill up in the order of ceiling over weight. Supposing that just those before some source are full gives
+    a level that is never too high, and for the right source it is exact. All sources together are one series.
     """
     ceiling, weight = F.col("source_size") * max_epochs, F.col("weight")
-    level = 0.0
-    while True:
-        is_full = (weight > 0) & (ceiling <= level * weight)
-        sums = F.sum("source_size"), F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, weight.cast(_EXACT)))
-        words, full_words, open_weight = sources.agg(*sums).first()
-        raised = (budget * words - (full_words or 0)) / float(open_weight) if open_weight else level
-        if raised <= level:
-            return sources.withColumn("target", F.least(ceiling.cast("double"), level * weight))
-        level = raised
+    exact, (words,) = weight.cast(_EXACT), sources.agg(F.zeroifnull(F.sum("source_size"))).first()
+    weighted = sources.where(weight > 0).withColumn("full_at", ceiling / weight)
+    sums = Series.of(weighted, ["full_at", "source_key"], ["mix"]).accumulate(
+        filled=running_sum(ceiling), passed=running_sum(exact), all=overall(running_sum(exact))
+    )
+    open_weight = (F.col("all") - F.col("passed") + exact).cast("double")
+    (level,) = sums.rows.agg(F.max(F.try_divide(budget * words - F.col("filled") + ceiling, open_weight))).first()
+    return sources.withColumn("target", F.least(ceiling.cast("double"), (level or 0.0) * weight))
 
 
 def _words_before(group: list[str], order: list[str]) -> Column:

@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def shared_targets(sizes: dict, weights: dict, budget: float) -> dict:
 
 def worst_miss(found: dict, documents: list[dict]) -> float:
     """The largest share by which a target is missed, after checking the sizes, targets and words taken."""
-    sizes, taken, largest = Counter(), Counter(), Counter()
+    sizes, taken, largest, cut = Counter(), Counter(), Counter(), Counter()
     for row in documents:
         sizes[row["source"]] += size_of(row["text"])
         taken[row["source"]] += found[row["doc_id"]]["taken"]
@@ -39,15 +41,27 @@ def worst_miss(found: dict, documents: list[dict]) -> float:
         mixed, size = found[row["doc_id"]], size_of(row["text"])
         assert (mixed["size"], mixed["source_size"]) == (size, sizes[row["source"]])
         assert mixed["target"] == pytest.approx(targets[row["source"]], rel=1e-12)
-        assert mixed["taken"] in (0, size, 2 * size)
+        assert 0 <= mixed["taken"] <= 2 * size
+        cut[row["source"]] += mixed["taken"] not in (0, size, 2 * size)
+    assert max(cut.values()) <= 1
+    assert all(abs(taken[source] - targets[source]) <= max(targets[source] / 100, 0.5) for source in sizes)
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)
     return max(abs(taken[source] / target - 1) for source, target in targets.items() if target)
 
 
-def test_job_on_the_samples(spark, sample_dir, sample_documents):
-    report = jobs.curriculum_mix(spark, sample_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_job_on_the_samples(spark, sample_dir, scale):
+    folder = Path(sample_dir).with_name(scale)
+    report = jobs.curriculum_mix(spark, str(folder))
     assert_native(report)
-    assert worst_miss(by_id(report), sample_documents) < 0.025
+    assert worst_miss(by_id(report), pq.read_table(folder / "documents.parquet").to_pylist()) <= 0.01
+
+
+def test_a_text_is_cut_only_to_keep_the_tolerance(spark):
+    docs, schedules = frame(spark, [(1, "a", " x\ty  é z ")], DOCS), frame(spark, [("a", [1.0])], SCHEDULES)
+    for tolerance, second in [(0.01, " x\ty  é"), (0.2, " x\ty  é z ")]:
+        mix = Curriculum(docs, schedules, budget=1.75, max_epochs=2, tolerance=tolerance)
+        assert [row.text for row in mix.rows().collect()] == [" x\ty  é z ", second]
 
 
 def test_odd_sources_and_texts_and_reruns(spark):
