@@ -76,12 +76,16 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return page_index(spark, folder)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: by the site rules where one fits, and by the pattern lists elsewhere."""
-    patterns = [(BLOCK, each) for each in url_filter.BLOCKED_PATTERNS]
-    patterns += [(ALLOW, each) for each in url_filter.ALLOWED_PATTERNS]
+def url_verdicts(spark: SparkSession, data_dir: str, rule_lists: str | None = None) -> DataFrame:
+    """Allow or block every page by its URL: by the site rules where one fits, and by the rule lists elsewhere.
+
+    `rule_lists` is a file or folder of ad-blocking lists, hosts files or domains to add to the built-in list.
+    """
+    lines = [*url_filter.BLOCKED_PATTERNS, *(url_filter.EXCEPTION_MARK + each for each in url_filter.ALLOWED_PATTERNS)]
     rules = url_filter.site_rules(_literal_rows(spark, SITE_RULES, "action", "host", "path"))
-    rules = rules.unionByName(url_filter.pattern_rules(_literal_rows(spark, patterns, "action", "pattern")))
+    rules = rules.unionByName(url_filter.listed_rules(_literal_rows(spark, zip(lines), "value")))
+    if rule_lists:
+        rules = rules.unionByName(url_filter.read_rules(spark, rule_lists))
     return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 

@@ -4,22 +4,25 @@ Every rule becomes a regular expression and the tokens, runs of letters and digi
 The rule is indexed under the one of them that the fewest URLs have. A URL's own tokens then fetch its candidate
 rules by an equi-join, and only those run their expressions: a few per URL, however long the list.
 
-There are two kinds of rule:
+There are three kinds of rule:
 
 - A *site rule* has a `host` and a `path`. It fits that host and its subdomains if the URL's path starts with its
   own. The longest one that fits decides, and of equally long ones a blocking one.
 - A *pattern rule* is written as in ad-blocking lists, and ignores case: `*` is any text, `^` a separator or the
   end, a leading `||` the start of the host or of one of its labels, and `|` the start of the host or the end of
   the URL. It sees host, path and query. Patterns decide where no site rule fits, and an allowing one wins.
+- A *host rule* ranks with the patterns, but fits like a site rule, and only the host that a browser would ask: user
+  name, port, path and query can't pose as it. The exceptions of a rule list are always host rules.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm.columns import lower_ascii, or_empty
 from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.partitioning import broadcast_if_small
+from closecast.sources.workspace import require
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,8 +34,10 @@ BLOCKED_PATTERNS = tuple(
     .exe| .apk| .torrent| /wp-login.php /wp-admin/ /cart/add^ /checkout^ ^replytocom= ^phpsessid= /calendar/*^year=
     """.split()
 )
-ALLOWED_PATTERNS = (".edu/", ".gov/")
+ALLOWED_PATTERNS = ("||edu/", "||gov/")
+EXCEPTION_MARK = "@@"
 
+_HOST = r"[\w-]++(?:\.[\w-]++)*+"
 _TOKEN = "[a-z0-9]+"
 # Every URL has this token, and rules without a literal one are indexed under it.
 _ANY_URL = ""
@@ -52,7 +57,7 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     pattern = F.col("pattern")
     body = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
     from_start, to_end = pattern.startswith("|"), pattern.endswith("|")
-    lead = F.when(pattern.startswith("||"), r"(?:[^/?]*?\.)??").when(from_start, "").otherwise(".*?")
+    lead = F.when(pattern.startswith("||"), r"(?:[^/?]*?[.@])??").when(from_start, "").otherwise(".*?")
 
     # Each stretch between wildcards takes its first place for good, so no URL can make the search backtrack.
     stretches = F.replace(_escaped(body), F.lit(r"\*"), F.lit(")(?>.*?"))
@@ -63,12 +68,49 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     return _compiled(rules.where(pattern != ""), pattern, False, priority, regex, framed)
 
 
+def host_rules(rules: DataFrame) -> DataFrame:
+    """Compile rows of `action`, `host` and `path`. Rows without a host are ignored, and a null path is empty."""
+    host, path = lower_ascii(F.col("host")), or_empty("path")
+    before, after = r"(?i)\A(?:[^/?\\]*@)?+(?:[^/?\\:]*\.)?", r"\.?(?::[0-9]*)?(?=[/?\\]|\z)"
+    regex = F.concat(F.lit(before), _escaped(host), F.lit(after), _escaped(path))
+    name = F.concat(F.lit("||"), host, F.when(path == "", "^").otherwise(path))
+    priority = (F.col("action") == ALLOW).cast("int")
+    return _compiled(rules.where(host != ""), name, False, priority, regex, F.concat(name, F.lit("*")))
+
+
+def listed_rules(lines: DataFrame) -> DataFrame:
+    """Compile the lines, in `value`, of ad-blocking lists, hosts files and plain lists of domains.
+
+    `||host^`, a domain alone and the domains after an address block those hosts. `@@||host^` and `@@||host/path` are
+    exceptions. Any other line is a blocking pattern, except for these, which are passed over: comments, rules for
+    elements or kinds of request (`##`, `$`), and exceptions that name no host.
+    """
+    line = F.regexp_replace("value", r"\A\s++|\s++(?:#.*)?\z", "")
+    is_exception = line.startswith(EXCEPTION_MARK)
+    scoped = rf"\A(?:{EXCEPTION_MARK})?\|\|({_HOST})(?:\^|(/[^*^|]*))\z"
+    domains = F.regexp_extract(line, rf"\A(?:[0-9a-f.:]++\s++)?((?:(?=[\w-]++\.){_HOST}\s*+)++)\z", 1)
+    hosts = F.concat(F.regexp_extract(line, scoped, 1), domains)
+    rules = lines.where(~line.rlike(r"\A[!#\[]|#[@?]?#|\$")).select(
+        F.when(is_exception, ALLOW).otherwise(BLOCK).alias("action"),
+        F.explode(F.split(hosts, r"\s+")).alias("host"),
+        F.regexp_extract(line, scoped, 2).alias("path"),
+        F.when(~is_exception & (hosts == "") & ~line.rlike(r"\s"), line).alias("pattern"),
+    )
+    return host_rules(rules).unionByName(pattern_rules(rules))
+
+
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The `listed_rules` in a text file, or in all files under a folder."""
+    return listed_rules(spark.read.text(require(spark, path), recursiveFileLookup=True))
+
+
 def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add `host`, `path`, the deciding site `rule` or `pattern` and the `verdict`, replacing columns of those names.
 
-    `rules` are compiled rules of either kind. The host is what follows the first `://` up to `/`, `?` or `#`, in
+    `rules` are compiled rules of any kind. The host is what follows the first `://` up to `/`, `?` or `#`, in
     lower case, and the path what follows up to `?` or `#`. If the `url` is null or has no `://`, both are empty.
-    Where no rule fits, the verdict is the default. Every row is kept, and a repeated URL is judged once.
+    Where no rule fits, the verdict is the default. Every row is kept, and a repeated URL is judged once, whatever its
+    length. No rows give none.
     """
     rows = rows.drop("host", "path", "rule", "pattern", "verdict")
     host, path, query = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)([^#]*)", part) for part in (1, 2, 3))

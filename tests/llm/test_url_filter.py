@@ -32,7 +32,7 @@ ODD_URLS = [
 
 
 def fits_pattern(pattern: str, target: str) -> bool:
-    lead = r"(?:[^/?]*\.)?" if pattern.startswith("||") else "" if pattern.startswith("|") else ".*?"
+    lead = r"(?:[^/?]*[.@])?" if pattern.startswith("||") else "" if pattern.startswith("|") else ".*?"
     special = {"*": ".*", "^": r"(?:[^a-z0-9]|\Z)"}
     body = "".join(special.get(character) or re.escape(character) for character in pattern.strip("|"))
     return bool(re.match(lead + body + r"\Z" * pattern.endswith("|"), target, re.I | re.S | re.A))
@@ -85,6 +85,31 @@ def test_random_rules_equal_trying_every_rule(spark):
     assert_judged(judge_urls(pages, rules), urls, sites, patterns)
 
 
+def test_lists_from_files_and_exceptions_that_only_a_host_can_claim(spark, tmp_path):
+    # All hosts and lists are made up for the test.
+    lists = {
+        "hosts": "# comment.example\n127.0.0.1 localhost\n0.0.0.0 one.example  two.example # remark\n",
+        "domains.txt": "Three.example\r\n\r\n",
+        "filters.txt": "[Adblock]\n! /news/\n||four.example^\n/promo/*.gif|\nfine.example##.ad\n"
+        "||fine.example^$script\n@@||ok.four.example^\n@@||one.example/docs/\n@@/free-pass/\n",
+    }
+    blocked = ["spam.example.com/casino/", "spam.example.com/casino/?x=.edu/", "spam.example.com/a.gov/casino/"]
+    blocked += ["x.edu@spam.example.com/", "spam.edu.example.com/", "spam.example.com\\.edu/", "spam.example:1.edu/"]
+    blocked += ["one.example", "u@www.two.example:8080/", "three.example./", "four.example/?u=ok.four.example/"]
+    blocked += ["one.example/x/one.example/docs/", "one.example/free-pass/", "fine.example/promo/a.gif"]
+    allowed = ["math.some.edu/casino/", "u@some.gov:443/casino/", "www.ok.four.example/", "one.example/docs/a"]
+    allowed += ["fine.example/news/", "comment.example/", "anyone.example/", "four.example.org/", "localhost/"]
+    (tmp_path / "lists").mkdir()
+    for name, text in lists.items():
+        (tmp_path / "lists" / name).write_text(text)
+    urls = dict(enumerate(blocked + allowed))
+    pages = frame(spark, [(page_id, f"http://{url}") for page_id, url in urls.items()], URLS)
+    pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
+    found = jobs.url_verdicts(spark, str(tmp_path), f"{tmp_path}/lists").collect()
+    expected = dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert {urls[row.page_id]: row.verdict for row in found} == expected
+
+
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     patterns = ["||www.rare.com/", "/banner/*/common^", "partial", "rare*.com/"]
     rules = pattern_rules(frame(spark, [("block", each) for each in patterns], "action string, pattern string"))
