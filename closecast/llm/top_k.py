@@ -6,12 +6,18 @@ the inner product is half of both squared norms less the squared distance, the s
 Each query passes its candidates through these bounds from coarse to fine, drops those that can't reach its k-th
 best score so far, and computes exact scores only for the survivors.
 
-Queries and candidates are both cut into blocks of bounded size, and each task takes one block of each. Nothing is
-broadcast, so the queries may grow with the data.
+The same bounds also hold for whole *cells*: the candidates whose coarse statistics lie nearest to one pivot. A cell
+is cut into *blocks* that fit a task. Each query first searches one block of its most promising cell, and its k-th
+best score there is its *floor*. It is then sent only to the cells that can reach that floor, and starts from it in
+each. In either step a block moves at most once, and not at all if no query wants it. Only the pivots, at most
+`MAX_CELLS` of them, go to every task, so the queries may grow with the data.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +26,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from closecast.partitioning import MAX_TASKS
+from closecast.batches import each_group
+from closecast.llm.tables import stage
+from closecast.llm.words import list_array
+from closecast.partitioning import MAX_TASKS, KeySet
 
 INNER_PRODUCT, SQUARED_DISTANCE = "inner_product", "squared_distance"
 
 BLOCK_VALUES = 2**20
+COARSE_SEGMENTS = 8
+MAX_CELLS = 512
+# Pivots are chosen among so many candidates for each. They affect only the cost.
+SAMPLE_PER_CELL = 16
 
 # Bounds are computed in floating point. Giving way by this share of the squared norms keeps them true.
 _ROUNDING = 1e-9
@@ -41,7 +54,7 @@ def nearest(
 
     Rows take no part if their id or vector is null, if the vector holds a null or non-finite value, or if it is so
     long that a score could overflow. Shorter vectors count as padded with zeros. Every candidate row counts, also
-    a repeated one; of several query rows with one id, the greatest vector does.
+    a repeated one; of several query rows with one id, the greatest vector does. An empty input gives no rows.
     """
     if k < 1 or metric not in (INNER_PRODUCT, SQUARED_DISTANCE):
         raise ValueError(f"k must be at least 1, and the metric {INNER_PRODUCT} or {SQUARED_DISTANCE}")
@@ -50,26 +63,31 @@ def nearest(
     queries = _usable(queries, number, metric).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     candidates = _usable(candidates, number, metric)
 
-    query_rows, query_width = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    (query_width,) = queries.agg(F.max(F.size("embedding"))).first()
     rows, width = candidates.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    block_rows = max(block_values // max(query_width or 1, width or 1), 1)
-    query_blocks = max(math.ceil(query_rows / block_rows), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(math.ceil(rows / block_rows), math.ceil(cores / query_blocks))
-    tasks = min(4 * query_blocks * candidate_blocks, MAX_TASKS)
-
-    def tiles(side: DataFrame, query_block: Column, candidate_block: Column):
-        tiled = side.select(query_block.alias("query_block"), candidate_block.alias("candidate_block"), "*")
-        return tiled.repartition(tasks, "query_block", "candidate_block").groupBy("query_block", "candidate_block")
-
-    def search(query_tile: pa.Table, candidate_tile: pa.Table) -> pa.Table:
-        return _search_tile(query_tile, candidate_tile, k, metric)
-
-    found = (
-        tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks))
-        .cogroup(tiles(candidates, _every_block(query_blocks), _own_block(candidate_blocks)))
-        .applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    )
+    width = max(query_width or 1, width or 1)
+    block_rows = max(block_values // width, 1)
+    cells, blocks = _into_blocks(candidates, rows, width, block_rows, metric)
+
+    def search(visits: DataFrame) -> DataFrame:
+        wanted = KeySet.of(stage(visits.select("block").distinct(), "wanted-blocks"), "block")
+        both = wanted.select(blocks).unionByName(visits, allowMissingColumns=True)
+        both = both.withColumn("is_query", F.col("floor").isNotNull())
+        tasks = min(2 * wanted.count + 1, MAX_TASKS)
+        ordered = both.repartition(tasks, "block").sortWithinPartitions("block", "is_query")
+        in_task = partial(_search_blocks, k=k, metric=metric, width=width, block_rows=block_rows)
+        return ordered.mapInArrow(in_task, f"query_id bigint, vec_id bigint, score {number}")
+
+    homed = queries.withColumn("home", F.arrow_udf(lambda vectors: cells.homes(vectors), "bigint")("embedding"))
+    first = stage(search(homed.withColumnRenamed("home", "block").withColumn("floor", F.lit(-math.inf))), "first-finds")
+    gain = F.col("score").cast("double") * (1 if metric == INNER_PRODUCT else -1)
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min(gain))).toDF("vec_id", "floor")
+    floored = homed.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+    hopeful = F.arrow_udf(lambda vectors, floor: cells.hopeful(vectors, floor), "array<int>")("embedding", "floor")
+    routes, edges = stage(floored.withColumn("cells", hopeful), "routes"), F.lit(cells.edges)
+    in_cell = F.sequence(edges[F.col("cell")], edges[F.col("cell") + 1] - 1)
+    visits = routes.withColumn("cell", F.explode("cells")).withColumn("block", F.explode(in_cell))
+    found = first.union(search(visits.where(F.col("block") != F.col("home")).drop("home", "cells", "cell")))
     best_first = F.desc("score") if metric == INNER_PRODUCT else F.asc("score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first, "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -98,6 +116,34 @@ class Vectors:
         return cls(ids, values, np.square(values, dtype=float).sum(axis=1), levels)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Balls around `pivots` that hold their candidates' coarse statistics. A cell's blocks lie between two `edges`."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    edges: np.ndarray
+    width: int
+    metric: str
+
+    def homes(self, queries: pa.Array) -> pa.Array:
+        """For each query, the first block of the cell whose pivot scores best."""
+        return pa.array(self.edges[self._most_gains(queries, np.zeros_like(self.radii)).argmax(axis=1)])
+
+    def hopeful(self, queries: pa.Array, floors: pa.Array) -> pa.Array:
+        """For each query, the cells in which a candidate may reach its floor."""
+        reaches = self._most_gains(queries, self.radii) >= floors.to_numpy()[:, None]
+        return list_array([(reaches.nonzero()[1].astype(np.int32), reaches.sum(axis=1))], np.int32)
+
+    def _most_gains(self, queries: pa.Array, radii: np.ndarray) -> np.ndarray:
+        points = _coarse(queries, self.width)
+        lengths = np.linalg.norm(points, axis=1, keepdims=True)
+        reach = radii + math.sqrt(_ROUNDING) * (lengths + np.linalg.norm(self.pivots, axis=1) + radii)
+        if self.metric == INNER_PRODUCT:
+            return points @ self.pivots.T + lengths * reach
+        return -np.square((_distances(points, self.pivots) - reach).clip(min=0))
+
+
 def segment_statistics(values: np.ndarray, segments: int) -> np.ndarray:
     """Each segment's mean and deviation times the root of its length, which keeps a vector's norm."""
     parts = np.array_split(values.astype(float), segments, axis=1)
@@ -105,15 +151,20 @@ def segment_statistics(values: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(statistics)
 
 
-def best_of(candidates: Vectors, queries: Vectors, at: int, k: int, metric: str) -> tuple[np.ndarray, np.ndarray, int]:
-    """The places and scores of one query's k best candidates, and how many candidates survived the bounds."""
+def best_of(
+    candidates: Vectors, queries: Vectors, at: int, k: int, metric: str, floor: float = -math.inf
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The places and scores of one query's k best candidates, and how many candidates survived the bounds.
+
+    Those whose inner product, or negated squared distance, is below the floor are left out.
+    """
     query = queries.values[at]
 
     def gains(places: np.ndarray) -> np.ndarray:
         rows = candidates.values[places]
         return rows @ query if metric == INNER_PRODUCT else -np.square(rows - query).sum(axis=1)
 
-    alive, floor = np.flatnonzero(candidates.ids != queries.ids[at]), -math.inf
+    alive = np.flatnonzero(candidates.ids != queries.ids[at])
     for level, query_level in zip(candidates.levels, queries.levels):
         if len(alive) <= 4 * k:
             break
@@ -129,26 +180,73 @@ def best_of(candidates: Vectors, queries: Vectors, at: int, k: int, metric: str)
         alive = alive[most_gain >= floor]
 
     exact = gains(alive)
-    leading = np.flatnonzero(exact >= np.partition(exact, -k)[-k]) if len(alive) > k else np.arange(len(alive))
+    leading = np.flatnonzero(exact >= (max(floor, np.partition(exact, -k)[-k]) if len(alive) > k else floor))
     best = leading[np.lexsort((candidates.ids[alive[leading]], -exact[leading]))[:k]]
     return alive[best], exact[best] if metric == INNER_PRODUCT else -exact[best], len(alive)
 
 
-def _search_tile(query_tile: pa.Table, candidate_tile: pa.Table, k: int, metric: str) -> pa.Table:
-    tiles = query_tile, candidate_tile
-    width = max(pc.max(pc.list_value_length(tile["embedding"])).as_py() or 0 for tile in tiles)
-    queries, candidates = (Vectors.of(tile["vec_id"].to_numpy(), _matrix(tile["embedding"], width)) for tile in tiles)
-    found = [best_of(candidates, queries, at, k, metric) for at in range(len(queries.ids))]
-    return pa.table(
-        {
-            "query_id": np.repeat(queries.ids, np.array([len(places) for places, _, _ in found], int)),
-            "vec_id": candidates.ids[np.concatenate([np.empty(0, int), *(places for places, _, _ in found)])],
-            "score": np.concatenate([np.empty(0, queries.values.dtype), *(scores for _, scores, _ in found)]),
-        }
-    )
+def _into_blocks(candidates: DataFrame, rows: int, width: int, block_rows: int, metric: str) -> tuple[Cells, DataFrame]:
+    """The cells, and the stored candidates with their `block`."""
+    wanted = min(max(math.ceil(rows / block_rows), candidates.sparkSession.sparkContext.defaultParallelism), MAX_CELLS)
+    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(wanted * SAMPLE_PER_CELL).toArrow()
+    pivots = _spread_pivots(_coarse(sample["embedding"], width), wanted)
+
+    @F.arrow_udf("cell bigint, distance double")
+    def locate(vectors: pa.Array) -> pa.Array:
+        distances = _distances(_coarse(vectors, width), pivots)
+        return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["cell", "distance"])
+
+    placed = candidates.withColumns({"place": locate("embedding"), "number": F.monotonically_increasing_id()})
+    placed = stage(placed, "cells")
+    parts, radii = np.ones(len(pivots), np.int64), np.zeros(len(pivots))
+    for cell, count, radius in placed.groupBy("place.cell").agg(F.count("*"), F.max("place.distance")).collect():
+        parts[cell], radii[cell] = math.ceil(count / block_rows), radius
+    cells, cell = Cells(pivots, radii, np.append(0, parts.cumsum()), width, metric), F.col("place.cell")
+    block = F.lit(cells.edges)[cell] + F.pmod(F.xxhash64("number"), F.lit(parts)[cell])
+    return cells, placed.select(block.alias("block"), "vec_id", "embedding")
+
+
+def _spread_pivots(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to so many of the points, each drawn by its squared distance from the earlier ones; the origin if none."""
+    if not len(points):
+        return np.zeros((1, points.shape[1]))
+    chance, pivots, gaps = np.random.default_rng(0), [points[0]], math.inf
+    while len(pivots) < count and (gaps := np.minimum(gaps, np.square(points - pivots[-1]).sum(axis=1))).any():
+        pivots.append(chance.choice(points, p=gaps / gaps.sum()))
+    return np.array(pivots)
+
+
+def _coarse(vectors: pa.Array, width: int) -> np.ndarray:
+    return segment_statistics(_matrix(vectors, width), max(min(COARSE_SEGMENTS, width // 2), 1))
+
+
+def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    squares = np.square(points).sum(axis=1, keepdims=True) + np.square(pivots).sum(axis=1) - 2 * points @ pivots.T
+    return np.sqrt(squares.clip(min=0))
+
+
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], k: int, metric: str, width: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Each block's candidates come first and are held. Any number of queries then pass by."""
+
+    def vectors(rows: pa.RecordBatch) -> Vectors:
+        return Vectors.of(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width))
+
+    for _, parts in groupby(each_group(batches, ["block", "is_query"], block_rows), lambda rows: rows["block"][0]):
+        held, candidates = [], None
+        for rows in parts:
+            if not rows["is_query"][0].as_py():
+                held.append(rows)
+            elif held:
+                candidates, queries = candidates or vectors(pa.concat_batches(held)), vectors(rows)
+                floors = enumerate(rows["floor"].to_pylist())
+                places, scores, _ = zip(*(best_of(candidates, queries, at, k, metric, floor) for at, floor in floors))
+                asked, found = np.repeat(queries.ids, list(map(len, places))), candidates.ids[np.concatenate(places)]
+                yield pa.record_batch({"query_id": asked, "vec_id": found, "score": np.concatenate(scores)})
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < lengths[:, None]] = values

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm import jobs, jobs_sql
 from closecast.llm.top_k import INNER_PRODUCT, SQUARED_DISTANCE, Vectors, best_of, nearest, segment_statistics
+from closecast.partitioning import KeySet
 from tests.llm.corpus import frame, run_sql
 from tests.support import assert_same_rows
 
@@ -37,6 +38,27 @@ def test_many_blocks_and_ties_equal_brute_force(spark, metric, kind):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, SQUARED_DISTANCE])
+def test_hopeless_blocks_never_move(spark, monkeypatch, metric):
+    chance = np.random.default_rng(3)
+    centres = np.repeat(chance.choice([-1000, 1000], size=(24, 8)), 4, axis=1)
+    values = centres[np.arange(4800) % 24] + chance.integers(-20, 21, size=(4800, 32))
+    moved, select = [], KeySet.select
+
+    def counted(keys: KeySet, blocks):
+        moved.append(select(keys, blocks).count())
+        return select(keys, blocks)
+
+    monkeypatch.setattr(KeySet, "select", counted)
+    rows, expected = frame(spark, enumerate(values.tolist()), INTEGERS), []
+    for query in (n for n in range(4800) if n % 240 < 3):
+        losses = -values @ values[query] if metric == INNER_PRODUCT else np.square(values - values[query]).sum(axis=1)
+        expected += [(query, n) for n in np.argsort(losses, stable=True) if n != query][:5]
+    found = nearest(rows.where("vec_id % 240 < 3"), rows, 5, metric, block_values=32 * 100)
+    assert [(row.query_id, row.vec_id) for row in sorted(found.collect())] == expected
+    assert sum(moved) < 0.3 * len(values)
+
+
 def test_odd_vectors(spark):
     large = 2**31 + 1
     rows = [(1, [large, 1]), (1, [0]), (2, [large]), (2, [large]), (3, []), (4, [2**62, 0]), (None, [9]), (5, None)]
