@@ -113,19 +113,20 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head.decode(errors="replace"), body
 
 
-def decode_body(http_headers: str, body: bytes) -> bytes:
-    """A body without its chunking and its gzip or deflate coding.
+def decode_body(http_headers: str, body: bytes) -> tuple[bytes, str | None]:
+    """A body without its chunking and its gzip or deflate coding, and the coding at which that stopped, if it did.
 
     One that isn't coded as it claims, or would inflate beyond `MAX_INFLATED_BYTES`, keeps its coding and all its bytes.
     """
-    try:
-        if re.search(r"(?im)^transfer-encoding:.*chunked", http_headers):
-            body = _join_chunks(io.BytesIO(body))
-        if re.search(r"(?im)^content-encoding:.*(gzip|deflate)", http_headers):
-            body = _inflated(body)
-    except (ValueError, OverflowError):
-        pass
-    return body
+    decoders = {"transfer-encoding:.*(chunked)": _join_chunks, "content-encoding:.*(gzip|deflate)": _inflated}
+    for pattern, decode in decoders.items():
+        if claim := re.search(f"(?im)^{pattern}", http_headers):
+            try:
+                body = decode(body)
+            except (ValueError, OverflowError):
+                return body, claim[1].lower()
+    unknown = re.search(r"(?im)^content-encoding:[ \t]*(?!.*(?:gzip|deflate|identity))(\S+)", http_headers)
+    return body, unknown and unknown[1].lower()
 
 
 class _Member(io.RawIOBase):
@@ -208,11 +209,11 @@ def _inflated(body: bytes) -> bytes:
             # Without a header and a checksum, only ending with the body shows that it was deflate data at all.
             if inflater.eof and (framing > 0 or not inflater.unused_data):
                 return content
-    return body
+    raise ValueError("The body is too large, cut short or not deflate data")
 
 
-def _join_chunks(stream: BinaryIO) -> bytes:
-    chunks = []
+def _join_chunks(body: bytes) -> bytes:
+    stream, chunks = io.BytesIO(body), []
     while length := int(stream.readline().partition(b";")[0], 16):
         chunks.append(_read_exactly(stream, length))
         stream.readline()

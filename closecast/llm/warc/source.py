@@ -1,13 +1,14 @@
 """The Python data source `warc`.
 
-Every WARC header is a column, named as by `records.column_name`; a schema may name extension headers too. Four
-columns are no headers: `path` and `offset` locate a record, and `http_headers` and `payload` divide its block.
+Every WARC header is a column, named as by `records.column_name`; a schema may name extension headers too. Five
+columns are no headers: `path` and `offset` locate a record, `http_headers` and `payload` divide its block, and
+`coding_left` names the HTTP coding that a payload still has, because it is unknown, damaged or inflates too far.
 
 **Reading.** Partitions are planned from the folder's listing alone. Small files share one. A large file is cut
 evenly if it has a `.splits` file, from the writer here or from `index_archives`, and each task moves its cuts to the
 record offsets listed there; guessing where a record starts would go wrong when a payload is itself an archive.
 Predicates on headers are pushed into the scan, so the blocks of unwanted records are neither read nor decoded, and
-with a schema that leaves out both block columns, none is.
+with a schema that leaves out the last three of those columns, none is.
 
 **Writing.** Tasks write files under hidden names, and only the files of the attempts that Spark accepts are made
 visible, so a lost executor leaves no duplicates.
@@ -41,13 +42,13 @@ HEADER_COLUMNS = (
     "record_type string, record_id string, target_uri string, date string, content_type string, "
     "content_length bigint, payload_digest string, refers_to string, path string, offset bigint"
 )
-ALL_COLUMNS = f"{HEADER_COLUMNS}, http_headers string, payload binary"
+ALL_COLUMNS = f"{HEADER_COLUMNS}, http_headers string, payload binary, coding_left string"
 
 PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 2**30
 SPLIT_BYTES = 2**22
 
-_BLOCK_COLUMNS = ("http_headers", "payload")
+_BLOCK_COLUMNS = ("http_headers", "payload", "coding_left")
 _DERIVED_COLUMNS = ("path", "offset", "content_length")
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _BATCH_ROWS, _BATCH_BYTES = 4096, 2**23
@@ -218,7 +219,7 @@ class WarcReader(datasource.DataSourceReader):
                     row = {**record.headers, "path": stretch.path, "offset": record.offset}
                     row.update({name: _integer(row.get(name), bits) for name, bits in self._number_bits.items()})
                     if all(test(row) for test in self._tests):
-                        yield {**row, **_block_columns(record, "payload" in wanted)} if wanted else row
+                        yield {**row, **_block_columns(record, wanted != {"http_headers"})} if wanted else row
         except (records.WarcFormatError, zlib.error) as error:
             raise records.WarcFormatError(f"{stretch.path}: {error}") from error
 
@@ -345,7 +346,8 @@ def _block_columns(record: records.Record, with_payload: bool) -> dict:
     if not record.headers.get("content_type", "").startswith("application/http"):
         return {"http_headers": None, "payload": block}
     http_headers, body = records.split_http(block)
-    return {"http_headers": http_headers, "payload": records.decode_body(http_headers, body) if with_payload else b""}
+    payload, coding_left = records.decode_body(http_headers, body) if with_payload else (b"", None)
+    return {"http_headers": http_headers, "payload": payload, "coding_left": coding_left}
 
 
 def _integer(value: str | int | None, bits: int) -> int | None:

@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 import io
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -77,6 +79,16 @@ def test_job_matches_sql(spark, sample_dir, tmp_path):
         assert_same_rows(jobs.archived_pages(spark, folder), run_sql(folder, "pages", jobs_sql.RESPONSES_AND_REVISITS))
 
 
+def test_job_equals_a_plain_version(spark, tmp_path):
+    pq.write_table(frame(spark, ODD_PAGES, PAGES).toArrow(), tmp_path / "pages.parquet")
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in ODD_PAGES}, []
+    for page_id, payload in payloads.items():
+        response = max(other for other in payloads if payloads[other] == payload)
+        role = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role))
+    assert sorted(map(tuple, jobs.archived_pages(spark, str(tmp_path)).collect())) == sorted(expected)
+
+
 def test_small_payloads_are_never_revisited(spark, tmp_path):
     archive_pages(frame(spark, ODD_PAGES[:5], PAGES), str(tmp_path), min_revisit_bytes=1, compression="none")
     found = by_id(page_index(spark, str(tmp_path)), lambda row: row["refers_to"], "page_id")
@@ -158,9 +170,21 @@ def test_a_number_that_does_not_fit_its_column_is_null(spark, tmp_path):
 def test_bodies_inflate_unless_they_are_cut_short_or_too_large(monkeypatch, framing):
     monkeypatch.setattr(records, "MAX_INFLATED_BYTES", 10_000)
     page, bomb = (zlib.compress(b"<p>" * count, wbits=framing) for count in (1000, 10**6))
-    assert records.decode_body("Content-Encoding: deflate", page) == b"<p>" * 1000
+    assert records.decode_body("Content-Encoding: deflate", page) == (b"<p>" * 1000, None)
     for body in (bomb, page[:-5], b"not coded at all"):
-        assert records.decode_body("Content-Encoding: deflate", body) == body
+        assert records.decode_body("Content-Encoding: deflate", body) == (body, "deflate")
+
+
+def test_a_payload_that_keeps_its_coding_says_so(tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "MAX_INFLATED_BYTES", 100)
+    bodies = [("Content-Encoding: gzip", gzip.compress(b"x" * count)) for count in (50, 500)]
+    bodies += [(f"Content-Encoding: {name}", b"?") for name in ("br", "identity")]
+    bodies += [("Transfer-Encoding: chunked", b"?")]
+    blocks = (f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + body for header, body in bodies)
+    archive = b"".join(records.encode_record({"Content-Type": "application/http"}, block) for block in blocks)
+    (tmp_path / "coded.warc").write_bytes(archive)
+    found = [row["coding_left"] for row in read_directly(tmp_path, "coding_left string")]
+    assert found == [None, "gzip", "br", None, "chunked"]
 
 
 def test_a_damaged_file_is_named(spark, tmp_path):
