@@ -43,7 +43,7 @@ _TERM_BYTES = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
 # `places` and `counts` pack a list's documents and the term's occurrences in each. Under the empty term, a shard has
 # a list of all its documents with their lengths, and their ascending ids in `doc_ids`.
-_SCHEMA = "shard bigint, term string, documents bigint, occurrences bigint, places binary, counts binary, doc_ids binary"
+_SCHEMA = "shard long, term string, documents long, occurrences long, places binary, counts binary, doc_ids binary"
 _ALL = ""
 _PLACE, _COUNT, _ID = "<u2", "<u4", "<i8"
 _NARROW_ROW_BYTES = 32

@@ -77,7 +77,7 @@ class ImpactLists:
             queue = np.hstack([queue[:, step:], parts[:, :, 0], parts[:, :, 2]])
 
     def maxima(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The greatest impact in each stretch of one list's postings, or 0 in an empty one, and its document's place."""
+        """The greatest impact in each stretch of one posting list, or 0 in an empty one, and its document's place."""
         length = right - left
         level = self._level_start[length]
         best = np.maximum(self._table[level + left], self._table[level + right - self._reach[length]])

@@ -137,6 +137,15 @@ def scan_secrets(
     return scanned.join(per_row, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
+def announced_secrets(text: Column | str, rule: Ownership = Ownership()) -> Column:
+    """A text's spans that are worth redacting whoever holds them, so that no count over the corpus is needed.
+
+    These are the base kinds, and those random-looking secrets that a keyword or a vendor's prefix announces.
+    """
+    found = (_detect(or_empty(text), number, each, rule) for number, each in enumerate(DETECTORS) if not each.bare)
+    return F.filter(F.concat(*found), lambda span: span["kind"].isin(*BASE_KINDS) | span["looks_random"])
+
+
 def ownership_counts(found: DataFrame) -> DataFrame:
     """Each `secret_hash` with its numbers of distinct `repositories` and `owners`.
 

@@ -123,8 +123,7 @@ class SimHash:
 
     def _bands(self) -> Column:
         edges = [64 * band // (self.radius + 1) for band in range(self.radius + 2)]
-        bands = (F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in pairwise(edges))
-        return F.array(*bands)
+        return F.array(*(F.shiftrightunsigned(F.shiftleft("fingerprint", a), 64 - b + a) for a, b in pairwise(edges)))
 
 
 def _majority(text: bytes, width: int, seed: int) -> int:
@@ -140,7 +139,8 @@ def _majority(text: bytes, width: int, seed: int) -> int:
 
 def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in each_group(batches, _CELL, TILE_FINGERPRINTS):
-        yield rows.select(_CELL)[:1].append_column("tile", pa.ListArray.from_arrays([0, len(rows)], rows["fingerprint"]))
+        tile = pa.ListArray.from_arrays([0, len(rows)], rows["fingerprint"])
+        yield rows.select(_CELL)[:1].append_column("tile", tile)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int, thinned: bool) -> Iterator[pa.RecordBatch]:

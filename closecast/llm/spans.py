@@ -50,6 +50,15 @@ def without_inner(spans: Column, kinds: Sequence[str]) -> Column:
     return bind(spans, lambda found: bind(running(found["end"], F.greatest), lambda covered: outer(found, covered)))
 
 
+def merged(*span_arrays: Column) -> Column:
+    """The `start`, `end` and `kind` of the spans in several arrays, sorted as `redact` needs them."""
+
+    def plain(span: Column) -> Column:
+        return F.struct(*(span[field].alias(field) for field in ("start", "end", "kind")))
+
+    return F.sort_array(F.concat(*(F.transform(spans, plain) for spans in span_arrays)))
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as in `[EMAIL]`.
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import TEXTS, copy_groups, frame, prose, run_sql
 from tests.support import assert_same_rows
 
 QUERIES = "query_id bigint, text string"
-ODD_TEXTS = [None, "", "?! _", "Café_au-LAIT", "CAFÉ au lait\x00😀", "x1 " * 70_000, "w" * 100_000, prose(5, 60_000)]
+ODD_TEXTS = [None, "", "?! _", "Café_au-LAIT", "CAFÉ au lait\x00😀"]
+ODD_TEXTS += ["x1 " * 70_000, "w" * 100_000, prose(5, 60_000)]
 
 
 def terms(text: str | None) -> Counter:
@@ -98,6 +99,7 @@ def test_bounds_spare_most_documents(levels):
     dense = np.zeros((4, 20_000), np.int64)
     for row, size in zip(dense, sizes):
         row[chance.choice(20_000, size, replace=False)] = 1000 + chance.integers(levels, size=size)
-    leaders = ImpactLists(np.arange(20_000), sizes, dense.nonzero()[1], dense[dense > 0]).search(np.arange(4), weights, 5)
+    lists = ImpactLists(np.arange(20_000), sizes, dense.nonzero()[1], dense[dense > 0])
+    leaders = lists.search(np.arange(4), weights, 5)
     assert leaders.doc_ids.tolist() == np.argsort(-(weights @ dense), stable=True)[:5].tolist()
     assert leaders.scored < 200

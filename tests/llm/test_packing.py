@@ -1,3 +1,4 @@
+import operator
 import os
 import random
 import zlib
@@ -90,6 +91,27 @@ def test_the_dot_product_pairs_complementary_examples():
     assert sorted(map(sorted, dot_product_bins(demands, np.array([100, 4, 40])))) == [[0, 2], [1, 3]]
 
 
+def plain_bins(demands: list[tuple], capacity: tuple) -> list[list[int]]:
+    bins, waiting = [], dict(enumerate(demands))
+    while waiting:
+        bins.append([])
+        room = capacity
+        while fitting := [item for item, needs in waiting.items() if all(map(operator.le, needs, room))]:
+            best = max(fitting, key=lambda item: sum(n * r / c**2 for n, r, c in zip(waiting[item], room, capacity)))
+            bins[-1].append(best)
+            room = tuple(map(operator.sub, room, waiting.pop(best)))
+    return bins
+
+
+def test_placement_equals_a_plain_version(spark):
+    chance, limits = random.Random(4), Limits(tokens=64, segments=4, loss_tokens=32)
+    lengths = [chance.choice([1, 2, 3, chance.randint(1, 64)]) for _ in range(300)]
+    rows = [(n, length, chance.randint(0, min(length, 32))) for n, length in enumerate(lengths)]
+    sequences = sequences_of(pack(frame(spark, rows, SIZES).coalesce(1), limits).toArrow().to_pylist(), limits)
+    expected = plain_bins([(length, 1, loss) for _, length, loss in rows], (64, 4, 32))
+    assert sorted([piece["example"] for piece in pieces] for pieces in sequences) == sorted(expected)
+
+
 def test_all_three_limits_hold_across_windows_and_groups(spark):
     chance, limits = random.Random(0), Limits(tokens=256, segments=6, loss_tokens=128)
     rows = [(n, length := chance.randint(1, 120), chance.randint(0, length)) for n in range(3000)]

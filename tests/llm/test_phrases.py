@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 
 DOCS = "lang string, text string"
 FREQUENT = "lang string, phrase string, count bigint, lang_words bigint"
-ODD_TEXTS = [None, "", " . ", "Ha ha HA\tha  ha ha ha", "new\nyork, new york; New York!", "É é\xa0x 😀 ￮", "w" * 9000]
+ODD_TEXTS = [None, "", " . ", "Ha ha HA\tha  ha ha ha", "new\nyork, new york; New York!"]
+ODD_TEXTS += ["É é\xa0x 😀 ￮", "w" * 9000]
 
 
 def count_all(docs: list[tuple], max_words: int = 5) -> Counter:
@@ -77,7 +78,8 @@ def test_many_shards_lots_and_tries_equal_brute_force(spark, docs, monkeypatch):
 
 def test_candidates_hold_every_frequent_phrase_and_few_others(spark, docs):
     shards, counts = phrase_candidates.encode_shards(frame(spark, docs, DOCS)), count_all(docs, 3)
-    found = {(lang, tuple(text.split(" "))) for lang, text in phrase_candidates.candidate_phrases(shards, 9, 3).collect()}
+    candidates = phrase_candidates.candidate_phrases(shards, 9, 3).collect()
+    found = {(lang, tuple(text.split(" "))) for lang, text in candidates}
     frequent = {phrase for phrase, count in counts.items() if count >= 9}
     assert frequent < found < set(counts) and len(found) < 1.5 * len(frequent)
 
@@ -102,7 +104,8 @@ def test_a_trie_counts_like_a_scan(wanted, pieces):
     trie = DoubleArray.of(np.concatenate(wanted), np.array([len(phrase) for phrase in wanted]))
     codes = np.array([key + 5 for piece in pieces for key in piece], int)
     continues = np.array([*(at > 0 for piece in pieces for at in range(len(piece))), False])
-    expected = [sum(tuple(p[at : at + len(phrase)]) == phrase for p in pieces for at in range(len(p))) for phrase in wanted]
+    endings = [tuple(piece[at:]) for piece in pieces for at in range(len(piece))]
+    expected = [sum(ending[: len(phrase)] == phrase for ending in endings) for phrase in wanted]
     assert trie.count(np.arange(-5, 6), codes, continues).tolist() == expected
 
 

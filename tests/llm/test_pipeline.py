@@ -6,17 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from closecast.llm.tables import stage
-from tests.llm.corpus import DOCUMENTS, edited, frame, prose
+from closecast.llm.secret_scan import BASE_KINDS, scan_secrets
+from closecast.llm.tables import read_table, stage
+from tests.llm.corpus import DOCUMENTS, TEXTS, edited, frame, prose
 
 LABELS = "doc_id bigint, quality int"
 CLASHING = ("score", "row", "key", "size", "unit", "position", "pii", "start", "shard")
 
 GOOD = {n: prose(n, 80 + n) for n in range(90)}
-# Made up for the test: corrupted prose, copies and personal data.
+# Made up for the test: corrupted prose, copies, personal data and a password.
 JUNK = {100 + n: "### ".join(prose(100 + n, 80).split()) for n in range(30)}
 COPIES = {200: GOOD[1], 201: edited(GOOD[2], 0, 1)}
-PERSONAL = {300: f"{prose(300, 80)} mail kim@mail.example.org today"}
+PERSONAL = {300: f"{prose(300, 80)} mail kim@mail.example.org today, password=t0p-s3cret"}
 ODD = {400: None, 401: "", 402: prose(402, 30_000)}
 
 
@@ -53,14 +54,18 @@ def test_one_document_of_each_group_stays(outputs):
     assert ids(outputs["quality"]) - ids(outputs["near_duplicates"]) == Counter([*COPIES, 5])
 
 
-def test_only_personal_data_is_changed(outputs):
+def test_only_personal_data_and_credentials_are_changed(outputs):
     (changed,) = [row for row in outputs["pii"] if row not in outputs["near_duplicates"]]
-    assert changed["text"] == f"{prose(300, 80)} mail [EMAIL] today" and changed["n_chars"] == len(changed["text"])
+    assert changed["text"] == f"{prose(300, 80)} mail [EMAIL] today, [ASSIGN]"
+    assert changed["n_chars"] == len(changed["text"])
     assert ids(outputs["pii"]) == ids(outputs["near_duplicates"])
 
 
 def test_the_mix_repeats_redacted_documents(outputs):
-    assert all(row in outputs["pii"] for row in outputs["mixing"])
+    texts = {row["doc_id"]: row["text"] for row in outputs["pii"]}
+    cut = [row for row in outputs["mixing"] if row not in outputs["pii"]]
+    assert len({row["source"] for row in cut}) == len(cut)
+    assert all(texts[row["doc_id"]].startswith(f"{row['text']} ") and row["n_chars"] == len(row["text"]) for row in cut)
     assert max(ids(outputs["mixing"]).values()) == 2
 
 
@@ -70,6 +75,28 @@ def test_every_copy_in_the_mix_is_packed(outputs):
     assert sum(len(piece["ids"]) for piece in outputs["packing"]) == 4 * sum(piece["doc_tokens"] for piece in firsts)
 
 
+def test_training_order_survives_packing(spark, tmp_path: Path):
+    rows = [(n * 7 % 300, prose(n, 20 + n % 50 * (3 - n // 100))) for n in range(300)]
+    for name, first in {"a": 0, "b": 100, "c": 200}.items():
+        pq.write_table(frame(spark, rows[first : first + 100], TEXTS).toArrow(), tmp_path / f"{name}.parquet")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), str(tmp_path)).collect()
+    places = {doc_id: place for place, (doc_id, _) in enumerate(rows)}
+    in_order = sorted(pieces, key=lambda piece: (piece.shard, piece.sequence_id))
+    openers = [places[piece.doc_id] for piece in in_order if piece.offset == 0]
+    assert len(openers) > 20 and openers == sorted(openers)
+    assert {(piece.shard[0], places[piece.doc_id] // 100) for piece in pieces} == {("a", 0), ("b", 1), ("c", 2)}
+
+
+def test_no_base_secret_of_the_samples_survives_redaction(spark, sample_dir):
+    def base_secrets(docs) -> int:
+        found = scan_secrets(docs, "doc_id", "source").select(F.inline("secrets"))
+        return found.where(F.col("kind").isin(*BASE_KINDS)).count()
+
+    docs = read_table(spark, sample_dir, "documents").drop("n_chars")
+    redacted = stage(corpus_pipeline.redact_personal_data(spark, docs, sample_dir), "redacted")
+    assert base_secrets(docs) > 0 == base_secrets(redacted)
+
+
 def test_empty_tables(spark, tmp_path: Path):
     pq.write_table(frame(spark, [], DOCUMENTS).toArrow(), tmp_path / "documents.parquet")
     pq.write_table(frame(spark, [], LABELS).toArrow(), tmp_path / "labels.parquet")

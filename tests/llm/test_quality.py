@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from bisect import bisect
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm import jobs
 from closecast.llm.nbsvm import dual_coordinate_descent, log_count_ratios
-from closecast.llm.quality import Training, keep_good, train_classifier, with_quality_score
+from closecast.llm.quality import Training, keep_good, ngram_features, train_classifier, with_quality_score
 from tests.llm.corpus import TEXTS, by_id, frame, prose
 
 LABELS = "doc_id bigint, quality int"
@@ -27,6 +30,38 @@ def model(spark):
     return train_classifier(frame(spark, texts, TEXTS).withColumn("quality", F.lit(1)), frame(spark, labels, LABELS))
 
 
+def plain_features(text: str) -> set:
+    tokens = re.findall(rb"[A-Za-z0-9\x80-\xff]+|\n+|[^A-Za-z0-9\x80-\xff\s]+", text.encode())
+    lowered = [token.lower() for token in tokens]
+
+    def shape(token: bytes, before: bytes | None) -> object:
+        if not (token[:1].isalnum() or token[0] > 127):
+            return token
+        ends = tuple((end.isupper(), end.isdigit()) for end in (token[:1], token[-1:]))
+        return ends, token.lower() == before, bisect([3, 5, 8, 12], len(token))
+
+    def grams(units: list, longest: int) -> set:
+        return {tuple(units[at : at + n]) for n in range(1, longest + 1) for at in range(len(units) - n + 1)}
+
+    shapes = list(map(shape, tokens, [None, *lowered]))
+    return {(len(tokens) + 1).bit_length()} | grams(lowered, 2) | grams(shapes, 3)
+
+
+def test_features_and_scores_equal_a_plain_version(spark, model):
+    texts = ["", "a", "Go go GO!\n\nx9, 12 é-Internationalisation", "?!", prose(1, 20), prose(1, 26), junk(3)[:90]]
+    hashed = [set(ngram_features(text.encode(), np.array([0, len(text.encode())]))[0].tolist()) for text in texts]
+    plain = list(map(plain_features, texts))
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+
+    def score(features: set[int]) -> float:
+        scaled = {at: float(model.ratios[at]) for at in features}
+        length = math.hypot(*scaled.values()) or 1
+        return 1 / (1 + math.exp(-model.bias - sum(model.weights[at] * value / length for at, value in scaled.items())))
+
+    scores = with_quality_score(frame(spark, enumerate(texts), TEXTS), model).collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(score, hashed)), abs=1e-5)
+
+
 def test_log_count_ratios():
     rows = [np.array(row) for row in ([0, 1], [0, 2], [1], [1, 3])]
     ratios = log_count_ratios(rows, np.array([True, True, False, False]), 5)

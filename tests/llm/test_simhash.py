@@ -13,8 +13,8 @@ from closecast.llm.simhash import SimHash
 from closecast.llm.tables import stage
 from tests.llm.corpus import TEXTS, by_id, copy_groups, edited, frame, prose, smallest_reachable
 
-ODD_TEXTS = [None, "", " \t\n", "one", "one two", "ONE\x0btwo ", "a b c d", "École", "école", "a\xa0b\x1fc", "x " * 50]
-ODD_TEXTS += ["w" * 100_000, prose(7, 70_000), prose(7, 70_000) + " and a different end"]
+ODD_TEXTS = [None, "", " \t\n", "one", "one two", "ONE\x0btwo ", "a b c d", "École", "école", "a\xa0b\x1fc"]
+ODD_TEXTS += ["x " * 50, "w" * 100_000, prose(7, 70_000), prose(7, 70_000) + " and a different end"]
 
 
 def fingerprint(text: str | None, width: int = 3) -> int:
