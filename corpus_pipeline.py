@@ -1,44 +1,72 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Every stage reads texts of any length whole, accepts
+null in any column, and gives no rows for no rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.cli import main
-from closecast.llm import jobs, pii, quality
+from closecast.llm import jobs, pii, quality, secret_scan, spans
 from closecast.llm.jaccard_join import drop_near_duplicates
 from closecast.llm.tables import read_table, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. It learns from those of them that have a label."""
+    """Drop the documents that the quality classifier rejects. It learns from those of them that have a label.
+
+    A null text scores as the empty one, and repeated rows share one fate. Without any label, all documents stay.
+    """
     return quality.keep_good(docs, jobs.quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id, where null is last.
+
+    Null and empty texts are copies of nothing, so they stay. Rows equal in both id and text stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`, and move `n_chars` by the change in length."""
-    length = F.coalesce(F.length("text"), F.lit(0))
-    surplus = docs.withColumn("n_chars", F.col("n_chars") - length)
-    return pii.redact_pii(surplus, pii.train_span_model(docs)).withColumn("n_chars", F.col("n_chars") + length)
+    """Replace personal data and credentials by marks such as `[EMAIL]`. Overlapping finds get the first one's mark.
+
+    Every row stays, repeats too, and a null or empty text stays as it is.
+    """
+    found = spans.merged(pii.pii_spans("text", pii.train_span_model(docs)), secret_scan.announced_secrets("text"))
+    return _keeping_n_chars(docs, lambda rows: rows.withColumn("text", spans.redact(F.col("text"), found)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' targets, and sort them into training order."""
-    return jobs.curriculum(docs).rows()
+    """Repeat or leave out documents to meet the sources' targets, and sort them into training order.
+
+    Null is a source like any other. Null and empty texts go, and repeated rows are taken together. A source that
+    whole documents would leave more than 1% from its target has its last one cut.
+    """
+    return _keeping_n_chars(docs, lambda rows: jobs.curriculum(rows).rows())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Each file of the sorted mix is a `shard` that is packed by itself, which keeps the order."""
-    shard = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int")
-    return jobs.packed(docs.select("doc_id", "text", F.coalesce(shard, F.lit(0)).alias("shard")), apart_by="shard")
+    """Tokenize and pack. Each input file is packed by itself, and its name is the `shard` of its sequences.
+
+    Sequences in order of `shard` and `sequence_id` so follow the training order. Every row is packed, repeats too,
+    and a null text counts as empty. Columns other than `doc_id` and `text` are ignored.
+    """
+    shard = F.substring_index(F.input_file_name(), "/", -1).alias("shard")
+    return jobs.packed(docs.select("doc_id", "text", shard), apart_by="shard")
+
+
+def _keeping_n_chars(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that may change texts, and move `n_chars`, if there is such a column, by the change in length."""
+    if "n_chars" not in docs.columns:
+        return rewrite(docs)
+    length = F.zeroifnull(F.length("text"))
+    surplus = docs.withColumn("n_chars", F.col("n_chars") - length)
+    return rewrite(surplus).withColumn("n_chars", F.col("n_chars") + length)
 
 
 STAGES = [
