@@ -51,12 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Each input file is packed by itself, and its name is the `shard` of its sequences.
+    """Tokenize and pack. Each input file is packed by itself, and its name gives the `shard` of its sequences.
 
     Sequences in order of `shard` and `sequence_id` so follow the training order. Every row is packed, repeats too,
     and a null text counts as empty. Columns other than `doc_id` and `text` are ignored.
     """
-    shard = F.substring_index(F.input_file_name(), "/", -1).alias("shard")
+    # Spark pads part numbers to five digits only, which would misplace the hundred thousandth file.
+    padded = F.regexp_replace(F.substring_index(F.input_file_name(), "/", -1), r"\Apart-", "part-00000")
+    shard = F.regexp_replace(padded, r"\Apart-0*(\d{10})-[0-9a-f-]{36}", "part-$1").alias("shard")
     return jobs.packed(docs.select("doc_id", "text", shard), apart_by="shard")
 
 
