@@ -13,7 +13,7 @@ from closecast.llm.words import bounds_of, ranges
 
 DIGITS = 2
 
-# Each round of placing gives up on one in so many of the rows that are left, and lays it in new room.
+# Each attempt at placing gives up on one in so many of the rows that are left, and lays it in new room.
 _PATIENCE = 24
 
 
@@ -79,7 +79,7 @@ def _digits(symbols: np.ndarray, radix: int) -> np.ndarray:
 def _interleave(fan_out: np.ndarray, label: np.ndarray, radix: int) -> np.ndarray:
     """An offset for each node's row of ascending labels, such that no two edges share a slot.
 
-    The widest rows go first. In each round all that are left try a random gap at once, and those that fit stay.
+    The widest rows go first. In each attempt all that are left try a random gap at once, and those that fit stay.
     """
     edges, offsets = bounds_of(fan_out), np.zeros(len(fan_out), np.int64)
     is_taken, chance = np.ones(radix, bool), np.random.default_rng(0)
