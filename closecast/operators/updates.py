@@ -49,7 +49,7 @@ class BarStore:
         """Start from the last loaded bar of each day. A store that has been started stays as it is."""
         if not self._table.has(0):
             origin = {"kind": F.lit(STORED), "was_stored": F.lit(True), "version": F.lit(0)}
-            self._table.overwrite(0, latest_bars(prices).withColumns(origin), prices.count())
+            self._table.overwrite(0, latest_bars(prices).withColumns(origin))
 
     def apply(self, updates: DataFrame, version: int | None = None) -> None:
         """Apply a feed in one atomic step, by default as the next version."""
@@ -75,15 +75,14 @@ class BarStore:
     def refresh(self, table: VersionedTable, compute: Compute) -> None:
         """Bring a table that is computed ticker by ticker up to this store's version.
 
-        The first call computes all tickers. Later ones recompute only those changed since the table's version,
-        and write only the rows that then differ.
+        The first call computes all tickers. Later ones recompute only those changed since the table's version.
         """
         computed_at = table.version
         if computed_at is None:
             table.overwrite(self.version, compute(self._series(), None))
         elif computed_at < self.version:
             touched = KeySet.of(self.names_changed_after(computed_at), "name")
-            table.merge_difference(self.version, table.read(touched), compute(self._series(touched), touched))
+            table.merge(self.version, compute(self._series(touched), touched), touched.keys)
 
     def _series(self, names: KeySet | None = None) -> Series:
         return Series.by_day(self.bars(names).select("name", "date", *BAR_VALUES))

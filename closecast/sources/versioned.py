@@ -1,33 +1,30 @@
 """A keyed Parquet table that changes atomically.
 
-Each version is a folder of its own, holding either a full snapshot or just the changed keys, and counts only
-once Spark has committed it. A stop therefore leaves the old table or the new one, never a mix, and writing a
-version that exists does nothing, which makes replays harmless. Folders older than the newest snapshot are no
-longer read. All folders are laid out by the slot of the first key column, so a lookup reads only near its keys.
+The rows are partitioned by a hash bucket of their first key column. A version writes the buckets that it changes,
+whole, into a folder of its own, and counts only once Spark has committed that write. A stop therefore leaves the old
+table or the new one, never a mix, and writing a version that exists does nothing, which makes replays harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.partitioning import KeySet, restrict_to, without
-from closecast.sources.slots import read_slotted, slots_of, write_slotted
-from closecast.sources.workspace import is_complete, list_names
+from closecast.partitioning import KeySet, without
+from closecast.sources.files import MARK_SUCCESS, empty_table
+from closecast.sources.workspace import is_complete, list_names, read_note, scratch_scope, stage, write_note
 
-# This many change sets are merged into one, or into a new snapshot once they are that share of the old one.
-MAX_CHANGE_SETS = 16
-MAX_CHANGED_SHARE = 0.25
-
-# The kinds of folder, in the order in which those of one version are written and listed.
-_CHANGES, _MERGED_CHANGES, _SNAPSHOT = "changes", "merged", "snapshot"
+BUCKETS_SETTING = "spark.closecast.table.buckets"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table whose rows are replaced key by key. A key is never null and may have several rows."""
+    """A table whose rows are replaced key by key. A key is never null and may have several rows.
+
+    Its number of buckets is fixed by its first version: `BUCKETS_SETTING`, or else one for each core.
+    """
 
     spark: SparkSession
     path: str
@@ -37,9 +34,8 @@ class VersionedTable:
     @property
     def version(self) -> int | None:
         """The newest committed version; None before the first."""
-        snapshot, change_sets = self._live_folders()
-        newest = change_sets[0] if change_sets else snapshot
-        return _version_of(newest) if newest else None
+        noted = sorted(map(int, list_names(self.spark, f"{self.path}/_sources")), reverse=True)
+        return next((version for version in noted if is_complete(self.spark, self._folder(version))), None)
 
     def has(self, version: int) -> bool:
         """Whether that version, or a later one, has been committed."""
@@ -51,91 +47,73 @@ class VersionedTable:
 
         Later versions don't affect the result.
         """
-        snapshot, change_sets = self._live_folders()
-        select = keys.select if keys else lambda rows: rows
-        slots = slots_of(keys.keys, self.key[0]) if keys else None
-        rows = select(self._read_snapshot(snapshot, slots))
-        if not change_sets:
-            return rows
-        changes = select(self._read_changes(change_sets, slots))
-        return without(rows, changes.select(*self.key)).union(changes.where("NOT _removed").select(*rows.columns))
+        sources = self._sources()
+        if keys is None:
+            return self._read(sources)
+        return keys.select(self._read(sources, F.col("bucket").isin(self._buckets_of(keys.keys, sources))))
 
     def written_after(self, version: int) -> DataFrame:
-        """At least the rows that later versions have set and that still stand, from their folders alone."""
-        snapshot, change_sets = self._live_folders()
-        newer = [folder for folder in filter(None, [snapshot, *change_sets]) if _version_of(folder) > version]
-        return read_slotted(self.spark, [f"{self.path}/{folder}" for folder in newer], self.schema, None)
+        """The rows of the buckets that later versions have changed."""
+        return self._read(self._sources(), F.col("commit") > version)
 
     def read_matching(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The table's rows that agree with one of the given rows in these key columns."""
         return self.read(None if self.version is None else KeySet.of(rows, *columns))
 
-    def overwrite(self, version: int, rows: DataFrame, most_rows: int | None = None) -> None:
-        """Commit a version that consists of exactly these rows. A bound on their number sizes its buckets."""
+    def overwrite(self, version: int, rows: DataFrame) -> None:
+        """Commit a version that consists of exactly these rows."""
         if not self.has(version):
-            write_slotted(self._declared(rows), self._folder(version, _SNAPSHOT), self.key, most_rows)
+            sources = self._sources()
+            self._commit(version, self._declared(rows), sources, range(len(sources)))
 
     def merge(self, version: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Commit a version without the old rows of `removed_keys` and of the keys of `rows`, and with `rows`."""
-        changes = self._declared(rows).withColumn("_removed", F.lit(False))
-        if removed_keys is not None:
-            removals = removed_keys.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(version, changes)
-
-    def merge_difference(self, version: int, old: DataFrame, new: DataFrame) -> None:
-        """Commit a version with `new` in place of `old`, writing only what differs. Keys must be unique."""
-        key, new = list(self.key), self._declared(new)
-        values = F.struct(*(column for column in new.columns if column not in key))
-        both = new.select(*key, values.alias("new")).join(old.select(*key, values.alias("old")), key, "full")
-        differing = both.where(~F.col("new").eqNullSafe(F.col("old")))
-        self._commit(version, differing.select(*key, "new.*", F.col("new").isNull().alias("_removed")))
-
-    def _commit(self, version: int, changes: DataFrame) -> None:
-        if self.has(version):
-            return
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        write_slotted(changes, self._folder(version, _CHANGES), self.key)
-        snapshot, change_sets = self._live_folders()
-        if len(change_sets) < MAX_CHANGE_SETS:
-            return
-        merged = self._read_changes(change_sets)
-        changed, stored = merged.count(), self._read_snapshot(snapshot).count()
-        if changed < MAX_CHANGED_SHARE * stored:
-            write_slotted(merged, self._folder(version, _MERGED_CHANGES), self.key, changed)
-        else:
-            write_slotted(self.read(), self._folder(version, _SNAPSHOT), self.key, changed + stored)
-
-    def _read_snapshot(self, folder: str | None, slots: list[int] | None = None) -> DataFrame:
-        return read_slotted(self.spark, [f"{self.path}/{folder}"] if folder else [], self.schema, slots)
-
-    def _read_changes(self, folders: list[str], slots: list[int] | None = None) -> DataFrame:
-        """Each key's rows and removal marker from the newest of the change sets that has the key."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        changes = read_slotted(self.spark, paths, f"{self.schema}, _removed boolean, _version bigint", slots)
-        if len(folders) == 1:
-            return changes
-        return restrict_to(changes, changes.groupBy(*self.key).agg(F.max("_version").alias("_version")))
+        """Commit a version without the old rows of `removed_keys` and of the keys of `rows`, and with `rows`.
+
+        `removed_keys` may leave out key columns other than the first.
+        """
+        if self.version is None or self.has(version):
+            return self.overwrite(version, rows)
+        with scratch_scope(self.spark):
+            sources, rows = self._sources(), stage(self._declared(rows), "changes")
+            removed = rows.limit(0) if removed_keys is None else removed_keys
+            touched = self._buckets_of(rows.select(self.key[0]).union(removed.select(self.key[0])), sources)
+            kept = self._read(sources, F.col("bucket").isin(touched))
+            for keys in (rows, removed):
+                kept = without(kept, keys.select(*(column for column in self.key if column in keys.columns)))
+            self._commit(version, kept.union(rows), sources, set(touched))
+
+    def _sources(self) -> list[int]:
+        """For each bucket, the version that last wrote it; -1 in a new table."""
+        if (version := self.version) is not None:
+            return list(map(int, read_note(self.spark, f"{self.path}/_sources/{version}").split()))
+        if any(not name.startswith(("_", "commit=")) for name in list_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds something other than a versioned table")
+        return [-1] * int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+
+    def _commit(self, version: int, rows: DataFrame, sources: list[int], written: Collection[int]) -> None:
+        updated = (version if bucket in written else source for bucket, source in enumerate(sources))
+        write_note(self.spark, f"{self.path}/_sources/{version}", " ".join(map(str, updated)))
+        bucketed = rows.withColumn("bucket", self._bucket(sources)).hint("rebalance", "bucket")
+        writer = bucketed.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket")
+        writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").parquet(self._folder(version), mode="overwrite")
+
+    def _read(self, sources: list[int], partitions: Column | bool = True) -> DataFrame:
+        stored = {version: set(list_names(self.spark, self._folder(version))) for version in set(sources)}
+        current = ((version, f"bucket={bucket}") for bucket, version in enumerate(sources))
+        paths = [f"{self._folder(version)}/{name}" for version, name in current if name in stored[version]]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, commit bigint, bucket int").option("basePath", self.path)
+        return reader.parquet(*paths).where(F.lit(partitions)).drop("commit", "bucket")
+
+    def _bucket(self, sources: list[int]) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(len(sources))).cast("int")
+
+    def _buckets_of(self, rows: DataFrame, sources: list[int]) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket(sources)).distinct().collect()]
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}-{kind}"
-
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        """The newest committed snapshot, and the change sets that hold everything after it, newest first."""
-        change_sets = []
-        for folder in reversed(list_names(self.spark, self.path)):
-            is_snapshot = folder.endswith(_SNAPSHOT)
-            is_superseded = not is_snapshot and any(newer.endswith(_MERGED_CHANGES) for newer in change_sets)
-            if is_superseded or not is_complete(self.spark, f"{self.path}/{folder}"):
-                continue
-            if is_snapshot:
-                return folder, change_sets
-            change_sets.append(folder)
-        return None, change_sets
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.split("-")[0])
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/commit={version}"

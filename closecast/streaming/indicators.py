@@ -9,7 +9,7 @@ from closecast.operators.series import Series
 from closecast.operators.signals import zone_entries
 from closecast.settings import BATCH, Settings
 from closecast.sources.versioned import VersionedTable
-from closecast.streaming.archive import PAGE, TickArchive
+from closecast.streaming.archive import HOUR, TickArchive
 from closecast.streaming.consumer import Consumer
 
 
@@ -51,11 +51,11 @@ class RsiAlerts(Consumer):
             f"bar_id bigint, name string, ts timestamp_ntz, zone string, {settings.rsi_column} double, "
             "hour timestamp_ntz"
         )
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", schema, PAGE)
+        self.alerts = VersionedTable(spark, f"{folder}/alerts", schema, HOUR)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.archive.add(batch, batch_no)
-        series, revised = self.archive.around(batch_no, before=self.settings.rsi_window + 1)
+        new_hours = self.archive.add(batch, batch_no)
+        series, revised = self.archive.around(new_hours, before=self.settings.rsi_window + 1)
         self.alerts.merge(batch_no, zone_entries(series, self.settings).where("is_revised"), revised)
 
     def result(self) -> DataFrame:

@@ -64,9 +64,9 @@ class RegularBars(Consumer):
         self.windows = VersionedTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, ["name", "window_start"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.archive.add(batch, batch_no)
+        new_hours = self.archive.add(batch, batch_no)
         start = floor_minutes(F.col("ts"), self.minutes).alias("window_start")
-        self.windows.merge(batch_no, resample(self.archive.extended_by(batch_no), start, TICK_ORDER))
+        self.windows.merge(batch_no, resample(self.archive.bars_of(new_hours), start, TICK_ORDER))
 
     def result(self) -> DataFrame:
         return self.windows.read()

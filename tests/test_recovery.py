@@ -12,10 +12,9 @@ from closecast.partitioning import KeySet
 from closecast.plans import drilldown, end_to_end, forests, ingest, scorecards, streams, updates, updates_sql
 from closecast.plans.reports import show_report, show_results
 from closecast.settings import BATCH
-from closecast.sources import slots, versioned
 from closecast.sources.files import small_table
 from closecast.sources.progress import LOT_ROWS_SETTING, Progress
-from closecast.sources.versioned import VersionedTable
+from closecast.sources.versioned import BUCKETS_SETTING, VersionedTable
 from closecast.sources.workspace import MissingInputError
 from tests import brute_force as plain
 from tests import market
@@ -144,9 +143,6 @@ def test_feeds_apply_in_any_order_and_any_number_of_times(spark, awkward_tables,
         tables = {"daily_prices": awkward_tables["daily_prices"], "bar_updates": part}
         refreshed = updates.refresh_indicators(spark, market.write_market(tmp_path / str(number), tables), output)
     assert_matches_sql(refreshed, awkward_dir, updates_sql.MERGED_INDICATORS)
-
-    rewritten = spark.read.parquet(f"{output}/indicators/*-changes/bucket=*").select("name").distinct()
-    assert {row.name for row in rewritten.collect()} <= {update["name"] for update in feed}
     assert_matches_sql(updates.merge_bar_updates(spark, awkward_dir, output), awkward_dir, updates_sql.MERGED_PANEL)
 
 
@@ -168,17 +164,17 @@ def test_a_stopped_refresh_refits_only_the_touched_tickers(spark, awkward_tables
     assert {row["name"] for row in expected} - fitted
 
 
-@pytest.mark.parametrize("wanted", [3, 40])
-def test_a_lookup_reads_only_its_buckets_and_pages(spark, tmp_path, monkeypatch, wanted):
-    monkeypatch.setattr(slots, "BUCKET_ROWS", 25_000)
-    monkeypatch.setattr(slots, "MAX_RANGES", 35)
+def test_only_the_touched_buckets_are_read_and_written(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "name string, step bigint", ["name", "step"])
-    table.overwrite(0, spark.range(400_000).selectExpr("string(id % 4000) AS name", "id AS step"), 400_000)
-    names = small_table(spark, [(str(number),) for number in range(wanted)], "name string")
+    with session_settings(spark, {BUCKETS_SETTING: 16}):
+        table.overwrite(0, spark.range(40_000).selectExpr("string(id % 4000) AS name", "id AS step"))
+    names = small_table(spark, [(str(number),) for number in range(3)], "name string")
     found = table.read(KeySet.of(names, "name"))
-    assert found.count() == 100 * wanted
-    assert len(table.read().inputFiles()) == 16 and len(found.inputFiles()) <= wanted
-    assert rows_scanned(found) <= 2 * slots.PAGE_ROWS * wanted
+    assert found.count() == 30 and rows_scanned(found) < 40_000 / 4
+
+    table.merge(1, found.where("step < 3"), names)
+    assert 0 < len(list(tmp_path.glob("commit=1/bucket=*"))) <= 3 and len(table.read().inputFiles()) == 16
+    assert table.read().count() == 40_000 - 27 and table.written_after(0).count() < 40_000 / 4
 
 
 @pytest.fixture
@@ -204,12 +200,7 @@ def test_commits_count_where_success_markers_are_turned_off(spark, table):
     assert table.version == 1
 
 
-@pytest.mark.parametrize(
-    ("changed_share", "folders"), [(0.25, {"3-snapshot", "4-changes"}), (9, {"0-snapshot", "3-merged", "4-changes"})]
-)
-def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch, changed_share, folders):
-    monkeypatch.setattr(versioned, "MAX_CHANGED_SHARE", changed_share)
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 3)
+def test_changes_replace_whole_keys(spark, table):
     before = table.read()
     steps = [
         ([("b", 4)], [("a", 0)], [("b", 4)]),
@@ -220,5 +211,4 @@ def test_changes_replace_whole_keys_and_are_compacted(spark, table, monkeypatch,
     for version, (rows, removed, expected) in enumerate(steps, 1):
         table.merge(version, small_table(spark, rows, table.schema), small_table(spark, removed, table.schema))
         assert sorted(table.read().collect()) == expected
-    assert {Path(file).parents[1].name.removeprefix("0" * 11) for file in table.read().inputFiles()} == folders
     assert before.count() == 3
