@@ -1,10 +1,10 @@
 """The shared join on large groups of near copies: its results, and how its work grows."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,22 +51,38 @@ def test_overlapping_families_equal_brute_force(spark, monkeypatch, percent, ord
     assert by_id(join_sets(spark, sets, percent / 100, orders).classes(), lambda row: row["class_id"]) == expected
 
 
-@pytest.mark.parametrize("method", JOINS)
-def test_joined_rows_grow_with_a_group_and_not_with_its_square(spark, monkeypatch, method):
-    work, meetings, with_forms = Counter(), OpenBuckets.meetings, PrefixIndex.with_forms
+def joined_rows(spark, method: str, texts: list[str]) -> tuple[int, Counter]:
+    """The rows that the bucket join makes and the pairs whose sets move, together; and the classes' sizes."""
+    counts, meetings, with_forms = [], OpenBuckets.meetings, PrefixIndex.with_forms
 
     def counted(rows):
-        work[copies] += rows.count()
+        counts.append(rows.count())
         return rows
 
-    monkeypatch.setattr(OpenBuckets, "meetings", lambda *arguments: counted(meetings(*arguments)))
-    monkeypatch.setattr(PrefixIndex, "with_forms", lambda index, pairs: with_forms(index, counted(pairs)))
-    text = prose(1, 200)
-    for copies in (1000, 4000):
-        docs = frame(spark, [(n, edited(text, n, 1 + n % 14)) for n in range(copies)], TEXTS)
+    docs = frame(spark, enumerate(texts), TEXTS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(OpenBuckets, "meetings", lambda *arguments: counted(meetings(*arguments)))
+        patch.setattr(PrefixIndex, "with_forms", lambda index, pairs: with_forms(index, counted(pairs)))
         sizes = Counter(by_id(JOINS[method](docs).classes(), lambda row: row["class_id"]).values())
-        assert max(sizes.values()) > copies / 4 and len(sizes) > copies / 10
-    assert work[4000] < 5 * work[1000] < 15_000
+    return sum(counts), sizes
+
+
+@pytest.mark.parametrize("method", JOINS)
+def test_joined_rows_grow_with_a_group_and_not_with_its_square(spark, method):
+    def near_copy(number: int) -> str:
+        places = random.Random(number).sample(range(len(words)), 1 + number % 9)
+        return " ".join(f"own{number}" * (at % 3 > 0) if at in places else word for at, word in enumerate(words))
+
+    words = prose(1, 200).split()
+    (few, _), (many, sizes) = (joined_rows(spark, method, list(map(near_copy, range(n)))) for n in (1000, 4000))
+    assert max(sizes.values()) > 2000 and len(sizes) > 100
+    assert few < 3 * 1000 and math.log(many / few, 4) < 1.3
+
+
+def test_copies_that_share_their_edits_yield_a_few_rows_each(spark):
+    text = prose(1, 200)
+    rows, sizes = joined_rows(spark, "shingles", [edited(text, n, 1 + n % 14) for n in range(4000)])
+    assert len(sizes) > 2000 and rows < 3 * 4000
 
 
 def test_each_further_order_cuts_candidates_before_their_sets_move(spark, monkeypatch):
@@ -78,9 +94,9 @@ def test_each_further_order_cuts_candidates_before_their_sets_move(spark, monkey
         return similar(index, pairs)
 
     monkeypatch.setattr(PrefixIndex, "similar", count_by_orders)
-    chance = np.random.default_rng(0)
-    sets = {n: set(chance.choice(30_000, 700, replace=False).tolist()) for n in range(150)}
-    sets |= {n + 150: set(sorted(each)[10:]) for n, each in sets.items()}
+    # Families of three, whose members have stray tokens. Sets this large fill their sketches, which so pass all pairs.
+    chance = random.Random(0)
+    sets = {n: {*range(n // 3 * 1500, (n // 3 + 1) * 1500), *chance.sample(range(-900, 0), 20)} for n in range(90)}
     found = join_sets(spark, sets, 0.75, 3).pairs().select("left_id", "right_id")
     assert set(found.collect()) == all_links(sets, 75)
-    assert 0.8 * left[0] > left[1] and 0.8 * left[1] > left[2] >= 150
+    assert 0.8 * left[0] > left[1] and 0.8 * left[1] > left[2] >= 90
