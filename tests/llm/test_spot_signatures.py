@@ -1,3 +1,5 @@
+from itertools import islice
+
 import pytest
 import regex
 import xxhash
@@ -14,18 +16,15 @@ def signatures(text: str | None, spots: SpotSigs) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     skipped, reach = {*spots.anchors, *spots.stop_words}, spots.distance * spots.chain
 
-    def chain(following: list[str]) -> list[str]:
-        return following[spots.distance - 1 : reach : spots.distance]
+    def chain(first: int) -> list[str]:
+        following = (words[at] for at in range(first, len(words)) if words[at] not in skipped)
+        return list(islice(following, spots.distance - 1, reach, spots.distance))
 
     def is_anchor(word: str) -> bool:
         is_drawn = xxhash.xxh64(word.encode(), seed=42).intdigest() % spots.content_anchor_every == 0
         return word in spots.anchors or (word not in skipped and is_drawn)
 
-    found = {
-        (word, *links)
-        for at, word in enumerate(words, 1)
-        if is_anchor(word) and (links := chain([w for w in words[at : at + 60] if w not in skipped]))
-    }
+    found = {(word, *links) for at, word in enumerate(words, 1) if is_anchor(word) and (links := chain(at))}
     return found or ({tuple(words)} if words else set())
 
 
