@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from closecast.cli import main
 from closecast.llm import jobs, pii, quality, secret_scan, spans
 from closecast.llm.jaccard_join import drop_near_duplicates
+from closecast.llm.memory import release_memory
 from closecast.llm.tables import read_table, stage
 
 
@@ -21,6 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text scores as the empty one, and repeated rows share one fate. Without any label, all documents stay.
     """
+    release_memory(spark)
     return quality.keep_good(docs, jobs.quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -29,6 +31,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts are copies of nothing, so they stay. Rows equal in both id and text stay once.
     """
+    release_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -37,6 +40,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, repeats too, and a null or empty text stays as it is.
     """
+    release_memory(spark)
     found = spans.merged(pii.pii_spans("text", pii.train_span_model(docs)), secret_scan.announced_secrets("text"))
     return _keeping_n_chars(docs, lambda rows: rows.withColumn("text", spans.redact(F.col("text"), found)))
 
@@ -47,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source like any other. Null and empty texts go, and repeated rows are taken together. A source that
     whole documents would leave more than 1% from its target has its last one cut.
     """
+    release_memory(spark)
     return _keeping_n_chars(docs, lambda rows: jobs.curriculum(rows).rows())
 
 
