@@ -259,11 +259,3 @@ def _usable(rows: DataFrame, number: str, metric: str) -> DataFrame:
     norm = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     kept = rows.where(F.col("vec_id").isNotNull() & (norm < most))
     return kept.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
-
-
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
