@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closecast.functions.indicators import comparable
 from closecast.operators.quality import JUMP_RATIO
 from closecast.operators.series import Series
-from closecast.partitioning import broadcast_if_small
+from closecast.partitioning import broadcast_if_light
 from closecast.settings import PRICES
 
 SPLIT, REVERSE_SPLIT = "split", "reverse_split"
@@ -41,7 +41,7 @@ def adjust_for_splits(series: Series, splits: DataFrame) -> Series:
     divided by the factor and volumes multiplied, without rounding.
     """
     per_name = splits.groupBy("name").agg(F.collect_list(F.struct("date", "direction", "size")).alias("_splits"))
-    per_name = broadcast_if_small(per_name.withColumn("_splits", F.sort_array("_splits")), splits.count())
+    per_name = broadcast_if_light(per_name.withColumn("_splits", F.sort_array("_splits")))
 
     def later_sizes(direction: str) -> Column:
         later = F.filter("_splits", lambda split: (split["date"] > F.col("date")) & (split["direction"] == direction))

@@ -1,4 +1,4 @@
-"""Sizing of shuffles and broadcasts from counted rows."""
+"""Sizing of shuffles and broadcasts from counted rows and bytes."""
 
 import math
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MAX_TASKS = 2**18
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 2**26
 MAX_LISTED_KEYS = 50
 
 
@@ -33,6 +34,13 @@ def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
 
 
+def broadcast_if_light(table: DataFrame) -> DataFrame:
+    """Broadcast a table whose rows may be of any length, if one pass over it finds few enough rows and bytes."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return broadcast_if_small(table, rows) if size <= MAX_BROADCAST_BYTES else table
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` are among those keys."""
     return rows.join(keys, keys.columns, "semi").select(*rows.columns)

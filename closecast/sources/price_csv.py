@@ -9,7 +9,7 @@ from closecast.functions.cleaning import non_empty
 from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks
 from closecast.functions.dates import parse_date, parse_date_or_fail
 from closecast.operators.series import Series, running_sum
-from closecast.partitioning import broadcast_if_small
+from closecast.partitioning import broadcast_if_light
 from closecast.settings import PRICES
 from closecast.sources.csv_records import MalformedCsvError
 from closecast.sources.csv_table import CsvTable, unique_names
@@ -68,4 +68,4 @@ def _id_shifts(files: DataFrame) -> DataFrame:
         end=running_sum(F.col("lines") - F.col("header_line"))
     )
     shifts = ends.rows.select("file", (F.col("end") - F.col("lines") - 1).alias("id_shift"))
-    return broadcast_if_small(shifts, files.count())
+    return broadcast_if_light(shifts)
