@@ -120,11 +120,7 @@ def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the date of every line that a strict load accepts, with the parser that fails on a bad date."""
-    files = read_table(spark, data_dir, "price_files")
-    verdicts = deliveries.strict_verdicts(deliveries.parse_lines(deliveries.split_lines(files)))
-    accepted = verdicts.where(F.col("status") == "accepted")
-    lines = deliveries.split_lines(files.join(accepted, "file_id", "semi"))
-    return deliveries.typed_bars(lines, strict_dates=True).select(*deliveries.DELIVERY_ORDER, "date")
+    return deliveries.accepted_dates(deliveries.split_lines(read_table(spark, data_dir, "price_files")))
 
 
 def date_timestamp_cast(spark: SparkSession, data_dir: str) -> DataFrame:
