@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from closecast.llm.columns import lower_ascii, or_empty
 from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
-from closecast.partitioning import broadcast_if_small
+from closecast.partitioning import broadcast_if_light
 from closecast.sources.workspace import require
 
 ALLOW, BLOCK = "allow", "block"
@@ -120,7 +120,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataF
     tokens = F.array_append(F.array_distinct(_tokens(F.col("target"), _TOKEN)), _ANY_URL)
     lookups = parsed.select("target").distinct().select("target", F.explode(tokens).alias("token"))
     index = stage(index_rules(rules, lookups), "rule-index")
-    candidates = lookups.join(broadcast_if_small(index, index.count()), "token")
+    candidates = lookups.join(broadcast_if_light(index), "token")
     fitting = candidates.where(F.regexp_like("target", F.col("regex")))
     winners = fitting.groupBy("target").agg(F.max(F.struct("priority", "name", "is_site", "action")).alias("best"))
 

@@ -11,7 +11,7 @@ from closecast.llm.skew import join_summary
 from closecast.llm.tables import stage
 from closecast.llm.warc.records import format_date
 from closecast.llm.warc.source import read_warc, write_warc
-from closecast.partitioning import broadcast_if_small
+from closecast.partitioning import broadcast_if_light
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -39,7 +39,7 @@ def archive_pages(
     newest = F.max(F.struct("page_id", "target_uri", "record_id")).alias("original")
     copies = captures.where(F.col("bytes") >= min_revisit_bytes).groupBy("sha1").agg(newest, F.count("*").alias("n"))
     originals = stage(copies.where(F.col("n") > 1).drop("n"), "repeated-payloads")
-    captures = captures.join(broadcast_if_small(originals, originals.count()), "sha1", "left")
+    captures = captures.join(broadcast_if_light(originals), "sha1", "left")
 
     revisits = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
     http_headers = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
