@@ -9,8 +9,9 @@ best score so far, and computes exact scores only for the survivors.
 The same bounds also hold for whole *cells*: the candidates whose coarse statistics lie nearest to one pivot. A cell
 is cut into *blocks* that fit a task. Each query first searches one block of its most promising cell, and its k-th
 best score there is its *floor*. It is then sent only to the cells that can reach that floor, and starts from it in
-each. In either step a block moves at most once, and not at all if no query wants it. Only the pivots, at most
-`MAX_CELLS` of them, go to every task, so the queries may grow with the data.
+each. A block that no query wants doesn't move. The queries of a popular one are dealt into *shares* of about a
+block's size, each with its own copy of the block, so that no task's work grows with the data. Only the pivots, at
+most `MAX_CELLS` of them, go to every task.
 """
 
 import math
@@ -29,7 +30,7 @@ from pyspark.sql.types import IntegralType
 from closecast.batches import each_group
 from closecast.llm.tables import stage
 from closecast.llm.words import list_array
-from closecast.partitioning import MAX_TASKS, KeySet
+from closecast.partitioning import MAX_TASKS, broadcast_if_small
 
 INNER_PRODUCT, SQUARED_DISTANCE = "inner_product", "squared_distance"
 
@@ -42,6 +43,8 @@ SAMPLE_PER_CELL = 16
 # Bounds are computed in floating point. Giving way by this share of the squared norms keeps them true.
 _ROUNDING = 1e-9
 
+_SHARE = ("block", "share")
+
 
 def nearest(
     queries: DataFrame, candidates: DataFrame, k: int, metric: str = INNER_PRODUCT, block_values: int = BLOCK_VALUES
@@ -66,19 +69,18 @@ def nearest(
     (query_width,) = queries.agg(F.max(F.size("embedding"))).first()
     rows, width = candidates.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = max(query_width or 1, width or 1)
-    block_rows = max(block_values // width, 1)
+    # A small table gets smaller blocks, so that a crowded cell still spreads over the cores.
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    share_rows = max(block_values // width, 1)
+    block_rows = min(share_rows, rows // (2 * cores) + 1)
     cells, blocks = _into_blocks(candidates, rows, width, block_rows, metric)
 
     def search(visits: DataFrame) -> DataFrame:
-        wanted = KeySet.of(stage(visits.select("block").distinct(), "wanted-blocks"), "block")
-        both = wanted.select(blocks).unionByName(visits, allowMissingColumns=True)
-        both = both.withColumn("is_query", F.col("floor").isNotNull())
-        tasks = min(2 * wanted.count + 1, MAX_TASKS)
-        ordered = both.repartition(tasks, "block").sortWithinPartitions("block", "is_query")
-        in_task = partial(_search_blocks, k=k, metric=metric, width=width, block_rows=block_rows)
-        return ordered.mapInArrow(in_task, f"query_id bigint, vec_id bigint, score {number}")
-
-    homed = queries.withColumn("home", F.arrow_udf(lambda vectors: cells.homes(vectors), "bigint")("embedding"))
+        in_task = partial(_search_shares, k=k, metric=metric, width=width, share_rows=share_rows)
+        return deal(blocks, visits, share_rows).mapInArrow(in_task, f"query_id bigint, vec_id bigint, score {number}")
+
+    home = F.arrow_udf(lambda vectors, draws: cells.homes(vectors, draws), "bigint")
+    homed = queries.withColumn("home", home("embedding", F.xxhash64("vec_id")))
     first = stage(search(homed.withColumnRenamed("home", "block").withColumn("floor", F.lit(-math.inf))), "first-finds")
     gain = F.col("score").cast("double") * (1 if metric == INNER_PRODUCT else -1)
     floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min(gain))).toDF("vec_id", "floor")
@@ -93,6 +95,18 @@ def nearest(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def deal(blocks: DataFrame, visits: DataFrame, share_rows: int) -> DataFrame:
+    """Bring each `share` of a block's visiting queries together with a copy of that block, candidates first."""
+    demand = stage(visits.groupBy("block").agg(F.ceil(F.count("*") / share_rows).alias("shares")), "demand")
+    wanted_blocks, shares = demand.agg(F.count("*"), F.zeroifnull(F.sum("shares"))).first()
+    demand = broadcast_if_small(demand, wanted_blocks)
+    copies = blocks.join(demand, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    dealt = visits.join(demand, "block").withColumn("share", F.pmod(F.xxhash64("vec_id", "block"), "shares"))
+    both = copies.unionByName(dealt, allowMissingColumns=True).withColumn("is_query", F.col("floor").isNotNull())
+    tasks = min(2 * shares + 1, MAX_TASKS)
+    return both.drop("shares").repartition(tasks, *_SHARE).sortWithinPartitions(*_SHARE, "is_query")
+
+
 def quantize(embedding: Column | str, scale: int) -> Column:
     """Each component x as the integer floor(scale * x). Non-finite ones become null."""
     return F.transform(embedding, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
@@ -126,9 +140,10 @@ class Cells:
     width: int
     metric: str
 
-    def homes(self, queries: pa.Array) -> pa.Array:
-        """For each query, the first block of the cell whose pivot scores best."""
-        return pa.array(self.edges[self._most_gains(queries, np.zeros_like(self.radii)).argmax(axis=1)])
+    def homes(self, queries: pa.Array, draws: pa.Array) -> pa.Array:
+        """For each query, the block that its draw picks in the cell whose pivot scores best."""
+        cells = self._most_gains(queries, np.zeros_like(self.radii)).argmax(axis=1)
+        return pa.array(self.edges[cells] + draws.to_numpy() % np.diff(self.edges)[cells])
 
     def hopeful(self, queries: pa.Array, floors: pa.Array) -> pa.Array:
         """For each query, the cells in which a candidate may reach its floor."""
@@ -225,15 +240,16 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(squares.clip(min=0))
 
 
-def _search_blocks(
-    batches: Iterator[pa.RecordBatch], k: int, metric: str, width: int, block_rows: int
+def _search_shares(
+    batches: Iterator[pa.RecordBatch], k: int, metric: str, width: int, share_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's candidates come first and are held. Any number of queries then pass by."""
+    """Each share's candidates come first and are held. Its queries then pass by."""
 
     def vectors(rows: pa.RecordBatch) -> Vectors:
         return Vectors.of(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width))
 
-    for _, parts in groupby(each_group(batches, ["block", "is_query"], block_rows), lambda rows: rows["block"][0]):
+    runs = each_group(batches, [*_SHARE, "is_query"], share_rows)
+    for _, parts in groupby(runs, lambda rows: [rows[column][0] for column in _SHARE]):
         held, candidates = [], None
         for rows in parts:
             if not rows["is_query"][0].as_py():

@@ -3,15 +3,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.llm import jobs, jobs_sql
+from closecast.llm import jobs, jobs_sql, top_k
 from closecast.llm.top_k import INNER_PRODUCT, SQUARED_DISTANCE, Vectors, best_of, nearest, segment_statistics
-from closecast.partitioning import KeySet
 from tests.llm.corpus import frame, run_sql
 from tests.support import assert_same_rows
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
 
 
+@pytest.fixture
+def shares(monkeypatch) -> list:
+    """Fills with the number of `candidates` and of `queries` in each share that a search deals out."""
+    sizes, deal = [], top_k.deal
+
+    def counted(*arguments):
+        dealt = deal(*arguments)
+        counts = F.count_if(~F.col("is_query")).alias("candidates"), F.count_if("is_query").alias("queries")
+        sizes.extend(dealt.groupBy("block", "share").agg(*counts).collect())
+        return dealt
+
+    monkeypatch.setattr(top_k, "deal", counted)
+    return sizes
+
+
 def test_job_matches_sql(spark, sample_dir, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(320, 12)).round(1).tolist()
     vectors[10:60] = [vectors[0]] * 50
@@ -39,24 +53,28 @@ def test_many_blocks_and_ties_equal_brute_force(spark, metric, kind):
 
 
 @pytest.mark.parametrize("metric", [INNER_PRODUCT, SQUARED_DISTANCE])
-def test_hopeless_blocks_never_move(spark, monkeypatch, metric):
+def test_hopeless_blocks_never_move(spark, shares, metric):
     chance = np.random.default_rng(3)
     centres = np.repeat(chance.choice([-1000, 1000], size=(24, 8)), 4, axis=1)
     values = centres[np.arange(4800) % 24] + chance.integers(-20, 21, size=(4800, 32))
-    moved, select = [], KeySet.select
-
-    def counted(keys: KeySet, blocks):
-        moved.append(select(keys, blocks).count())
-        return select(keys, blocks)
-
-    monkeypatch.setattr(KeySet, "select", counted)
     rows, expected = frame(spark, enumerate(values.tolist()), INTEGERS), []
     for query in (n for n in range(4800) if n % 240 < 3):
         losses = -values @ values[query] if metric == INNER_PRODUCT else np.square(values - values[query]).sum(axis=1)
         expected += [(query, n) for n in np.argsort(losses, stable=True) if n != query][:5]
     found = nearest(rows.where("vec_id % 240 < 3"), rows, 5, metric, block_values=32 * 100)
     assert [(row.query_id, row.vec_id) for row in sorted(found.collect())] == expected
-    assert sum(moved) < 0.3 * len(values)
+    assert sum(share.candidates for share in shares) < 0.3 * len(values)
+
+
+def test_a_very_common_vector_overloads_no_share(spark, shares):
+    values = np.random.default_rng(4).integers(-50, 51, size=(1200, 8))
+    values[::3] = 60
+    rows = frame(spark, enumerate(values.tolist()), INTEGERS)
+    found = nearest(rows, rows, 2, block_values=8 * 100)
+    losses = -values @ values.T
+    np.fill_diagonal(losses, losses.max() + 1)
+    assert [row.vec_id for row in sorted(found.collect())] == np.argsort(losses, stable=True)[:, :2].ravel().tolist()
+    assert max(max(share.candidates, share.queries) for share in shares) < 150
 
 
 def test_odd_vectors(spark):
