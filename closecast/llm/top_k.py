@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from closecast.partitioning import MAX_TASKS, broadcast_if_small
 INNER_PRODUCT, SQUARED_DISTANCE = "inner_product", "squared_distance"
 
 BLOCK_VALUES = 2**20
+# Queries meet a block in tiles of about so many pairs, which stay in a processor's cache.
+TILE_VALUES = 2**17
 COARSE_SEGMENTS = 8
 MAX_CELLS = 512
 # Pivots are chosen among so many candidates for each. They affect only the cost.
@@ -129,6 +132,18 @@ class Vectors:
             segments *= 4 if 8 * segments <= values.shape[1] else 2
         return cls(ids, values, np.square(values, dtype=float).sum(axis=1), levels)
 
+    def __getitem__(self, part: slice) -> "Vectors":
+        return Vectors(self.ids[part], self.values[part], self.norms[part], [level[part] for level in self.levels])
+
+
+class Finds(NamedTuple):
+    """Pairs with their scores, each query's best first, and the number of pairs that survived the bounds."""
+
+    query_ids: np.ndarray
+    vec_ids: np.ndarray
+    scores: np.ndarray
+    survivors: int
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -166,38 +181,51 @@ def segment_statistics(values: np.ndarray, segments: int) -> np.ndarray:
     return np.column_stack(statistics)
 
 
-def best_of(
-    candidates: Vectors, queries: Vectors, at: int, k: int, metric: str, floor: float = -math.inf
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The places and scores of one query's k best candidates, and how many candidates survived the bounds.
+def best_of(candidates: Vectors, queries: Vectors, floors: np.ndarray, k: int, metric: str) -> Finds:
+    """Each query's k best candidates. All queries pass each level together, so they should be a tile's worth.
 
-    Those whose inner product, or negated squared distance, is below the floor are left out.
+    Candidates whose inner product, or negated squared distance, is below the query's floor are left out.
     """
-    query = queries.values[at]
-
-    def gains(places: np.ndarray) -> np.ndarray:
-        rows = candidates.values[places]
-        return rows @ query if metric == INNER_PRODUCT else -np.square(rows - query).sum(axis=1)
-
-    alive = np.flatnonzero(candidates.ids != queries.ids[at])
+    of_product, of_norm = (1, _ROUNDING / 2) if metric == INNER_PRODUCT else (2, _ROUNDING - 1)
+    kept, alive, tries = np.arange(len(candidates.ids)), candidates.ids != queries.ids[:, None], 4 * k
     for level, query_level in zip(candidates.levels, queries.levels):
-        if len(alive) <= 4 * k:
+        if len(kept) <= tries:
             break
-        norms = candidates.norms[alive] + queries.norms[at]
+        most_gain = (of_product * query_level) @ (level[kept] if len(kept) < len(level) else level).T
+        most_gain += of_norm * candidates.norms[kept]
+        most_gain += of_norm * queries.norms[:, None]
+        # Scoring the most promising candidates gives a first floor, and a tight one before the exact scores.
+        if level is candidates.levels[-1] or np.isinf(floors).any():
+            asked = np.arange(len(floors)).repeat(tries)
+            promising = np.argpartition(most_gain, -tries)[:, -tries:].ravel()
+            tried = _gains(candidates, kept[promising], queries, asked, metric)
+            tried = np.where(alive[asked, promising], tried, -math.inf).reshape(-1, tries)
+            floors = np.maximum(floors, np.partition(tried, -k)[:, -k])
+        alive &= most_gain >= floors[:, None]
         # Picking rows out costs more than multiplying all of them, until most have gone.
-        products = level[alive] @ query_level[at] if 3 * len(alive) < len(level) else (level @ query_level[at])[alive]
-        least_distance = (1 - _ROUNDING) * norms - 2 * products
-        most_gain = (norms - least_distance) / 2 if metric == INNER_PRODUCT else -least_distance
-        # Scoring the most promising candidates raises the floor, and may cost a small share of what the level does.
-        tries = max(4 * k, len(alive) * level.shape[1] // (32 * len(query)))
-        promising = alive[np.argpartition(most_gain, -tries)[-tries:]]
-        floor = max(floor, np.partition(gains(promising), -k)[-k])
-        alive = alive[most_gain >= floor]
-
-    exact = gains(alive)
-    leading = np.flatnonzero(exact >= (max(floor, np.partition(exact, -k)[-k]) if len(alive) > k else floor))
-    best = leading[np.lexsort((candidates.ids[alive[leading]], -exact[leading]))[:k]]
-    return alive[best], exact[best] if metric == INNER_PRODUCT else -exact[best], len(alive)
+        if (wanted := alive.any(axis=0)).mean() < 0.5:
+            kept, alive = kept[wanted], alive[:, wanted]
+
+    asked, columns = alive.nonzero()
+    places = kept[columns]
+    exact = _gains(candidates, places, queries, asked, metric)
+    leading = np.flatnonzero(exact >= floors[asked])
+    leading = leading[np.lexsort((candidates.ids[places[leading]], -exact[leading], asked[leading]))]
+    best = leading[np.arange(len(leading)) - np.searchsorted(asked[leading], asked[leading]) < k]
+    scores = exact[best] if metric == INNER_PRODUCT else -exact[best]
+    return Finds(queries.ids[asked[best]], candidates.ids[places[best]], scores, len(exact))
+
+
+def _gains(candidates: Vectors, places: np.ndarray, queries: Vectors, asked: np.ndarray, metric: str) -> np.ndarray:
+    """The exact inner product, or negated squared distance, of each pair of a candidate and a query."""
+    gains, step = np.empty(len(places), candidates.values.dtype), TILE_VALUES // candidates.values.shape[1] + 1
+    for start in range(0, len(places), step):
+        part = slice(start, start + step)
+        left, right = candidates.values[places[part]], queries.values[asked[part]]
+        if metric == SQUARED_DISTANCE:
+            left, right = left - right, right - left
+        gains[part] = np.einsum("ij,ij->i", left, right)
+    return gains
 
 
 def _into_blocks(candidates: DataFrame, rows: int, width: int, block_rows: int, metric: str) -> tuple[Cells, DataFrame]:
@@ -256,10 +284,10 @@ def _search_shares(
                 held.append(rows)
             elif held:
                 candidates, queries = candidates or vectors(pa.concat_batches(held)), vectors(rows)
-                floors = enumerate(rows["floor"].to_pylist())
-                places, scores, _ = zip(*(best_of(candidates, queries, at, k, metric, floor) for at, floor in floors))
-                asked, found = np.repeat(queries.ids, list(map(len, places))), candidates.ids[np.concatenate(places)]
-                yield pa.record_batch({"query_id": asked, "vec_id": found, "score": np.concatenate(scores)})
+                floors, step = rows["floor"].to_numpy(), TILE_VALUES // len(candidates.ids) + 1
+                tiles = (slice(start, start + step) for start in range(0, len(floors), step))
+                *columns, _ = zip(*(best_of(candidates, queries[tile], floors[tile], k, metric) for tile in tiles))
+                yield pa.record_batch(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

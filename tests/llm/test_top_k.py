@@ -97,6 +97,21 @@ def test_bounds_hold_tighten_and_prune():
     assert (np.diff(distances, axis=0) >= -1e-6).all()
 
     vectors = Vectors.of(np.arange(len(values)), values)
-    places, _, survivors = best_of(vectors, vectors, 0, 5, SQUARED_DISTANCE)
-    assert places.tolist() == np.argsort(distances[-1])[1:6].tolist()
-    assert survivors < 0.02 * len(values)
+    found = best_of(vectors, vectors[:1], np.array([-np.inf]), 5, SQUARED_DISTANCE)
+    assert found.vec_ids.tolist() == np.argsort(distances[-1])[1:6].tolist()
+    assert found.survivors < 0.02 * len(values)
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, SQUARED_DISTANCE])
+def test_tiles_with_floors_ties_and_repeated_ids_equal_brute_force(metric):
+    chance = np.random.default_rng(5)
+    for _ in range(200):
+        rows, width, k = chance.integers(1, [120, 20, 5])
+        ids, values = chance.integers(0, rows // 3 + 1, rows), chance.integers(-1, 2, (rows, width)).cumsum(axis=1)
+        vectors, floors, expected = Vectors.of(ids, values), chance.choice([-np.inf, -9, 0, 9], min(rows, 7)), []
+        for own, query, floor in zip(ids, values, floors):
+            gains = values @ query if metric == INNER_PRODUCT else -np.square(values - query).sum(axis=1)
+            best = sorted((-gain, other) for gain, other in zip(gains, ids) if other != own and gain >= floor)[:k]
+            expected += [(own, other, -loss if metric == INNER_PRODUCT else loss) for loss, other in best]
+        found = best_of(vectors, vectors[:7], floors, k, metric)
+        assert list(zip(found.query_ids, found.vec_ids, found.scores)) == expected
