@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -96,9 +96,14 @@ class LexicalIndex:
         return cls(save_parquet(texts.mapInArrow(_index_shards, _SCHEMA), path))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LexicalIndex:
-        """The index that `build` wrote at a path."""
-        return cls(read_parquet(spark, require(spark, path), _SCHEMA))
+    def load(cls, spark: SparkSession, path: str, *more_paths: str) -> LexicalIndex:
+        """The index that `build` wrote at a path, or several as one, so that a corpus can be indexed batch by batch.
+
+        No stored list holds a statistic of the whole corpus, so the scores equal those of one index of all batches.
+        """
+        parts = [read_parquet(spark, require(spark, each), _SCHEMA) for each in (path, *more_paths)]
+        apart = (lists.withColumn("shard", F.col("shard") * len(parts) + at) for at, lists in enumerate(parts))
+        return cls(reduce(DataFrame.union, apart))
 
     def search(self, queries: DataFrame, k: int, scoring: Bm25 = Bm25()) -> DataFrame:
         """For rows of `query_id` and `text`, the k best documents: `query_id`, `rank` from 1, `doc_id` and `score`.

@@ -70,7 +70,15 @@ class SimHash:
 
         Every row counts, also if its id is null or repeated. Other columns are ignored, and no rows give none.
         """
-        rows = stage(docs.select("doc_id", self.fingerprint("text").alias("fingerprint")), "fingerprints")
+        rows = docs.select("doc_id", self.fingerprint("text").alias("fingerprint"))
+        return self.classes_of(stage(rows, "fingerprints"))
+
+    def classes_of(self, stored: DataFrame) -> DataFrame:
+        """The `classes` of stored rows of `doc_id` and `fingerprint`, so that a growing corpus reads each text once.
+
+        A null fingerprint counts as 0, like that of a null text.
+        """
+        rows = stored.select("doc_id", F.zeroifnull("fingerprint").alias("fingerprint"))
         nodes = self._with_roots(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
         names = stage(nodes.groupBy("root").agg(F.min("first_id").alias("class_id")), "class-names")
         named = rows.join(nodes.join(names, "root"), "fingerprint")

@@ -61,6 +61,15 @@ def test_many_shards_and_blocks_equal_brute_force(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, index.search(asked, 500, Bm25(12, 0)).collect())) == ranking(docs, queries, 500, 12, 0)
 
 
+def test_batches_indexed_apart_rank_as_one_corpus(spark, tmp_path):
+    docs, queries = list(enumerate(copy_groups())), list(enumerate(copy_groups()[:5]))
+    batches = {f"{tmp_path}/{at}": batch for at, batch in enumerate([docs[::2], [], docs[1::2], docs[:1]])}
+    for path, batch in batches.items():
+        LexicalIndex.build(frame(spark, batch, TEXTS), path)
+    found = LexicalIndex.load(spark, *batches).search(frame(spark, queries, QUERIES), 7)
+    assert sorted(map(tuple, found.collect())) == ranking(docs + docs[:1], queries, 7)
+
+
 def test_texts_with_one_id_make_one_query(spark):
     docs = [(1, "red"), (2, "red green"), (3, "blue")]
     found = LexicalIndex.build(frame(spark, docs, TEXTS)).search(frame(spark, [(1, "red"), (1, "green")], QUERIES), 5)

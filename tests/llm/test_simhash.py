@@ -81,6 +81,13 @@ def test_comparisons_grow_with_the_fingerprints_and_not_their_square(spark, monk
     assert comparisons(8000) < 4.4 * comparisons(2000)
 
 
+def test_a_later_batch_of_stored_fingerprints_joins_earlier_classes(spark):
+    earlier, later = [(5, 0b1111 << 8), (3, 0b11111111 << 8), (8, 1), (9, -1)], [(7, 0b111111 << 8), (6, None), (9, -1)]
+    stored = frame(spark, earlier + later, "doc_id bigint, fingerprint bigint").withColumn("class_id", F.lit(0))
+    found = SimHash().classes_of(stored).select("doc_id", "class_id")
+    assert sorted(found.collect()) == [(3, 3), (5, 3), (6, 6), (7, 3), (8, 6), (9, 9), (9, 9)]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(3, text), (2, text.upper().replace("É", "é").replace("Ö", "ö")), (None, text), (None, other)]
