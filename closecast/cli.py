@@ -5,14 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.plans.catalog import JOBS
 from closecast.plans.imports import convert_csv, import_csv, import_deliveries, import_price_csv
 from closecast.plans.reports import show_report, show_results
-from closecast.settings import Settings
 from closecast.sources.csv_records import MalformedCsvError
 from closecast.sources.files import save_parquet
 from closecast.sources.workspace import MissingInputError
@@ -57,7 +56,7 @@ def _parser(commands: Commands, package: str) -> argparse.ArgumentParser:
         for parameter in _parameters(command):
             if parameter.default is parameter.empty:
                 job.add_argument(parameter.name)
-            elif isinstance(parameter.default, Settings):
+            elif is_dataclass(parameter.default):
                 for setting, default in asdict(parameter.default).items():
                     _add_option(job, setting, default)
             else:
@@ -83,6 +82,6 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 
 def _value_of(parameter: inspect.Parameter, options: dict[str, object]) -> object:
-    if isinstance(parameter.default, Settings):
+    if is_dataclass(parameter.default):
         return replace(parameter.default, **{setting: options[setting] for setting in asdict(parameter.default)})
     return options[parameter.name]

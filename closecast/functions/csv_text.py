@@ -4,6 +4,8 @@
 which every file has its own layout.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,28 +17,31 @@ INFINITE_TEXTS = ("inf", "-inf")
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD_AND_COMMA = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'
-_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
-_UP_TO_OPEN_QUOTE = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """A line's fields, still in their quotes. Lines without a quote take the cheaper plain split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    mark = re.escape(delimiter)
+    field_and_mark = rf'\G("{_QUOTED_TEXT}"|[^{mark}]*+){mark}'
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(field_and_mark))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, mark))
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+def ends_inside_quotes(line: Column, starts_inside: bool, delimiter: str = ",") -> Column:
     """Whether a quoted field is open at the end of a line, given whether one is at its start."""
-    pattern = rf'{_QUOTED_TEXT}(?:\z|"[^,]*+,{_UP_TO_OPEN_QUOTE})' if starts_inside else _UP_TO_OPEN_QUOTE
+    mark = re.escape(delimiter)
+    up_to_open_quote = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark})*+"{_QUOTED_TEXT}\z'
+    pattern = rf'{_QUOTED_TEXT}(?:\z|"[^{mark}]*+{mark}{up_to_open_quote})' if starts_inside else up_to_open_quote
     return F.when(line.contains('"'), line.rlike(rf"\A{pattern}")).otherwise(starts_inside)
 
 
-def is_well_quoted(record: Column) -> Column:
+def is_well_quoted(record: Column, delimiter: str = ",") -> Column:
     """Whether every field that starts with a quote ends with the one that closes it."""
-    return ~record.contains('"') | record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+    mark = re.escape(delimiter)
+    sound_field = rf'(?:"{_QUOTED_TEXT}"|(?!")[^{mark}]*+)'
+    return ~record.contains('"') | record.rlike(rf"\A{sound_field}(?:{mark}{sound_field})*+\z")
 
 
 def unquote(field: Column) -> Column:

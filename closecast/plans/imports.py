@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from closecast.operators.conversion import convert_and_profile, import_losslessly
 from closecast.operators.ordering import number_in_order
+from closecast.sources.csv_dialect import Dialect
 from closecast.sources.files import read_parquet, save_parquet, save_report
 from closecast.sources.price_csv import price_panel, price_table
 from closecast.sources.tables import table_path
-from closecast.sources.workspace import require, scratch_scope
+from closecast.sources.workspace import require_source, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
 def import_price_csv(
-    spark: SparkSession, csv_path: str, data_dir: str, date_format: str | None = None, strict_dates: bool = True
+    spark: SparkSession,
+    csv_path: str,
+    data_dir: str,
+    date_format: str | None = None,
+    strict_dates: bool = True,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Make the `daily_prices` table from a CSV file, or from a folder of files with the same columns.
 
@@ -24,7 +30,7 @@ def import_price_csv(
     malformed ones, are left out and written with their place, reason and cells to the table `rejected_prices`.
     """
     with scratch_scope(spark):
-        table, rejected_path = price_table(spark, csv_path), table_path(data_dir, "rejected_prices")
+        table, rejected_path = price_table(spark, csv_path, dialect), table_path(data_dir, "rejected_prices")
         prices = _create(price_panel(table, date_format, strict_dates), data_dir, "daily_prices")
         rejected = save_parquet(table.rejected, rejected_path).count()
     if rejected:
@@ -34,7 +40,7 @@ def import_price_csv(
 
 def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
     """Make the `price_files` table from a folder of CSV files of any layout, numbered in order of arrival."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require(spark, folder))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require_source(spark, folder))
     deliveries = number_in_order(files, ["modificationTime", "path"], "file_id").select(
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -44,20 +50,20 @@ def import_deliveries(spark: SparkSession, folder: str, data_dir: str) -> DataFr
     return _create(deliveries, data_dir, "price_files")
 
 
-def import_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def import_csv(spark: SparkSession, csv_path: str, output_dir: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Import any CSV file or folder without losing a cell, and list its columns with their original headers.
 
     Writes `records`, `quarantine` with the malformed records, and `columns`.
     """
-    return import_losslessly(spark, csv_path, output_dir).columns
+    return import_losslessly(spark, csv_path, output_dir, dialect).columns
 
 
-def convert_csv(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def convert_csv(spark: SparkSession, csv_path: str, output_dir: str, dialect: Dialect = Dialect()) -> DataFrame:
     """Convert any CSV file or folder to Snappy Parquet unchanged, and report its columns, sizes and times.
 
     Writes `converted`, and `conversion_profile` as CSV. Fails on a malformed record, which `import_csv` sets aside.
     """
-    profile = convert_and_profile(spark, csv_path, f"{output_dir}/converted")
+    profile = convert_and_profile(spark, csv_path, f"{output_dir}/converted", dialect)
     return save_report(profile, f"{output_dir}/conversion_profile")
 
 

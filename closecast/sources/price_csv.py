@@ -6,33 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.cleaning import non_empty
-from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks
+from closecast.functions.csv_text import parse_price, parse_volume, trim_blanks, unquote
 from closecast.functions.dates import parse_date, parse_date_or_fail
 from closecast.operators.series import Series, running_sum
 from closecast.partitioning import broadcast_if_light
-from closecast.settings import PRICES
+from closecast.settings import BAR_VALUES, PRICES
+from closecast.sources.csv_dialect import Dialect
 from closecast.sources.csv_records import MalformedCsvError
 from closecast.sources.csv_table import CsvTable, unique_names
 from closecast.sources.deliveries import REQUIRED_COLUMNS
 from closecast.sources.workspace import stage
 
+REPEATED_HEADER = "repeated_header"
+
 
 def read_price_csv(
-    spark: SparkSession, path: str, date_format: str | None = None, strict_dates: bool = True
+    spark: SparkSession,
+    path: str,
+    date_format: str | None = None,
+    strict_dates: bool = True,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """The `price_panel` of a file or folder, in which a malformed record is an error."""
-    table = price_table(spark, path)
+    table = price_table(spark, path, dialect)
     table.require_sound()
     return price_panel(table, date_format, strict_dates)
 
 
-def price_table(spark: SparkSession, path: str) -> CsvTable:
-    """The records of price files. Each file is read by its own header, in any order and with any padding."""
-    table = CsvTable.read(spark, path, normalize_headers)
+def price_table(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> CsvTable:
+    """The records of price files. Each file is read by its own header, in any order and with any padding.
+
+    A further header, as in files that were joined end to end, is rejected as 'repeated_header'. One with the columns
+    in another order is an error, since the cells below it would be misplaced.
+    """
+    table = CsvTable.read(spark, path, dialect, normalize_headers)
     missing = [column for column in REQUIRED_COLUMNS if column not in table.names]
     if missing:
         raise MalformedCsvError(f"{path} lacks the columns {', '.join(missing)}")
-    return table
+    return _without_further_headers(table)
 
 
 def price_panel(table: CsvTable, date_format: str | None = None, strict_dates: bool = True) -> DataFrame:
@@ -42,12 +53,13 @@ def price_panel(table: CsvTable, date_format: str | None = None, strict_dates: b
     the lines after the headers from 0, through the files in order of modification time and then of path.
     """
     cells = {name: table.cell(at) for at, name in enumerate(table.names)}
+    numbers = {name: table.dialect.with_point(trim_blanks(cells[name])) for name in BAR_VALUES}
     parse = parse_date_or_fail if strict_dates else parse_date
     return table.accepted.join(_id_shifts(table.files), "file").select(
         (F.col("line_no") + F.col("id_shift")).alias("row_id"),
         parse(trim_blanks(cells["date"]), date_format).alias("date"),
-        *[parse_price(trim_blanks(cells[price])).alias(price) for price in PRICES],
-        parse_volume(trim_blanks(cells["volume"])).alias("volume"),
+        *[parse_price(numbers[price]).alias(price) for price in PRICES],
+        parse_volume(numbers["volume"]).alias("volume"),
         non_empty(cells["name"]).alias("name"),
         *[non_empty(cell).alias(name) for name, cell in cells.items() if name not in REQUIRED_COLUMNS],
     )
@@ -61,6 +73,21 @@ def normalize_headers(headers: Sequence[str]) -> list[str]:
     return unique_names([f"{name}_in_file" if name.lower() == "row_id" else name for name in names])
 
 
+def _without_further_headers(table: CsvTable) -> CsvTable:
+    cells = F.transform("places", lambda place: trim_blanks(unquote(F.get("fields", place))))
+    unnamed = F.array_except(F.lit(list(REQUIRED_COLUMNS)), F.transform(cells, lambda cell: F.lower(cell)))
+    table = table.rejecting(F.col("text").contains("close") & (F.size(unnamed) == 0), REPEATED_HEADER)
+
+    headers = [header.strip() for header in table.headers]
+    # Where only one of `name` and `Name` is there, each file may have either.
+    spellings = [] if {"name", "Name"} <= set(headers) else ["name", "Name"]
+    own = [[key if header in spellings else header for header in headers] for key in spellings] or [headers]
+    is_stray = (F.col("reason") == REPEATED_HEADER) & ~F.array_contains(F.lit(own), cells)
+    if stray := table.records.where(is_stray).select("file", "line_no").first():
+        raise MalformedCsvError(f"Line {stray.line_no} of {stray.file} is a header that differs from the file's own")
+    return table
+
+
 def _id_shifts(files: DataFrame) -> DataFrame:
     """For each `file`, what turns a line's number into its id. All files together are one series."""
     files = stage(files.withColumn("panel", F.lit(0)), "csv-files")

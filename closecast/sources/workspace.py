@@ -1,5 +1,6 @@
 """Folders on the storage that all executors share, so that losing an executor loses no data."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -40,6 +41,17 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_source(spark: SparkSession, path: str) -> str:
+    """Another tool's file or folder in the form that Spark's readers need, for which `[` or `*` would be a pattern.
+
+    They also take a file whose name starts with `_` or `.` as empty, so naming one is an error.
+    """
+    file_system, location = _locate(spark, require(spark, path))
+    if location.getName().startswith(("_", ".")) and file_system.getFileStatus(location).isFile():
+        raise MissingInputError(f"Spark skips files whose names start with '_' or '.'; rename {path}")
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder has been committed."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from closecast.cli import main
 from closecast.functions.cell_types import EXACT_NUMBERS
 from closecast.functions.csv_text import ends_inside_quotes
-from closecast.operators.conversion import ImportedCsv, import_losslessly
+from closecast.operators.conversion import ImportedCsv, count_values, import_losslessly
 from closecast.plans.imports import convert_csv, import_price_csv
 from closecast.sources import csv_records
+from closecast.sources.csv_dialect import Dialect
 from closecast.sources.csv_records import MalformedCsvError, read_records
 from closecast.sources.csv_table import scan_csv, unique_names
 from closecast.sources.files import small_table
@@ -209,3 +210,64 @@ def test_unreadable_files_fail_clearly(spark, tmp_path, monkeypatch, text, messa
 def test_a_missing_path_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError):
         import_losslessly(spark, f"{tmp_path}/absent.csv", str(tmp_path))
+
+
+def test_a_file_name_is_no_pattern_and_a_hidden_one_fails_clearly(spark, tmp_path):
+    write(tmp_path / "in/p2.csv", "other\n1\n")
+    (column,) = convert_csv(spark, write(tmp_path / "in/p[2020]*.csv", "a\n1\n2\n"), f"{tmp_path}/out").collect()
+    assert (column.column_name, column.row_count, column.csv_mib) == ("a", 2, 6 / 2**20)
+    with pytest.raises(MissingInputError, match="rename"):
+        convert_csv(spark, write(tmp_path / "in/_export.csv", "a\n1\n"), f"{tmp_path}/out")
+
+
+def test_hundreds_of_columns_are_profiled_exactly(spark, tmp_path):
+    chance = random.Random(3)
+    texts = {int: ["1", "+1", "-7", str(2**62)], float: ["0.0", "-0.0", "1.5", "15e-1"], str: ["a", "A", "a ", "1"]}
+    parsers = chance.choices(list(texts), k=300)
+    columns = [[texts[parse][0], *chance.choices([*texts[parse], ""], k=5)] for parse in parsers]
+    path = write(tmp_path / "wide.csv", as_csv([[f"c.{at}" for at in range(300)], *zip(*columns)]))
+    profile = convert_csv(spark, path, f"{tmp_path}/out").orderBy("column_no").select("null_count", "distinct_count")
+    expected = [(cells.count(""), len({*map(parse, filter(None, cells))})) for parse, cells in zip(parsers, columns)]
+    assert profile.collect() == expected
+    assert count_values(small_table(spark, [], "a int, b string")) == [(0, 0), (0, 0)]
+
+
+@pytest.mark.parametrize("dialect", [Dialect("|"), Dialect("\t", "ISO-8859-1")])
+def test_other_dialects_lose_no_cell(spark, tmp_path, dialect):
+    chance, pieces = random.Random(4), ["a", "é", ",", "|", "\t", '"', "\n", "\\"]
+    widths = chance.choices([2] * 9 + [1, 3], k=900)
+    rows = [[str(n), *("".join(chance.choices(pieces, k=4)) for _ in range(width))] for n, width in enumerate(widths)]
+    text = as_csv([["id", "Größe", "a,b"], *rows], delimiter=dialect.delimiter).encode(dialect.encoding)
+    with session_settings(spark, TINY_SPLITS):
+        stored, quarantine, _ = import_losslessly(spark, write(tmp_path / "in.csv", text), f"{tmp_path}/out", dialect)
+    assert stored.columns == ["id", "Größe", "a,b"]
+    assert sorted(stored.collect()) == [(int(row[0]), *row[1:]) for row in rows if len(row) == 3]
+    assert sorted(row.cells for row in quarantine.collect()) == sorted(row for row in rows if len(row) != 3)
+
+
+def test_decimal_commas_make_numbers_and_leave_text_alone(spark, tmp_path, caplog):
+    path = write(tmp_path / "in.csv", "x;grouped;note\n1,5;1.200;a, b.\n2;7;3,5\n")
+    table = scan_csv(spark, path, dialect=Dialect(";", decimal_comma=True))
+    assert table.collect() == [(1.5, "1.200", "a, b."), (2.0, "7", "3,5")]
+    with pytest.raises(MalformedCsvError):
+        scan_csv(spark, path)
+    assert "really its delimiter" in caplog.text
+
+
+@pytest.mark.parametrize("options", [{"delimiter": ""}, {"delimiter": '"'}, {"encoding": "UTF-16"}])
+def test_unreadable_dialects_are_refused(options):
+    with pytest.raises(ValueError):
+        Dialect(**options)
+
+
+def test_a_further_header_in_a_price_file_is_no_bar_and_shifts_no_cell(spark, tmp_path):
+    header, bar = "date;open;high;low;close;volume;Name", "2020-01-02;1;2;0,5;1,5;1200;close"
+    path = write(tmp_path / "joined.csv", "\n".join([header, bar, header.replace(";", "; "), bar, "close"]))
+    assert main(["import_price_csv", path, str(tmp_path), "--delimiter", ";", "--decimal-comma"]) == 0
+    prices, rejected = (spark.read.parquet(f"{tmp_path}/{kind}_prices.parquet") for kind in ("daily", "rejected"))
+    assert prices.select("low", "close", "name").collect() == [(0.5, 1.5, "close")] * 2
+    assert sorted(rejected.select("line_no", "reason").collect()) == [(3, "repeated_header"), (5, "field_count")]
+
+    path = write(tmp_path / "joined.csv", "\n".join([header, bar, "date;close;high;low;open;volume;Name", bar]))
+    with pytest.raises(MalformedCsvError, match="Line 3 of .* is a header that differs"):
+        import_price_csv(spark, path, f"{tmp_path}/other", dialect=Dialect(";"))
