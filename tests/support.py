@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from closecast.operators import storage
+from closecast.sources import workspace
 from closecast.sources.tables import SCHEMAS
 
 
@@ -101,6 +103,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
 
 
+def watch_stored_copies(patch, scratch: Path) -> list[tuple[storage.Cost, float]]:
+    """Move the scratch space, and list the cost of each copy that is measured with the MiB then lying there."""
+    seen, store_and_measure = [], storage.store_and_measure
+
+    def watched(*arguments):
+        copy, cost = store_and_measure(*arguments)
+        seen.append((cost, sum(file.stat().st_size for file in scratch.rglob("part-*")) / 2**20))
+        return copy, cost
+
+    patch.setattr(workspace, "shared_folder", lambda _: str(scratch))
+    patch.setattr(storage, "store_and_measure", watched)
+    return seen
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float | list)]
     return exact, [f"{value + 0.0:.6g}" for value in row.values() if isinstance(value, float)]

@@ -16,7 +16,7 @@ from closecast.sources.files import load_report
 from closecast.sources.tables import read_table
 from closecast.sources.workspace import exists, scratch_folder, scratch_scope, shared_folder, stage
 from tests import market
-from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, session_settings, watch_stored_copies
 
 
 def test_format_report_and_its_estimate(spark, awkward_tables, awkward_dir, tmp_path):
@@ -37,6 +37,20 @@ def test_format_report_and_its_estimate(spark, awkward_tables, awkward_dir, tmp_
         assert all(min(estimate[column], measured[column]) > 0 for column in estimate if column.endswith("_s"))
 
 
+def test_portions_are_freed_one_by_one_and_add_up_to_the_whole(spark, awkward_dir, tmp_path, monkeypatch):
+    prices = read_table(spark, awkward_dir, "daily_prices")
+    whole = measuring.compare_formats(prices, f"{tmp_path}/kept", [7]).first()
+    assert len(list(tmp_path.glob("kept/*/_SUCCESS"))) == 2
+
+    seen, rows = watch_stored_copies(monkeypatch, tmp_path / "scratch"), prices.count()
+    with session_settings(spark, {measuring.PORTION_ROWS_SETTING: 3 * rows}):
+        summed = measuring.compare_formats(prices, scales=[7]).first()
+    assert [cost.row_count for cost, _ in seen] == [3 * rows, 3 * rows, rows] * 2
+    assert all(stored == cost.size_mib for cost, stored in seen)
+    assert summed.row_count == whole.row_count == 7 * rows
+    assert (summed.csv_mib, summed.parquet_mib) == pytest.approx((whole.csv_mib, whole.parquet_mib))
+
+
 def test_estimated_times_hold_where_busy_cores_slow_each_other(spark, awkward_dir, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
 
