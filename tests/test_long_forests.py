@@ -63,6 +63,21 @@ def test_the_block_size_changes_the_plan_and_not_the_trees(spark, tmp_path):
     assert {row["feature"]: row["importance"] for row in distributed[1]}["volume"] > 0.95
 
 
+@pytest.mark.usefixtures("small_strata_and_branches")
+def test_a_long_series_has_one_tally_per_row_and_forest_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest_store, "SLICE_ROWS", 100)
+    bars = enumerate(volume_driven(500))
+    rows = [bar | dict(row_id=n, name="LONG", date=market.WEEKDAYS[n // 10]) for n, bar in bars]
+    with session_settings(spark, {BLOCK_ROWS_SETTING: 300}):
+        samples = forest_samples(spark, market.write_market(tmp_path, {"daily_prices": rows}), SETTINGS)
+        forests = workspace.stage(forest_store.grow_forests(samples), "forests")
+    wanted = workspace.stage(samples.series.rows, "wanted")
+    with_strangers = wanted.union(wanted.replace("LONG", "NO FOREST", "name"))
+    tallies = forest_store.votes_of_branches(with_strangers, ["row_id"], forests, SETTINGS.features, [3])
+    expected = [(row.row_id, *run) for row in wanted.collect() for run in [(3, 3), (10, 7)]]
+    assert sorted(tallies.select("row_id", "last_tree_no", "votes").collect()) == sorted(expected)
+
+
 def training_rows(spark, series: dict[str, np.ndarray]):
     """Each ticker's matrix of two features and a label."""
     rows = [(name, len(table), n, *row) for name, table in series.items() for n, row in enumerate(table.tolist(), 1)]
