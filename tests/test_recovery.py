@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from closecast.models import forest_store
+from closecast.operators.storage import PORTION_ROWS_SETTING
 from closecast.partitioning import KeySet
 from closecast.plans import drilldown, end_to_end, forests, ingest, scorecards, streams, updates, updates_sql
 from closecast.plans.reports import show_report, show_results
@@ -15,10 +16,17 @@ from closecast.settings import BATCH
 from closecast.sources.files import small_table
 from closecast.sources.progress import LOT_ROWS_SETTING, Progress
 from closecast.sources.versioned import BUCKETS_SETTING, VersionedTable
-from closecast.sources.workspace import MissingInputError
+from closecast.sources.workspace import MissingInputError, stage
 from tests import brute_force as plain
 from tests import market
-from tests.support import assert_matches_sql, assert_same_rows, records, rows_scanned, session_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    records,
+    rows_scanned,
+    session_settings,
+    watch_stored_copies,
+)
 
 
 class PowerCut(Exception):
@@ -99,6 +107,16 @@ def test_full_run_skips_finished_stages_and_redoes_the_stopped_one(spark, awkwar
     assert files_in(tmp_path) == everything
 
 
+def test_full_run_frees_scratch_space_as_it_goes(spark, awkward_tables, awkward_dir, tmp_path, monkeypatch):
+    seen, rows = watch_stored_copies(monkeypatch, tmp_path / "scratch"), len(awkward_tables["daily_prices"])
+    monkeypatch.setitem(end_to_end.STAGES, 2, end_to_end.Stage(lambda *_: stage(spark.range(3), "numbers"), ()))
+    with session_settings(spark, {PORTION_ROWS_SETTING: 60 * rows}):
+        end_to_end.full_run(spark, awkward_dir, str(tmp_path / "output"), stages=[1, 2])
+    assert sum(cost.row_count for cost, _ in seen) == 222 * rows
+    assert all(stored == cost.size_mib and cost.row_count <= 60 * rows for cost, stored in seen)
+    assert not files_in(tmp_path / "scratch")
+
+
 def test_forests_resume_without_regrowing_or_doubling(spark, awkward_dir, tmp_path, monkeypatch):
     stop_on_call(monkeypatch, forest_store, "write_forests", 2)
     with session_settings(spark, {LOT_ROWS_SETTING: 1200}), pytest.raises(PowerCut):
