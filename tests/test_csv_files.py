@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
@@ -19,7 +20,7 @@ from closecast.plans.imports import convert_csv, import_price_csv
 from closecast.sources import csv_records
 from closecast.sources.csv_dialect import Dialect
 from closecast.sources.csv_records import MalformedCsvError, read_records
-from closecast.sources.csv_table import scan_csv, unique_names
+from closecast.sources.csv_table import LEADING_RECORDS, CsvTable, scan_csv, unique_names
 from closecast.sources.files import small_table
 from closecast.sources.price_csv import read_price_csv
 from closecast.sources.workspace import MissingInputError
@@ -271,3 +272,18 @@ def test_a_further_header_in_a_price_file_is_no_bar_and_shifts_no_cell(spark, tm
     path = write(tmp_path / "joined.csv", "\n".join([header, bar, "date;close;high;low;open;volume;Name", bar]))
     with pytest.raises(MalformedCsvError, match="Line 3 of .* is a header that differs"):
         import_price_csv(spark, path, f"{tmp_path}/other", dialect=Dialect(";"))
+
+
+def test_late_cells_decide_types_and_harmless_records_are_not_taken_apart(spark, tmp_path):
+    usual = ["1", "1", "1.5", "1.5", "", "", "1", "word"]
+    late = {0: "2.5", 1: "007", 2: "9007199254740993", 3: "1e-3", 4: "3", 6: '"4"'}
+    odd = [[*usual[:at], cell, *usual[at + 1 :]] for at, cell in late.items()]
+    lines = [list("abcdefgh"), *[usual] * LEADING_RECORDS, ["777", *usual[1:]], *odd, usual[1:]]
+    (tmp_path / "late.csv").write_text("\n".join(map(",".join, lines)))
+
+    def trap(text):
+        return F.when(text == "777", F.raise_error("a harmless cell was tested")).otherwise(False)
+
+    typing = replace(EXACT_NUMBERS, rules=((trap, ()), *EXACT_NUMBERS.rules))
+    types = ["double", "string", "string", "double", "long", "string", "long", "string"]
+    assert CsvTable.read(spark, str(tmp_path / "late.csv")).infer(typing) == (types, 1)
