@@ -14,6 +14,9 @@ from closecast.settings import BAR_VALUES, PRICES
 DAILY_ORDER = ("date", "row_id")
 TICK_ORDER = ("ts", "bar_id")
 
+# Grouping by day keeps some hundred bytes in memory for almost every row of a task.
+GROUPED_ROWS_PER_TASK = 250_000
+
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into nulls."""
@@ -60,16 +63,18 @@ def latest_bars(bars: DataFrame, recency: Sequence[str] = ("row_id",), keep: Seq
 
 
 def deduplicate(prices: DataFrame) -> DataFrame:
-    """The last loaded bar per name and date, with its number of `copies` and whether they disagree."""
+    """The last loaded bar per name and date, with its number of `copies` and whether they disagree.
+
+    Most days have one bar, so merging before the shuffle would only fill memory. Rows are first dealt into tasks of
+    bounded size, except those of a long series, which has far fewer days than rows.
+    """
     copies = F.count("*")
     disagree = [
         (F.count(value) > 0) & ((F.count(value) < copies) | (F.min(value) != F.max(value)))
         for value in BAR_VALUES
     ]
-    return (
-        clean_bars(prices)
-        .groupBy("name", "date")
-        .agg(
+    return daily_series(prices, rows_per_task=GROUPED_ROWS_PER_TASK).per_part(
+        lambda part: part.groupBy("name", "date").agg(
             F.max("row_id").alias("row_id"),
             *[F.max_by(value, "row_id").alias(value) for value in BAR_VALUES],
             copies.alias("copies"),
