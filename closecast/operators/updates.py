@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.operators.bars import clean_bars, latest_bars
+from closecast.operators.bars import GROUPED_ROWS_PER_TASK, clean_bars, daily_series, latest_bars
 from closecast.operators.series import Series, running_count
 from closecast.partitioning import KeySet
 from closecast.settings import BAR_VALUES
@@ -49,7 +49,8 @@ class BarStore:
         """Start from the last loaded bar of each day. A store that has been started stays as it is."""
         if not self._table.has(0):
             origin = {"kind": F.lit(STORED), "was_stored": F.lit(True), "version": F.lit(0)}
-            self._table.overwrite(0, latest_bars(prices).withColumns(origin))
+            bars = daily_series(prices, rows_per_task=GROUPED_ROWS_PER_TASK).per_part(latest_bars)
+            self._table.overwrite(0, bars.withColumns(origin))
 
     def apply(self, updates: DataFrame, version: int | None = None) -> None:
         """Apply a feed in one atomic step, by default as the next version."""
@@ -82,7 +83,7 @@ class BarStore:
             table.overwrite(self.version, compute(self._series(), None))
         elif computed_at < self.version:
             touched = KeySet.of(self.names_changed_after(computed_at), "name")
-            table.merge(self.version, compute(self._series(touched), touched), touched.keys)
+            table.replace(self.version, touched, compute(self._series(touched), touched))
 
     def _series(self, names: KeySet | None = None) -> Series:
         return Series.by_day(self.bars(names).select("name", "date", *BAR_VALUES))

@@ -52,7 +52,11 @@ def refresh_indicators(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir, "refresh")
     table = VersionedTable(spark, f"{folder}/indicators", INDICATOR_SCHEMA, ["name", "date"])
-    return _refresh(data_dir, BarStore(spark, f"{folder}/bars"), table, lambda series, _: with_indicators(series).rows)
+
+    def compute(series: Series, _: KeySet | None) -> DataFrame:
+        return with_indicators(Series(table.arrange(series.rows), series.order, ("bucket", *series.key))).rows
+
+    return _refresh(data_dir, BarStore(spark, f"{folder}/bars"), table, compute)
 
 
 def refresh_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
