@@ -51,6 +51,26 @@ def test_portions_are_freed_one_by_one_and_add_up_to_the_whole(spark, awkward_di
     assert (summed.csv_mib, summed.parquet_mib) == pytest.approx((whole.csv_mib, whole.parquet_mib))
 
 
+def test_a_table_larger_than_a_portion_is_measured_whole_in_pieces(spark, awkward_dir, tmp_path, monkeypatch):
+    prices = measuring.replicate(read_table(spark, awkward_dir, "daily_prices"), 2)
+    whole = measuring.compare_formats(prices, f"{tmp_path}/kept", [2]).first()
+    row_ids, store_and_measure = defaultdict(Counter), measuring.store_and_measure
+
+    def note_rows(table, path, file_format, codec):
+        copy, cost = store_and_measure(table, path, file_format, codec)
+        row_ids[file_format].update(copy.select("row_id").collect())
+        return copy, cost
+
+    monkeypatch.setattr(measuring, "store_and_measure", note_rows)
+    seen, portion_rows = watch_stored_copies(monkeypatch, tmp_path / "scratch"), prices.count() * 2 // 3
+    with session_settings(spark, {measuring.PORTION_ROWS_SETTING: portion_rows}):
+        summed = measuring.compare_formats(prices, scales=[2]).first()
+    assert max(cost.row_count for cost, _ in seen) <= portion_rows
+    assert row_ids["csv"] == row_ids["parquet"] == Counter(prices.select("row_id").collect() * 2)
+    assert (summed.row_count, summed.csv_mib) == (whole.row_count, pytest.approx(whole.csv_mib, rel=0.01))
+    assert not list(tmp_path.glob("scratch/**/part-*"))
+
+
 def test_estimated_times_hold_where_busy_cores_slow_each_other(spark, awkward_dir, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
 
