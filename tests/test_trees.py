@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from closecast.models import trees as tree_module
-from closecast.models.trees import LEAF, Descent, Grower, bootstraps
+from closecast.models.trees import LEAF, Descent, Grower, bootstraps, grow_stand, stands
 
 tables = arrays(float, st.tuples(st.integers(1, 25), st.just(4)), elements=st.integers(-3, 6).map(lambda n: n / 10))
 
@@ -85,3 +85,29 @@ def test_drawing_by_strata_is_drawing_from_all_rows(monkeypatch):
     assert (counts.sum(axis=1) == 100).all()
     assert counts.mean(axis=0) == pytest.approx(np.ones(100), abs=0.07)
     assert counts[:, :40].sum(axis=1).var() == pytest.approx(100 * 0.4 * 0.6, rel=0.1)
+
+
+@pytest.mark.parametrize("height", [2, 3, 7, 16, 21, 37])
+@pytest.mark.parametrize("width", [1, 450])
+def test_nodes_of_any_shape_are_sorted(height, width):
+    rng = np.random.default_rng(height)
+    ranks, row = rng.integers(30, size=(3, 50), dtype=np.uint32) << 16, rng.integers(50, size=(height, width))
+    expected = np.sort(ranks[:, row] | np.arange(row.size).reshape(row.shape), axis=1).transpose(1, 0, 2)
+    assert (tree_module._ranked(ranks, row) == expected).all()
+
+
+def test_ranks_beyond_sixteen_bits_are_told_apart():
+    column = np.random.default_rng(0).permutation(70_000).astype(float)
+    wanted = np.array([[10.0], [65_900.0], [66_100.0], [69_000.0]])
+    assert votes(column[:, None], column // 66_000, wanted, 2, only_needed=False).tolist() == [[0, 0, 1, 1]] * 2
+
+
+def test_stands_are_bounded_and_hold_every_tree_once(monkeypatch):
+    monkeypatch.setattr(tree_module, "DRAWS_PER_GROVE", 500)
+    monkeypatch.setattr(tree_module, "DRAWS_PER_STAND", 2000)
+    tables = [np.random.default_rng(rows).random((rows, 3)) for rows in (1, 40, 300, 7, 90)]
+    grown = list(stands([(table[:, :-1], table[:, -1]) for table in tables], 20, 0))
+    trees = [(grove.series, tree) for stand in grown for grove in stand for tree in grove.trees]
+    assert trees == [(series, tree) for series in range(5) for tree in range(20)]
+    assert len(grown) > 1 and all(sum(grove.bootstrap.counts.size for grove in stand) < 2500 for stand in grown)
+    assert sum(len(next(grow_stand(stand)).tree) for stand in grown) == len(trees)
