@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from closecast.models import forest_store, trees
 from closecast.models.arrays import training_matrices
 from closecast.plans.inputs import forest_samples
 from closecast.settings import BATCH
 from closecast.sources.workspace import stage
+from tests.support import assert_same_rows, session_settings
 
 SETTINGS = replace(BATCH, trees=10)
 
@@ -23,6 +26,20 @@ def forests(samples):
     return stage(forest_store.grow_forests(samples), "forests")
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute a table and count the rows that its shuffles write."""
+
+    def below(step) -> int:
+        metric, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        table = table.select("*")
+        table.collect()
+        return below(table._jdf.queryExecution().executedPlan())
+
+
 def test_tickers_grow_together_into_the_trees_that_each_grows_alone(samples, forests):
     rows, stored = samples.series.rows.where("is_train").toArrow(), forests.collect()
     training_sets = [training_matrices(rows.filter(rows["name"].to_numpy() == p.name), BATCH.features) for p in stored]
@@ -31,3 +48,13 @@ def test_tickers_grow_together_into_the_trees_that_each_grows_alone(samples, for
     for part, grove in zip(stored, stand):
         alone = [(level.feature.tobytes(), level.value.tobytes()) for level in grove.grower.grow(grove.bootstrap)]
         assert part.levels == alone
+
+
+def test_importances_shuffle_rows_per_ticker_and_not_per_tree(forests):
+    importances, expected = forest_store.feature_importances(forests, BATCH.features), []
+    for part in forests.collect():
+        reductions = [np.array(tree.error_reductions) for tree in part.trees if any(tree.error_reductions)]
+        shares = np.mean([tree / tree.sum() for tree in reductions] or [np.zeros(len(BATCH.features))], axis=0)
+        expected += [dict(name=part.name, feature=f, importance=s) for f, s in zip(BATCH.features, shares.tolist())]
+    assert_same_rows(importances, expected, 1e-12)
+    assert 0 < shuffled_rows(importances) <= 2 * forests.count()
