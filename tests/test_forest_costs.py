@@ -58,3 +58,9 @@ def test_importances_shuffle_rows_per_ticker_and_not_per_tree(forests):
         expected += [dict(name=part.name, feature=f, importance=s) for f, s in zip(BATCH.features, shares.tolist())]
     assert_same_rows(importances, expected, 1e-12)
     assert 0 < shuffled_rows(importances) <= 2 * forests.count()
+
+
+def test_whole_trees_are_described_without_a_shuffle(forests):
+    shapes = forest_store.tree_shapes(forests)
+    assert shapes.distinct().count() == forests.count() * SETTINGS.trees
+    assert shuffled_rows(shapes) == 0
