@@ -20,17 +20,23 @@ def complete_groups(
     unfinished = None
     for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in key]
-        starts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist()]
-        if most_rows:
-            starts = [cut for bounds in pairwise([*starts, len(rows)]) for cut in range(*bounds, most_rows)]
-        unfinished = rows[starts[-1] :]
-        if len(starts) > 1:
-            yield rows[: starts[-1]], [slice(*bounds) for bounds in pairwise(starts)]
+        *finished, last = locate_groups(rows, key, most_rows)
+        unfinished = rows[last]
+        if finished:
+            yield rows[: last.start], finished
     if unfinished is not None:
         yield unfinished, [slice(0, len(unfinished))]
 
 
+def locate_groups(rows: pa.RecordBatch, key: Sequence[str], most_rows: int | None = None) -> list[slice]:
+    """Where the groups lie in one batch, as `complete_groups` counts them."""
+    differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in key]
+    starts = [0, *(np.flatnonzero(np.any(differs, axis=0)) + 1).tolist()]
+    if most_rows:
+        starts = [cut for bounds in pairwise([*starts, len(rows)]) for cut in range(*bounds, most_rows)]
+    return [slice(*bounds) for bounds in pairwise([*starts, len(rows)])]
+
+
 def each_group(
     batches: Iterable[pa.RecordBatch], key: Sequence[str], most_rows: int | None = None
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Fit models on each ticker's training rows, predict other rows, and score the predictions."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Protocol
 
 import numpy as np
@@ -49,12 +50,17 @@ def named_model(name: str, settings: Settings) -> Model:
     return LinearModel() if name == LINEAR else ForestModel.of(settings)
 
 
-def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = None) -> Series:
+def predict(
+    samples: Samples, models: Sequence[Model], wanted: Column | None = None, versions: Sequence[str] = ()
+) -> Series:
     """The wanted rows, by default the test rows, with each model's predictions.
 
-    Whole series are fitted and scored in one pass, in the tasks that computed their features.
+    Whole series are fitted and scored in one pass, in the tasks that computed their features. They may come in
+    several versions, told apart by the `versions` columns. Those of a ticker that prove equal share their fits.
     """
     series, columns = samples.series, [*samples.features, LABEL]
+    if versions and series.split is not None:
+        raise ValueError("Only whole series can be predicted in several versions at once")
     wanted = F.col("is_test") if wanted is None else wanted
     outputs = [column for model in models for column in model.columns]
     predictors = [model.series_predictor() for model in models]
@@ -63,15 +69,19 @@ def predict(samples: Samples, models: Sequence[Model], wanted: Column | None = N
         matrix = to_matrix(rows, columns)
         is_train = to_flags(rows, "is_train")
         is_wanted = to_flags(rows, "_wanted")
-        predictions = []
+        predictions, previous = [], None
         for ticker in tickers:
             training = matrix[ticker][is_train[ticker]]
             queries = matrix[ticker][is_wanted[ticker], :-1]
-            by_model = [predictor(training[:, :-1], training[:, -1], queries) for predictor in predictors]
+            content = rows["name"][ticker.start].as_py(), training.tobytes(), queries.tobytes()
+            if content != previous:
+                by_model = [predictor(training[:, :-1], training[:, -1], queries) for predictor in predictors]
+            previous = content
             predictions.append(np.vstack(by_model))
         return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
 
-    whole = series.with_columns(_wanted=wanted).map_whole(predict_whole, with_doubles(series.whole.schema, outputs))
+    schema = with_doubles(series.whole.schema, outputs)
+    whole = series.with_columns(_wanted=wanted).map_whole(predict_whole, schema, versions=versions)
     if series.split is None:
         return series.with_parts(whole, None)
     long_rows = series.long_rows.where(wanted)
@@ -98,8 +108,8 @@ def predict_changes_with_forest(samples: Samples) -> DataFrame:
     return predicted.withColumns(restored).drop("next_close", "pred_rf")
 
 
-def scorecard(samples: Samples, models: Sequence[Model] | None = None) -> DataFrame:
-    """One row per ticker: `rows_used`, and for each prediction `pred_<x>` its test metrics `<x>_<metric>`."""
+def scorecard(samples: Samples, models: Sequence[Model] | None = None, versions: Sequence[str] = ()) -> DataFrame:
+    """Per ticker and version: `rows_used`, and for each prediction `pred_<x>` its test metrics `<x>_<metric>`."""
     models = both_models(samples.settings) if models is None else models
     scores = [
         aggregate(error_of(column)).alias(f"{column.removeprefix('pred_')}_{metric}")
@@ -107,14 +117,26 @@ def scorecard(samples: Samples, models: Sequence[Model] | None = None) -> DataFr
         for column in model.columns
         for metric, aggregate in METRICS.items()
     ]
-    return predict(samples, models).rows.groupBy("name", F.col("usable_rows").alias("rows_used")).agg(*scores)
+    predicted = predict(samples, models, versions=versions).rows
+    card = predicted.groupBy("name", F.col("usable_rows").alias("rows_used"), *versions).agg(*scores)
+    return card.select(*(column for column in card.columns if column not in versions), *versions)
 
 
 def scorecards_by_variant(
     series: Series, settings: Settings = BATCH, models: Sequence[Model] | None = None
 ) -> DataFrame:
-    """The scorecard under each RSI variant, stacked and labelled in `engine`."""
-    return for_each_rsi_variant(lambda variant: scorecard(build_samples(series, variant), models), settings)
+    """The scorecard under each RSI variant, stacked and labelled in `engine`.
+
+    Each variant builds its own samples. Those of a whole series meet in one task, which fits equal ones only once.
+    """
+    whole = series.with_parts(series.whole, None)
+    stacked = for_each_rsi_variant(lambda variant: build_samples(whole, variant).series.whole, settings)
+    scores = scorecard(Samples(whole.with_parts(stacked, None), settings), models, ["engine"])
+    if series.split is None:
+        return scores
+    long = replace(series, whole=series.whole.limit(0))
+    long_scores = for_each_rsi_variant(lambda variant: scorecard(build_samples(long, variant), models), settings)
+    return scores.unionByName(long_scores)
 
 
 def summarize_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 
 from closecast.models import forest_store, trees
 from closecast.models.arrays import training_matrices
-from closecast.plans.inputs import forest_samples
+from closecast.models.backtest import scorecard, scorecards_by_variant
+from closecast.operators.indicators import for_each_rsi_variant
+from closecast.operators.samples import build_samples
+from closecast.plans.inputs import daily_bars, forest_samples
 from closecast.settings import BATCH
 from closecast.sources.workspace import stage
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, records, session_settings
 
 SETTINGS = replace(BATCH, trees=10)
 
@@ -26,6 +29,24 @@ def forests(samples):
     return stage(forest_store.grow_forests(samples), "forests")
 
 
+class CountingModel:
+    """Predicts 0 and counts the series that it is fitted on."""
+
+    columns = ("pred_zero",)
+
+    def __init__(self, spark) -> None:
+        self.fits = spark.sparkContext.accumulator(0)
+
+    def series_predictor(self):
+        fits = self.fits
+
+        def predict(features, labels, wanted):
+            fits.add(1)
+            return [np.zeros(len(wanted))]
+
+        return predict
+
+
 def shuffled_rows(table: DataFrame) -> int:
     """Compute a table and count the rows that its shuffles write."""
 
@@ -64,3 +85,16 @@ def test_whole_trees_are_described_without_a_shuffle(forests):
     shapes = forest_store.tree_shapes(forests)
     assert shapes.distinct().count() == forests.count() * SETTINGS.trees
     assert shuffled_rows(shapes) == 0
+
+
+def test_variants_with_equal_samples_share_their_fits(spark, awkward_dir, forests):
+    model = CountingModel(spark)
+    scores = scorecards_by_variant(daily_bars(spark, awkward_dir), models=[model]).collect()
+    assert (len(scores), model.fits.value) == (2 * forests.count(), forests.count())
+
+
+def test_variants_with_different_samples_get_their_own_fits(spark, awkward_dir):
+    series, settings = daily_bars(spark, awkward_dir), replace(SETTINGS, sma_window=3)
+    apart = records(for_each_rsi_variant(lambda variant: scorecard(build_samples(series, variant)), settings))
+    assert len({(row["name"], row["rows_used"]) for row in apart}) > len({row["name"] for row in apart})
+    assert_same_rows(scorecards_by_variant(series, settings), apart, 1e-12)
