@@ -1,14 +1,24 @@
 """Conversions between Arrow data and the NumPy matrices that models work on inside a task."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from closecast.settings import LABEL
 
-# Fits on one series' training features and labels, and gives each of its predictions for the wanted feature rows.
-SeriesPredictor = Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
+
+class SeriesRows(NamedTuple):
+    """One series' training features and labels, and the feature rows that are to be predicted."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    wanted: np.ndarray
+
+
+# Fits a model on each of several series, and gives for each series all its predictions for the wanted rows.
+SeriesPredictor = Callable[[Sequence[SeriesRows]], list[list[np.ndarray]]]
 
 
 def to_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.batches import with_arrays, with_doubles
 from closecast.functions.metrics import mae, rmse, sqrt_rmse
-from closecast.models.arrays import SeriesPredictor, to_flags, to_matrix
+from closecast.models.arrays import SeriesPredictor, SeriesRows, to_flags, to_matrix
 from closecast.models.forest import ForestModel
 from closecast.models.linear import LinearModel
 from closecast.operators.indicators import for_each_rsi_variant
@@ -32,7 +32,7 @@ class Model(Protocol):
         """The names of the predictions it makes."""
 
     def series_predictor(self) -> SeriesPredictor:
-        """The function that tasks run on each whole series."""
+        """The function that tasks run on each batch of whole series."""
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
         """As a Spark job: fit on the split series' training rows and add predictions to the wanted rows."""
@@ -69,15 +69,17 @@ def predict(
         matrix = to_matrix(rows, columns)
         is_train = to_flags(rows, "is_train")
         is_wanted = to_flags(rows, "_wanted")
-        predictions, previous = [], None
+        distinct, places, previous = [], [], None
         for ticker in tickers:
             training = matrix[ticker][is_train[ticker]]
             queries = matrix[ticker][is_wanted[ticker], :-1]
             content = rows["name"][ticker.start].as_py(), training.tobytes(), queries.tobytes()
             if content != previous:
-                by_model = [predictor(training[:, :-1], training[:, -1], queries) for predictor in predictors]
+                distinct.append(SeriesRows(training[:, :-1], training[:, -1], queries))
             previous = content
-            predictions.append(np.vstack(by_model))
+            places.append(len(distinct) - 1)
+        by_model = [predictor(distinct) for predictor in predictors]
+        predictions = [np.vstack([of_model[place] for of_model in by_model]) for place in places]
         return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
 
     schema = with_doubles(series.whole.schema, outputs)

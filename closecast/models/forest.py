@@ -3,6 +3,7 @@
 A series that fits a task is fitted and scored there. A longer one gets the same trees from Spark jobs.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from closecast.models import forest_store
-from closecast.models.arrays import SeriesPredictor
-from closecast.models.trees import Descent, Grower, bootstraps
+from closecast.models.arrays import SeriesPredictor, SeriesRows
+from closecast.models.trees import Descent, grow_stand, stands
 from closecast.operators.samples import Samples
 from closecast.settings import Settings
 from closecast.sources.files import stage_wide_rows
@@ -39,7 +40,7 @@ class ForestModel:
         return cls((settings.trees,), settings.seed, **options)
 
     def series_predictor(self) -> SeriesPredictor:
-        """Grow one series' trees on its training rows and predict the wanted rows."""
+        """Grow each series' trees on its training rows and predict the wanted rows."""
         return partial(_predict_series, sizes=self.sizes, seed=self.seed, min_split_rows=self.min_split_rows)
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
@@ -55,16 +56,17 @@ class ForestModel:
 
 
 def _predict_series(
-    features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, sizes: tuple[int, ...], seed: int, min_split_rows: int
-) -> list[np.ndarray]:
-    grower, groves = Grower(features, labels, min_split_rows), []
-    for bootstrap in bootstraps(len(labels), max(sizes), seed):
-        descent = Descent(wanted, len(bootstrap.counts))
-        for level in grower.grow(bootstrap, descent.reaches):
+    batch: Sequence[SeriesRows], sizes: tuple[int, ...], seed: int, min_split_rows: int
+) -> list[list[np.ndarray]]:
+    by_series = [[] for _ in batch]
+    for stand in stands(((rows.features, rows.labels) for rows in batch), max(sizes), seed, min_split_rows):
+        wanted = [batch[grove.series].wanted for grove in stand]
+        descent = Descent(np.vstack(wanted), [len(grove.trees) for grove in stand], list(map(len, wanted)))
+        for level in grow_stand(stand, descent.reaches):
             descent.step(level.feature, level.value)
-        groves.append(descent.votes)
-    votes = np.vstack(groves)
-    return [_mean_vote(votes[:size]) for size in sizes]
+        for grove, votes in zip(stand, descent.votes_by_grove):
+            by_series[grove.series].append(votes)
+    return [[_mean_vote(votes[:size]) for size in sizes] for votes in map(np.vstack, by_series)]
 
 
 def _mean_vote(votes: np.ndarray) -> np.ndarray:

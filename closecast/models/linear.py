@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from closecast.batches import arrow_schema, rows_by_key
-from closecast.models.arrays import SeriesPredictor, to_matrix
+from closecast.models.arrays import SeriesPredictor, SeriesRows, to_matrix
 from closecast.models.least_squares import LinearFit, Moments
 from closecast.operators.samples import Samples
 from closecast.operators.series import Series
@@ -113,7 +113,7 @@ class LinearModel:
     columns: tuple[str] = ("pred_lr",)
 
     def series_predictor(self) -> SeriesPredictor:
-        """Fit on one series' training rows and predict the wanted rows."""
+        """Fit on each series' training rows and predict the wanted rows."""
         return _predict_series
 
     def predict_split(self, samples: Samples, wanted: DataFrame) -> DataFrame:
@@ -124,8 +124,11 @@ class LinearModel:
         return wanted.join(models, "name").select(*wanted.columns, prediction)
 
 
-def _predict_series(features: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-    return [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
+def _predict_series(batch: Sequence[SeriesRows]) -> list[list[np.ndarray]]:
+    return [
+        [Moments.of(np.column_stack([features, labels])).least_squares().predict(wanted)]
+        for features, labels, wanted in batch
+    ]
 
 
 def _merged(partials: pa.Table) -> Moments:

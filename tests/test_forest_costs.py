@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from closecast.models import forest_store, trees
-from closecast.models.arrays import training_matrices
+from closecast.models.arrays import SeriesRows, training_matrices
 from closecast.models.backtest import scorecard, scorecards_by_variant
+from closecast.models.forest import ForestModel
 from closecast.operators.indicators import for_each_rsi_variant
 from closecast.operators.samples import build_samples
 from closecast.plans.inputs import daily_bars, forest_samples
@@ -40,9 +41,9 @@ class CountingModel:
     def series_predictor(self):
         fits = self.fits
 
-        def predict(features, labels, wanted):
-            fits.add(1)
-            return [np.zeros(len(wanted))]
+        def predict(batch):
+            fits.add(len(batch))
+            return [[np.zeros(len(rows.wanted))] for rows in batch]
 
         return predict
 
@@ -98,3 +99,17 @@ def test_variants_with_different_samples_get_their_own_fits(spark, awkward_dir):
     apart = records(for_each_rsi_variant(lambda variant: scorecard(build_samples(series, variant)), settings))
     assert len({(row["name"], row["rows_used"]) for row in apart}) > len({row["name"] for row in apart})
     assert_same_rows(scorecards_by_variant(series, settings), apart, 1e-12)
+
+
+def noise(training_rows: int, wanted_rows: int) -> SeriesRows:
+    rng = np.random.default_rng(training_rows)
+    return SeriesRows(rng.random((training_rows, 7)).round(2), rng.random(training_rows), rng.random((wanted_rows, 7)))
+
+
+def test_every_forest_size_predicts_the_same_in_a_batch_as_alone(monkeypatch):
+    predictor = ForestModel((10, 50, 200), 42).series_predictor()
+    batch = [noise(*lengths) for lengths in [(40, 10), (1, 3), (230, 58), (60, 0), (75, 1)]]
+    alone = [predictor([rows])[0] for rows in batch]
+    monkeypatch.setattr(trees, "DRAWS_PER_STAND", 45_000)
+    for actual, expected in zip(predictor(batch), alone, strict=True):
+        assert np.array_equal(actual, expected)
