@@ -19,7 +19,7 @@ from closecast.sources.files import stage_wide_rows
 from closecast.sources.workspace import stage
 
 # Growing trees costs far more per row than shuffling does, so forests get many more, smaller tasks.
-FOREST_ROWS_PER_TASK = 20_000
+FOREST_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)

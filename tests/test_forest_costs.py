@@ -15,6 +15,7 @@ from closecast.operators.samples import build_samples
 from closecast.plans.inputs import daily_bars, forest_samples
 from closecast.settings import BATCH
 from closecast.sources.workspace import stage
+from tests import market
 from tests.support import assert_same_rows, records, session_settings
 
 SETTINGS = replace(BATCH, trees=10)
@@ -31,17 +32,19 @@ def forests(samples):
 
 
 class CountingModel:
-    """Predicts 0 and counts the series that it is fitted on."""
+    """Predicts 0 and counts its calls and the series that it is fitted on."""
 
     columns = ("pred_zero",)
 
     def __init__(self, spark) -> None:
+        self.calls = spark.sparkContext.accumulator(0)
         self.fits = spark.sparkContext.accumulator(0)
 
     def series_predictor(self):
-        fits = self.fits
+        calls, fits = self.calls, self.fits
 
         def predict(batch):
+            calls.add(1)
             fits.add(len(batch))
             return [[np.zeros(len(rows.wanted))] for rows in batch]
 
@@ -113,3 +116,15 @@ def test_every_forest_size_predicts_the_same_in_a_batch_as_alone(monkeypatch):
     monkeypatch.setattr(trees, "DRAWS_PER_STAND", 45_000)
     for actual, expected in zip(predictor(batch), alone, strict=True):
         assert np.array_equal(actual, expected)
+
+
+def test_a_scorecard_hands_its_models_many_tickers_at_once(spark, tmp_path):
+    bars = market.bars_of((100 + np.random.default_rng(0).normal(size=80)).tolist())
+    rows = [
+        bar | dict(row_id=ticker * 100 + day, name=f"T{ticker}", date=market.WEEKDAYS[day])
+        for ticker in range(40)
+        for day, bar in enumerate(bars)
+    ]
+    samples, model = forest_samples(spark, market.write_market(tmp_path, {"daily_prices": rows})), CountingModel(spark)
+    assert len(scorecard(samples, [model]).collect()) == model.fits.value == 40
+    assert model.calls.value <= 2 * samples.series.tasks < 40
