@@ -128,3 +128,17 @@ def test_a_scorecard_hands_its_models_many_tickers_at_once(spark, tmp_path):
     samples, model = forest_samples(spark, market.write_market(tmp_path, {"daily_prices": rows})), CountingModel(spark)
     assert len(scorecard(samples, [model]).collect()) == model.fits.value == 40
     assert model.calls.value <= 2 * samples.series.tasks < 40
+
+
+def test_the_deep_trees_of_noisy_labels_share_their_passes(monkeypatch):
+    passes, cut = [], trees._cut
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return cut(*arguments)
+
+    monkeypatch.setattr(trees, "_cut", counted)
+    for tickers in (1, 20):
+        passes.append(0)
+        ForestModel((50,), 42).series_predictor()([noise(100 + ticker, 25) for ticker in range(tickers)])
+    assert passes[1] < 20 * passes[0] / 2
