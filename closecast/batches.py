@@ -28,6 +28,19 @@ def complete_groups(
         yield unfinished, [slice(0, len(unfinished))]
 
 
+def joined(batches: Iterable[pa.RecordBatch], least_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches, so that all but the last have at least so many rows."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= least_rows:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def locate_groups(rows: pa.RecordBatch, key: Sequence[str], most_rows: int | None = None) -> list[slice]:
     """Where the groups lie in one batch, as `complete_groups` counts them."""
     differs = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy(zero_copy_only=False) for name in key]

@@ -23,6 +23,10 @@ METRICS = {"mae": mae, "rmse": rmse, "sqrt_rmse": sqrt_rmse}
 SCORE_COLUMNS = [f"{model}_{metric}" for model in ("lr", "rf") for metric in METRICS]
 SCORECARD_SCHEMA = "name string, rows_used bigint, " + ", ".join(f"{column} double" for column in SCORE_COLUMNS)
 
+# Trees grow faster the more of them grow together, and one Arrow batch holds only a few dozen tickers.
+# With many more rows, Spark could no longer prepare the next ones while Python fits these.
+ROWS_PER_FIT = 16_000
+
 
 class Model(Protocol):
     """A way to fit one model per ticker and predict with it."""
@@ -83,7 +87,8 @@ def predict(
         return with_arrays(rows.drop_columns("_wanted").filter(is_wanted), outputs, np.hstack(predictions))
 
     schema = with_doubles(series.whole.schema, outputs)
-    whole = series.with_columns(_wanted=wanted).map_whole(predict_whole, schema, versions=versions)
+    marked = series.with_columns(_wanted=wanted)
+    whole = marked.map_whole(predict_whole, schema, versions=versions, least_rows=ROWS_PER_FIT)
     if series.split is None:
         return series.with_parts(whole, None)
     long_rows = series.long_rows.where(wanted)

@@ -13,10 +13,12 @@ it are of integers, and ties are settled by a hash. `trunks` applies the same ru
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from closecast.hashing import STEP, mix
 
@@ -28,7 +30,7 @@ DRAWS_PER_STAND = 1_000_000
 DRAWS_PER_MATRIX = 16_000
 
 # So many blanks below the smaller nodes of a matrix cost as much as starting another matrix.
-_MAX_BLANKS = 1_000
+_MAX_BLANKS = 2_000
 
 # A tree's draws are first shared among strata of this many consecutive rows, which can then draw on their own.
 STRATUM_ROWS = 2**16
@@ -227,16 +229,14 @@ def grow_stand(stand: Sequence[Grove], needed: Callable[[int], np.ndarray] | Non
         is_needed = needed(len(tree)) if needed else np.ones(len(tree), bool)
         (opened,) = (is_needed & (sizes >= stand[0].grower.min_split_rows)).nonzero()
 
-        # Each split node's draws move to `sorted_draws`, those of its left child first.
-        sorted_draws, filled = [draws[:0]], 0
-        new_starts, left_sizes = np.empty_like(starts), np.empty_like(sizes)
-        for nodes in _of_similar_size(opened, _pick(sizes, opened)):
-            cuts = _cut(rows, draws, _pick(starts, nodes), _pick(sizes, nodes), _pick(tree_keys, _pick(tree, nodes)))
-            level.feature[nodes], level.value[nodes] = cuts.feature, cuts.threshold
-            level.error_reduction[nodes], left_sizes[nodes] = cuts.error_reduction, cuts.left_size
-            new_starts[nodes] = np.arange(filled, filled + cuts.draws.size, cuts.draws.shape[1])
-            sorted_draws.append(cuts.draws.ravel())
-            filled += cuts.draws.size
+        sorted_draws, new_starts, left_sizes = draws, np.empty_like(starts), np.empty_like(sizes)
+        if len(opened):
+            opened = _largest_first(opened, _pick(sizes, opened))
+            nodes = _pick(starts, opened), _pick(sizes, opened), _pick(tree_keys, _pick(tree, opened))
+            cuts = _cut_level(rows, draws, *nodes)
+            level.feature[opened], level.value[opened] = cuts.feature, cuts.threshold
+            level.error_reduction[opened], left_sizes[opened] = cuts.error_reduction, cuts.left_size
+            sorted_draws, new_starts[opened] = cuts.draws, cuts.starts
 
         (leaves,) = (is_needed & (level.feature == LEAF)).nonzero()
         level.value[leaves] = _means(rows.labels, draws, _pick(starts, leaves), _pick(sizes, leaves))
@@ -244,7 +244,7 @@ def grow_stand(stand: Sequence[Grove], needed: Callable[[int], np.ndarray] | Non
 
         (splits,) = (level.feature != LEAF).nonzero()
         tree, starts, left_sizes, sizes = (_pick(values, splits) for values in (tree, new_starts, left_sizes, sizes))
-        tree, draws = np.concatenate([tree, tree]), np.concatenate(sorted_draws)
+        tree, draws = np.concatenate([tree, tree]), sorted_draws
         starts, sizes = np.concatenate([starts, starts + left_sizes]), np.concatenate([left_sizes, sizes - left_sizes])
 
 
@@ -261,17 +261,21 @@ class _Rows(NamedTuple):
 
 
 class _Cuts(NamedTuple):
-    """The best cuts of some nodes, with the feature `LEAF` if there is none. `draws[node]` is in the cut's order."""
+    """The best cuts of some nodes, with the feature `LEAF` if there is none.
+
+    From each node's place in `starts`, `draws` lists its draws anew, those of its left child first.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
     error_reduction: np.ndarray
     left_size: np.ndarray
+    starts: np.ndarray
     draws: np.ndarray
 
 
 def _roots(stand: Sequence[Grove]) -> tuple[_Rows, np.ndarray, np.ndarray]:
-    """A stand's rows, its draws tree after tree, and how many of them each tree has."""
+    """A stand's rows, its draws tree after tree with spare places at the end, and how many draws each tree has."""
     first_rows, row_count, draws, sizes = {}, 1, [], []
     for _, grower, bootstrap in stand:
         if grower not in first_rows:
@@ -285,68 +289,94 @@ def _roots(stand: Sequence[Grove]) -> tuple[_Rows, np.ndarray, np.ndarray]:
     rank_type, bits = (np.uint32, 16) if max(DRAWS_PER_MATRIX, *map(len, labels)) < 2**16 else (np.uint64, 32)
     ranks = np.hstack([np.full((len(ranks[0]), 1), 2**bits - 1), *ranks]).astype(rank_type) << bits
     features = np.ascontiguousarray(np.vstack([np.zeros(len(ranks)), *features]))
+    draws.append(np.zeros(max(map(len, labels)), np.int64))
     return _Rows(features, np.hstack([0.0, *labels]), ranks, 2**bits - 1), np.concatenate(draws), np.concatenate(sizes)
 
 
-def _of_similar_size(nodes: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The nodes from the largest down, in groups that fill a matrix with few blanks."""
-    order = np.argsort(sizes.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")[::-1]
-    nodes, sizes = nodes[order], sizes[order]
-    while len(nodes):
-        fitting = sizes[: max(DRAWS_PER_MATRIX // sizes[0], 1)]
+def _largest_first(nodes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return _pick(nodes, np.argsort(sizes.astype(np.min_scalar_type(sizes.max())), kind="stable")[::-1])
+
+
+def _of_similar_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of descending sizes that fill a matrix with few blanks."""
+    first = 0
+    while first < len(sizes):
+        fitting = sizes[first : first + max(DRAWS_PER_MATRIX // sizes[first], 1)]
         width = len(fitting)
         if (fitting[0] - fitting[-1]) * width > _MAX_BLANKS:
-            width = (fitting[0] - fitting).cumsum().searchsorted(_MAX_BLANKS, "right")
-        yield nodes[:width]
-        nodes, sizes = nodes[width:], sizes[width:]
+            width = int((fitting[0] - fitting).cumsum().searchsorted(_MAX_BLANKS, "right"))
+        yield slice(first, first + width)
+        first += width
+
+
+def _cut_level(rows: _Rows, draws: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tree_keys: np.ndarray) -> _Cuts:
+    """Cut nodes of descending sizes matrix by matrix, then work out the thresholds of them all at once."""
+    runs = list(_of_similar_size(sizes))
+    heights = np.repeat([sizes[run.start] for run in runs], [run.stop - run.start for run in runs])
+    new_starts, sorted_draws = heights.cumsum() - heights, np.empty(heights.sum() + heights[0], draws.dtype)
+    found = [
+        _cut(rows, draws, starts[run], sizes[run], tree_keys[run], sorted_draws[new_starts[run.start] :])
+        for run in runs
+    ]
+    best, feature, left_size, weight, low, high = map(np.concatenate, zip(*found))
+
+    first_right = new_starts + left_size
+    below, above = (
+        _pick(rows.features, (_pick(sorted_draws, at) >> _COUNT_BITS) * len(rows.ranks) + feature)
+        for at in (first_right - 1, first_right)
+    )
+    feature, reduction = feature.astype(np.int8), error_reduction(best, weight, low, high)
+    (final,) = ((best == 0) | (low == high)).nonzero()
+    feature[final], reduction[final] = LEAF, 0
+    return _Cuts(feature, threshold(below, above), reduction, left_size, new_starts, sorted_draws)
 
 
-def _cut(rows: _Rows, draws: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tree_keys: np.ndarray) -> _Cuts:
-    """Try every cut of some nodes, the first of which is the largest. Arrays go by place, feature and node."""
-    height, width = int(sizes[0]), len(sizes)
-    place, node, has_blanks = np.arange(height)[:, None], np.arange(width), sizes[-1] < height
-    draws = _pick(draws, starts + (np.minimum(place, sizes - 1) if has_blanks else place))
+def _cut(
+    rows: _Rows, draws: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tree_keys: np.ndarray, out: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Try every cut of some nodes, the first of which is the largest. Arrays go by place, feature and node.
+
+    Gives what `_best_cuts` finds, and each node's weight and lowest and highest label. `out` gets as many draws for
+    each node as the largest one has, in the order of the node's cut. So many are also read from each start, for which
+    `draws` needs spare places at its end.
+    """
+    height, width, full = int(sizes[0]), len(sizes), int(sizes[-1])
+    draws = sliding_window_view(draws, height)[starts].T.copy()
+    is_blank = np.arange(full, height)[:, None] >= sizes
+    np.copyto(draws[full:], draws[0] & ~_COUNT_MASK, where=is_blank)
     row, count = draws >> _COUNT_BITS, draws & _COUNT_MASK
     label = _pick(rows.labels, row)
-    if has_blanks:
-        is_draw = place < sizes
-        blanks = np.flatnonzero(~is_draw)
-        row.ravel()[blanks] = count.ravel()[blanks] = 0
+    np.copyto(row[full:], 0, where=is_blank)
     weight, low, high = count.sum(axis=0), label.min(axis=0), label.max(axis=0)
+    summands = _summands(label, count, weight, low, high)
 
     ranked = _ranked(rows.ranks, row)
-    is_cut = (ranked[1:] ^ ranked[:-1]) > rows.place_mask
-    if has_blanks:
-        is_cut &= is_draw[1:, None]
-    ranked &= rows.place_mask
-    scores = _scores(_pick(_summands(label, count, weight, low, high), ranked[:-1].astype(np.intp)), weight, is_cut)
+    scores = _scores(summands, ranked, rows.place_mask, weight)
+    (short,) = (sizes < height).nonzero()
+    scores[_pick(sizes, short) - 1, :, short] = 0
     best, feature, left_size = _best_cuts(scores, _node_keys(tree_keys, low, weight))
 
-    draws = _pick(draws, ranked.reshape(height, -1).take(feature * width + node, axis=1, mode="wrap").T)
-    first_right = node * height + left_size
-    below, above = (
-        _pick(rows.features, (_pick(draws, at) >> _COUNT_BITS) * len(rows.ranks) + feature)
-        for at in (first_right - 1, first_right)
-    )
-    feature, reduction = feature.astype(np.int8), error_reduction(best, weight, low, high)
-    (final,) = ((best == 0) | (low == high)).nonzero()
-    feature[final], reduction[final] = LEAF, 0
-    return _Cuts(feature, threshold(below, above), reduction, left_size, draws)
+    order = ranked.transpose(1, 2, 0)[feature, np.arange(width)]
+    order &= rows.place_mask
+    draws.take(order, mode="wrap", out=out[: draws.size].reshape(width, height))
+    return best, feature, left_size, weight, low, high
 
 
 def _ranked(ranks: np.ndarray, row: np.ndarray) -> np.ndarray:
     """For each feature and node, the ranks of the node's rows in ascending order, each with its flat place in `row`."""
     height, width = row.shape
     flat = np.arange(row.size, dtype=ranks.dtype).reshape(row.shape)
-    if width < 12 * height:
-        ranked = ranks.take(row.T, axis=1, mode="wrap")
-        ranked |= flat.T.copy()
-        ranked.sort()
-        return ranked.transpose(2, 0, 1).copy()
+    if width < 30 * height:
+        ranked, row, flat = np.empty((len(ranks), width, height), ranks.dtype), row.T.copy(), flat.T.copy()
+        for of_feature, columns in zip(ranks, ranked):
+            of_feature.take(row, mode="wrap", out=columns)
+            columns |= flat
+            columns.sort()
+        return ranked.transpose(2, 0, 1)
 
     # Many short columns are sorted fastest by exchanging between whole rows.
-    ranked = np.bitwise_or(ranks.take(row, axis=1, mode="wrap").transpose(1, 0, 2), flat[:, None], order="C")
-    lines, spare = list(ranked), np.empty_like(ranked[0])
+    lines = [ranks.take(of_place, axis=1, mode="wrap") | places for of_place, places in zip(row, flat)]
+    spare = np.empty_like(lines[0])
     for lower, upper in _exchanges(height):
         np.minimum(lines[lower], lines[upper], out=spare)
         np.maximum(lines[lower], lines[upper], out=lines[upper])
@@ -354,39 +384,49 @@ def _ranked(ranks: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.array(lines)
 
 
-def _exchanges(length: int) -> Iterator[tuple[int, int]]:
+@cache
+def _exchanges(length: int) -> tuple[tuple[int, int], ...]:
     """The pairs of places that Batcher's merge exchange (1968) puts in order to sort so many values."""
     top = bit = 1 << (length - 1).bit_length() - 1
+    pairs = []
     while bit:
         bound, wanted, distance = top, 0, bit
         while distance:
-            yield from ((place, place + distance) for place in range(length - distance) if place & bit == wanted)
+            pairs += [(place, place + distance) for place in range(length - distance) if place & bit == wanted]
             bound, wanted, distance = bound // 2, bit, bound - bit
         bit //= 2
+    return tuple(pairs)
 
 
 def _summands(
     label: np.ndarray, count: np.ndarray, weight: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> np.ndarray:
     """Each draw's count, and above it that count times its steps from the node's mean: one running sum serves both."""
-    steps = np.rint((label - low) * steps_per_unit(low, high)).astype(np.int64)
-    steps -= mean_step((count * steps).sum(axis=0), weight)
+    rises = label - low
+    rises *= steps_per_unit(low, high)
+    steps = np.rint(rises, out=rises).astype(np.int64)
+    mean = mean_step(np.einsum("pn,pn->n", count, steps), weight)
     steps <<= _COUNT_BITS
-    steps += 1
+    steps -= (mean << _COUNT_BITS) - 1
     steps *= count
     return steps
 
 
-def _scores(sums: np.ndarray, weight: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
-    """The score of a cut after each draw, or 0 where there is none, from ordered summands that it reuses.
+def _scores(summands: np.ndarray, ranked: np.ndarray, place_mask: int, weight: np.ndarray) -> np.ndarray:
+    """The score of a cut after each ranked draw: 0 between equal ranks, and infinite before a node's first blank.
 
     The scores are given as their bits, which compare as the numbers do.
     """
+    ranked = ranked.copy()
+    is_cut = (ranked[1:] ^ ranked[:-1]) > place_mask
+    ranked &= place_mask
+    sums = _pick(summands, ranked[:-1].astype(np.intp))
+
     # NumPy's own running sum adds one number at a time, which pays only for short rows.
     if sums[0].size < 200:
         sums.cumsum(axis=0, out=sums)
     else:
-        for earlier, later in pairwise(sums):
+        for earlier, later in pairwise(sums.reshape(len(sums), -1)):
             later += earlier
     left = sums.astype(np.int32)
     left &= _COUNT_MASK
@@ -400,12 +440,17 @@ def _scores(sums: np.ndarray, weight: np.ndarray, is_cut: np.ndarray) -> np.ndar
 
 def _best_cuts(scores: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's best score, and the feature and rows on the left of the best cut that has the highest lot."""
-    _, features, width = scores.shape
-    best = scores.max(axis=0).max(axis=0)
-    candidate = np.flatnonzero(scores == best)
-    cut = candidate // width
-    node, place = candidate - cut * width, cut // features
-    feature = cut - place * features
+    places, features, width = scores.shape
+    by_feature = scores.max(axis=0)
+    best = by_feature.max(axis=0)
+
+    # Only the features that reach their node's best score are searched for its places.
+    columns = np.flatnonzero(by_feature == best)
+    tied = np.flatnonzero(scores.reshape(places, -1).take(columns, axis=1, mode="wrap") == _pick(by_feature, columns))
+    place = tied // len(columns)
+    column = _pick(columns, tied - place * len(columns))
+    feature = column // width
+    node = column - feature * width
     place += 1
     winner = np.zeros(width, np.int64)
     np.maximum.at(winner, node, cut_lots(_pick(keys, node), feature, place) << 32 | feature << _COUNT_BITS | place)

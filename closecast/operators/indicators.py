@@ -23,7 +23,9 @@ def with_indicators_and_label(series: Series, settings: Settings = BATCH) -> Ser
     """Add both indicators and `target_next_close`, the next row's close."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return add_indicator_columns(rows, window, settings).withColumn(LABEL, F.lead("close").over(window))
+        # Taken first, the next close shares the moving average's pass over the rows.
+        rows = add_indicator_columns(rows.withColumn("_next_close", F.lead("close").over(window)), window, settings)
+        return rows.withColumn(LABEL, F.col("_next_close")).drop("_next_close")
 
     return series.rolling(compute, settings.lookback, after=1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closecast.models.forest import FOREST_ROWS_PER_TASK
 from closecast.operators.bars import daily_series
 from closecast.operators.samples import Samples, build_samples
-from closecast.operators.series import Series
+from closecast.operators.series import WINDOW_ROWS_PER_TASK, Series
 from closecast.settings import BATCH, LABEL, Settings
 from closecast.sources.tables import read_table
 
@@ -32,8 +32,9 @@ def forest_samples(spark: SparkSession, data_dir: str, settings: Settings = BATC
 
 
 def forest_samples_of(prices: DataFrame, settings: Settings = BATCH) -> Samples:
-    """Any daily bars, labelled and split, in tasks small enough to grow forests in."""
-    return build_samples(daily_series(prices, rows_per_task=FOREST_ROWS_PER_TASK), settings)
+    """Any daily bars, labelled and split, in tasks small enough to grow forests in. Fewer trees allow more rows."""
+    rows_per_task = min(FOREST_ROWS_PER_TASK * max(BATCH.trees // settings.trees, 1), WINDOW_ROWS_PER_TASK)
+    return build_samples(daily_series(prices, rows_per_task=rows_per_task), settings)
 
 
 def actual_next_close() -> Column:

@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from closecast.models import forest_store, trees
+from closecast.models import backtest, forest_store, trees
 from closecast.models.arrays import SeriesRows, training_matrices
 from closecast.models.backtest import scorecard, scorecards_by_variant
 from closecast.models.forest import ForestModel
-from closecast.operators.indicators import for_each_rsi_variant
+from closecast.operators.indicators import for_each_rsi_variant, with_indicators, with_indicators_and_label
 from closecast.operators.samples import build_samples
+from closecast.plans import inputs
 from closecast.plans.inputs import daily_bars, forest_samples
-from closecast.settings import BATCH
+from closecast.settings import BATCH, LABEL
 from closecast.sources.workspace import stage
 from tests import market
 from tests.support import assert_same_rows, records, session_settings
@@ -142,3 +143,32 @@ def test_the_deep_trees_of_noisy_labels_share_their_passes(monkeypatch):
         passes.append(0)
         ForestModel((50,), 42).series_predictor()([noise(100 + ticker, 25) for ticker in range(tickers)])
     assert passes[1] < 20 * passes[0] / 2
+
+
+def test_small_arrow_batches_are_joined_into_fits_of_bounded_size(spark, samples, forests, monkeypatch):
+    together, apart = CountingModel(spark), CountingModel(spark)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        scorecard(samples, [together]).collect()
+        expected = sorted(backtest.predict_changes_with_forest(samples).collect())
+        monkeypatch.setattr(backtest, "ROWS_PER_FIT", 1, raising=False)
+        scorecard(samples, [apart]).collect()
+        assert sorted(backtest.predict_changes_with_forest(samples).collect()) == expected
+    assert together.fits.value == apart.fits.value == apart.calls.value == forests.count()
+    assert together.calls.value <= samples.series.tasks < apart.calls.value
+
+
+def test_smaller_forests_take_fewer_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "FOREST_ROWS_PER_TASK", 20)
+    small, usual, large = (forest_samples(spark, awkward_dir, replace(BATCH, trees=n)).series for n in (50, 200, 500))
+    assert 3 * small.tasks < usual.tasks == large.tasks <= 4 * small.tasks
+
+
+def test_the_label_takes_no_window_pass_of_its_own(spark, awkward_dir, capsys):
+    def passes(rows: DataFrame) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("Window [")
+
+    series = daily_bars(spark, awkward_dir)
+    unlabelled, labelled = with_indicators(series).rows, with_indicators_and_label(series).rows
+    assert labelled.columns == [*unlabelled.columns, LABEL]
+    assert passes(labelled) == passes(unlabelled) > 0
