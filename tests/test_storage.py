@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closecast.operators import storage as measuring
 from closecast.operators.storage import Cost, write_by_month
 from closecast.plans import ingest, quality, steps, steps_sql, storage, storage_sql
-from closecast.sources.files import load_report
+from closecast.sources.files import load_report, small_table
 from closecast.sources.tables import read_table
 from closecast.sources.workspace import exists, scratch_folder, scratch_scope, shared_folder, stage
 from tests import market
@@ -97,6 +97,29 @@ def test_codec_report(spark, awkward_tables, awkward_dir, tmp_path):
     assert set(sizes) == {"parquet snappy", "parquet gzip", "parquet zstd"}
 
 
+@pytest.mark.parametrize("bar_ids", [[7, 7, None, None, -1], []])
+def test_codecs_read_the_bars_once_per_copy_and_count_null_and_repeated_ids(spark, tmp_path, bar_ids):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    ticks = small_table(spark, [(bar_id, None) for bar_id in bar_ids], "bar_id bigint, name string")
+    report = measuring.compare_codecs(ticks.mapInArrow(counted, ticks.schema), str(tmp_path)).collect()
+    copies = [(file_format, codec) for file_format, codecs in measuring.CODECS.items() for codec in codecs]
+    assert [row[:4] for row in report] == [(*copy, len(bar_ids), len(set(bar_ids))) for copy in copies]
+    assert rows_read.value == len(copies) * len(bar_ids)
+
+
+def test_csv_copies_get_a_file_for_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    ticks = spark.range(cores * (measuring.MIN_CSV_FILE_ROWS + 1), numPartitions=1).toDF("bar_id")
+    measuring.compare_codecs(ticks, str(tmp_path))
+    assert [len(list(copy.glob("part-*"))) for copy in tmp_path.glob("*.csv")] == [cores, cores]
+
+
 def test_monthly_store(spark, awkward_tables, awkward_dir, tmp_path):
     months = defaultdict(list)
     for row in awkward_tables["daily_prices"]:
