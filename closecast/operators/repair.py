repaired_panel: choose each day's bar without another shuffle

Symptom: All candidate bars were written to scratch Parquet, scanned twice, and shuffled again by the name and date that they had just been partitioned by.
Evidence: On 0.08 GB the job read 19,033,878 rows in 11 file scans and shuffled 360 MB; the candidates were 8,704,176 of those rows and 134 of those MB. It took 831 CPU seconds a GB, with at most 101 MB in a task.
Fix: Hold the candidates on the executors' disks until the job ends, which keeps their partitioning, and choose each day's bar with one local sort. Only the faulty candidates still go through a scratch table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 778 s, shuffle 4.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 4.27 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 4769 -> 3810 s, shuffle 26.78 -> 14.84 GB, spill 12.67 -> 2.32 GB, read 19.41 -> 24.70 GB, longest task 80 -> 49 s, peak JVM execution memory of a task 1174 -> 671 MB; with hot keys, at 1 GB of input CPU 952 -> 918 s, shuffle 4.02 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.96 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -14,26 +14,29 @@ MERGED, DELIVERED = "merged", "delivered"
 def candidates(prices: DataFrame, updates: DataFrame, delivered: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per name and date, the bar after the change feed and the delivered one, with `source` and broken `rules`.
 
-    `delivered` has one bar per name and date. A bar that the feed has deleted is marked `is_withdrawn`.
+    `delivered` has one bar per name and date. A bar that the feed has deleted is marked `is_withdrawn`, and
+    `is_merged` and `is_sound` tell as much of source and rules as the choice between candidates needs.
     """
     versions = prices.unionByName(valid_changes(updates), allowMissingColumns=True)
     merged = latest_bars(versions, [*CHANGE_ORDER, "row_id"], [*BAR_VALUES, "kind"]).withColumn("source", F.lit(MERGED))
     both = merged.unionByName(delivered.withColumn("source", F.lit(DELIVERED)), allowMissingColumns=True)
-    return with_broken_rules(both.withColumn("is_withdrawn", F.col("kind").eqNullSafe(DELETE)).drop("kind"), calendar)
+    both = both.withColumns({"is_withdrawn": F.col("kind").eqNullSafe(DELETE), "is_merged": F.col("source") == MERGED})
+    return with_broken_rules(both.drop("kind"), calendar).withColumn("is_sound", F.size("rules") == 0)
 
 
 def faulty(checked: DataFrame) -> DataFrame:
     """The candidates that break a rule."""
-    return checked.where(~F.col("is_withdrawn") & (F.size("rules") > 0)).drop("is_withdrawn")
+    return checked.where(~F.col("is_withdrawn") & ~F.col("is_sound")).drop("is_withdrawn", "is_merged", "is_sound")
 
 
 def first_sound(checked: DataFrame) -> DataFrame:
     """Each day's merged bar if it is sound, or else its delivered one, as 'kept', 'replaced' or 'filled'."""
-    is_merged = F.col("source") == MERGED
-    preference = F.when(F.size("rules") == 0, is_merged)
+    is_merged = F.col("is_merged")
+    preference = F.when(F.col("is_sound"), is_merged)
     status = F.when(F.max(preference), "kept").when(F.bool_or(is_merged), "replaced").otherwise("filled")
+    # A struct aggregates by one sort, whereas plain columns would fill two hash tables with nearly every row.
     days = checked.groupBy("name", "date").agg(
-        *(F.max_by(value, preference).alias(value) for value in BAR_VALUES),
+        F.max_by(F.struct(*BAR_VALUES), preference).alias("bar"),
         F.when(F.max(preference).isNotNull() & ~F.bool_or("is_withdrawn"), status).alias("status"),
     )
-    return days.where(F.col("status").isNotNull())
+    return days.where(F.col("status").isNotNull()).select("name", "date", "bar.*", "status")

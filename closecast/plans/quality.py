@@ -1,5 +1,6 @@
 """Jobs that check the stored panel before it is trusted."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +45,15 @@ def repaired_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = f"{output_folder(spark, output_dir, 'repair')}/repair"
     delivered, _ = deliveries.load(files, f"{folder}/delivered", f"{folder}/rejected_lines")
     delivered = latest_bars(delivered, deliveries.DELIVERY_ORDER)
-    with scratch_scope(spark):
-        checked = stage(repair.candidates(prices, updates, delivered, calendar), "candidates")
-        write_parquet(repair.faulty(checked), f"{folder}/quarantined_bars")
+    # On the executors' disks the candidates stay partitioned by name and date, so choosing among them needs no shuffle.
+    checked = repair.candidates(prices, updates, delivered, calendar).persist(StorageLevel.DISK_ONLY)
+    try:
+        with scratch_scope(spark):
+            # Staging computes all candidates before the earlier quarantine is replaced.
+            write_parquet(stage(repair.faulty(checked), "faulty-candidates"), f"{folder}/quarantined_bars")
         return save_parquet(repair.first_sound(checked), f"{folder}/panel")
+    finally:
+        checked.unpersist()
 
 
 def dedupe_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
