@@ -23,8 +23,8 @@ from closecast.sources.csv_records import MalformedCsvError, read_records
 from closecast.sources.csv_table import LEADING_RECORDS, CsvTable, scan_csv, unique_names
 from closecast.sources.files import small_table
 from closecast.sources.price_csv import read_price_csv
-from closecast.sources.workspace import MissingInputError
-from tests.support import physical_plan, records, session_settings
+from closecast.sources.workspace import MissingInputError, stage
+from tests.support import physical_plan, records, rows_scanned, session_settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 4000}
 
@@ -102,6 +102,40 @@ def test_a_file_with_a_record_on_each_line_is_not_shuffled(spark, tmp_path):
     assert table.groupBy("a", "b").count().collect() == [(1, 'x, "y"', 2000)]
 
 
+def test_the_lines_of_each_split_are_summed_up_once(spark, tmp_path, monkeypatch):
+    staged = {}
+
+    def note_rows(rows, label):
+        staged[label] = rows
+        return stage(rows, label)
+
+    monkeypatch.setattr(csv_records, "stage", note_rows)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1000}):
+        read_records(spark, write(tmp_path / "plain.csv", "a,b\n" + '1,"x, y"\n' * 99))
+        scans = [line for line in physical_plan(staged["csv-splits"]).splitlines() if "FileScan" in line]
+    assert sum("NOT stays_open" not in scan for scan in scans) == 1
+
+
+def test_headers_are_found_without_reading_all_lines(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "parquet.page.row.count.limit": 100}):
+        found = read_records(spark, write(tmp_path / "plain.csv", "\n\na,b\n" + "1,2\n" * 5000)).records
+        headers = found.where("is_header").select("line_no", "text")
+        assert rows_scanned(headers) < 500
+    assert headers.collect() == [(3, "a,b")]
+
+
+@pytest.mark.parametrize("settings", [TINY_SPLITS, {"spark.sql.files.minPartitionNum": 1}])
+def test_late_headers_empty_files_and_repeated_records_keep_their_places(spark, tmp_path, settings):
+    texts = {"a": "x,y\n" + "1,\n" * 3000, "b": "\n" * 9000 + "x,y\n,\nx,y"}
+    texts |= {"c": '\n"x\n",y\n1,\n', "d": "\r\n", "e": ""}
+    for name, text in texts.items():
+        write(tmp_path / name, text)
+    with session_settings(spark, settings):
+        found = read_records(spark, str(tmp_path)).records.collect()
+    expected = [(name, line, at == 0) for name, text in texts.items() for at, line in enumerate(first_lines(text))]
+    assert sorted((row.file[-1], row.line_no, row.is_header) for row in found) == expected
+
+
 def test_broken_quotes_and_bytes_are_quarantined_raw(spark, tmp_path, caplog):
     broken = [b"2,caf\xe9", b'3,"stray\n4,"swallowed', b'6,"never closed\n7,b']
     path = write(tmp_path / "in.csv", b"\n".join([b"id,text", b'1,5" disk', *broken[:2], b"5,a", broken[2]]))
